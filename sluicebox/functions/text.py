@@ -43,3 +43,13 @@ def mask_email(email: Column) -> Column:
     """
     masked = F.concat(F.substring(email, 1, 1), F.lit("***@"), F.substring_index(email, "@", -1))
     return F.when(email.contains("@"), masked).when(email.isNotNull(), "***")
+
+
+# The same mask for people who write SQL.
+MASK_EMAIL_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION mask_email(email STRING) RETURNS STRING
+RETURN CASE
+    WHEN contains(email, '@') THEN left(email, 1) || '***@' || substring_index(email, '@', -1)
+    WHEN email IS NOT NULL THEN '***'
+END
+"""

@@ -26,4 +26,5 @@ def expected_sql(name: str) -> str:
         bodies[alias] = body
 
     load(name)
-    return "WITH " + ",\n".join(f"{alias} AS (\n{body})" for alias, body in bodies.items()) + f"\nSELECT * FROM {name}"
+    expressions = ",\n".join(f"{alias} AS (\n{body})" for alias, body in bodies.items())
+    return f"WITH {expressions}\nSELECT * FROM {name}"

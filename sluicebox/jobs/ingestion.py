@@ -17,7 +17,9 @@ from sluicebox.sources.csv_lines import RESCUED, added_values
 _RAW_TABLES = [feed.raw_table for feed in FEEDS.values()]
 
 
-def _build_from_files(spark: SparkSession, data_dir: str, datasets: Sequence[str], cutoffs: Sequence[str] = ()) -> Pipeline:
+def _build_from_files(
+    spark: SparkSession, data_dir: str, datasets: Sequence[str], cutoffs: Sequence[str] = ()
+) -> Pipeline:
     replay = Archive(spark, data_dir).replay_files(feeds_behind(datasets), cutoffs)
     pipeline = Pipeline(new_warehouse(spark), replay.landing, datasets=with_upstream(datasets))
     for _ in replay:
@@ -55,8 +57,7 @@ def payments_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files over two runs, the second adding to the columns that the first stored, and report header drift."""
     pipeline = _build_from_files(spark, data_dir, _RAW_TABLES, UPDATE_CUTOFFS[:1])
-    arrivals = Archive(spark, data_dir).lines().groupBy("feed", "file_name").agg(F.min("landed_at").alias("landed_at"))
-    return loads.column_history(pipeline.warehouse, arrivals)
+    return loads.column_history(pipeline.warehouse, Archive(spark, data_dir).arrivals())
 
 
 def rescue_malformed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.jobs.common import publish, whole_feeds
-from sluicebox.reports import quality, sketches
+from sluicebox.reports import quality, sketches, values
 from sluicebox.sources.warehouse import SILVER
 
 
 def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where typing turns values into nulls: the unreadable values of each feed and column."""
-    return quality.cast_failures(whole_feeds(spark, data_dir))
+    return values.cast_failures(whole_feeds(spark, data_dir))
+
+
+def cleaning_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per column the values that cleaning trims, re-cases or fills, and those it leaves blank or padded."""
+    return values.cleaning_effects(whole_feeds(spark, data_dir))
+
+
+def failed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count why emails and prices fail their check, to tell bad data from a rule that is too strict."""
+    return values.failed_checks(whole_feeds(spark, data_dir))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

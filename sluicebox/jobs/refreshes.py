@@ -113,7 +113,8 @@ def environment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     def run(environment: str) -> DataFrame:
         warehouse = Warehouse(spark, root, environment)
         Pipeline(warehouse, landings[environment](), archive.allow_list(), ANALYST).update()
-        return control_totals(warehouse).select(F.lit(environment).alias("environment"), "dataset", "row_count", "total")
+        totals = control_totals(warehouse)
+        return totals.select(F.lit(environment).alias("environment"), "dataset", "row_count", "total")
 
     return union_all(in_parallel(spark, run, landings))
 

@@ -6,6 +6,7 @@ The model is a table of word counts that is joined to the products, so its vocab
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.functions.measures import stable_sum
 from sluicebox.operators.joins import lookup
 from sluicebox.plans.feeds import UNKNOWN
 from sluicebox.plans.star import Star
@@ -46,7 +47,9 @@ def suggest_categories(star: Star, hold_out_every: int = 5) -> DataFrame:
     products = materialize(star.products().withColumn("held_out", held_out), "products")
     wanted = products.where(F.col("held_out") | ~labelled)
 
-    weighed = lookup(_clues(wanted).select("product_id", "clue"), _learn(products.where(labelled & ~F.col("held_out"))), "clue")
-    scores = weighed.groupBy("product_id", "candidate").agg(F.round(F.max("prior") + F.sum("evidence"), 9).alias("score"))
-    best = scores.groupBy("product_id").agg(F.max(F.struct("score", "candidate"))["candidate"].alias("predicted_category"))
+    model = _learn(products.where(labelled & ~F.col("held_out")))
+    weighed = lookup(_clues(wanted).select("product_id", "clue"), model, "clue")
+    scores = weighed.groupBy("product_id", "candidate").agg((F.max("prior") + stable_sum("evidence")).alias("score"))
+    winner = F.max(F.struct("score", "candidate"))["candidate"]
+    best = scores.groupBy("product_id").agg(winner.alias("predicted_category"))
     return wanted.select("product_id", "category", "held_out").join(best, "product_id", "left")

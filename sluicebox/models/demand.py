@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.plans.feeds import PRODUCTS
 from sluicebox.plans.star import Star
 from sluicebox.session import materialize
 
@@ -18,8 +19,8 @@ _MOST_WEEKLY_GROWTH = 0.05
 
 
 def _shop_factors(orders_by_day: dict[int, int], days: int) -> list[float]:
-    """The multiple of the recent daily level to expect on each of ``days``, from totals keyed by day (-1 is the last)."""
-    history = np.array([orders_by_day.get(day, 0) for day in range(-7 * _HISTORY_WEEKS, 0)]).reshape(_HISTORY_WEEKS, 7)
+    """The multiple of the recent daily level to expect on each of ``days``. The last day of the history is -1."""
+    history = np.array([orders_by_day.get(day, 0) for day in range(-7 * _HISTORY_WEEKS, 0)]).reshape(-1, 7)
     weekdays = history.sum(axis=0) + 1
     weeks = history.sum(axis=1)
     # The median over many pairs of weeks ignores a seasonal peak.
@@ -34,9 +35,10 @@ def _shop_factors(orders_by_day: dict[int, int], days: int) -> list[float]:
 def forecast_demand(star: Star, start: date, days: int = 28) -> DataFrame:
     """Forecast ``days`` from ``start`` for each category ordered before it, beside the orders that really came."""
     day = F.datediff("order_date", F.lit(start)).alias("day")
-    daily = materialize(star.orders().groupBy("category", day).count(), "daily-orders")
+    daily = materialize(star.orders(PRODUCTS).groupBy("category", day).count(), "daily-orders")
     past = daily.where("day < 0")
     last_year = past.where(F.col("day") >= -7 * _HISTORY_WEEKS).groupBy("day").agg(F.sum("count"))
+    # One row per day of a year is fetched.
     factors = _shop_factors(dict(last_year.collect()), days)
 
     recent = F.sum(F.when(F.col("day") >= -7 * _LEVEL_WEEKS, F.col("count")).otherwise(0))

@@ -20,8 +20,8 @@ _FEATURES = [*_CATEGORICAL, "log_amount"]
 
 def _attempts(star: Star, train_before: date) -> DataFrame:
     """Decided attempts with their features, all of which are known before the outcome."""
-    payments = star.payments().select(*PAYMENTS.raw_columns)
-    numbered = with_rows_before(payments, star.key(PAYMENTS, "order_id"), ["payment_date", "payment_id"], "earlier")
+    order_id = star.key(PAYMENTS, "order_id")
+    numbered = with_rows_before(star.payments(), order_id, ["payment_date", "payment_id"], "earlier")
     return numbered.where(F.col("payment_status").isin(SUCCESS, FAILED)).select(
         "payment_id",
         (F.col("payment_status") == FAILED).alias("failed"),
@@ -38,7 +38,7 @@ def score_failures(star: Star, train_before: date) -> DataFrame:
     """Learn from the attempts before ``train_before`` (UTC), and give each later one a ``failure_probability``.
 
     Features are coarse, so training runs on the weighted counts of their combinations: every payment
-    counts, yet an iteration costs the same at any data size. The probability is null if there is nothing to learn from.
+    counts, yet an iteration costs the same at any data size. With nothing to learn from, the probability is null.
     """
     attempts = materialize(_attempts(star, train_before), "attempts")
     scored = attempts.where("NOT in_training")
@@ -48,6 +48,7 @@ def score_failures(star: Star, train_before: date) -> DataFrame:
         return scored.select("payment_id", "failed", F.lit(None).cast("double").alias("failure_probability"))
 
     hasher = FeatureHasher(inputCols=_FEATURES, categoricalCols=_CATEGORICAL, outputCol="features", numFeatures=2**12)
-    model = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-4).fit(hasher.transform(cells))
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-4)
+    model = regression.fit(hasher.transform(cells))
     probability = vector_to_array("probability")[1].alias("failure_probability")
     return model.transform(hasher.transform(scored)).select("payment_id", "failed", probability)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.ordering import POSITION, top_per_group, with_position
+from sluicebox.plans.feeds import PRODUCTS
 from sluicebox.plans.star import Star
 from sluicebox.session import materialize
 
@@ -51,8 +52,8 @@ def _candidates(purchases: DataFrame, count: int) -> DataFrame:
 
 
 def recommend_products(star: Star, train_before: date, count: int = 10) -> DataFrame:
-    """For each customer with an order before ``train_before``, the best ``count`` products that they had not ordered."""
-    training = star.orders().where(F.col("order_date") < train_before)
+    """For each customer with an order before ``train_before``, the best ``count`` products that are new to them."""
+    training = star.orders(PRODUCTS).where(F.col("order_date") < train_before)
     purchases = materialize(training.select("customer_id", "product_id", "category").distinct(), "purchases")
     pair = ["customer_id", "product_id"]
     scores = _candidates(purchases, count).groupBy(*pair).agg(F.max("score").alias("score"))

@@ -21,18 +21,23 @@ def segment_customers(star: Star, as_of: date, segments: int = 5) -> DataFrame:
     The three measures are logged and standardised. Centres are fitted to the number of customers in each
     cell of a fine grid, whose size does not grow with the data; each customer then goes to the nearest centre.
     """
-    buyers = star.orders().where(F.col("order_date") < as_of).groupBy("customer_id").agg(
+    orders = star.orders().where(F.col("order_date") < as_of)
+    buyers = orders.groupBy("customer_id").agg(
         F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
         F.count("*").alias("order_count"),
         money_total("total_amount").alias("spend"),
     )
     buyers = materialize(buyers, "buyers")
     measures = [F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "order_count", "spend")]
-    count, *moments = buyers.agg(F.count("*"), *(F.struct(F.avg(value), F.stddev_pop(value)) for value in measures)).first()
+    moments = (F.struct(F.avg(value), F.stddev_pop(value)) for value in measures)
+    count, *scales = buyers.agg(F.count("*"), *moments).first()
     if count == 0:
         return buyers.withColumn("segment", F.lit(0))
 
-    point = [(value - mean) / spread if spread > _NO_SPREAD else F.lit(0.0) for value, (mean, spread) in zip(measures, moments)]
+    point = [
+        (value - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
+        for value, (mean, spread) in zip(measures, scales)
+    ]
     cell = F.array(*(F.rint(axis * _GRID_STEPS_PER_DEVIATION) / _GRID_STEPS_PER_DEVIATION for axis in point))
     cells = buyers.groupBy(cell.alias("cell")).count().sortWithinPartitions("cell")
     grid = materialize(cells, "grid").withColumn("features", array_to_vector("cell"))

@@ -1,4 +1,8 @@
-"""Find repeated ids and repeated rows, without gathering the copies of one in a single task."""
+"""Find repeated ids and repeated rows, without gathering the copies of one in a single task.
+
+Where a ``SplitKey`` is passed, it must have been sampled from the same rows: its hot ids are then known to
+be repeats, so their copies need not meet.
+"""
 
 from collections.abc import Sequence
 
@@ -6,36 +10,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions.text import column_named
-from sluicebox.operators.joins import narrow_to
-from sluicebox.operators.skew import SplitKey
+from sluicebox.operators.pruning import narrow_to
+from sluicebox.operators.skew import SplitKey, split_key
 
 REPEATED = "_repeated"
 
 
-def flag_repeats(rows: DataFrame, key: SplitKey, earlier_keys: DataFrame | None = None) -> DataFrame:
-    """Add ``REPEATED``: the row's id is not null, and another row or ``earlier_keys`` carries it too.
+def flag_repeats(rows: DataFrame, key: str | SplitKey, earlier: DataFrame | None = None) -> DataFrame:
+    """Add ``REPEATED``: the row's id is not null, and another row, here or in ``earlier``, carries it too.
+
+    The rows are shuffled once, for both the count and the join.
+    """
+    key = split_key(rows, key)
+    counted = key.scatter(rows).withColumn("_copies", F.count("*").over(Window.partitionBy(*key.columns)))
+    repeated = key.is_hot() | (F.col("_copies") > 1)
+    if earlier is not None:
+        seen = key.scatter(narrow_to(earlier.select(key.column), rows, key.column)).distinct()
+        counted = counted.join(seen.withColumn("_seen", F.lit(True)), key.columns, "left")
+        repeated |= F.col("_seen").isNotNull()
+    flagged = counted.withColumn(REPEATED, F.col(key.column).isNotNull() & repeated)
+    return flagged.drop("_copies", "_seen", key.lane_column)
+
+
+def exclude_duplicates(rows: DataFrame, key: str | SplitKey) -> DataFrame:
+    """The rows whose id is on no other row. No copy of a repeated id survives, and no row without an id.
 
-    The rows are shuffled once. The copies of a hot id are known to be repeats, so they need not meet.
+    The result stays partitioned by the id, so a join on it that follows needs no further shuffle.
     """
-    flagged = key.scatter(rows).withColumn(
-        REPEATED, key.is_hot() | (F.count("*").over(Window.partitionBy(*key.columns)) > 1)
-    )
-    repeated = F.col(REPEATED)
-    if earlier_keys is not None:
-        earlier = key.scatter(narrow_to(earlier_keys.select(key.column), rows, key.column)).distinct()
-        flagged = flagged.join(earlier.withColumn("_came_earlier", F.lit(True)), key.columns, "left")
-        repeated = repeated | F.col("_came_earlier").isNotNull()
-    return flagged.withColumn(REPEATED, F.col(key.column).isNotNull() & repeated).drop("_came_earlier", key.lane_column)
+    key = split_key(rows, key)
+    candidates = rows.where(F.col(key.column).isNotNull() & ~key.is_hot())
+    counted = candidates.withColumn("_copies", F.count("*").over(Window.partitionBy(key.column)))
+    return counted.where("_copies = 1").drop("_copies")
 
 
-def exclude_duplicates(rows: DataFrame, key: SplitKey) -> DataFrame:
-    """Remove every copy of an id that is on more than one row."""
-    return flag_repeats(rows, key).where(~F.col(REPEATED)).drop(REPEATED)
+def duplicate_rows(rows: DataFrame, key: str | SplitKey) -> DataFrame:
+    """Every copy of each id that is on more than one row."""
+    return flag_repeats(rows, key).where(REPEATED).drop(REPEATED)
 
 
-def duplicate_rows(rows: DataFrame, key: SplitKey) -> DataFrame:
-    """Keep every copy of an id that is on more than one row."""
-    return flag_repeats(rows, key).where(F.col(REPEATED)).drop(REPEATED)
+def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Each id that the rows carry, once."""
+    return rows.select(key).dropna().distinct()
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
@@ -60,4 +75,4 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence_by: Sequence[s
     """
     ranked = [*sequence_by, *(name for name in rows.columns if name not in (*keys, *sequence_by))]
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*map(column_named, ranked))).alias("_winner"))
-    return winners.select(*(name if name in keys else F.col("_winner")[name].alias(name) for name in rows.columns))
+    return winners.select(*keys, "_winner.*").select(*map(column_named, rows.columns))

@@ -5,7 +5,6 @@ from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sluicebox.operators.skew import SplitKey, fits_broadcast, split_key
 
@@ -22,32 +21,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | SplitKey, how: str = "i
     are split. They are sampled from ``rows`` unless ``key`` brings them along, which is cheaper when
     ``rows`` takes more than a scan to compute.
     """
-    column = key if isinstance(key, str) else key.column
     if (isinstance(key, SplitKey) and not key.hot) or fits_broadcast(table):
-        return rows.join(table, column, how)
-    split = split_key(rows, column) if isinstance(key, str) else key
-    return split.scatter(rows).join(split.replicate(table), split.columns, how).drop(split.lane_column)
+        return rows.join(table, key if isinstance(key, str) else key.column, how)
+    key = split_key(rows, key)
+    return key.scatter(rows).join(key.replicate(table), key.columns, how).drop(key.lane_column)
 
 
 def join_many(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
     """Inner join of two inputs that may each repeat a key any number of times."""
-    by_left = split_key(left, column)
-    by_right = split_key(right, column)
+    by_left, by_right = split_key(left, column), split_key(right, column)
     only_right = tuple(value for value in by_right.hot if value not in by_left.hot)
     by_right = replace(by_right, hot=only_right, lane_column="_right_lane")
-    joined = by_right.replicate(by_left.scatter(left)).join(
-        by_left.replicate(by_right.scatter(right)), [*by_left.columns, *by_right.columns[1:]]
-    )
-    return joined.drop(by_left.lane_column, by_right.lane_column)
-
-
-def narrow_to(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Leave out stored rows whose key is not in ``batch``, where that saves shuffling them.
-
-    It pays when a batch that is small enough to broadcast meets a table that is not. Null is a key like
-    any other. Callers must cope with getting the whole table back.
-    """
-    wanted = batch.select(F.col(column).alias("_wanted"))
-    if fits_broadcast(stored) or not fits_broadcast(batch):
-        return stored
-    return stored.join(F.broadcast(wanted), F.col(column).eqNullSafe(F.col("_wanted")), "left_semi")
+    left = by_right.replicate(by_left.scatter(left))
+    right = by_left.replicate(by_right.scatter(right))
+    return left.join(right, [*by_left.columns, *by_right.columns[1:]]).drop(by_left.lane_column, by_right.lane_column)

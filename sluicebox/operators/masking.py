@@ -18,7 +18,9 @@ def is_allowed(allow_list: DataFrame | None, user: str | None = None) -> Column:
     return allow_list.where(F.col("email") == name).exists()
 
 
-def mask_unless_allowed(rows: DataFrame, column: str, allow_list: DataFrame | None, user: str | None = None) -> DataFrame:
+def mask_unless_allowed(
+    rows: DataFrame, column: str, allow_list: DataFrame | None, user: str | None = None
+) -> DataFrame:
     """Mask the addresses in ``column`` unless the user is listed. One decision holds for all rows."""
     address = F.col(column)
     return rows.withColumn(column, F.when(is_allowed(allow_list, user), address).otherwise(mask_email(address)))

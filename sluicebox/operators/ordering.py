@@ -1,58 +1,62 @@
-"""Row numbers and predecessors in groups of any size.
+"""Row numbers and neighbours in groups of any size.
 
 A window sorts each group in one task. Where a group is hot, these operators sort all rows into balanced
 ranges instead, and work from each row's position in that order. The order must have no ties.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.skew import SplitKey
-from sluicebox.session import materialize
+from sluicebox.session import materialize, small_frame
+
+Order = Sequence[Column | str]
 
 POSITION = "_position"
 _BLOCK_ROWS = 1000
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def with_position(rows: DataFrame, order: Order) -> DataFrame:
     """Add ``POSITION``, which counts all rows from 0 in the given order."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     marks = {"_range": F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
     # Range bounds are sampled, so they are written down once rather than drawn anew for each reader.
     marked = materialize(ranges.withColumns(marks), "sorted")
-    # There is one row per shuffle partition here, so it is safe to scan in one window and to broadcast.
-    sizes = marked.groupBy("_range").agg(F.count("*").alias("rows"), F.min(POSITION).alias("first"))
-    rows_before = F.sum("rows").over(Window.partitionBy(F.col("rows") > 0).orderBy("_range")) - F.col("rows")
-    shifts = sizes.select("_range", (rows_before - F.col("first")).alias("_shift"))
-    shifted = marked.join(F.broadcast(shifts), "_range").withColumn(POSITION, F.col(POSITION) + F.col("_shift"))
-    return shifted.drop("_range", "_shift")
+    # There is one row per shuffle partition here, so it is safe to fetch and to broadcast.
+    sizes = sorted(marked.groupBy("_range").agg(F.min(POSITION), F.count("*")).collect())
+    starts = accumulate((count for _, _, count in sizes), initial=0)
+    shifts = [(number, start - first) for (number, first, _), start in zip(sizes, starts)]
+    shifted = marked.join(F.broadcast(small_frame(rows.sparkSession, shifts, "_range int, _shift bigint")), "_range")
+    return shifted.withColumn(POSITION, F.col(POSITION) + F.col("_shift")).drop("_range", "_shift")
 
 
-def with_rows_before(rows: DataFrame, key: SplitKey, order: Sequence[str], name: str) -> DataFrame:
-    """Add, as ``name``, how many rows of the same key come earlier in ``order``."""
+def with_rows_before(rows: DataFrame, key: SplitKey, order: Order, name: str) -> DataFrame:
+    """Add, as ``name``, how many rows of the same key come earlier in ``order``. The key must not be null."""
     if not key.hot:
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(key.column).orderBy(*order)).cast("bigint") - 1)
+        number = F.row_number().over(Window.partitionBy(key.column).orderBy(*order))
+        return rows.withColumn(name, number.cast("bigint") - 1)
     placed = with_position(rows, [key.column, *order])
     starts = placed.groupBy(key.column).agg(F.min(POSITION).alias("_start"))
-    return lookup(placed, starts, key).withColumn(name, F.col(POSITION) - F.col("_start")).drop(POSITION, "_start")
+    return lookup(placed, starts, key).select(*rows.columns, (F.col(POSITION) - F.col("_start")).alias(name))
 
 
-def with_previous(rows: DataFrame, key: SplitKey, order: Sequence[str], name: str) -> DataFrame:
-    """Add, as the struct ``name``, the ``order`` columns of the same key's previous row; null for its first."""
-    previous = F.lag(F.struct(*order))
+def with_previous(rows: DataFrame, key: SplitKey, order: Order, value: Column, name: str) -> DataFrame:
+    """Add, as ``name``, the ``value`` of the same key's previous row in ``order``; null for its first row."""
     if not key.hot:
-        return rows.withColumn(name, previous.over(Window.partitionBy(key.column).orderBy(*order)))
+        return rows.withColumn(name, F.lag(value).over(Window.partitionBy(key.column).orderBy(*order)))
     # The last row of each block is lent to the next block, as the predecessor of its first row.
     own_block, next_rows_block = (F.expr(f"({POSITION} + {step}) div {_BLOCK_ROWS}") for step in (0, 1))
-    blocks = with_position(rows, [key.column, *order]).withColumn("_block", F.explode(F.sequence(own_block, next_rows_block)))
-    paired = blocks.withColumn(name, previous.over(Window.partitionBy("_block", key.column).orderBy(POSITION)))
+    placed = with_position(rows, [key.column, *order])
+    blocks = placed.withColumn("_block", F.explode(F.sequence(own_block, next_rows_block)))
+    paired = blocks.withColumn(name, F.lag(value).over(Window.partitionBy("_block", key.column).orderBy(POSITION)))
     return paired.where(F.col("_block") == own_block).drop("_block", POSITION)
 
 
-def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
+def top_per_group(rows: DataFrame, group: str, order: Order, count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each group, with their rank from 1 as ``name``.
 
     Spark applies the limit in each task before the shuffle, so a large group is never gathered.

@@ -26,7 +26,8 @@ def sigma_clip(rows: DataFrame, group: str, value: Column, sigmas: float = 3.0)
         bounds = materialize(_tighten(counts, bounds, group, sigmas), "bounds")
         passes.append(bounds.withColumn("round_no", F.lit(len(passes) + 1)))
 
-    cuts = union_all(passes).groupBy(group).agg(
+    all_bounds = union_all(passes)
+    cuts = all_bounds.groupBy(group).agg(
         F.max("low").alias("_low"),
         F.min("high").alias("_high"),
         F.collect_list(F.struct("round_no", "low", "high")).alias("_cuts"),

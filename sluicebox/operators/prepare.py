@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 VALID, INVALID = "valid", "invalid"
 
@@ -56,6 +57,10 @@ class Feed:
     def raw_columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def raw_schema(self) -> StructType:
+        return StructType([StructField(name, StringType()) for name in self.raw_columns])
+
     @property
     def checked(self) -> list[Field]:
         return [field for field in self.fields if field.check]

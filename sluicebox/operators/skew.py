@@ -12,20 +12,26 @@ from pyspark.sql import functions as F
 
 from sluicebox.session import shuffle_partitions
 
-MOST_HOT_KEYS = 1000
+_MOST_HOT_KEYS = 10_000
 _SAMPLED_SHARE = 0.01
-_LANES_PER_PARTITION = 4
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows for ``rows``. It comes from file sizes, so no job is run."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 @dataclass(frozen=True)
 class SplitKey:
-    """A key column with its hot values, each of which is on two rows at least and is split over ``lanes``."""
+    """A key column with its hot values, each of which is split over ``lanes``.
+
+    A hot value is on at least two of the rows that it was sampled from.
+    """
 
     column: str
     hot: tuple = ()
@@ -38,9 +44,10 @@ class SplitKey:
         return [self.column, self.lane_column] if self.hot else [self.column]
 
     def is_hot(self) -> Column:
+        """Whether the row's key is one of the hot values. Never null."""
         key = F.col(self.column)
         values = [value for value in self.hot if value is not None]
-        return F.when(key.isNull(), None in self.hot).otherwise(key.isin(values) if values else False)
+        return F.coalesce(key.isin(values), F.lit(None in self.hot)) if values else key.isNull() & (None in self.hot)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Put each row of a hot key in one of the lanes.
@@ -65,23 +72,24 @@ class SplitKey:
 def split_keys(rows: DataFrame, *columns: str) -> dict[str, SplitKey]:
     """The hot values of each column, from one sampled pass. The columns must share a type.
 
-    A value is hot if it alone would fill half of an average shuffle partition, and holds at least a
-    thousandth of the rows; so a column has at most ``MOST_HOT_KEYS``. Input that is small enough to
-    broadcast cannot overload a task and is not read.
+    A value is hot if it alone would fill half of an average shuffle partition and holds at least one row
+    in ten thousand, which bounds how many are fetched. Input that is small enough to broadcast cannot
+    overload a task and is not read.
     """
     if fits_broadcast(rows):
         return {column: SplitKey(column) for column in columns}
-    partitions = shuffle_partitions(rows.sparkSession)
-    most = min(2 * partitions, MOST_HOT_KEYS)
+    most = min(2 * shuffle_partitions(rows.sparkSession), _MOST_HOT_KEYS)
     # The constant column is counted like the others, so the highest count is the size of the sample.
     sample = rows.select(*columns, F.lit(None).alias("_any")).sample(_SAMPLED_SHARE, seed=0)
     counts = sample.unpivot([], sample.columns, "column", "value").groupBy("column", "value").count()
     commonest = counts.orderBy(F.desc("count")).limit(most * len(columns) + 1).collect()
     hot = [row for row in commonest if row["count"] >= max(2, commonest[0]["count"] / most)]
-    lanes = _LANES_PER_PARTITION * partitions
-    return {name: SplitKey(name, tuple(row.value for row in hot if row.column == name), lanes) for name in columns}
+    return {
+        column: SplitKey(column, tuple(row["value"] for row in hot if row["column"] == column), lanes=2 * most)
+        for column in columns
+    }
 
 
-def split_key(rows: DataFrame, column: str) -> SplitKey:
-    """The hot values of one column."""
-    return split_keys(rows, column)[column]
+def split_key(rows: DataFrame, key: str | SplitKey) -> SplitKey:
+    """The hot values of one column, unless ``key`` has them already."""
+    return key if isinstance(key, SplitKey) else split_keys(rows, key)[key]

@@ -1,39 +1,22 @@
-"""Merge changes into a stored table by key, rewriting only the files that hold a changed key."""
+"""Merge changes into a stored table by key, rewriting only the files that hold a changed key.
 
-from collections.abc import Callable, Sequence
+Large tables are written in key ranges, so changes to recent ids leave the files of old ids alone. The table
+switches to the result in one step, and skips a micro-batch that it already holds. Keys must not be null.
+"""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.dedup import latest_per_key
-from sluicebox.operators.skew import fits_broadcast
+from sluicebox.operators.dedup import distinct_keys, latest_per_key
+from sluicebox.operators.joins import lookup
+from sluicebox.operators.ordering import with_previous
+from sluicebox.operators.pruning import narrow_to
+from sluicebox.operators.skew import SplitKey, fits_broadcast, split_key
 from sluicebox.sources.tables import Table, stored_file
 
 
-def merge_by_key(
-    table: Table, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], batch_no: int | None
-) -> None:
-    """Replace the stored rows of each changed key by ``combine`` of those rows and the changes.
-
-    ``changes`` must already be reduced to few rows per key, and ``combine`` must leave the rows of an
-    unchanged key as they are. Files are written in key ranges, so changes to recent ids leave the files of
-    old ids alone. The table switches to the result in one step, and skips a micro-batch that it already holds.
-    """
-    if table.holds(batch_no):
-        return
-    rows, kept = changes, set()
-    if table.exists():
-        stored = table.read()
-        if not fits_broadcast(stored):
-            hits = stored.select(*keys, stored_file().alias("_file")).join(changes.select(*keys), list(keys), "left_semi")
-            touched = {row[0] for row in hits.select("_file").distinct().collect()}
-            stored, kept = table.read_files(touched), set(table.files()) - touched
-        rows = stored.unionByName(changes, allowMissingColumns=True)
-    if not fits_broadcast(rows):
-        rows = rows.repartitionByRange(*keys)
-    table.replace(combine(rows), batch_no, keep=kept)
-
-
 def upsert_latest(
     table: Table, changes: DataFrame, keys: Sequence[str], sequence_by: Sequence[str], batch_no: int | None = None
 ) -> None:
@@ -41,36 +24,61 @@ def upsert_latest(
 
     There is no history and no delete. Any batching, order or repetition of the changes gives the same table.
     """
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, keys, sequence_by)
-
-    merge_by_key(table, latest(changes), keys, latest, batch_no)
+    if table.holds(batch_no):
+        return
+    stored, untouched = _split_files(table, changes, keys)
+    rows = stored.unionByName(changes, allowMissingColumns=True)
+    if not fits_broadcast(rows):
+        # The changes are reduced first, so that no range gets all the copies of a hot key.
+        winners = latest_per_key(changes, keys, sequence_by)
+        rows = stored.unionByName(winners, allowMissingColumns=True).repartitionByRange(*keys)
+    table.replace(latest_per_key(rows, keys, sequence_by), batch_no, keep=untouched)
 
 
-def merge_history(
-    table: Table, changes: DataFrame, key: str, values: Sequence[str], seen_at: str, batch_no: int | None = None
-) -> None:
-    """Type 2 merge: record from when and until when each key had which ``values``.
+def merge_history(table: Table, changes: DataFrame, key: str, seen_at: str, batch_no: int | None = None) -> None:
+    """Type 2 merge: record from when and until when each key had which values. Read the table with ``read_history``.
 
-    The table holds one sighting per key and time, the greatest in ``values``; so a key has no more rows than
-    there were deliveries. Sightings that changed nothing are kept, hidden from ``read_history``, because a
-    late change can land between two of them and make the second one start a version after all.
+    Of the changes with one key and time, the one that is greatest in the other columns counts, from left to right.
     """
+    if table.holds(batch_no):
+        return
+    changes = changes.withColumnRenamed(seen_at, "valid_from")
+    stored, untouched = _split_files(table, changes, [key])
+    changed, stored_key = distinct_keys(changes, key), split_key(stored, key)
+    earlier = lookup(stored, changed, stored_key, "left_semi").select(*changes.columns)
+    sightings = latest_per_key(changes.union(earlier), [key, "valid_from"], [])
 
-    def sightings(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows.select(key, *values, "valid_from"), [key, "valid_from"], values)
-
-    def with_periods(rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(key).orderBy(F.desc("valid_from"))
-        later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-        state = F.struct(*values)
-        marked = sightings(rows).withColumn("_starts_version", ~state.eqNullSafe(F.lead(state).over(newest_first)))
-        return marked.withColumn("valid_to", F.min(F.when(F.col("_starts_version"), F.col("valid_from"))).over(later))
-
-    merge_by_key(table, sightings(changes.withColumnRenamed(seen_at, "valid_from")), [key], with_periods, batch_no)
+    rows = _with_periods(sightings, split_key(sightings, key))
+    rows = rows.unionByName(lookup(stored, changed, stored_key, "left_anti"), allowMissingColumns=True)
+    table.replace(rows if fits_broadcast(rows) else rows.repartitionByRange(key, "valid_from"), batch_no, untouched)
 
 
 def read_history(table: Table) -> DataFrame:
     """One row per version in a table kept by ``merge_history``. ``valid_to`` is exclusive, and null if current."""
-    return table.read().where("_starts_version").drop("_starts_version")
+    return table.read().where("valid_to IS DISTINCT FROM valid_from")
+
+
+def _with_periods(sightings: DataFrame, key: SplitKey) -> DataFrame:
+    """Add ``valid_to``. A sighting that changed nothing gets an empty period instead of being dropped.
+
+    A late change can land just before such a sighting, which then starts a version after all.
+    """
+    values = F.struct(*(name for name in sightings.columns if name not in (key.column, "valid_from")))
+    compared = with_previous(sightings, key, ["valid_from"], values, "_previous")
+    unchanged = values.eqNullSafe(F.col("_previous"))
+    starts, repeats = (compared.where(wanted).drop("_previous") for wanted in (~unchanged, unchanged))
+    versions = with_previous(starts, key, [F.desc("valid_from")], F.col("valid_from"), "valid_to")
+    return versions.unionByName(repeats.withColumn("valid_to", F.col("valid_from")))
+
+
+def _split_files(table: Table, changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, set[str]]:
+    """The rows of the table's files that hold a changed key, and the names of its other files."""
+    if not table.exists():
+        return changes.limit(0), set()
+    stored = table.read()
+    if fits_broadcast(stored):
+        return stored, set()
+    places = narrow_to(stored.select(*keys, stored_file().alias("_file")), changes, keys[0])
+    hits = places.join(changes.select(*keys).distinct(), list(keys), "left_semi")
+    touched = {row["_file"] for row in hits.select("_file").distinct().collect()}
+    return table.read_files(touched), set(table.files()) - touched

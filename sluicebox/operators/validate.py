@@ -2,11 +2,15 @@
 
 A row is *valid* if its required values are present and its checks passed, *sound* if no other row carries
 its id either, and *clean* if all the parents that it names are clean too.
+
+``parents`` maps each id column to the clean parent rows, which have that id once each. ``keys`` holds the
+hot values of the id columns, from ``id_keys``.
 """
 
 from collections.abc import Mapping
 from functools import reduce
 from operator import and_, or_
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +21,21 @@ from sluicebox.operators.joins import lookup
 from sluicebox.operators.prepare import VALID, Feed
 from sluicebox.operators.skew import SplitKey, split_keys
 
+Parents = Mapping[str, DataFrame]
+Keys = Mapping[str, SplitKey]
+
+# Whether a row is an orphan when all of its parents are missing, or as soon as any is.
+Missing = Literal["all", "any"]
+
 CLEAN = "clean"
 UNSOUND = "unsound"
 NO_PARENT = "no_parent"
 SOME_PARENTS = "some_parents"
 
-# An order that has one of its two parents is not clean, yet it is not put in the rejected table either.
-REJECTED_VERDICTS = (UNSOUND, NO_PARENT)
-ORPHAN_VERDICTS = (NO_PARENT, SOME_PARENTS)
+
+def rejected_verdicts(missing: Missing = "all") -> tuple[str, ...]:
+    """The verdicts that put a row in quarantine. Under ``all``, an order with one of its two parents goes nowhere."""
+    return {"all": (UNSOUND, NO_PARENT), "any": (UNSOUND, NO_PARENT, SOME_PARENTS)}[missing]
 
 
 def id_keys(rows: DataFrame, feed: Feed) -> dict[str, SplitKey]:
@@ -33,48 +44,65 @@ def id_keys(rows: DataFrame, feed: Feed) -> dict[str, SplitKey]:
 
 
 def is_complete(feed: Feed) -> Column:
+    """Whether every required value is present."""
     return reduce(and_, (F.col(field.name).isNotNull() for field in feed.fields if field.required))
 
 
 def is_valid(feed: Feed) -> Column:
-    """Never null, so that its negation selects exactly the other rows."""
+    """Whether the row is complete and passed its checks. Never null."""
     return reduce(and_, (F.col(field.flag) == VALID for field in feed.checked), is_complete(feed))
 
 
-def lacks(column: str) -> str:
-    """The name of the flag which says that the id in ``column`` is null or has no clean parent."""
-    return f"_lacks_{column}"
+def keep_valid(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The rows that are complete and passed their checks."""
+    return rows.where(is_valid(feed))
 
 
-def flag_names(feed: Feed) -> list[str]:
-    """The flags that ``judge`` adds."""
-    return [REPEATED, *map(lacks, feed.parents)]
+def keep_invalid(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Exactly the rows that ``keep_valid`` leaves out."""
+    return rows.where(~is_valid(feed))
 
 
-def sound_rows(rows: DataFrame, feed: Feed, keys: Mapping[str, SplitKey]) -> DataFrame:
+def keep_sound(rows: DataFrame, feed: Feed, keys: Keys) -> DataFrame:
     """The valid rows whose id is on no other row. An invalid copy takes a valid one with it."""
-    return exclude_duplicates(rows, keys[feed.key]).where(is_valid(feed))
+    return keep_valid(exclude_duplicates(rows, keys[feed.key]), feed)
 
 
-def enforce_references(rows: DataFrame, parents: Mapping[str, DataFrame], keys: Mapping[str, SplitKey]) -> DataFrame:
-    """Keep the rows that have all their parents. ``parents`` maps each id column to the clean parent rows."""
+def enforce_references(rows: DataFrame, parents: Parents, keys: Keys) -> DataFrame:
+    """The rows that have all their parents."""
+    kept = rows
     for column, parent in parents.items():
-        rows = lookup(rows, parent.select(column), keys[column], "left_semi")
-    return rows
+        kept = lookup(kept, parent.select(column), keys[column], "left_semi")
+    return kept.select(*map(column_named, rows.columns))
+
+
+def lacks(column: str) -> str:
+    """The name of the flag which says that the id in ``column`` is null or has no clean parent."""
+    return f"_lacks_{column}"
 
 
-def judge(
-    rows: DataFrame,
-    feed: Feed,
-    parents: Mapping[str, DataFrame],
-    keys: Mapping[str, SplitKey],
-    earlier_keys: DataFrame | None = None,
-) -> DataFrame:
-    """Keep every row and add the flags that ``verdict`` reads: ``REPEATED`` and ``lacks`` for each parent."""
-    judged = flag_repeats(rows, keys[feed.key], earlier_keys)
+def flag_missing_parents(rows: DataFrame, parents: Parents, keys: Keys) -> DataFrame:
+    """Keep every row and add its ``lacks`` flag for each parent."""
     for column, parent in parents.items():
-        judged = lookup(judged, parent.select(column, F.lit(True).alias("_found")), keys[column], "left")
-        judged = judged.withColumn(lacks(column), F.col("_found").isNull()).drop("_found")
+        rows = lookup(rows, parent.select(column, F.lit(True).alias("_found")), keys[column], "left")
+        rows = rows.withColumn(lacks(column), F.col("_found").isNull()).drop("_found")
+    return rows
+
+
+def orphans(rows: DataFrame, parents: Parents, keys: Keys, missing: Missing = "all") -> DataFrame:
+    """The rows that lack ``all`` of their parents, or ``any`` of them."""
+    is_orphan = reduce({"all": and_, "any": or_}[missing], (F.col(lacks(column)) for column in parents))
+    return flag_missing_parents(rows, parents, keys).where(is_orphan).select(*map(column_named, rows.columns))
+
+
+def flag_names(feed: Feed) -> list[str]:
+    """The flags that ``judge`` adds."""
+    return [REPEATED, *map(lacks, feed.parents)]
+
+
+def judge(rows: DataFrame, feed: Feed, parents: Parents, keys: Keys, earlier: DataFrame | None = None) -> DataFrame:
+    """Keep every row and add the flags that ``verdict`` reads. ``earlier`` has the ids of rows judged before."""
+    judged = flag_missing_parents(flag_repeats(rows, keys[feed.key], earlier), parents, keys)
     return judged.select(*map(column_named, rows.columns), *flag_names(feed))
 
 

@@ -1,7 +1,7 @@
-"""The clean tables and the star schema of whole feeds, as plans that store nothing.
+"""The stages of validation over whole feeds, as plans that store nothing.
 
 They hold what a full refresh would store. Being one plan, they let Spark read and parse only the columns
-that a figure needs, which makes them the cheap way to answer a single question from an archive.
+that a figure needs, which makes them the cheap way to answer a single question from raw rows.
 """
 
 from collections.abc import Callable
@@ -10,42 +10,50 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from sluicebox.operators.prepare import Feed, prepare
-from sluicebox.operators.skew import SplitKey
-from sluicebox.operators.validate import enforce_references, id_keys, judge, sound_rows
+from sluicebox.operators.validate import Keys, Parents, enforce_references, id_keys, judge, keep_sound
 from sluicebox.plans.feeds import FEEDS
+from sluicebox.sources.warehouse import BRONZE, Warehouse
 
 
 @dataclass
 class WholeFeeds:
-    """The feeds at each stage of validation. ``raw`` gives all rows of a feed; it is asked only for those in use."""
+    """``raw`` gives all rows of a feed, with ``file_name`` and ``landed_at``. It is asked only for feeds in use."""
 
     raw: Callable[[Feed], DataFrame]
     _prepared: dict[str, DataFrame] = field(default_factory=dict, init=False)
-    _keys: dict[str, dict[str, SplitKey]] = field(default_factory=dict, init=False)
+    _keys: dict[str, Keys] = field(default_factory=dict, init=False)
+
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> "WholeFeeds":
+        """Everything that a warehouse has loaded into bronze."""
+        return cls(
+            lambda feed: warehouse.read(BRONZE, feed.raw_table).select(*feed.raw_columns, "file_name", "landed_at")
+        )
 
     def prepared(self, feed: Feed) -> DataFrame:
-        """Every row, typed and normalised, with whatever other columns it came with."""
+        """Every row, typed and normalised, with its ``file_name`` and ``landed_at``."""
         if feed.name not in self._prepared:
             self._prepared[feed.name] = prepare(self.raw(feed), feed)
         return self._prepared[feed.name]
 
-    def keys(self, feed: Feed) -> dict[str, SplitKey]:
-        """The hot ids of a feed, sampled once. They also serve any subset of its rows."""
+    def keys(self, feed: Feed) -> Keys:
+        """The hot ids of a feed, sampled once. They also serve for joining any subset of its rows."""
         if feed.name not in self._keys:
             self._keys[feed.name] = id_keys(self.prepared(feed), feed)
         return self._keys[feed.name]
 
     def sound(self, feed: Feed) -> DataFrame:
         """The valid rows with an id of their own, whether or not their parents are clean."""
-        return sound_rows(self.prepared(feed), feed, self.keys(feed))
+        return keep_sound(self.prepared(feed), feed, self.keys(feed))
 
     def clean(self, feed: Feed) -> DataFrame:
-        return enforce_references(self.sound(feed), self.parents(feed), self.keys(feed)).select(*feed.columns)
+        """The rows of the feed's clean table."""
+        return enforce_references(self.sound(feed).select(*feed.columns), self.parents(feed), self.keys(feed))
 
-    def parents(self, feed: Feed) -> dict[str, DataFrame]:
+    def parents(self, feed: Feed) -> Parents:
         """The clean parent rows of each id column."""
         return {column: self.clean(FEEDS[parent]) for column, parent in feed.parents.items()}
 
-    def judged(self, feed: Feed, parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    def judged(self, feed: Feed, parents: Parents | None = None) -> DataFrame:
         """Every row with the flags of ``judge``. Pass ``parents`` if they have been computed already."""
         return judge(self.prepared(feed), feed, parents or self.parents(feed), self.keys(feed))

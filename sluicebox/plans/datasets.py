@@ -6,6 +6,7 @@ hold results that several of them share.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,8 @@ class Dataset:
 
 
 def _feed_datasets(feed: Feed, control_column: str | None = None) -> Iterator[Dataset]:
+    """A feed's raw table, the verdicts on its rows, and its clean and rejected tables."""
+
     def ingest(pipeline: "Pipeline") -> None:
         pipeline.landing.ingest(feed, pipeline.warehouse)
 
@@ -42,7 +45,7 @@ def _feed_datasets(feed: Feed, control_column: str | None = None) -> Iterator[Da
         SilverFeed(pipeline.warehouse, feed).accept()
 
     def quarantine(pipeline: "Pipeline") -> None:
-        SilverFeed(pipeline.warehouse, feed).quarantine()
+        SilverFeed(pipeline.warehouse, feed).quarantine(pipeline.reject_if_missing)
 
     parents = (FEEDS[parent].clean_table for parent in feed.parents.values())
     yield Dataset(feed.raw_table, BRONZE, (), ingest)
@@ -52,28 +55,50 @@ def _feed_datasets(feed: Feed, control_column: str | None = None) -> Iterator[Da
 
 
 def _view(
-    name: str,
-    query: Callable[..., DataFrame],
-    inputs: list[str],
-    control_column: str | None = None,
-    settings: Callable[["Pipeline"], tuple] = lambda pipeline: (),
-    layer: str = GOLD,
+    name: str, query: Callable[..., DataFrame], inputs: list[str], control_column: str | None = None, layer: str = GOLD
 ) -> Dataset:
-    """A table that each refresh replaces by ``query`` of its stored ``inputs`` and of some pipeline ``settings``."""
+    """A table that each refresh replaces by ``query`` of its stored ``inputs``."""
 
     def refresh(pipeline: "Pipeline") -> None:
-        pipeline.table(name).replace(query(*map(pipeline.read, inputs), *settings(pipeline)))
+        pipeline.table(name).replace(query(*map(pipeline.read, inputs)))
 
     return Dataset(name, layer, tuple(inputs), refresh, control_column)
 
 
 def _revenue_kpi(name: str, grain: str, query: Callable[..., DataFrame], *inputs: str) -> Dataset:
+    """A view of one grain of the revenue rollup."""
+
     def from_rollup(rollup: DataFrame, *others: DataFrame) -> DataFrame:
         return query(kpis.at_grain(rollup, grain), *others)
 
     return _view(name, from_rollup, ["revenue_rollup", *inputs], "total_revenue")
 
 
+def _upsert_customers(pipeline: "Pipeline") -> None:
+    upsert_current_customers(pipeline.warehouse)
+
+
+def _mask_customers(pipeline: "Pipeline") -> None:
+    masked = gold.masked_customers(pipeline.read("dim_customer"), pipeline.allow_list, pipeline.user)
+    pipeline.table("masked_customers").replace(masked)
+
+
+def _rate_payments(pipeline: "Pipeline") -> None:
+    success_rate = kpis.payment_success_rate(pipeline.read("dim_payments"), pipeline.success_label)
+    pipeline.table("payment_success_rate").replace(success_rate)
+
+
+_KPIS = (
+    _revenue_kpi("total_revenue", "order_date", kpis.total_revenue),
+    _view("total_orders", kpis.total_orders, ["fact_orders"], "total_orders"),
+    _view("total_quantity_sold", kpis.total_quantity_sold, ["fact_orders"], "total_quantity_sold"),
+    _revenue_kpi("total_revenue_by_month", "order_date", kpis.revenue_by_month),
+    _revenue_kpi("total_revenue_by_product", "product_id", kpis.revenue_by_category, "dim_products"),
+    _revenue_kpi("top_10_customers", "customer_id", partial(kpis.top_by_revenue, key="customer_id")),
+    _revenue_kpi("top_10_products", "product_id", partial(kpis.top_by_revenue, key="product_id")),
+    Dataset("payment_success_rate", GOLD, ("dim_payments",), _rate_payments, "success_rate"),
+)
+
 DATASETS = {
     dataset.name: dataset
     for dataset in (
@@ -81,46 +106,19 @@ DATASETS = {
         *_feed_datasets(PRODUCTS, "price"),
         *_feed_datasets(ORDERS, "quantity"),
         *_feed_datasets(PAYMENTS, "amount"),
-        Dataset(CURRENT_CUSTOMERS, SILVER, ("customers_clean",), lambda pipeline: upsert_current_customers(pipeline.warehouse)),
+        Dataset(CURRENT_CUSTOMERS, SILVER, ("customers_clean",), _upsert_customers),
         _view("dim_customer", gold.dim_customer, [CURRENT_CUSTOMERS]),
         _view("dim_products", gold.dim_products, ["products_clean"], "price"),
         _view("dim_payments", gold.dim_payments, ["payments_clean"], "amount"),
         _view("fact_orders", gold.fact_orders, ["orders_clean", "products_clean"], "total_amount"),
-        _view(
-            "masked_customers",
-            gold.masked_customers,
-            ["dim_customer"],
-            settings=lambda pipeline: (pipeline.allow_list, pipeline.user),
-        ),
-        _view("total_orders", kpis.total_orders, ["fact_orders"], "total_orders"),
-        _view("total_quantity_sold", kpis.total_quantity_sold, ["fact_orders"], "total_quantity_sold"),
-        _view(
-            "payment_success_rate",
-            kpis.payment_success_rate,
-            ["dim_payments"],
-            "success_rate",
-            settings=lambda pipeline: (pipeline.success_label,),
-        ),
+        Dataset("masked_customers", GOLD, ("dim_customer",), _mask_customers),
         _view("revenue_rollup", kpis.revenue_rollup, ["fact_orders", "dim_payments"], layer=STATE),
-        _revenue_kpi("total_revenue", "order_date", kpis.total_revenue),
-        _revenue_kpi("total_revenue_by_month", "order_date", kpis.revenue_by_month),
-        _revenue_kpi("total_revenue_by_product", "product_id", kpis.revenue_by_category, "dim_products"),
-        _revenue_kpi("top_10_customers", "customer_id", lambda revenue: kpis.top_by_revenue(revenue, "customer_id")),
-        _revenue_kpi("top_10_products", "product_id", lambda revenue: kpis.top_by_revenue(revenue, "product_id")),
+        *_KPIS,
     )
 }
 
 PUBLISHED = tuple(name for name, dataset in DATASETS.items() if dataset.layer != STATE)
-KPIS = (
-    "total_revenue",
-    "total_orders",
-    "total_quantity_sold",
-    "total_revenue_by_month",
-    "total_revenue_by_product",
-    "top_10_customers",
-    "top_10_products",
-    "payment_success_rate",
-)
+KPIS = tuple(dataset.name for dataset in _KPIS)
 
 
 def with_upstream(names: Iterable[str]) -> list[str]:

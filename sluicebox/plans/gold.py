@@ -7,8 +7,6 @@ from sluicebox.operators.joins import lookup
 from sluicebox.operators.masking import mask_unless_allowed
 from sluicebox.plans.feeds import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS
 
-FACT_COLUMNS = ("order_id", "order_date", "customer_id", "product_id", "quantity", "unit_price", "total_amount", "status")
-
 
 def dim_customer(current_customers: DataFrame) -> DataFrame:
     """The declared customer columns, with the email in clear."""
@@ -27,13 +25,16 @@ def dim_payments(payments_clean: DataFrame) -> DataFrame:
 
 def with_amounts(orders: DataFrame) -> DataFrame:
     """Add ``unit_price`` and ``total_amount`` to orders that carry their product's ``price``."""
-    return orders.withColumn("total_amount", F.col("quantity") * F.col("price")).withColumnRenamed("price", "unit_price")
+    priced = orders.withColumnRenamed("price", "unit_price")
+    return priced.withColumn("total_amount", F.col("quantity") * F.col("unit_price"))
 
 
 def fact_orders(orders_clean: DataFrame, products_clean: DataFrame) -> DataFrame:
     """Each clean order, priced with its product's price."""
-    priced = lookup(orders_clean.select(*ORDERS.raw_columns), products_clean.select("product_id", "price"), "product_id")
-    return with_amounts(priced).select(*FACT_COLUMNS)
+    orders, prices = orders_clean.select(*ORDERS.raw_columns), products_clean.select("product_id", "price")
+    return with_amounts(lookup(orders, prices, "product_id")).select(
+        "order_id", "order_date", "customer_id", "product_id", "quantity", "unit_price", "total_amount", "status"
+    )
 
 
 def masked_customers(customers: DataFrame, allow_list: DataFrame | None, user: str | None = None) -> DataFrame:

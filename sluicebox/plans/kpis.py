@@ -2,12 +2,15 @@
 
 Revenue is each clean payment's amount times its order's quantity, whatever the status of either; failed
 attempts count. ``reports.revenue.measures_by_month`` sets that figure beside the money really collected.
+
+The revenue KPIs take rows with a ``revenue`` column: paid orders, or one grain of ``revenue_rollup``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.measures import month_key, round_money, rounded_ratio, stable_sum
+from sluicebox.functions.measures import month_key, stable_sum
+from sluicebox.operators.aggregates import rate, sum_by, top_k
 from sluicebox.plans.feeds import SUCCESS
 
 # The label behind the published success rate. Prepared statuses are upper-case, so it matches nothing and
@@ -40,7 +43,8 @@ def join_payments(orders: DataFrame, payments: DataFrame, how: str = "inner") ->
 
 def revenue_rollup(fact_orders: DataFrame, dim_payments: DataFrame) -> DataFrame:
     """Revenue per day, per customer and per product, from one join. The five revenue KPIs are read off it."""
-    grains = join_payments(fact_orders, dim_payments).groupingSets([[grain] for grain in REVENUE_GRAINS], *REVENUE_GRAINS)
+    paid = join_payments(fact_orders, dim_payments)
+    grains = paid.groupingSets([[grain] for grain in REVENUE_GRAINS], *REVENUE_GRAINS)
     return grains.agg(stable_sum("revenue").alias("revenue"))
 
 
@@ -50,8 +54,8 @@ def at_grain(rollup: DataFrame, grain: str) -> DataFrame:
 
 
 def total_revenue(revenue: DataFrame) -> DataFrame:
-    """One row, null if nothing was paid. Like the other revenue KPIs, it takes paid orders or a grain of the rollup."""
-    return revenue.agg(stable_sum("revenue").alias("total_revenue"))
+    """One row, null if nothing was paid."""
+    return sum_by(revenue, total_revenue="revenue")
 
 
 def total_orders(fact_orders: DataFrame) -> DataFrame:
@@ -61,31 +65,25 @@ def total_orders(fact_orders: DataFrame) -> DataFrame:
 
 def total_quantity_sold(fact_orders: DataFrame) -> DataFrame:
     """The ordered quantity of any status; negative quantities subtract."""
-    return fact_orders.agg(stable_sum("quantity").alias("total_quantity_sold"))
+    return sum_by(fact_orders, total_quantity_sold="quantity")
 
 
 def revenue_by_month(revenue: DataFrame) -> DataFrame:
     """Revenue by the month of the order, not of the payment. Months without a payment are absent."""
-    return revenue.groupBy(month_key("order_date").alias("month")).agg(stable_sum("revenue").alias("total_revenue"))
+    return sum_by(revenue, month_key("order_date").alias("month"), total_revenue="revenue")
 
 
 def revenue_by_category(revenue: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Revenue by product category. It is summed per product first, so a best-seller is one row in the join."""
-    per_product = revenue.groupBy("product_id").agg(stable_sum("revenue").alias("revenue"))
-    categorised = per_product.join(dim_products.select("product_id", "category"), "product_id")
-    return categorised.groupBy("category").agg(stable_sum("revenue").alias("total_revenue"))
+    per_product = sum_by(revenue, "product_id", revenue="revenue")
+    return sum_by(per_product.join(dim_products, "product_id"), "category", total_revenue="revenue")
 
 
 def top_by_revenue(revenue: DataFrame, key: str, count: int = 10) -> DataFrame:
-    """The ``count`` values of ``key`` with most revenue. Sums equal to four decimals tie, and the lower key wins."""
-    totals = revenue.groupBy(key).agg(stable_sum("revenue").alias("total_revenue"))
-    return totals.orderBy(round_money(F.col("total_revenue")).desc(), key).limit(count)
+    """The ``count`` values of ``key`` with most revenue. Of equal ones the lower key wins."""
+    return top_k(sum_by(revenue, key, total_revenue="revenue"), "total_revenue", count, tie_break=key)
 
 
 def payment_success_rate(dim_payments: DataFrame, label: str = PUBLISHED_SUCCESS_LABEL) -> DataFrame:
     """The share of payments whose status is exactly ``label``. Despite its name, ``total_orders`` counts payments."""
-    counts = dim_payments.agg(
-        F.count("*").alias("total_orders"),
-        F.sum((F.col("payment_status") == label).cast("bigint")).alias("total_success"),
-    )
-    return counts.withColumn("success_rate", rounded_ratio(F.col("total_success"), F.col("total_orders")))
+    return rate(dim_payments, F.col("payment_status") == label).toDF("total_orders", "total_success", "success_rate")

@@ -1,5 +1,7 @@
 """Run the retail pipeline: triggered updates, selective and full refreshes, and the readmission of orphans."""
 
+import logging
+import time
 from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
@@ -8,32 +10,42 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from sluicebox.operators.prepare import Feed
+from sluicebox.operators.validate import Missing
 from sluicebox.plans.datasets import DATASETS, PUBLISHED, Dataset
 from sluicebox.plans.feeds import FEEDS
 from sluicebox.plans.kpis import PUBLISHED_SUCCESS_LABEL
 from sluicebox.plans.silver import SilverFeed
-from sluicebox.sources.landing import CsvFolders, FeedTables
+from sluicebox.sources.landing import FeedTables, Landing
 from sluicebox.sources.tables import Table
 from sluicebox.sources.warehouse import STATE, Warehouse
 
+_log = logging.getLogger(__name__)
+
+OnStored = Callable[[str], None]
+
 
 @dataclass
 class Pipeline:
     """Takes the feeds in ``landing`` to the datasets of ``warehouse``. All progress is kept in the warehouse.
 
-    ``masked_customers`` shows addresses in clear only if ``user``, by default the session's, is on the
-    ``allow_list``. ``datasets`` are those that this environment maintains. If the feeds land as
-    ``FeedTables``, the bronze datasets may be left out, and silver then reads the feeds in place.
+    * ``allow_list`` and ``user``: ``masked_customers`` shows addresses in clear only if the user, by default
+      the session's, is on the list.
+    * ``success_label``: the payment status that ``payment_success_rate`` counts.
+    * ``reject_if_missing``: whether a sound order is quarantined only if it lacks ``all`` its parents, or ``any``.
+    * ``datasets``: those that this environment maintains. If the feeds land as ``FeedTables``, the bronze
+      datasets may be left out, and silver then reads the feeds in place.
     """
 
     warehouse: Warehouse
-    landing: CsvFolders | FeedTables
+    landing: Landing
     allow_list: DataFrame | None = None
     user: str | None = None
     success_label: str = PUBLISHED_SUCCESS_LABEL
+    reject_if_missing: Missing = "all"
     datasets: Collection[str] = PUBLISHED
 
     def table(self, name: str) -> Table:
+        """The table that stores a dataset."""
         return self.warehouse.table(DATASETS[name].layer, name)
 
     def read(self, name: str) -> DataFrame:
@@ -41,39 +53,31 @@ class Pipeline:
         return self.table(name).read()
 
     def raw_stream(self, feed: Feed) -> DataFrame:
+        """A feed's raw rows as they are loaded."""
         if feed.raw_table not in self.datasets and isinstance(self.landing, FeedTables):
             return self.landing.stream(self.warehouse.spark, feed)
         return self.table(feed.raw_table).stream()
 
-    def update(self, only: Iterable[str] | None = None, on_stored: Callable[[str], None] | None = None) -> int:
+    def update(self, only: Iterable[str] | None = None, on_stored: OnStored | None = None) -> int:
         """Take what has arrived since the last update through all datasets, or ``only`` those named.
 
-        Datasets that are not named keep their rows and catch up when they are next refreshed. ``on_stored``
-        is told the name of each dataset as it finishes. If anything fails, what depends on it is not started;
-        running the update again then resumes it without losing or doubling a row. Returns the update's number.
+        Each dataset starts as soon as its inputs are stored, and ``on_stored`` is told its name once it is.
+        Datasets that are not named keep their rows and catch up when they are next refreshed. If one fails,
+        those that depend on it are not started; running the update again then resumes it without losing or
+        doubling a row. Returns the update's number.
         """
-        names = set(self.datasets if only is None else only)
-        if unknown := sorted(name for name in names if name not in PUBLISHED or name not in self.datasets):
-            raise ValueError(f"not datasets of this pipeline: {', '.join(unknown)}")
-        names |= {source for name in names for source in DATASETS[name].inputs if DATASETS[source].layer == STATE}
-
-        def refresh(dataset: Dataset, inputs: list[Future]) -> None:
-            for task in inputs:
-                task.result()
-            dataset.refresh(self)
-            if on_stored and dataset.layer != STATE:
-                on_stored(dataset.name)
-
+        datasets = self._select(self.datasets if only is None else only)
         tasks: dict[str, Future] = {}
-        with self.warehouse.update() as update_no, ThreadPoolExecutor(max(len(names), 1)) as pool:
-            for dataset in (DATASETS[name] for name in DATASETS if name in names):
+        with self.warehouse.update() as update_no, ThreadPoolExecutor(len(DATASETS)) as pool:
+            for dataset in datasets:
                 inputs = [tasks[name] for name in dataset.inputs if name in tasks]
-                tasks[dataset.name] = pool.submit(inheritable_thread_target(self.warehouse.spark)(refresh), dataset, inputs)
+                refresh = inheritable_thread_target(self.warehouse.spark)(self._refresh)
+                tasks[dataset.name] = pool.submit(refresh, dataset, inputs, on_stored)
             for task in tasks.values():
                 task.result()
         return update_no
 
-    def full_refresh(self, on_stored: Callable[[str], None] | None = None) -> None:
+    def full_refresh(self, on_stored: OnStored | None = None) -> None:
         """Start again without rows or progress, and take everything that has landed as one update.
 
         Readers keep the old tables until the new ones are complete. Later updates continue from the new ones.
@@ -90,5 +94,23 @@ class Pipeline:
         with self.warehouse.update() as update_no:
             for feed in FEEDS.values():
                 if feed.parents and feed.clean_table in self.datasets:
-                    SilverFeed(self.warehouse, feed).readmit_orphans()
+                    SilverFeed(self.warehouse, feed).readmit_orphans(self.reject_if_missing)
         return update_no
+
+    def _select(self, names: Iterable[str]) -> list[Dataset]:
+        """The named datasets and the working tables that they read, inputs first."""
+        names = set(names)
+        if unknown := sorted(name for name in names if name not in PUBLISHED or name not in self.datasets):
+            raise ValueError(f"not datasets of this pipeline: {', '.join(unknown)}")
+        names |= {source for name in names for source in DATASETS[name].inputs if DATASETS[source].layer == STATE}
+        return [dataset for dataset in DATASETS.values() if dataset.name in names]
+
+    def _refresh(self, dataset: Dataset, inputs: list[Future], on_stored: OnStored | None) -> None:
+        for task in inputs:
+            task.result()
+        title, started = f"{self.warehouse.environment}.{dataset.layer}.{dataset.name}", time.monotonic()
+        self.warehouse.spark.sparkContext.setJobDescription(title)
+        dataset.refresh(self)
+        _log.info("stored %s in %.1f s", title, time.monotonic() - started)
+        if on_stored and dataset.layer != STATE:
+            on_stored(dataset.name)

@@ -1,8 +1,8 @@
 """The silver layer: judge each new raw row once, and append it to the clean or the rejected table.
 
-A micro-batch is prepared and joined once, and written once, split by verdict. That single write fixes the
-fate of all its rows, so no restart can put a row in both tables. The clean part is then moved, not copied,
-into the clean table. The refused parts stay behind, where the rejected table and ``readmit_orphans`` read
+A micro-batch is prepared and joined once, and written once, partitioned by verdict. That single write fixes
+the fate of all its rows, so no restart can put a row in both tables. The clean partition is then moved, not
+copied, into the clean table. The others stay behind, where the rejected table and ``readmit_orphans`` read
 them. Either table catches up at its own pace, which is what lets a user refresh one without the other.
 """
 
@@ -10,30 +10,33 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from sluicebox.operators.dedup import unseen_rows
-from sluicebox.operators.joins import lookup, narrow_to, union_all
+from sluicebox.operators.dedup import distinct_keys, unseen_rows
+from sluicebox.operators.joins import lookup, union_all
 from sluicebox.operators.prepare import Feed, prepare
+from sluicebox.operators.pruning import narrow_to
 from sluicebox.operators.validate import (
     CLEAN,
-    ORPHAN_VERDICTS,
-    REJECTED_VERDICTS,
+    NO_PARENT,
+    SOME_PARENTS,
     UNSOUND,
+    Missing,
     enforce_references,
     flag_names,
     id_keys,
     judge,
+    rejected_verdicts,
     verdict,
 )
 from sluicebox.plans.feeds import CUSTOMERS, FEEDS
-from sluicebox.session import materialize
+from sluicebox.session import materialize, no_rows
 from sluicebox.sources.csv_lines import INGEST_COLUMNS
-from sluicebox.sources.landing import text_schema
-from sluicebox.sources.tables import Table, no_rows
+from sluicebox.sources.tables import Table
 from sluicebox.sources.warehouse import SILVER, STATE, Warehouse
 from sluicebox.streaming.changes import upsert_customers
 from sluicebox.streaming.trigger import drain, maintain
 
 CURRENT_CUSTOMERS = "customer_scd1"
+_VERDICTS = (CLEAN, UNSOUND, NO_PARENT, SOME_PARENTS)
 
 
 def drop_lineage(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -66,66 +69,64 @@ class SilverFeed:
         A verdict is never revised: a late copy leaves the earlier clean row standing, and a late parent
         rescues no orphan.
         """
-        drain(raw, self.warehouse.checkpoint(self.feed.verdict_table), self._judge_batch)
+        drain(drop_lineage(raw, self.feed), self.warehouse.checkpoint(self.feed.verdict_table), self._judge_batch)
 
     def accept(self) -> None:
         """Append to the clean table the rows that were judged clean since it was last refreshed."""
-        self.clean.take_parts(self.verdicts, CLEAN)
+        self.clean.take_partitions(self.verdicts, CLEAN)
         self._create_if_missing(self.clean)
 
-    def quarantine(self) -> None:
-        """Append to the rejected table the newly rejected rows that it does not hold yet, each once."""
-        rows = self.verdicts.read_parts(REJECTED_VERDICTS, after_batch=self.rejected.last_batch())
+    def quarantine(self, missing: Missing = "all") -> None:
+        """Append to the rejected table the newly invalid, repeated and orphaned rows that it lacks, each once."""
+        rows = self.verdicts.read_partitions(rejected_verdicts(missing), after_batch=self.rejected.last_batch())
         if rows is not None:
             unseen = unseen_rows(rows, self.rejected.read_if_exists(), self.feed.key)
             self.rejected.append(unseen, self.verdicts.last_batch())
         self._create_if_missing(self.rejected)
 
-    def readmit_orphans(self) -> None:
+    def readmit_orphans(self, missing: Missing = "all") -> None:
         """Move to the clean table the rows that lacked nothing but parents which are clean by now.
 
         A row stays out if a copy of its id has landed since. Running this again readmits nothing more, but
-        it finishes a run that was stopped.
+        it finishes a run that was stopped, as the clean table is written last.
         """
         self.accept()
-        self.quarantine()
-        key, orphans = self.feed.key, self.verdicts.read_parts(ORPHAN_VERDICTS)
-        if orphans is None:
+        self.quarantine(missing)
+        key, waiting = self.feed.key, self.verdicts.read_partitions([NO_PARENT, SOME_PARENTS])
+        if waiting is None:
             return
-        cured = enforce_references(orphans, self._parents(), id_keys(orphans, self.feed))
-        if (unsound := self.verdicts.read_parts([UNSOUND])) is not None:
-            cured = cured.join(unsound.select(key).distinct(), key, "left_anti")
-        cured = materialize(cured, "cured")
-        if cured.isEmpty():
-            return
-        clean, rejected = self.clean.read(), self.rejected.read()
-        readmitted = cured.join(narrow_to(clean.select(key), cured, key), key, "left_anti")
-        self.clean.append(clean.limit(0).unionByName(readmitted, allowMissingColumns=True))
-        self.rejected.replace(lookup(rejected, cured.select(key), key, "left_anti"))
+        cured = enforce_references(waiting, self._parents(waiting), id_keys(waiting, self.feed))
+        readmitted = materialize(cured.join(distinct_keys(self._ids(UNSOUND), key), key, "left_anti"), "readmitted")
+        if not readmitted.isEmpty():
+            self.rejected.replace(lookup(self.rejected.read(), readmitted.select(key), key, "left_anti"))
+            self.clean.append(self.clean.read().limit(0).unionByName(readmitted, allowMissingColumns=True))
 
     def _judge_batch(self, batch: DataFrame, batch_no: int) -> None:
         if self.verdicts.holds(batch_no):
             return
-        rows = prepare(drop_lineage(batch, self.feed), self.feed)
-        judged = judge(rows, self.feed, self._parents(), id_keys(rows, self.feed), self._ids_so_far())
+        rows = prepare(batch, self.feed)
+        judged = judge(rows, self.feed, self._parents(rows), id_keys(rows, self.feed), earlier=self._ids(*_VERDICTS))
         outcome = judged.withColumn("_verdict", verdict(self.feed)).drop(*flag_names(self.feed))
-        self.verdicts.append(outcome, batch_no, split_by="_verdict")
+        # With a file open per verdict, tasks need not sort their rows. The session is the stream's own copy.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", len(_VERDICTS) + 1)
+        self.verdicts.append(outcome, batch_no, partition_by="_verdict")
 
-    def _parents(self) -> dict[str, DataFrame]:
+    def _parents(self, rows: DataFrame) -> dict[str, DataFrame]:
+        """For each id column, the clean parent ids that ``rows`` may point to."""
         return {
-            column: SilverFeed(self.warehouse, FEEDS[parent]).clean.read()
+            column: narrow_to(SilverFeed(self.warehouse, FEEDS[parent]).clean.read().select(column), rows, column)
             for column, parent in self.feed.parents.items()
         }
 
-    def _ids_so_far(self) -> DataFrame | None:
-        """The id of every row judged before. It is one typed column, so no raw text is read or parsed again."""
-        stored = (self.clean.read_if_exists(), self.verdicts.read_parts([CLEAN, UNSOUND, *ORPHAN_VERDICTS]))
+    def _ids(self, *verdicts: str) -> DataFrame | None:
+        """The ids in the clean table and under these verdicts. They are typed, so no raw text is parsed again."""
+        stored = (self.clean.read_if_exists(), self.verdicts.read_partitions(verdicts))
         ids = [rows.select(self.feed.key) for rows in stored if rows is not None]
         return union_all(ids) if ids else None
 
     def _create_if_missing(self, table: Table) -> None:
         if not table.exists():
-            table.append(prepare(no_rows(self.warehouse.spark, text_schema(self.feed.raw_columns)), self.feed))
+            table.append(prepare(no_rows(self.warehouse.spark, self.feed.raw_schema), self.feed))
 
 
 def upsert_current_customers(warehouse: Warehouse) -> None:

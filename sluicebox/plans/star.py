@@ -9,7 +9,7 @@ from sluicebox.operators.dedup import latest_per_key
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.prepare import Feed
 from sluicebox.operators.skew import SplitKey, split_key
-from sluicebox.operators.validate import is_valid
+from sluicebox.operators.validate import keep_valid
 from sluicebox.plans import gold, kpis
 from sluicebox.plans.batch import WholeFeeds
 from sluicebox.plans.feeds import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS
@@ -24,7 +24,7 @@ _GOLD_TABLES = {
 
 
 class Star(ABC):
-    """Clean rows joined to their dimensions. The columns that a report does not use are never read."""
+    """Clean rows and their joins. ``dimensions`` name the feeds, customers or products, whose columns are wanted."""
 
     @abstractmethod
     def _rows(self, feed: Feed) -> DataFrame:
@@ -34,30 +34,38 @@ class Star(ABC):
     def key(self, feed: Feed, column: str) -> SplitKey:
         """The hot values of one of the feed's id columns."""
 
+    @abstractmethod
+    def orders(self, *dimensions: Feed) -> DataFrame:
+        """The order fact."""
+
+    @abstractmethod
+    def payments(self) -> DataFrame:
+        """The clean payments."""
+
     def customers(self) -> DataFrame:
+        """The customer dimension."""
         return gold.dim_customer(self._rows(CUSTOMERS))
 
     def products(self) -> DataFrame:
+        """The product dimension."""
         return gold.dim_products(self._rows(PRODUCTS))
 
-    def orders(self) -> DataFrame:
-        """The order fact with all columns of its customer and its product."""
-        orders = self._rows(ORDERS).select(*ORDERS.raw_columns)
-        orders = lookup(orders, self.products(), self.key(ORDERS, "product_id"))
-        return gold.with_amounts(lookup(orders, self.customers(), self.key(ORDERS, "customer_id")))
-
-    def payments(self, orders: DataFrame | None = None) -> DataFrame:
-        """Each clean payment with the columns of its order. Given some clean ``orders``, only their payments."""
-        orders = self.orders() if orders is None else orders
+    def payments_of(self, orders: DataFrame) -> DataFrame:
+        """The clean payments of some or all ``orders``, each with the columns of its order."""
         return lookup(gold.dim_payments(self._rows(PAYMENTS)), orders, self.key(PAYMENTS, "order_id"))
 
-    def paid_orders(self) -> DataFrame:
-        """The ``orders`` that have a clean payment, with the totals of ``kpis.join_payments``."""
-        return kpis.join_payments(self.orders(), self._rows(PAYMENTS))
+    def paid_orders(self, *dimensions: Feed) -> DataFrame:
+        """The orders that have a clean payment, with the totals of ``kpis.join_payments``."""
+        return kpis.join_payments(self.orders(*dimensions), self._rows(PAYMENTS))
 
-    def orders_with_payments(self) -> DataFrame:
+    def orders_with_payments(self, *dimensions: Feed) -> DataFrame:
         """Like ``paid_orders``, with unpaid orders too. Their totals are null."""
-        return kpis.join_payments(self.orders(), self._rows(PAYMENTS), "left")
+        return kpis.join_payments(self.orders(*dimensions), self._rows(PAYMENTS), "left")
+
+    def _join_dimensions(self, orders: DataFrame, *dimensions: Feed) -> DataFrame:
+        for feed in dimensions:
+            orders = lookup(orders, self._rows(feed).select(*feed.raw_columns), self.key(ORDERS, feed.key))
+        return orders
 
 
 @dataclass(frozen=True)
@@ -67,11 +75,17 @@ class StoredStar(Star):
     warehouse: Warehouse
 
     def _rows(self, feed: Feed) -> DataFrame:
-        return self.warehouse.table(GOLD, _GOLD_TABLES[feed.name]).read(as_of=self.warehouse.finished_updates)
+        return self.warehouse.read(GOLD, _GOLD_TABLES[feed.name])
 
     def key(self, feed: Feed, column: str) -> SplitKey:
         return split_key(self._rows(feed), column)
 
+    def orders(self, *dimensions: Feed) -> DataFrame:
+        return self._join_dimensions(self._rows(ORDERS), *dimensions)
+
+    def payments(self) -> DataFrame:
+        return self._rows(PAYMENTS)
+
 
 @dataclass(frozen=True)
 class FeedStar(Star):
@@ -85,6 +99,13 @@ class FeedStar(Star):
     def key(self, feed: Feed, column: str) -> SplitKey:
         return self.feeds.keys(feed)[column]
 
+    def orders(self, *dimensions: Feed) -> DataFrame:
+        sound = self._rows(ORDERS).select(*ORDERS.raw_columns)
+        return gold.with_amounts(self._join_dimensions(sound, PRODUCTS, CUSTOMERS))
+
+    def payments(self) -> DataFrame:
+        return gold.dim_payments(self.payments_of(self.orders()))
+
 
 class LatestCopyStar(FeedStar):
     """The star under a milder policy: of the rows that share an id, the one that landed last is judged.
@@ -94,4 +115,4 @@ class LatestCopyStar(FeedStar):
 
     def _rows(self, feed: Feed) -> DataFrame:
         rows = self.feeds.prepared(feed).select(*feed.columns, "landed_at")
-        return latest_per_key(rows, [feed.key], ["landed_at"]).where(is_valid(feed))
+        return keep_valid(latest_per_key(rows, [feed.key], ["landed_at"]), feed)

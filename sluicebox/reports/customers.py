@@ -9,14 +9,15 @@ from sluicebox.operators.components import connected_components
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.prepare import VALID
 from sluicebox.plans.batch import WholeFeeds
-from sluicebox.plans.feeds import CUSTOMERS
+from sluicebox.plans.feeds import CUSTOMERS, PRODUCTS
 from sluicebox.plans.star import Star
 from sluicebox.session import materialize
 
 
 def customer_value(star: Star) -> DataFrame:
     """Every customer with their orders, revenue and most-ordered category. The email is always masked."""
-    by_category = star.orders_with_payments().groupBy("customer_id", "category").agg(
+    orders = star.orders_with_payments(PRODUCTS)
+    by_category = orders.groupBy("customer_id", "category").agg(
         F.count("*").alias("orders"),
         F.min("order_date").alias("first"),
         F.max("order_date").alias("last"),
@@ -42,11 +43,13 @@ def signup_cohorts(star: Star) -> DataFrame:
     cohort = month_key("signup_date").alias("cohort")
     months_since = month_number("order_date") - month_number("signup_date")
     sizes = star.customers().groupBy(cohort).agg(F.count("*").alias("cohort_size"))
-    activity = star.orders().where(months_since >= 0).groupBy(cohort, months_since.alias("months_since")).agg(
+    orders = star.orders(CUSTOMERS).where(months_since >= 0)
+    activity = orders.groupBy(cohort, months_since.alias("months_since")).agg(
         F.count_distinct("customer_id").alias("buyers"), F.count("*").alias("order_count")
     )
     retention = (F.col("buyers") / F.col("cohort_size")).alias("retention")
-    return activity.join(sizes, "cohort").select("cohort", "months_since", "cohort_size", "buyers", "order_count", retention)
+    cohorts = activity.join(sizes, "cohort")
+    return cohorts.select("cohort", "months_since", "cohort_size", "buyers", "order_count", retention)
 
 
 def identity_groups(feeds: WholeFeeds, most_ids_per_address: int = 10) -> DataFrame:

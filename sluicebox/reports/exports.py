@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.measures import month_key
 from sluicebox.functions.text import mask_email
-from sluicebox.operators.joins import union_all
+from sluicebox.operators.dedup import distinct_keys
 from sluicebox.operators.prepare import Feed
 from sluicebox.plans.feeds import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS
 from sluicebox.plans.star import Star
+from sluicebox.reports.common import per_feed
 from sluicebox.session import in_parallel
 from sluicebox.sources.tables import Table
 
@@ -20,12 +21,14 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
+# Ingestion reads an empty field as null, so blank text is written as a space, which preparation trims again.
+_BLANK_FIELD = " "
 _HASH_BUCKETS = 1_000_000
 
 
 def export_star(star: Star, target: Table) -> DataFrame:
     """Replace ``target`` by one wide row per payment, in a folder per order month. Returns the stored rows."""
-    rows = star.payments().select(
+    rows = star.payments_of(star.orders(PRODUCTS, CUSTOMERS)).select(
         "payment_id",
         "order_id",
         month_key("order_date").alias("month"),
@@ -42,7 +45,7 @@ def export_star(star: Star, target: Table) -> DataFrame:
         (F.col("amount") * F.col("quantity")).alias("revenue"),
     )
     # Rebalancing gives a quiet month one file and splits a busy one over many tasks.
-    target.replace(rows.hint("rebalance", "month"), split_by="month")
+    target.replace(rows.hint("rebalance", "month"), partition_by="month")
     return target.read().select(*rows.columns)
 
 
@@ -56,15 +59,14 @@ def export_sample(star: Star, folder: str, share: float = 0.1) -> DataFrame:
     customers = star.customers().where(chosen).withColumn("email", mask_email(F.col("email")))
     spark = customers.sparkSession
 
-    def write(samples: dict[Feed, DataFrame]) -> dict[Feed, DataFrame]:
-        def write_feed(feed: Feed) -> DataFrame:
-            rows = samples[feed].select(*feed.raw_columns)
-            rows.write.csv(f"{folder}/{feed.name}", **_CSV_DIALECT)
-            return spark.read.csv(f"{folder}/{feed.name}", rows.schema, multiLine=True, **_CSV_DIALECT)
+    def write(sample: tuple[Feed, DataFrame]) -> tuple[Feed, DataFrame]:
+        feed, rows = sample
+        rows, path = rows.select(*feed.raw_columns), f"{folder}/{feed.name}"
+        rows.write.csv(path, emptyValue=_BLANK_FIELD, **_CSV_DIALECT)
+        return feed, spark.read.csv(path, rows.schema, multiLine=True, **_CSV_DIALECT)
 
-        return dict(zip(samples, in_parallel(spark, write_feed, samples)))
-
-    written = write({CUSTOMERS: customers, ORDERS: star.orders().where(chosen)})
-    ordered = star.products().join(written[ORDERS].select("product_id").distinct(), "product_id")
-    written |= write({PRODUCTS: ordered, PAYMENTS: star.payments(written[ORDERS].select("order_id"))})
-    return union_all(rows.select(F.lit(feed.name).alias("feed"), F.col(feed.key).alias("id")) for feed, rows in written.items())
+    written = dict(in_parallel(spark, write, [(CUSTOMERS, customers), (ORDERS, star.orders().where(chosen))]))
+    products = star.products().join(distinct_keys(written[ORDERS], "product_id"), "product_id")
+    payments = star.payments_of(written[ORDERS].select("order_id"))
+    written.update(in_parallel(spark, write, [(PRODUCTS, products), (PAYMENTS, payments)]))
+    return per_feed(lambda feed: written[feed].select(F.col(feed.key).alias("id")))

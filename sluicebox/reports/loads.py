@@ -2,37 +2,36 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.text import column_named
 from sluicebox.operators.joins import union_all
 from sluicebox.operators.prepare import Feed
-from sluicebox.operators.validate import REJECTED_VERDICTS, SOME_PARENTS
-from sluicebox.plans.feeds import FEEDS
+from sluicebox.operators.validate import SOME_PARENTS, Missing, rejected_verdicts
+from sluicebox.plans.batch import WholeFeeds
 from sluicebox.plans.silver import SilverFeed
-from sluicebox.session import small_frame
+from sluicebox.reports.common import per_feed
 from sluicebox.sources.csv_lines import RESCUED, data_lines, file_headers, header_names, is_ragged, stored_name
 from sluicebox.sources.landing import file_ledger
 from sluicebox.sources.tables import stored_in_update
-from sluicebox.sources.warehouse import BRONZE, Warehouse
-
-
-def _of_all_feeds(report: Callable[[Feed], DataFrame]) -> DataFrame:
-    return union_all(report(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in FEEDS.values())
+from sluicebox.sources.warehouse import BRONZE, SILVER, Warehouse
 
 
 def loaded_files(warehouse: Warehouse) -> DataFrame:
     """One row per loaded CSV file, with its ``header``, its ``landed_at`` and the ``update_no`` that took it."""
-    parts = _of_all_feeds(lambda feed: file_ledger(warehouse, feed).read().withColumn("update_no", stored_in_update()))
-    return parts.groupBy("feed", "file_path", "file_name").agg(
-        *(F.min(name).alias(name) for name in ("header", "landed_at", "update_no"))
-    )
+
+    def parts(feed: Feed) -> DataFrame:
+        ledger = file_ledger(warehouse, feed).read(as_of=warehouse.finished_updates)
+        return ledger.withColumn("update_no", stored_in_update())
+
+    files = per_feed(parts).groupBy("feed", "file_path", "file_name")
+    return files.agg(*(F.min(name).alias(name) for name in ("header", "landed_at", "update_no")))
 
 
 def file_lineage(warehouse: Warehouse) -> DataFrame:
     """Per loaded file: its update, and the rows that bronze really holds from it. A double load would show here."""
-    stamps = _of_all_feeds(lambda feed: warehouse.table(BRONZE, feed.raw_table).read().select("file_path", RESCUED))
+    stamps = per_feed(lambda feed: warehouse.read(BRONZE, feed.raw_table).select("file_path", RESCUED))
     counts = stamps.groupBy("file_path").agg(F.count("*").alias("loaded_rows"), F.count(RESCUED).alias("rescued_rows"))
     files = loaded_files(warehouse).join(counts, "file_path", "left")
     return files.select("feed", "file_name", "update_no", "loaded_rows", "rescued_rows").fillna(0)
@@ -46,23 +45,26 @@ def column_history(warehouse: Warehouse, arrivals: DataFrame | None = None) -> D
     """
 
     def filled_rows(feed: Feed) -> DataFrame:
-        raw = warehouse.table(BRONZE, feed.raw_table).read()
-        counts = (part for name in header_names(raw) for part in (F.lit(name), F.count(column_named(stored_name(name)))))
-        return raw.agg(F.create_map(*counts).alias("counts")).select(F.explode("counts").alias("column_name", "filled_rows"))
+        raw = warehouse.read(BRONZE, feed.raw_table)
+        counts = (
+            F.struct(F.lit(name).alias("column_name"), F.count(column_named(stored_name(name))).alias("filled_rows"))
+            for name in header_names(raw)
+        )
+        return raw.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
     files = loaded_files(warehouse).where("header IS NOT NULL")
     if arrivals is not None:
         files = files.drop("landed_at").join(arrivals, ["feed", "file_name"])
     earliest = F.min(F.struct("landed_at", "file_name"))["file_name"]
     feeds = files.groupBy("feed").agg(earliest.alias("opening_file"), F.count("header").alias("files"))
-    columns = files.withColumn("column_name", F.explode(F.array_distinct("header"))).groupBy("feed", "column_name").agg(
-        earliest.alias("first_file"), F.count("*").alias("files_with")
-    )
-    return columns.join(feeds, "feed").join(_of_all_feeds(filled_rows), ["feed", "column_name"]).select(
+    mentions = files.withColumn("column_name", F.explode(F.array_distinct("header")))
+    columns = mentions.groupBy("feed", "column_name").agg(earliest.alias("first"), F.count("*").alias("files_with"))
+    columns = columns.join(feeds, "feed").join(per_feed(filled_rows), ["feed", "column_name"])
+    return columns.select(
         "feed",
         "column_name",
-        F.concat_ws("/", "feed", "first_file").alias("first_file"),
-        (F.col("first_file") != F.col("opening_file")).alias("is_added"),
+        F.concat_ws("/", "feed", "first").alias("first_file"),
+        (F.col("first") != F.col("opening_file")).alias("is_added"),
         "files_with",
         (F.col("files") - F.col("files_with")).alias("files_without"),
         "filled_rows",
@@ -71,8 +73,8 @@ def column_history(warehouse: Warehouse, arrivals: DataFrame | None = None) -> D
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Each archived line with more or fewer fields than its file's header, located so that the sender can repair it."""
-    lines = lines.select("file_path", "line_no", "line_text")
-    return data_lines(lines, file_headers(lines)).where(is_ragged()).select(
+    ragged = data_lines(lines, file_headers(lines)).where(is_ragged())
+    return ragged.select(
         "file_path",
         "line_no",
         "header_fields",
@@ -81,31 +83,41 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def row_accounts(warehouse: Warehouse, raw: Callable[[Feed], DataFrame]) -> DataFrame:
-    """Per feed, where its ``raw`` rows went: clean, rejected, collapsed into an equal rejected row, or lost.
+def row_accounts(
+    warehouse: Warehouse, raw: Callable[[Feed], DataFrame] | None = None, missing: Missing = "all"
+) -> DataFrame:
+    """Per feed, where its raw rows went: clean, rejected, collapsed into an equal rejected row, or lost.
 
-    Lost rows are the orders that lack exactly one parent. Every figure is counted in the table that holds it.
+    Lost rows are the orders that lack exactly one parent, unless the pipeline rejects those ``missing`` any.
+    Every figure is counted in the table that holds it; ``raw`` rows in bronze, unless they are given.
     """
+    raw = raw or WholeFeeds.of(warehouse).raw
+    refusals = rejected_verdicts(missing)
 
-    def places(feed: Feed) -> DataFrame:
+    def placed_rows(feed: Feed) -> DataFrame:
         silver = SilverFeed(warehouse, feed)
-        found = {
+        places = {
             "raw": raw(feed),
             "clean": silver.clean.read(),
             "rejected": silver.rejected.read(),
-            "refused": silver.verdicts.read_parts(REJECTED_VERDICTS),
-            "lost": silver.verdicts.read_parts([SOME_PARENTS]),
+            "refused": silver.verdicts.read_partitions(refusals),
+            "lost": silver.verdicts.read_partitions({SOME_PARENTS}.difference(refusals)),
         }
-        rows = (table.select(F.lit(place).alias("place")) for place, table in found.items() if table is not None)
-        return union_all([*rows, small_frame(warehouse.spark, [("listed even if empty",)], "place string")])
-
-    count = {place: F.count_if(F.col("place") == place) for place in ("raw", "clean", "rejected", "refused", "lost")}
-    return _of_all_feeds(places).groupBy("feed").agg(
-        count["raw"].alias("raw_rows"),
-        count["clean"].alias("clean_rows"),
-        count["rejected"].alias("rejected_rows"),
-        (count["refused"] - count["rejected"]).alias("collapsed_rows"),
-        count["lost"].alias("lost_rows"),
+        # The row that is in no place keeps an empty feed in the report.
+        nowhere = warehouse.spark.range(1, numPartitions=1).select(F.lit("").alias("place"))
+        found = (rows.select(F.lit(place).alias("place")) for place, rows in places.items() if rows is not None)
+        return union_all([*found, nowhere])
+
+    def rows_in(place: str) -> Column:
+        return F.count_if(F.col("place") == place)
+
+    feeds = per_feed(placed_rows).groupBy("feed")
+    return feeds.agg(
+        rows_in("raw").alias("raw_rows"),
+        rows_in("clean").alias("clean_rows"),
+        rows_in("rejected").alias("rejected_rows"),
+        (rows_in("refused") - rows_in("rejected")).alias("collapsed_rows"),
+        rows_in("lost").alias("lost_rows"),
     )
 
 
@@ -113,9 +125,9 @@ def clean_id_changes(before: Warehouse, after: Warehouse) -> DataFrame:
     """The ids that are clean in only one of two warehouses, as ``dropped`` or ``gained``."""
 
     def clean_ids(warehouse: Warehouse, sign: int) -> DataFrame:
-        ids = _of_all_feeds(lambda feed: SilverFeed(warehouse, feed).clean.read().select(F.col(feed.key).alias("id")))
+        ids = per_feed(lambda feed: warehouse.read(SILVER, feed.clean_table).select(F.col(feed.key).alias("id")))
         return ids.withColumn("sign", F.lit(sign))
 
-    balances = clean_ids(before, -1).union(clean_ids(after, 1)).groupBy("feed", "id").agg(F.sum("sign").alias("balance"))
-    change = F.when(F.col("balance") < 0, "dropped").otherwise("gained")
-    return balances.where("balance != 0").select("feed", "id", change.alias("change"))
+    both = clean_ids(before, -1).union(clean_ids(after, 1))
+    changed = both.groupBy("feed", "id").agg(F.sum("sign").alias("balance")).where("balance != 0")
+    return changed.select("feed", "id", F.when(F.col("balance") < 0, "dropped").otherwise("gained").alias("change"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions.measures import round_money, rounded_ratio
 from sluicebox.operators.ordering import with_previous
 from sluicebox.operators.outliers import sigma_clip
-from sluicebox.plans.feeds import PAYMENTS, SUCCESS
+from sluicebox.plans.feeds import PAYMENTS, PRODUCTS, SUCCESS
 from sluicebox.plans.star import Star
 from sluicebox.session import materialize, small_frame
 
@@ -15,15 +15,15 @@ ALL_METHODS = "all"
 
 
 def success_rate_by_method(star: Star) -> DataFrame:
-    """The share of successful attempts for each payment method, and for ``all`` of them."""
-    methods = star.payments().groupBy("payment_method").agg(
+    """The share of successful attempts for each payment method, and for ``all`` of them even if there are none."""
+    payments = star.payments()
+    methods = payments.groupBy("payment_method").agg(
         F.count("*").alias("payments"), F.count_if(F.col("payment_status") == SUCCESS).alias("successes")
     )
     counted_twice = methods.withColumn("payment_method", F.explode(F.array("payment_method", F.lit(ALL_METHODS))))
-    nothing = small_frame(methods.sparkSession, [(ALL_METHODS, 0, 0)], "payment_method string, payments bigint, successes bigint")
-    totals = counted_twice.union(nothing).groupBy("payment_method").agg(
-        F.sum("payments").alias("payments"), F.sum("successes").alias("successes")
-    )
+    zeros = small_frame(methods.sparkSession, [(ALL_METHODS, 0, 0)], "method string, payments bigint, successes bigint")
+    groups = counted_twice.union(zeros).groupBy("payment_method")
+    totals = groups.agg(F.sum("payments").alias("payments"), F.sum("successes").alias("successes"))
     return totals.withColumn("success_rate", rounded_ratio(F.col("successes"), F.col("payments")))
 
 
@@ -50,8 +50,9 @@ def order_settlement(star: Star) -> DataFrame:
 def double_charges(star: Star, within_seconds: int = 600) -> DataFrame:
     """Successful payments that follow one of the same order and amount within ``within_seconds``, under a new id."""
     order = ["amount", "payment_date", "payment_id"]
-    charges = star.payments().where((F.col("payment_status") == SUCCESS) & (F.col("amount") > 0)).select("order_id", *order)
-    paired = with_previous(charges, star.key(PAYMENTS, "order_id"), order, "previous")
+    charges = star.payments().where((F.col("payment_status") == SUCCESS) & (F.col("amount") > 0))
+    charges = charges.select("order_id", *order)
+    paired = with_previous(charges, star.key(PAYMENTS, "order_id"), order, F.struct(*order), "previous")
     gap = (F.unix_micros("payment_date") - F.unix_micros("previous.payment_date")) / 1e6
     return paired.where((F.col("amount") == F.col("previous.amount")) & (gap <= within_seconds)).select(
         "payment_id",
@@ -64,5 +65,5 @@ def double_charges(star: Star, within_seconds: int = 600) -> DataFrame:
 
 def amount_outliers(star: Star, sigmas: float = 3.0) -> DataFrame:
     """Positive amounts that are implausible for their product category, such as cents typed as whole units."""
-    amounts = materialize(star.payments().where("amount > 0").select("payment_id", "category", "amount"), "amounts")
-    return sigma_clip(amounts, "category", F.log("amount"), sigmas)
+    amounts = star.payments_of(star.orders(PRODUCTS)).where("amount > 0").select("payment_id", "category", "amount")
+    return sigma_clip(materialize(amounts, "amounts"), "category", F.log("amount"), sigmas)

@@ -3,77 +3,48 @@
 The rejected tables carry no reasons or lineage and store equal rows once, so these reports go back to the feeds.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions.measures import money_total, utc_date
-from sluicebox.operators.dedup import REPEATED, duplicate_rows
+from sluicebox.operators.dedup import REPEATED, distinct_keys, duplicate_rows
 from sluicebox.operators.joins import union_all
 from sluicebox.operators.prepare import INVALID, Feed
-from sluicebox.operators.validate import CLEAN, is_complete, lacks, verdict
+from sluicebox.operators.validate import CLEAN, Parents, is_complete, lacks, verdict
 from sluicebox.plans.batch import WholeFeeds
-from sluicebox.plans.feeds import FEEDS, ORDERS, PAYMENTS
+from sluicebox.plans.feeds import CUSTOMERS, FEEDS, ORDERS, PAYMENTS, PRODUCTS
 from sluicebox.plans.kpis import join_payments
-from sluicebox.session import materialize, small_frame
+from sluicebox.reports.common import per_feed
+from sluicebox.session import materialize
 
 
 def _entity(id_column: str) -> str:
     return id_column.removesuffix("_id")
 
 
-def _feed_name(feed: Feed) -> Column:
-    return F.lit(feed.name).alias("feed")
-
-
-def cast_failures(feeds: WholeFeeds) -> DataFrame:
-    """Per typed column: how many values were null, how many could not be read, and the commonest of those."""
-
-    def value_counts(feed: Feed) -> DataFrame:
-        raw, kinds = feeds.raw(feed), dict(feeds.prepared(feed).dtypes)
-        typed = [field for field in feed.fields if kinds[field.name] != "string"]
-        # Nearly all rows are readable throughout and fall into one group, so they are counted before unpivoting.
-        patterns = raw.groupBy(
-            *(F.col(field.name).isNull().alias(f"{field.name}_is_null") for field in typed),
-            *(F.when(field.read(F.col(field.name)).isNull(), F.col(field.name)).alias(field.name) for field in typed),
-        ).count()
-        cells = (part for field in typed for part in (F.lit(field.name), f"{field.name}_is_null", field.name))
-        counted = patterns.select(F.stack(F.lit(len(typed)), *cells).alias("column_name", "is_null", "unreadable"), "count")
-        every_column = small_frame(raw.sparkSession, [(field.name, 0) for field in typed], "column_name string, count bigint")
-        return counted.unionByName(every_column, allowMissingColumns=True).select(_feed_name(feed), "*")
-
-    counts = union_all(map(value_counts, FEEDS.values()))
-    per_text = counts.groupBy("feed", "column_name", "is_null", "unreadable").agg(F.sum("count").alias("rows"))
-    is_unreadable = F.col("unreadable").isNotNull()
-    return per_text.groupBy("feed", "column_name").agg(
-        F.sum("rows").alias("total_rows"),
-        F.sum(F.when(F.col("is_null"), F.col("rows")).otherwise(0)).alias("null_rows"),
-        F.sum(F.when(is_unreadable, F.col("rows")).otherwise(0)).alias("unreadable_rows"),
-        F.min(F.when(is_unreadable, F.struct(-F.col("rows"), "unreadable")))["unreadable"].alias("top_unreadable"),
-    )
-
-
 def duplicate_keys(feeds: WholeFeeds) -> DataFrame:
     """Each repeated id with its ``copies``, its distinct ``versions`` (1 is a mere re-send) and its ``file_count``."""
 
     def repeated_ids(feed: Feed) -> DataFrame:
         copies = duplicate_rows(feeds.prepared(feed), feeds.keys(feed)[feed.key])
-        return copies.groupBy(_feed_name(feed), F.col(feed.key).alias("id")).agg(
+        return copies.groupBy(F.col(feed.key).alias("id")).agg(
             F.count("*").alias("copies"),
             F.count_distinct(F.struct(*feed.columns)).alias("versions"),
             F.count_distinct("file_name").alias("file_count"),
         )
 
-    return union_all(map(repeated_ids, FEEDS.values()))
+    return per_feed(repeated_ids)
 
 
 def missing_parents(feeds: WholeFeeds) -> DataFrame:
     """Each id that rows point to but that is not clean: ``absent`` from its feed, or there and ``not_clean``."""
 
     def unresolved(child: Feed, column: str, parent: Feed) -> DataFrame:
-        wanted = feeds.prepared(child).groupBy(F.col(column).alias("parent_id")).agg(F.count("*").alias("child_rows"))
+        children = feeds.prepared(child).groupBy(F.col(column).alias("parent_id"))
+        wanted = children.agg(F.count("*").alias("child_rows")).dropna()
         carried = feeds.judged(parent).groupBy(F.col(parent.key).alias("parent_id"))
         known = carried.agg(F.bool_or(verdict(parent) == CLEAN).alias("is_clean"))
-        missing = wanted.join(known, "parent_id", "left").where("parent_id IS NOT NULL AND is_clean IS NOT TRUE")
+        missing = wanted.join(known, "parent_id", "left").where("is_clean IS NOT TRUE")
         return missing.select(
             F.lit(f"{_entity(child.key)}_{_entity(column)}").alias("relation"),
             "parent_id",
@@ -88,23 +59,19 @@ def missing_parents(feeds: WholeFeeds) -> DataFrame:
 
 def refused_with_reasons(feeds: WholeFeeds, feed: Feed = ORDERS) -> DataFrame:
     """Every distinct row that is not clean, with a flag per reason; orders that lack just one parent included."""
-    return (
-        feeds.judged(feed)
-        .where(verdict(feed) != CLEAN)
-        .select(
-            *feed.columns,
-            (~is_complete(feed)).alias("is_incomplete"),
-            F.col(REPEATED).alias("is_repeated"),
-            *(F.col(lacks(column)).alias(f"lacks_{_entity(column)}") for column in feed.parents),
-        )
-        .distinct()
-    )
+    refused = feeds.judged(feed).where(verdict(feed) != CLEAN)
+    return refused.select(
+        *feed.columns,
+        (~is_complete(feed)).alias("is_incomplete"),
+        F.col(REPEATED).alias("is_repeated"),
+        *(F.col(lacks(column)).alias(f"lacks_{_entity(column)}") for column in feed.parents),
+    ).distinct()
 
 
 def _findings(feeds: WholeFeeds) -> DataFrame:
     """Every row of every feed with its file and its comma-separated ``reasons``, which are empty if it is clean."""
 
-    def of_feed(feed: Feed, parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    def find(feed: Feed, parents: Parents | None = None) -> DataFrame:
         rules = {
             "missing_value": ~is_complete(feed),
             **{f"bad_{field.name}": F.col(field.flag) == INVALID for field in feed.checked},
@@ -112,17 +79,17 @@ def _findings(feeds: WholeFeeds) -> DataFrame:
             **{f"no_{_entity(column)}": F.col(lacks(column)) & F.col(column).isNotNull() for column in feed.parents},
         }
         reasons = F.concat_ws(",", *(F.when(broken, reason) for reason, broken in rules.items())).alias("reasons")
-        return feeds.judged(feed, parents).select(_feed_name(feed), F.col(feed.key).alias("id"), "file_name", REPEATED, reasons)
+        return feeds.judged(feed, parents).select(F.col(feed.key).alias("id"), "file_name", REPEATED, reasons)
 
     # Orders are both reported and looked up by payments, and too costly to judge twice.
-    orders = materialize(of_feed(ORDERS), "order-findings")
-    payments = of_feed(PAYMENTS, {"order_id": orders.where("reasons = ''").select(F.col("id").alias("order_id"))})
-    return union_all([*(of_feed(feed) for feed in FEEDS.values() if not feed.parents), orders, payments])
+    orders = materialize(find(ORDERS), "order-findings")
+    payments = find(PAYMENTS, {"order_id": orders.where("reasons = ''").select(F.col("id").alias("order_id"))})
+    return per_feed({CUSTOMERS: find(CUSTOMERS), PRODUCTS: find(PRODUCTS), ORDERS: orders, PAYMENTS: payments}.get)
 
 
 def reject_reasons(feeds: WholeFeeds) -> DataFrame:
     """Per feed and rule: the rows that fail it, and those that fail no other, which fixing it would recover."""
-    combinations = _findings(feeds).groupBy("feed", "reasons").count().where("reasons != ''")
+    combinations = _findings(feeds).where("reasons != ''").groupBy("feed", "reasons").count()
     reasons = combinations.withColumn("reason", F.explode(F.split("reasons", ",")))
     return reasons.groupBy("feed", "reason").agg(
         F.sum("count").alias("failing_rows"),
@@ -132,7 +99,8 @@ def reject_reasons(feeds: WholeFeeds) -> DataFrame:
 
 def file_quality(feeds: WholeFeeds) -> DataFrame:
     """Per landed file: its rows, those that came out clean, those with a repeated id, and the share that failed."""
-    files = _findings(feeds).groupBy("feed", "file_name").agg(
+    findings = _findings(feeds)
+    files = findings.groupBy("feed", "file_name").agg(
         F.count("*").alias("total_rows"),
         F.count_if(F.col("reasons") == "").alias("clean_rows"),
         F.count_if(REPEATED).alias("repeated_rows"),
@@ -142,26 +110,30 @@ def file_quality(feeds: WholeFeeds) -> DataFrame:
 
 def reject_cascade(feeds: WholeFeeds) -> DataFrame:
     """Per rejected customer or product: the sound orders, payments and revenue that it keeps out of the KPIs."""
-    rejected = union_all(
-        feeds.judged(parent).where(verdict(parent) != CLEAN).select(_feed_name(parent), F.col(parent.key).alias("id"))
-        for parent in map(FEEDS.get, ORDERS.parents.values())
-    )
+
+    def rejected_ids(feed: Feed) -> DataFrame:
+        return distinct_keys(feeds.judged(feed).where(verdict(feed) != CLEAN), feed.key).toDF("id")
+
     orders = join_payments(feeds.sound(ORDERS), feeds.sound(PAYMENTS), "left").withColumnsRenamed(ORDERS.parents)
-    stakes = orders.unpivot(["attempts", "revenue"], list(ORDERS.parents.values()), "feed", "id").groupBy("feed", "id").agg(
+    under_each_parent = orders.unpivot(["attempts", "revenue"], list(ORDERS.parents.values()), "feed", "id")
+    stakes = under_each_parent.groupBy("feed", "id").agg(
         F.count("*").alias("blocked_orders"),
         F.sum("attempts").alias("blocked_payments"),
         money_total("revenue").alias("blocked_revenue"),
     )
-    return rejected.where("id IS NOT NULL").distinct().join(stakes, ["feed", "id"], "left").fillna(0)
+    return per_feed(rejected_ids, (CUSTOMERS, PRODUCTS)).join(stakes, ["feed", "id"], "left").fillna(0)
 
 
 def late_arrivals(feeds: WholeFeeds) -> DataFrame:
     """How many days after their business date orders and payments land, with the share that has landed by then."""
-    delays = union_all(
-        feeds.prepared(feed).select(_feed_name(feed), F.datediff(F.col("landed_at").cast("date"), day).alias("delay_days"))
-        for feed, day in ((ORDERS, F.col("order_date")), (PAYMENTS, utc_date("payment_date")))
-    )
-    counts = delays.groupBy("feed", "delay_days").agg(F.count("delay_days").alias("row_count")).where("row_count > 0")
+    business_dates = {ORDERS: F.col("order_date"), PAYMENTS: utc_date("payment_date")}
+
+    def delays(feed: Feed) -> DataFrame:
+        days = F.datediff(F.col("landed_at").cast("date"), business_dates[feed])
+        return feeds.prepared(feed).select(days.alias("delay_days"))
+
+    by_delay = per_feed(delays, business_dates).groupBy("feed", "delay_days")
+    counts = by_delay.agg(F.count("delay_days").alias("row_count")).where("row_count > 0")
     # The window sees one row per distinct delay, which the calendar bounds.
     of_feed = Window.partitionBy("feed")
     share = F.sum("row_count").over(of_feed.orderBy("delay_days")) / F.sum("row_count").over(of_feed)

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.measures import money_total, month_key, stable_sum
 from sluicebox.operators.ordering import top_per_group
+from sluicebox.plans.feeds import CUSTOMERS, PRODUCTS
 from sluicebox.plans.star import Star
 
 
 def measures_by_month(star: Star) -> DataFrame:
     """Per order month: what was ordered, what successful payments collected, and the published revenue."""
-    return star.orders_with_payments().groupBy(month_key("order_date").alias("month")).agg(
+    months = star.orders_with_payments().groupBy(month_key("order_date").alias("month"))
+    return months.agg(
         F.count("*").alias("order_count"),
         money_total("total_amount").alias("ordered_value"),
         money_total("collected").alias("collected"),
@@ -20,7 +22,8 @@ def measures_by_month(star: Star) -> DataFrame:
 
 def activity_by_month(star: Star) -> DataFrame:
     """Per order month: its orders, their payments and their revenue."""
-    return star.orders_with_payments().groupBy(month_key("order_date").alias("month")).agg(
+    months = star.orders_with_payments().groupBy(month_key("order_date").alias("month"))
+    return months.agg(
         F.count("*").alias("order_count"),
         F.coalesce(F.sum("attempts"), F.lit(0)).alias("payment_count"),
         money_total("revenue").alias("total_revenue"),
@@ -32,7 +35,8 @@ def revenue_cube(star: Star) -> DataFrame:
 
     An order lies in exactly one cell, so even the distinct order counts add up, and only cells are expanded.
     """
-    cells = star.paid_orders().groupBy("region", "category", month_key("order_date").alias("month")).agg(
+    paid = star.paid_orders(PRODUCTS, CUSTOMERS)
+    cells = paid.groupBy("region", "category", month_key("order_date").alias("month")).agg(
         F.sum("attempts").alias("payments"), F.count("*").alias("orders"), stable_sum("revenue").alias("revenue")
     )
     return cells.cube("region", "category", "month").agg(
@@ -44,7 +48,8 @@ def revenue_cube(star: Star) -> DataFrame:
 
 def top_products_per_category(star: Star, count: int = 10) -> DataFrame:
     """The best-earning products of each category, with their share of the whole category's revenue."""
-    products = star.paid_orders().groupBy("category", "product_id").agg(money_total("revenue").alias("total_revenue"))
+    paid = star.paid_orders(PRODUCTS)
+    products = paid.groupBy("category", "product_id").agg(money_total("revenue").alias("total_revenue"))
     categories = products.groupBy("category").agg(money_total("total_revenue").alias("category_revenue"))
     best = top_per_group(products, "category", [F.desc("total_revenue"), "product_id"], count, "revenue_rank")
     share = F.try_divide("total_revenue", "category_revenue").alias("category_share")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sluicebox.functions.measures import month_key
-from sluicebox.operators.joins import union_all
 from sluicebox.operators.prepare import Feed
 from sluicebox.plans.batch import WholeFeeds
-from sluicebox.plans.feeds import FEEDS, ORDERS, PAYMENTS
+from sluicebox.plans.feeds import ORDERS, PAYMENTS, PRODUCTS
 from sluicebox.plans.star import Star
+from sluicebox.reports.common import per_feed
+from sluicebox.session import small_frame
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14
@@ -42,11 +43,10 @@ def feed_profile(feeds: WholeFeeds) -> DataFrame:
             for name in feed.raw_columns
         )
         groups = _by_task_group(feeds.raw(feed)).agg(F.array(*profiles).alias("profiles"))
-        every_column = groups.sparkSession.range(1).select(F.explode(F.lit(feed.raw_columns)).alias("column_name"))
-        listed = groups.select(F.inline("profiles")).unionByName(every_column, allowMissingColumns=True)
-        return listed.withColumn("feed", F.lit(feed.name))
+        every_column = small_frame(groups.sparkSession, [(name,) for name in feed.raw_columns], "column_name string")
+        return groups.select(F.inline("profiles")).unionByName(every_column, allowMissingColumns=True)
 
-    columns = union_all(map(partial_profiles, FEEDS.values())).groupBy("feed", "column_name")
+    columns = per_feed(partial_profiles).groupBy("feed", "column_name")
     return columns.agg(
         F.sum("rows").alias("total_rows"),
         F.sum(F.col("rows") - F.col("filled")).alias("null_rows"),
@@ -68,19 +68,21 @@ def hot_ids(feeds: WholeFeeds, share: float = 0.0045) -> DataFrame:
             for name in (feed.key, *feed.parents)
         )
         groups = _by_task_group(feeds.prepared(feed)).agg(F.array(*sketches).alias("sketches"))
-        return groups.select(F.lit(feed.name).alias("feed"), F.inline("sketches"))
+        return groups.select(F.inline("sketches"))
 
-    columns = union_all(map(partial_sketches, (ORDERS, PAYMENTS))).groupBy("feed", "column_name").agg(
+    partial = per_feed(partial_sketches, (ORDERS, PAYMENTS))
+    columns = partial.groupBy("feed", "column_name").agg(
         F.sum("rows").alias("readable_rows"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_IDS})").alias("sketch")
     )
-    estimates = columns.select("*", F.inline(F.expr(f"approx_top_k_estimate(sketch, {_TRACKED_IDS})")).alias("id", "estimated_rows"))
+    tracked = F.expr(f"approx_top_k_estimate(sketch, {_TRACKED_IDS})")
+    estimates = columns.select("*", F.inline(tracked).alias("id", "estimated_rows"))
     hot = estimates.where(F.col("id").isNotNull() & (F.col("estimated_rows") >= share * F.col("readable_rows")))
     return hot.select("feed", "column_name", "id", "readable_rows", "estimated_rows")
 
 
 def buyer_sketches(star: Star) -> DataFrame:
     """Per month and category: the number of orders, and a sketch of who placed them that can be merged."""
-    cells = star.orders().groupBy(month_key("order_date").alias("month"), "category")
+    cells = star.orders(PRODUCTS).groupBy(month_key("order_date").alias("month"), "category")
     return cells.agg(F.count("*").alias("order_count"), F.hll_sketch_agg("customer_id", _HLL_BITS).alias("sketch"))
 
 
@@ -94,6 +96,7 @@ def buyers_with_subtotals(sketches: DataFrame) -> DataFrame:
 def amount_quantiles(star: Star, percentiles: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
     """Per payment method and percentile: an amount that occurs at about that rank."""
     amounts = F.percentile_approx("amount", [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)
-    methods = star.payments().groupBy("payment_method").agg(F.count("*").alias("payment_count"), amounts.alias("amounts"))
-    listed = methods.select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), "amounts")).alias("percentile", "amount"))
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), amounts).alias("amounts")
+    methods = star.payments().groupBy("payment_method").agg(F.count("*").alias("payment_count"), by_percentile)
+    listed = methods.select("*", F.explode("amounts").alias("percentile", "amount"))
     return listed.select("payment_method", "percentile", "payment_count", "amount")

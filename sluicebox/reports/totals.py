@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.measures import stable_sum
 from sluicebox.operators.joins import union_all
-from sluicebox.plans.datasets import DATASETS, KPIS, PUBLISHED, Dataset
-from sluicebox.session import small_frame
+from sluicebox.plans.datasets import DATASETS, KPIS, PUBLISHED
+from sluicebox.session import in_parallel, small_frame
 from sluicebox.sources.warehouse import GOLD, Warehouse
 
 
@@ -18,32 +18,34 @@ def control_totals(warehouse: Warehouse, updates: Sequence[int] = (), datasets:
     There is a row per ``dataset`` and ``update_no``, for the state after each of ``updates``, by default the
     last. All tables are read in one stage.
     """
-    states = [(update_no, DATASETS[name]) for name in datasets for update_no in updates or [warehouse.finished_updates]]
-
-    def values(index: int, update_no: int, dataset: Dataset) -> DataFrame:
-        rows = warehouse.table(dataset.layer, dataset.name).read(as_of=update_no)
-        return rows.selectExpr(f"'{index}' AS state", f"CAST({dataset.control_column or 'NULL'} AS DOUBLE) AS value")
-
-    stored = union_all(values(index, *state) for index, state in enumerate(states))
+    states = [
+        (f"{name} {update_no}", update_no, name, DATASETS[name].layer)
+        for name in datasets
+        for update_no in updates or [warehouse.finished_updates]
+    ]
+
+    def values(labels: tuple[str, int, str, str]) -> DataFrame:
+        state, update_no, name, layer = labels
+        rows = warehouse.table(layer, name).read(as_of=update_no)
+        return rows.selectExpr(f"'{state}' AS state", f"double({DATASETS[name].control_column or 'NULL'}) AS value")
+
+    stored = union_all(in_parallel(warehouse.spark, values, states))
     totals = stored.groupBy("state").agg(F.count("*").alias("row_count"), stable_sum("value").alias("total"))
-    labels = small_frame(
-        warehouse.spark,
-        [(str(index), update_no, dataset.name, dataset.layer) for index, (update_no, dataset) in enumerate(states)],
-        "state string, update_no int, dataset string, layer string",
-    )
-    return labels.join(totals, "state", "left").fillna(0, ["row_count"]).drop("state")
+    listed = small_frame(warehouse.spark, states, "state string, update_no int, dataset string, layer string")
+    return listed.join(totals, "state", "left").fillna(0, ["row_count"]).drop("state")
 
 
 def kpi_sheet(warehouse: Warehouse) -> DataFrame:
     """All eight stored KPIs as ``kpi``, ``item`` and ``value``, as the last finished update left them."""
 
     def long_form(name: str) -> DataFrame:
-        rows = warehouse.table(GOLD, name).read(as_of=warehouse.finished_updates)
+        rows = warehouse.read(GOLD, name)
         if len(rows.columns) == 1:
-            rows = rows.select(F.lit("all").alias("item"), "*")
+            rows = rows.select(F.lit("all"), "*")
         elif len(rows.columns) > 2:
             rows = rows.unpivot([], rows.columns, "item", "value")
-        item, value = map(F.col, rows.columns)
-        return rows.select(F.lit(name).alias("kpi"), item.cast("string").alias("item"), value.cast("double").alias("value"))
+        return rows.toDF("item", "value").select(
+            F.lit(name).alias("kpi"), F.col("item").cast("string"), F.col("value").cast("double")
+        )
 
     return union_all(map(long_form, KPIS))

@@ -1,4 +1,4 @@
-"""What jobs need from their Spark session: shared scratch space, and running work side by side."""
+"""What jobs need from their Spark session: its settings, shared scratch space, and running work side by side."""
 
 import tempfile
 import uuid
@@ -9,11 +9,28 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # An update plans many similar queries in several streams. These let them share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_MOST_JOBS_AT_ONCE = 8
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder with the settings that suit the pipeline. No result depends on them, so any session will do."""
+    return SparkSession.builder.appName("sluicebox").config(map=_SETTINGS)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder that the cluster names in ``spark.checkpoint.dir``.
@@ -27,7 +44,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.gettempdir()
-    return f"{root.rstrip('/')}/sluicebox/{context.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{root.rstrip('/')}/sluicebox-{context.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -40,19 +57,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few literal rows, at least one. Passed through Arrow, they have a known size and need no Python worker."""
+    """A few literal rows. Passed through Arrow, they have a known size and need no Python worker."""
     columns = StructType.fromDDL(schema)
+    if not rows:
+        return no_rows(spark, columns)
     return spark.createDataFrame(pa.table([list(values) for values in zip(*rows)], names=columns.names), columns)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks a shuffle is split into, before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``work`` on a handful of items at once, so that their Spark jobs share the cluster."""
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    """Run ``work`` on several items at once, so that their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(_MOST_JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [task.result() for task in running]

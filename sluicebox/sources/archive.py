@@ -7,19 +7,22 @@ what the incremental pipeline made of it at each step. Rows and lines are landed
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluicebox.operators.prepare import Feed
 from sluicebox.session import in_parallel, scratch_folder, shuffle_partitions
-from sluicebox.sources.csv_lines import split_into_parts
+from sluicebox.sources.csv_lines import first_filled_line
 from sluicebox.sources.files import FileSystem
 from sluicebox.sources.landing import CsvFolders, FeedTables
 
+_FEWEST_LINES_PER_PART = 10_000
+_MOST_LINES_PER_PART = 5_000_000
+
 
 @dataclass(frozen=True)
 class Replay:
-    """Archived input, held back in ``deliveries`` that are moved into ``landing`` one at a time."""
+    """Archived input, ``held`` back in a number of ``deliveries`` that are moved into ``landing`` one at a time."""
 
     spark: SparkSession
     held: str
@@ -29,14 +32,13 @@ class Replay:
 
     def land(self, delivery: int) -> None:
         """Let the numbered delivery arrive. Earlier ones stay where they are."""
-        fs = FileSystem(self.spark, self.held)
         for feed in self.feeds:
-            waiting = f"{self.held}/feed={feed.name}/delivery={delivery}"
-            folder = self.landing.location.replace("{feed}", feed.name)
+            waiting = f"{self.held.replace('{feed}', feed.name)}/delivery={feed.name}-{delivery}"
+            folder = self.landing.path(feed)
+            fs = FileSystem(self.spark, folder)
+            fs.make_folder(folder)
             if fs.exists(waiting):
-                fs.move(waiting, f"{folder}/delivery={delivery}")
-            else:
-                fs.make_folder(folder)
+                fs.move(waiting, f"{folder}/delivery-{delivery}")
 
     def __iter__(self) -> Iterator[int]:
         """Land each delivery in turn and yield its number, from 1."""
@@ -50,7 +52,7 @@ class Archive:
     """A folder of Parquet tables. Only those that a job reads need to be there.
 
     * ``<feed>_feed``: the feed's rows as text, with ``file_name`` and ``landed_at``
-    * ``landing_lines``: whole CSV files as ``file_path`` (``<feed>/<name>``), ``line_no``, ``line_text``, ``landed_at``
+    * ``landing_lines``: CSV files as ``file_path`` (``<feed>/<name>``), ``line_no``, ``line_text`` and ``landed_at``
     * ``access_list``: the ``email`` of each user who may see customers' addresses
     """
 
@@ -59,20 +61,25 @@ class Archive:
 
     @property
     def feed_tables(self) -> FeedTables:
+        """The feed tables in place, as if everything had landed at once."""
         return FeedTables(f"{self.folder}/{{feed}}_feed.parquet")
 
     def feed(self, feed: Feed) -> DataFrame:
+        """All archived rows of a feed."""
         return self.feed_tables.read(self.spark, feed)
 
     def lines(self) -> DataFrame:
-        """The lines of all archived CSV files, with the ``feed`` and ``file_name`` from their path."""
+        """The lines of all archived CSV files."""
         schema = "file_path string, line_no bigint, line_text string, landed_at timestamp_ntz"
-        lines = self.spark.read.schema(schema).parquet(f"{self.folder}/landing_lines.parquet")
-        return lines.withColumns(
-            {"feed": F.substring_index("file_path", "/", 1), "file_name": F.substring_index("file_path", "/", -1)}
-        )
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/landing_lines.parquet")
+
+    def arrivals(self) -> DataFrame:
+        """The ``feed``, ``file_name`` and ``landed_at`` of each archived CSV file."""
+        files = self.lines().groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
+        return files.select(_feed_name(), _file_name(), "landed_at")
 
     def allow_list(self) -> DataFrame:
+        """The users who may see customers' addresses."""
         return self.spark.read.schema("email string").parquet(f"{self.folder}/access_list.parquet")
 
     def replay_rows(self, feeds: Iterable[Feed], cutoffs: Sequence[str] = ()) -> Replay:
@@ -80,26 +87,21 @@ class Archive:
         feeds, folder = list(feeds), scratch_folder(self.spark, "replay")
 
         def hold(feed: Feed) -> None:
-            rows = self.feed(feed).withColumn("delivery", _delivery(cutoffs))
-            rows.write.partitionBy("delivery").parquet(f"{folder}/held/feed={feed.name}")
+            rows = self.feed(feed).withColumn("delivery", _delivery(F.lit(feed.name), cutoffs))
+            rows.write.parquet(f"{folder}/held/{feed.name}", partitionBy="delivery")
 
         in_parallel(self.spark, hold, feeds)
-        return Replay(self.spark, f"{folder}/held", FeedTables(f"{folder}/landing/{{feed}}"), feeds, len(cutoffs) + 1)
+        landing = FeedTables(f"{folder}/landing/{{feed}}")
+        return Replay(self.spark, f"{folder}/held/{{feed}}", landing, feeds, len(cutoffs) + 1)
 
     def replay_files(self, feeds: Iterable[Feed], cutoffs: Sequence[str] = ()) -> Replay:
         """Deliver the archived CSV files likewise. A long file is written, by many tasks, as a folder of parts."""
         feeds, folder = list(feeds), scratch_folder(self.spark, "replay")
-        lines = self.lines()
-        parts = split_into_parts(lines.where(F.col("feed").isin([feed.name for feed in feeds])), _part_size(lines))
-        folders = ["feed", "delivery", "file_name", "part"]
-        (
-            parts.withColumn("delivery", _delivery(cutoffs))
-            .repartition(shuffle_partitions(self.spark), *folders)
-            .sortWithinPartitions(*folders, "line_no")
-            .select(*folders, "line_text")
-            .write.partitionBy(*folders)
-            .text(f"{folder}/held")
-        )
+        lines = split_into_parts(self.lines().where(_feed_name().isin([feed.name for feed in feeds])))
+        folders = ["delivery", "file_name", "part"]
+        placed = lines.withColumns({"delivery": _delivery(_feed_name(), cutoffs), "file_name": _file_name()})
+        ordered = placed.sortWithinPartitions(*folders, "line_no").select(*folders, "line_text")
+        ordered.write.partitionBy(*folders).text(f"{folder}/held")
         return Replay(self.spark, f"{folder}/held", CsvFolders(f"{folder}/landing/{{feed}}"), feeds, len(cutoffs) + 1)
 
     def restore_files(self, feeds: Iterable[Feed]) -> CsvFolders:
@@ -109,13 +111,37 @@ class Archive:
         return replay.landing
 
 
-def _delivery(cutoffs: Sequence[str]) -> Column:
-    passed = ((F.col("landed_at") >= F.lit(cutoff).cast("timestamp_ntz")).cast("int") for cutoff in cutoffs)
-    # This must not be a constant even without cutoffs: Spark would then sort the written lines anew, by folder only.
-    first = F.when(F.col("landed_at").isNull(), F.raise_error("archived input lacks its landed_at")).otherwise(1)
-    return sum(passed, first)
+def split_into_parts(lines: DataFrame, lines_per_part: int | None = None) -> DataFrame:
+    """Give each archived line a ``part`` of its file, such that every part, in ``line_no`` order, is a headered file.
+
+    Each part ends up in one task, and by default is a quarter of a task's share. A whole file is only ever
+    gathered as one row per part. All lines of a file get its earliest ``landed_at``.
+    """
+    tasks = shuffle_partitions(lines.sparkSession)
+    size = lines_per_part or min(max(lines.count() // (4 * tasks), _FEWEST_LINES_PER_PART), _MOST_LINES_PER_PART)
+    lines = lines.withColumn("part", F.floor(F.col("line_no") / size))
+    parts = lines.groupBy("file_path", "part").agg(
+        F.min("landed_at").alias("landed_at"), F.min("line_no").alias("opening"), first_filled_line().alias("header")
+    )
+    of_file = Window.partitionBy("file_path")
+    parts = parts.withColumns({name: F.min(name).over(of_file) for name in ("landed_at", "header")})
+
+    placed = lines.drop("landed_at").repartition(tasks, "file_path", "part").join(parts, ["file_path", "part"], "left")
+    line = F.struct("line_no", "line_text")
+    needs_header = (F.col("line_no") == F.col("opening")) & (F.col("line_no") > F.col("header.line_no"))
+    with_header = F.when(needs_header, F.array("header", line)).otherwise(F.array(line))
+    return placed.select("file_path", "part", "landed_at", F.inline(with_header))
 
 
-def _part_size(lines: DataFrame) -> int:
-    """Lines per part: a quarter of one task's share, within bounds that give files of a useful size."""
-    return min(max(lines.count() // (4 * shuffle_partitions(lines.sparkSession)), 10_000), 5_000_000)
+def _feed_name() -> Column:
+    return F.substring_index("file_path", "/", 1).alias("feed")
+
+
+def _file_name() -> Column:
+    return F.substring_index("file_path", "/", -1).alias("file_name")
+
+
+def _delivery(feed_name: Column, cutoffs: Sequence[str]) -> Column:
+    """``<feed>-<number>``, where the number is one more than the count of cutoffs that the row landed at or after."""
+    passed = ((F.col("landed_at") >= F.lit(cutoff).cast("timestamp_ntz")).cast("int") for cutoff in cutoffs)
+    return F.concat_ws("-", feed_name, sum(passed, F.lit(1)))

@@ -7,18 +7,19 @@ many tasks, and each line is matched with its file's header. No record may span
 Functions take *lines*: ``file_path``, ``line_no`` (any value that rises within the file) and ``line_text``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.text import column_named
 from sluicebox.operators.joins import lookup
 
 RESCUED = "_rescued_data"
+LINEAGE_COLUMNS = ("file_name", "file_path", "file_timestamp", "landed_at")
 
 # The columns that ingestion adds to a feed's own. None of them reaches the silver tables.
-INGEST_COLUMNS = (RESCUED, "file_name", "file_path", "file_timestamp", "landed_at")
+INGEST_COLUMNS = (RESCUED, *LINEAGE_COLUMNS)
 
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _SENT = "sent:"
@@ -36,36 +37,35 @@ def unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def stored_name(header_name: str) -> str:
-    """The column for a header name. Names that could clash with the pipeline's own get a prefix."""
-    clashes = not header_name or header_name.startswith(("_", _SENT)) or header_name in INGEST_COLUMNS
-    return _SENT + header_name if clashes else header_name
+def is_filled() -> Column:
+    """Whether the line holds anything but spaces."""
+    return F.trim("line_text") != ""
 
 
-def _is_filled() -> Column:
-    return F.trim("line_text") != ""
+def first_filled_line() -> Column:
+    """As an aggregate: the ``line_no`` and ``line_text`` of the first line that is not blank, or null."""
+    return F.min(F.when(is_filled(), F.struct("line_no", "line_text")))
 
 
 def file_headers(lines: DataFrame, *file_columns: str) -> DataFrame:
-    """One row per file, with its ``header`` names, the ``header_line_no`` and the number of ``data_lines``.
+    """One row per file, with its ``header`` names, trimmed and in lower case, and the ``header_line_no``.
 
-    The header is the first line that is not blank; a file without one has nulls. ``file_columns`` are
-    further columns that are constant within a file.
+    Both are null for a blank file. ``file_columns`` are further columns that are constant within a file.
     """
-    filled_line_no = F.when(_is_filled(), F.col("line_no"))
-    files = lines.groupBy("file_path", *file_columns).agg(
-        F.min_by("line_text", filled_line_no).alias("header"),
-        F.min(filled_line_no).alias("header_line_no"),
-        F.greatest(F.count(filled_line_no) - 1, F.lit(0)).alias("data_lines"),
-    )
-    names = F.transform(split_fields(F.col("header")), lambda name: F.lower(F.trim(unquote(F.trim(name)))))
-    return files.withColumn("header", names)
+    files = lines.groupBy("file_path", *file_columns).agg(first_filled_line().alias("first"))
+    names = F.transform(split_fields(F.col("first.line_text")), lambda name: F.lower(F.trim(unquote(F.trim(name)))))
+    return files.withColumns({"header": names, "header_line_no": F.col("first.line_no")}).drop("first")
+
+
+def evolve_schema(known: Sequence[str], headers: Iterable[Sequence[str]]) -> list[str]:
+    """The ``known`` header names, none of which is ever dropped, followed by those that ``headers`` add."""
+    return [*known, *sorted({name for header in headers for name in header}.difference(known))]
 
 
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The filled lines after each header, with their ``fields`` and the count of ``header_fields``."""
     files = headers.withColumn("header_fields", F.size("header")).drop("header")
-    rows = lookup(lines, files, "file_path").where(_is_filled() & (F.col("line_no") > F.col("header_line_no")))
+    rows = lookup(lines, files, "file_path").where(is_filled() & (F.col("line_no") > F.col("header_line_no")))
     return rows.withColumn("fields", split_fields(F.col("line_text")))
 
 
@@ -80,32 +80,23 @@ def bind_by_header(lines: DataFrame, headers: DataFrame, names: Sequence[str], *
     Empty fields and columns that the file lacks are null. A ragged line keeps the fields that fit, from the
     left, and its whole text in ``RESCUED``.
     """
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in names))
-    rows = data_lines(lines, headers.withColumn("places", places))
-    values = []
-    for index, name in enumerate(names):
+
+    def value(index: int) -> Column:
         field = F.get("fields", F.col("places")[index])
-        values.append(F.when(~field.isin("", '""'), unquote(field)).alias(stored_name(name)))
-    return rows.select(*values, F.when(is_ragged(), F.col("line_text")).alias(RESCUED), *extra)
+        return F.when(~field.isin("", '""'), unquote(field))
 
+    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in names))
+    return data_lines(lines, headers.withColumn("places", places)).select(
+        *(value(index).alias(stored_name(name)) for index, name in enumerate(names)),
+        F.when(is_ragged(), F.col("line_text")).alias(RESCUED),
+        *extra,
+    )
 
-def split_into_parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
-    """Give each line a ``part`` of its file, such that every part, in ``line_no`` order, is a headered file.
 
-    All lines of a file get its earliest ``landed_at``. A file is only ever gathered as one row per part.
-    """
-    lines = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    parts = lines.groupBy("file_path", "part").agg(
-        F.min("landed_at").alias("landed_at"),
-        F.min("line_no").alias("first_line_no"),
-        F.min(F.when(_is_filled(), F.struct("line_no", "line_text"))).alias("header"),
-    )
-    parts = parts.withColumns({name: F.min(name).over(Window.partitionBy("file_path")) for name in ("landed_at", "header")})
-    line = F.struct("line_no", "line_text")
-    opens_later_part = (F.col("line_no") == F.col("first_line_no")) & (F.col("line_no") > F.col("header.line_no"))
-    placed = lines.drop("landed_at").join(parts, ["file_path", "part"])
-    others = [name for name in lines.columns if name not in ("line_no", "line_text")]
-    return placed.select(*others, F.inline(F.when(opens_later_part, F.array("header", line)).otherwise(F.array(line))))
+def stored_name(header_name: str) -> str:
+    """The column for a header name. Names that could clash with the pipeline's own get a prefix."""
+    clashes = not header_name or header_name.startswith(("_", _SENT)) or header_name in INGEST_COLUMNS
+    return _SENT + header_name if clashes else header_name
 
 
 def header_names(rows: DataFrame) -> list[str]:

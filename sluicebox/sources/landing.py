@@ -1,108 +1,117 @@
 """The places where feeds land, and how what is new there is appended to a bronze table."""
 
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from sluicebox.operators.prepare import Feed
-from sluicebox.sources.csv_lines import RESCUED, bind_by_header, file_headers, header_names
+from sluicebox.sources.csv_lines import bind_by_header, evolve_schema, file_headers, header_names
 from sluicebox.sources.files import file_stream
-from sluicebox.sources.tables import Table, no_rows
+from sluicebox.sources.tables import Table
 from sluicebox.sources.warehouse import BRONZE, STATE, Warehouse
-from sluicebox.streaming.trigger import drain, maintain
+from sluicebox.streaming.trigger import append_stream, maintain
 
 _PARTS_FOLDER = "/file_name="
 
 
-def text_schema(names: list[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+@dataclass(frozen=True)
+class Landing(ABC):
+    """``location`` is a path with a ``{feed}`` placeholder, for the feed's name or its entry in ``renamed``."""
 
+    location: str
+    renamed: Mapping[str, str] = field(default_factory=dict)
 
-def file_ledger(warehouse: Warehouse, feed: Feed) -> Table:
-    """One row for each CSV file or part that was loaded, with its header and its number of data lines."""
-    return warehouse.table(STATE, f"{feed.name}_files")
+    def path(self, feed: Feed) -> str:
+        return self.location.replace("{feed}", self.renamed.get(feed.name, feed.name))
+
+    @abstractmethod
+    def ingest(self, feed: Feed, warehouse: Warehouse) -> None:
+        """Append each file that was not loaded before to the feed's bronze table."""
 
 
 @dataclass(frozen=True)
-class CsvFolders:
-    """A growing folder of headered CSV files per feed. ``location`` is a path with a ``{feed}`` placeholder.
+class CsvFolders(Landing):
+    """A growing folder of headered CSV files per feed.
 
     Headers may come in any order and case, and lack or add columns. An added column becomes a column of
     the bronze table and stays one. A very large file may be sent as a folder ``file_name=<name>`` of
-    parts that each start with the header.
+    parts that each start with the header. Every loaded file is noted in the feed's ``file_ledger``.
     """
 
-    location: str
     files_per_batch: int = 10_000
 
     def ingest(self, feed: Feed, warehouse: Warehouse) -> None:
-        """Append each file that was not loaded before to the feed's bronze table, and note it in the ledger."""
-        raw, ledger = warehouse.table(BRONZE, feed.raw_table), file_ledger(warehouse, feed)
+        def load(raw: Table, lines: DataFrame, batch_no: int | None) -> None:
+            known = header_names(raw.read()) if raw.exists() else feed.raw_columns
+            rows, files = _bind_batch(lines, known)
+            file_ledger(warehouse, feed).append(files, batch_no)
+            raw.append(rows, batch_no)
+
         reader = file_stream(warehouse.spark).option("maxFilesPerTrigger", self.files_per_batch)
-        lines = reader.text(self.location.replace("{feed}", feed.name)).select(
+        stream = reader.text(self.path(feed)).select(
             F.col("value").alias("line_text"),
             "_metadata.file_path",
             "_metadata.file_block_start",
-            F.col("_metadata.file_modification_time").alias("landed_at"),
+            "_metadata.file_modification_time",
         )
-        checkpoint = warehouse.checkpoint(feed.raw_table)
-        drain(lines, checkpoint, lambda batch, batch_no: _load_lines(batch, batch_no, feed, raw, ledger))
-        if not ledger.exists():
-            _load_lines(no_rows(warehouse.spark, lines.schema), None, feed, raw, ledger)
-
-
-def _load_lines(batch: DataFrame, batch_no: int | None, feed: Feed, raw: Table, ledger: Table) -> None:
-    # A large file is read in blocks by many tasks, so a line is placed by its block and its turn in the task.
-    lines = batch.withColumn("line_no", F.struct("file_block_start", F.monotonically_increasing_id().alias("turn")))
-    # One row per file, so at most ``files_per_batch`` are fetched.
-    fetched = _with_lineage(file_headers(lines, "landed_at")).toArrow()
-    headers = batch.sparkSession.createDataFrame(fetched)
-
-    known = header_names(raw.read()) if raw.exists() else feed.raw_columns
-    sent = {name for header in fetched["header"].drop_null().to_pylist() for name in header}
-    lineage = ("file_name", F.col("sent_path").alias("file_path"), "file_timestamp")
-    raw.append(bind_by_header(lines, headers, [*known, *sorted(sent - set(known))], *lineage), batch_no)
-    ledger.append(headers.select(*lineage, "landed_at", "header", "data_lines").coalesce(1), batch_no)
-
-
-def _with_lineage(files: DataFrame) -> DataFrame:
-    """Add the name and path of the file as it was sent, and the time of ingestion."""
-    in_parts = F.col("file_path").contains(_PARTS_FOLDER)
-    path = F.regexp_replace("file_path", f"({_PARTS_FOLDER}[^/]*)/.*", "$1")
-    name = _unescape(F.substring_index(path, "/", -1))
-    name = F.when(in_parts, _unescape(F.substring_index(name, "=", -1))).otherwise(name)
-    return files.withColumns({"sent_path": path, "file_name": name, "file_timestamp": F.current_timestamp()})
-
-
-def _unescape(segment: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))), segment)
+        maintain(warehouse, BRONZE, feed.raw_table, stream, load)
 
 
 @dataclass(frozen=True)
-class FeedTables:
-    """Feeds that arrive as Parquet, already split into text columns, with ``file_name`` and ``landed_at``.
-
-    ``location`` is the path of a file or a growing folder, with a ``{feed}`` placeholder.
-    """
-
-    location: str
+class FeedTables(Landing):
+    """A Parquet file or a growing folder of them per feed: its columns as text, ``file_name`` and ``landed_at``."""
 
     def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        reader = spark.read.schema(self._schema(feed)).option("recursiveFileLookup", True)
-        return reader.parquet(self.location.replace("{feed}", feed.name))
+        """All rows that have landed."""
+        return spark.read.schema(self._schema(feed)).parquet(self.path(feed), recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        return file_stream(spark).schema(self._schema(feed)).parquet(self.location.replace("{feed}", feed.name))
+        """The rows as they land."""
+        return file_stream(spark).schema(self._schema(feed)).parquet(self.path(feed))
 
     def ingest(self, feed: Feed, warehouse: Warehouse) -> None:
-        """Append each file that was not loaded before to the feed's bronze table."""
-        rows = self.stream(warehouse.spark, feed).select(
-            "*", "_metadata.file_path", F.current_timestamp().alias("file_timestamp")
-        )
-        maintain(warehouse, BRONZE, feed.raw_table, rows, Table.append)
+        lineage = {"file_path": F.col("_metadata.file_path"), "file_timestamp": F.current_timestamp()}
+        append_stream(warehouse, BRONZE, feed.raw_table, self.stream(warehouse.spark, feed).withColumns(lineage))
 
     @staticmethod
     def _schema(feed: Feed) -> StructType:
-        return text_schema([*feed.raw_columns, "file_name"]).add("landed_at", TimestampNTZType())
+        return feed.raw_schema.add("file_name", StringType()).add("landed_at", TimestampNTZType())
+
+
+def file_ledger(warehouse: Warehouse, feed: Feed) -> Table:
+    """One row for each CSV file or part that was loaded, with its lineage and its ``header``."""
+    return warehouse.table(STATE, f"{feed.name}_files")
+
+
+def add_lineage(files: DataFrame) -> DataFrame:
+    """Add ``lineage``: the name and path of the file as it was sent, the time of ingestion and the time it landed."""
+    path = F.regexp_replace("file_path", f"({_PARTS_FOLDER}[^/]*)/.*", "$1")
+    name = _unescape(F.substring_index(path, "/", -1))
+    name = F.when(path.contains(_PARTS_FOLDER), _unescape(F.substring_index(name, "=", -1))).otherwise(name)
+    lineage = F.struct(
+        name.alias("file_name"),
+        path.alias("file_path"),
+        F.current_timestamp().alias("file_timestamp"),
+        F.convert_timezone(None, F.lit("UTC"), "file_modification_time").alias("landed_at"),
+    )
+    return files.withColumn("lineage", lineage).drop("file_modification_time")
+
+
+def _bind_batch(batch: DataFrame, known: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The bronze rows and the ledger rows of a micro-batch of lines."""
+    # A large file is read in blocks by many tasks, so a line is placed by its block and its turn in the task.
+    # The tasks of a micro-batch are fixed, so both passes over it, and any retry, number its lines alike.
+    lines = batch.withColumn("line_no", F.struct("file_block_start", F.monotonically_increasing_id().alias("turn")))
+    # One row per file, so at most ``files_per_batch`` are fetched.
+    fetched = add_lineage(file_headers(lines, "file_modification_time")).toArrow()
+    headers = batch.sparkSession.createDataFrame(fetched)
+    names = evolve_schema(known, fetched["header"].drop_null().to_pylist())
+    return bind_by_header(lines, headers, names, "lineage.*"), headers.select("lineage.*", "header").coalesce(1)
+
+
+def _unescape(segment: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))), segment)

@@ -1,4 +1,4 @@
-"""Parquet tables whose writes appear whole or not at all.
+"""Parquet tables that ``foreachBatch`` can write exactly once.
 
 Every write goes to a hidden folder and is renamed into the table once Spark has finished it::
 
@@ -10,7 +10,6 @@ Nothing is overwritten or deleted: a reader keeps a complete table while it is b
 one writer at a time and, like a streaming checkpoint, needs a file system that renames atomically.
 """
 
-import json
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterable
@@ -20,10 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluicebox.session import no_rows
 from sluicebox.sources.files import FileSystem, file_stream
 
 _WRITE_NAME = re.compile(r"_write=(\d+)-update(\d+)-batch(\d+)-(append|replace)")
-_KEPT_FILES = "_kept_files.json"
+_KEPT_FILES = "_kept_files.txt"
 
 
 class Write(NamedTuple):
@@ -39,18 +39,13 @@ class Write(NamedTuple):
         return f"_write={self.number:06d}-update{self.update_no}-batch{self.batch_no}-{self.mode}"
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
-
-
 def stored_file() -> Column:
     """For rows straight from ``Table.read``: the row's file, as ``Table.files`` names it."""
     return F.substring_index("_metadata.file_path", "/", -2)
 
 
 def stored_in_update() -> Column:
-    """For rows straight from ``Table.read``: the number of the update that wrote the row."""
+    """For rows straight from ``Table.read`` or ``Table.stream``: the number of the update that wrote the row."""
     return F.substring_index(F.substring_index("_metadata.file_path", "-update", -1), "-", 1).cast("int")
 
 
@@ -69,14 +64,16 @@ class Table:
         found = filter(None, map(_WRITE_NAME.fullmatch, self._fs.names(self.path)))
         return sorted(Write(int(name[1]), int(name[2]), int(name[3]), name[4]) for name in found)
 
-    def exists(self) -> bool:
-        return bool(self.writes())
+    def exists(self, as_of: int | None = None) -> bool:
+        """Whether anything has been written, by now or by the end of update ``as_of``."""
+        return any(as_of is None or write.update_no <= as_of for write in self.writes())
 
     def last_batch(self) -> int:
         """The last micro-batch that the table holds, or 0."""
         return max((write.batch_no for write in self.writes()), default=0)
 
     def holds(self, batch_no: int | None) -> bool:
+        """Whether this micro-batch has been written already."""
         return batch_no is not None and batch_no <= self.last_batch()
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -95,46 +92,42 @@ class Table:
         live = self._live()
         return self._scan([write.name for write in live if write.batch_no in batch_numbers], live[-1].name)
 
-    def read_parts(self, values: Collection[str], after_batch: int = 0) -> DataFrame | None:
-        """The rows of split writes that had one of ``values``, without that column; None if there are none."""
-        parts = [part for _, part in self._parts(values, after_batch)]
-        return self._scan(parts, parts[-1]) if parts else None
+    def read_partitions(self, values: Collection[str], after_batch: int = 0) -> DataFrame | None:
+        """The rows of the partitions with these ``values``, without that column; None if there are none."""
+        folders = [folder for _, folder in self._partitions(values, after_batch)]
+        return self._scan(folders, folders[-1]) if folders else None
 
     def files(self) -> list[str]:
-        """The data files that make up the table, relative to its folder."""
+        """The data files that make up an unpartitioned table, relative to its folder."""
         return sorted("/".join(path.split("/")[-2:]) for path in self.read().inputFiles())
 
     def read_files(self, files: Iterable[str]) -> DataFrame:
+        """The rows of some of the table's ``files``."""
         return self._scan(files, self._live()[-1].name)
 
     def stream(self) -> DataFrame:
         """The rows of a table that is only ever appended to, as a stream."""
         return file_stream(self.spark).schema(self._schema_of(self._live()[-1].name)).parquet(self.path)
 
-    def append(self, rows: DataFrame, batch_no: int | None = None, split_by: str | None = None) -> None:
-        """Add rows, unless they come from a micro-batch that the table already holds.
-
-        With ``split_by``, the write gets a folder, or part, for each value of that column.
-        """
-        self._write(rows, "append", batch_no, split_by)
+    def append(self, rows: DataFrame, batch_no: int | None = None, partition_by: str | None = None) -> None:
+        """Add rows, unless they come from a micro-batch that the table already holds."""
+        self._write(rows, "append", batch_no, (), partition_by)
 
     def replace(
-        self, rows: DataFrame, batch_no: int | None = None, split_by: str | None = None, keep: Collection[str] = ()
+        self, rows: DataFrame, batch_no: int | None = None, keep: Collection[str] = (), partition_by: str | None = None
     ) -> None:
-        """Like ``append``, but of the table's present files only those in ``keep`` stay part of it."""
-        self._write(rows, "replace", batch_no, split_by, keep)
-
-    def take_parts(self, source: "Table", value: str) -> None:
-        """Append the ``value`` part of each newer write of ``source``, by moving its folder here."""
-        for write, part in source._parts([value], self.last_batch()):
-            schema = source._schema_of(part)
-            self._schemas[self._publish(f"{source.path}/{part}", "append", write.batch_no)] = schema
-
-    def superseded(self) -> list[str]:
-        """Folders that the current table no longer needs, for a retention job to clear."""
-        if not self.exists():
-            return []
-        oldest = self._live()[0]
+        """Like ``append``, but of the table's present ``files`` only those in ``keep`` stay part of it."""
+        self._write(rows, "replace", batch_no, keep, partition_by)
+
+    def take_partitions(self, source: "Table", value: str) -> None:
+        """Append the ``value`` partition of each newer write of ``source``, by moving its folder here."""
+        for write, folder in source._partitions([value], self.last_batch()):
+            schema = source._schema_of(folder)
+            self._schemas[self._publish(f"{source.path}/{folder}", "append", write.batch_no)] = schema
+
+    def superseded(self, as_of: int | None = None) -> list[str]:
+        """Folders that the table no longer needs, now or since update ``as_of``, for a retention job to clear."""
+        oldest = self._live(as_of)[0]
         in_use = {file.partition("/")[0] for file in self._kept_files(oldest)}
         return [f"{self.path}/{write.name}" for write in self.writes() if write < oldest and write.name not in in_use]
 
@@ -148,11 +141,9 @@ class Table:
 
     def _kept_files(self, write: Write) -> list[str]:
         listing = f"{self.path}/{write.name}/{_KEPT_FILES}"
-        if write.mode == "replace" and self._fs.exists(listing):
-            return json.loads(self._fs.read_text(listing))
-        return []
+        return self._fs.read_text(listing).splitlines() if write.mode == "replace" and self._fs.exists(listing) else []
 
-    def _parts(self, values: Collection[str], after_batch: int) -> list[tuple[Write, str]]:
+    def _partitions(self, values: Collection[str], after_batch: int) -> list[tuple[Write, str]]:
         return [
             (write, f"{write.name}/{name}")
             for write in self.writes()
@@ -161,29 +152,29 @@ class Table:
             if name.partition("=")[2] in values
         ]
 
-    def _schema_of(self, name: str) -> StructType:
-        if name not in self._schemas:
-            self._schemas[name] = self.spark.read.parquet(f"{self.path}/{name}").schema
-        return self._schemas[name]
+    def _schema_of(self, folder: str) -> StructType:
+        if folder not in self._schemas:
+            self._schemas[folder] = self.spark.read.parquet(f"{self.path}/{folder}").schema
+        return self._schemas[folder]
 
     def _scan(self, names: Iterable[str], latest: str) -> DataFrame:
         schema, paths = self._schema_of(latest), [f"{self.path}/{name}" for name in names]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def _write(
-        self, rows: DataFrame, mode: str, batch_no: int | None, split_by: str | None, keep: Collection[str] = ()
+        self, rows: DataFrame, mode: str, batch_no: int | None, keep: Collection[str], partition_by: str | None
     ) -> None:
         if self.holds(batch_no):
             return
         staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
-        rows.write.parquet(staged, partitionBy=split_by)
+        rows.write.parquet(staged, partitionBy=partition_by)
         if keep:
-            self._fs.write_text(f"{staged}/{_KEPT_FILES}", json.dumps(sorted(keep)))
+            self._fs.write_text(f"{staged}/{_KEPT_FILES}", "\n".join(sorted(keep)))
         name = self._publish(staged, mode, batch_no)
         self._schemas[name] = rows.schema
-        if split_by:
-            parts = (f"{name}/{part}" for part in self._fs.names(f"{self.path}/{name}"))
-            self._schemas.update(dict.fromkeys(parts, rows.drop(split_by).schema))
+        if partition_by:
+            folders = (f"{name}/{folder}" for folder in self._fs.names(f"{self.path}/{name}"))
+            self._schemas.update(dict.fromkeys(folders, rows.drop(partition_by).schema))
 
     def _publish(self, folder: str, mode: str, batch_no: int | None) -> str:
         last = max(self.writes(), default=Write(0, 0, 0, mode))

@@ -12,8 +12,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from sluicebox.functions.text import MASK_EMAIL_FUNCTION
+from sluicebox.session import in_parallel
 from sluicebox.sources.files import FileSystem
 from sluicebox.sources.tables import Table
 
@@ -34,17 +36,31 @@ class Warehouse:
         self.path = self._folder(self.generation)
         self.finished_updates = self._finished_updates(self.generation)
 
-    @property
-    def current_update(self) -> int:
-        """The number of the update that is running, or that will run next."""
-        return self.finished_updates + 1
-
     def table(self, layer: str, name: str) -> Table:
+        """A table as its writer sees it, with whatever a running or stopped update has added."""
         if (layer, name) not in self._tables:
-            table = Table(self.spark, f"{self.path}/{layer}/{name}", lambda: self.current_update)
+            table = Table(self.spark, f"{self.path}/{layer}/{name}", lambda: self.finished_updates + 1)
             self._tables.setdefault((layer, name), table)
         return self._tables[layer, name]
 
+    def read(self, layer: str, name: str) -> DataFrame:
+        """A table as the last finished update left it. Tables read this way agree, even while another one runs."""
+        return self.table(layer, name).read(as_of=self.finished_updates)
+
+    def register_views(self) -> list[str]:
+        """Offer the published tables to ``spark.sql`` as ``<environment>_<layer>_<table>``, with ``mask_email``.
+
+        The views last for the session and hold what ``read`` returns now. Returns their names.
+        """
+
+        def register(table: tuple[str, str]) -> str:
+            view = "_".join([self.environment, *table])
+            self.read(*table).createOrReplaceTempView(f"`{view}`")
+            return view
+
+        self.spark.sql(MASK_EMAIL_FUNCTION)
+        return in_parallel(self.spark, register, self._stored_tables(BRONZE, SILVER, GOLD))
+
     def checkpoint(self, stream: str) -> str:
         """Where the named stream keeps its progress."""
         return f"{self.path}/checkpoints/{stream}"
@@ -53,7 +69,7 @@ class Warehouse:
     def update(self) -> Iterator[int]:
         """Run one numbered update. If it stops early it is not recorded, and the next one takes its number."""
         self.finished_updates = self._finished_updates(self.generation)
-        update_no = self.current_update
+        update_no = self.finished_updates + 1
         for layer in LAYERS:
             self._fs.make_folder(f"{self.path}/{layer}")
         yield update_no
@@ -67,11 +83,14 @@ class Warehouse:
     def superseded(self) -> list[str]:
         """Earlier generations and replaced writes, for a retention job to clear once their readers are done."""
         folders = [self._folder(number) for number in self._generations() if number < self.generation]
-        for layer in LAYERS:
-            for name in self._fs.names(f"{self.path}/{layer}"):
-                folders += self.table(layer, name).superseded()
+        for layer, name in self._stored_tables(*LAYERS):
+            folders += self.table(layer, name).superseded(as_of=self.finished_updates)
         return folders
 
+    def _stored_tables(self, *layers: str) -> list[tuple[str, str]]:
+        found = ((layer, name) for layer in layers for name in self._fs.names(f"{self.path}/{layer}"))
+        return [table for table in found if self.table(*table).exists(as_of=self.finished_updates)]
+
     def _folder(self, generation: int) -> str:
         return f"{self.root}/{self.environment}/{_GENERATION}{generation:04d}"
 

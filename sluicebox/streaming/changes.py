@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from sluicebox.operators.prepare import prepare
 from sluicebox.operators.upsert import merge_history, upsert_latest
-from sluicebox.operators.validate import is_valid
+from sluicebox.operators.validate import keep_valid
 from sluicebox.plans.feeds import CUSTOMERS, ORDERS
 from sluicebox.sources.tables import Table
 from sluicebox.sources.warehouse import SILVER, Warehouse
@@ -18,7 +18,7 @@ def upsert_customers(table: Table, changes: DataFrame, batch_no: int | None) ->
 
 def update_latest_customers(warehouse: Warehouse, raw_customers: DataFrame) -> Table:
     """Upsert every new valid customer row."""
-    changes = prepare(raw_customers, CUSTOMERS).where(is_valid(CUSTOMERS)).select(*CUSTOMERS.raw_columns)
+    changes = keep_valid(prepare(raw_customers, CUSTOMERS), CUSTOMERS).select(*CUSTOMERS.raw_columns)
     return maintain(warehouse, SILVER, "customers_latest", changes, upsert_customers)
 
 
@@ -33,11 +33,14 @@ def update_latest_orders(warehouse: Warehouse, raw_orders: DataFrame) -> Table:
 
 
 def update_customer_history(warehouse: Warehouse, raw_customers: DataFrame) -> Table:
-    """Merge every new valid customer row into a history by landing time, to be read with ``read_history``."""
-    values = ["signup_date", "customer_name", "email", "region"]
+    """Merge every new valid customer row into a history by landing time, to be read with ``read_history``.
+
+    Of a customer's rows that land together, the one with the highest signup date counts.
+    """
 
     def merge(table: Table, changes: DataFrame, batch_no: int | None) -> None:
-        merge_history(table, changes, CUSTOMERS.key, values, "landed_at", batch_no)
+        merge_history(table, changes, CUSTOMERS.key, "landed_at", batch_no)
 
-    changes = prepare(raw_customers, CUSTOMERS).where(is_valid(CUSTOMERS)).select(CUSTOMERS.key, *values, "landed_at")
+    valid = keep_valid(prepare(raw_customers, CUSTOMERS), CUSTOMERS)
+    changes = valid.select(CUSTOMERS.key, "signup_date", "customer_name", "email", "region", "landed_at")
     return maintain(warehouse, SILVER, "customer_history", changes, merge)

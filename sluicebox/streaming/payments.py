@@ -20,39 +20,44 @@ from sluicebox.sources.warehouse import GOLD, SILVER, STATE, Warehouse
 from sluicebox.streaming.trigger import maintain
 
 
-def _append_unseen(table: Table, payments: DataFrame, batch_no: int | None) -> None:
-    table.append(unseen_rows(payments, table.read_if_exists(), PAYMENTS.key), batch_no)
-
-
 def update_distinct_payments(warehouse: Warehouse, raw_payments: DataFrame) -> Table:
     """Append each distinct prepared payment row once, however long after the original a copy comes."""
     payments = prepare(raw_payments, PAYMENTS).select(*PAYMENTS.columns)
     return maintain(warehouse, SILVER, "payments_distinct", payments, _append_unseen)
 
 
+def _append_unseen(table: Table, payments: DataFrame, batch_no: int | None) -> None:
+    table.append(unseen_rows(payments, table.read_if_exists(), PAYMENTS.key), batch_no)
+
+
 def update_daily_payments(warehouse: Warehouse, raw_payments: DataFrame) -> Table:
     """Add new, distinct payments to the attempts, successes, failures and takings of their UTC day and method."""
     counted = warehouse.table(STATE, "daily_payments_counted")
 
     def add(daily: Table, payments: DataFrame, batch_no: int | None) -> None:
         _append_unseen(counted, payments, batch_no)
-        succeeded = F.col("payment_status") == SUCCESS
-        figures = counted.read_batches([batch_no]).select(
-            utc_date("payment_date").alias("payment_day"),
-            "payment_method",
-            F.lit(1).alias("attempts"),
-            succeeded.cast("int").alias("successes"),
-            (F.col("payment_status") == FAILED).cast("int").alias("failures"),
-            F.when(succeeded, F.col("amount")).otherwise(0.0).alias("collected"),
-        )
-        if daily.exists():
-            figures = figures.unionByName(daily.read())
-        counts = (F.sum(name).alias(name) for name in ("attempts", "successes", "failures"))
-        days = figures.groupBy("payment_day", "payment_method")
-        daily.replace(days.agg(*counts, stable_sum("collected").alias("collected")), batch_no)
-
-    payments = prepare(raw_payments, PAYMENTS).select(*PAYMENTS.columns).dropna(subset=["payment_id", "payment_date"])
-    return maintain(warehouse, GOLD, "daily_payments", payments, add)
+        daily.replace(_add_to_days(counted.read_batches([batch_no]), daily.read_if_exists()), batch_no)
+
+    payments = prepare(raw_payments, PAYMENTS).select(*PAYMENTS.columns)
+    return maintain(warehouse, GOLD, "daily_payments", payments.dropna(subset=["payment_id", "payment_date"]), add)
+
+
+def _add_to_days(payments: DataFrame, so_far: DataFrame | None) -> DataFrame:
+    succeeded = F.col("payment_status") == SUCCESS
+    figures = payments.select(
+        utc_date("payment_date").alias("payment_day"),
+        "payment_method",
+        F.lit(1).alias("attempts"),
+        succeeded.cast("int").alias("successes"),
+        (F.col("payment_status") == FAILED).cast("int").alias("failures"),
+        F.when(succeeded, F.col("amount")).otherwise(0.0).alias("collected"),
+    )
+    if so_far is not None:
+        figures = figures.unionByName(so_far)
+    return figures.groupBy("payment_day", "payment_method").agg(
+        *(F.sum(name).alias(name) for name in ("attempts", "successes", "failures")),
+        stable_sum("collected").alias("collected"),
+    )
 
 
 def update_payment_matches(
@@ -60,28 +65,36 @@ def update_payment_matches(
 ) -> Table:
     """Append each pair of an order row and a payment row for it that landed within ``wait`` of each other.
 
-    Either may come first. A pair is written by the batch that brings the later of the two, which reads only
+    Either may come first. A pair is written by the batch that brings the later of the two, which joins only
     the earlier rows that landed within ``wait`` of its own.
     """
     arrived = warehouse.table(STATE, "payment_matches_arrived")
 
     def match(matches: Table, rows: DataFrame, batch_no: int | None) -> None:
         arrived.append(rows, batch_no)
-        new = arrived.read_batches([batch_no])
-        span = new.agg(F.min("landed_at").cast("string"), F.max("landed_at").cast("string")).first()
-        first, last = (F.lit(bound).cast("timestamp_ntz") for bound in span)
-        old = arrived.read_batches(range(batch_no or 0)).where(F.col("landed_at").between(first - wait, last + wait))
-        in_reach = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
-
-        arrival = F.struct("landed_at", "is_new")
-        orders = in_reach.where("payment_id IS NULL").select("order_id", "quantity", arrival.alias("order"))
-        payments = in_reach.where("payment_id IS NOT NULL").select("order_id", "payment_id", "amount", arrival.alias("payment"))
-        ordered, paid = F.col("order.landed_at"), F.col("payment.landed_at")
-        pairs = join_many(payments, orders, "order_id").where(
-            (F.col("order.is_new") | F.col("payment.is_new")) & (F.abs(paid - ordered) <= wait)
-        )
-        matches.append(pairs.select("order_id", "payment_id", "quantity", "amount", (paid < ordered).alias("payment_first")), batch_no)
-
-    orders = prepare(raw_orders, ORDERS).select("order_id", "quantity", "landed_at").dropna()
-    payments = prepare(raw_payments, PAYMENTS).select("order_id", "payment_id", "amount", "landed_at").dropna()
-    return maintain(warehouse, SILVER, "payment_matches", orders.unionByName(payments, allowMissingColumns=True), match)
+        new, old = arrived.read_batches([batch_no]), arrived.read_batches(range(batch_no or 0))
+        matches.append(_new_pairs(new, _landed_near(old, new, wait), wait), batch_no)
+
+    orders = prepare(raw_orders, ORDERS).select("order_id", "quantity", "landed_at").dropna(subset="order_id")
+    payments = prepare(raw_payments, PAYMENTS).select("order_id", "payment_id", "amount", "landed_at")
+    both = orders.unionByName(payments.dropna(subset=["order_id", "payment_id"]), allowMissingColumns=True)
+    return maintain(warehouse, SILVER, "payment_matches", both, match)
+
+
+def _landed_near(old: DataFrame, new: DataFrame, wait: timedelta) -> DataFrame:
+    span = new.agg(F.min("landed_at").cast("string"), F.max("landed_at").cast("string")).first()
+    first, last = (F.lit(bound).cast("timestamp_ntz") for bound in span)
+    return old.where(F.col("landed_at").between(first - wait, last + wait))
+
+
+def _new_pairs(new: DataFrame, old: DataFrame, wait: timedelta) -> DataFrame:
+    """The pairs in which the order, the payment or both are new."""
+    rows = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
+    arrival = F.struct("landed_at", "is_new")
+    orders = rows.where("payment_id IS NULL").select("order_id", "quantity", arrival.alias("order"))
+    payments = rows.where("payment_id IS NOT NULL").select("order_id", "payment_id", "amount", arrival.alias("payment"))
+    ordered, paid = F.col("order.landed_at"), F.col("payment.landed_at")
+    pairs = join_many(payments, orders, "order_id").where(
+        (F.col("order.is_new") | F.col("payment.is_new")) & (F.abs(paid - ordered) <= wait)
+    )
+    return pairs.select("order_id", "payment_id", "quantity", "amount", (paid < ordered).alias("payment_first"))

@@ -4,21 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.measures import month_key, stable_sum
+from sluicebox.operators.pruning import narrow_to
 from sluicebox.plans.feeds import ORDERS, PAYMENTS
 from sluicebox.sources.tables import Table, stored_in_update
 from sluicebox.sources.warehouse import GOLD, SILVER, Warehouse
 from sluicebox.streaming.trigger import maintain
 
 
-def _add_up(figures: DataFrame, key: str, money: str) -> DataFrame:
-    return figures.groupBy(key).agg(
-        F.sum("payment_count").alias("payment_count"),
-        stable_sum(money).alias(money),
-        F.min("first_update").alias("first_update"),
-        F.max("last_update").alias("last_update"),
-    )
-
-
 def update_monthly_revenue(warehouse: Warehouse) -> Table:
     """Add the payments that are new in the clean table to the month of their order. No month is ever closed.
 
@@ -27,7 +19,8 @@ def update_monthly_revenue(warehouse: Warehouse) -> Table:
 
     def add(monthly: Table, payments: DataFrame, batch_no: int | None) -> None:
         orders = warehouse.table(SILVER, ORDERS.clean_table).read().select("order_id", "order_date", "quantity")
-        figures = _add_up(payments, "order_id", "amount").join(orders, "order_id").select(
+        paid = _add_up(payments, "order_id", "amount").join(narrow_to(orders, payments, "order_id"), "order_id")
+        figures = paid.select(
             month_key("order_date").alias("month"),
             "payment_count",
             (F.col("amount") * F.col("quantity")).alias("total_revenue"),
@@ -38,11 +31,21 @@ def update_monthly_revenue(warehouse: Warehouse) -> Table:
             figures = figures.unionByName(monthly.read())
         monthly.replace(_add_up(figures, "month", "total_revenue"), batch_no)
 
-    accepted = warehouse.table(SILVER, PAYMENTS.clean_table).stream().select(
+    accepted = warehouse.table(SILVER, PAYMENTS.clean_table).stream()
+    payments = accepted.select(
         "order_id",
         "amount",
         F.lit(1).alias("payment_count"),
         stored_in_update().alias("first_update"),
         stored_in_update().alias("last_update"),
     )
-    return maintain(warehouse, GOLD, "monthly_revenue", accepted, add)
+    return maintain(warehouse, GOLD, "monthly_revenue", payments, add)
+
+
+def _add_up(figures: DataFrame, key: str, money: str) -> DataFrame:
+    return figures.groupBy(key).agg(
+        F.sum("payment_count").alias("payment_count"),
+        stable_sum(money).alias(money),
+        F.min("first_update").alias("first_update"),
+        F.max("last_update").alias("last_update"),
+    )

@@ -5,9 +5,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from sluicebox.sources.tables import Table, no_rows
+from sluicebox.session import no_rows
+from sluicebox.sources.tables import Table
 from sluicebox.sources.warehouse import Warehouse
 
+ApplyBatch = Callable[[Table, DataFrame, int | None], None]
+
 # PySpark sets up its Python callbacks on first use, and must not do so from two threads at once.
 _FIRST_USE = threading.Lock()
 
@@ -27,9 +30,7 @@ def drain(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, int],
         query.stop()
 
 
-def maintain(
-    warehouse: Warehouse, layer: str, name: str, stream: DataFrame, apply: Callable[[Table, DataFrame, int | None], None]
-) -> Table:
+def maintain(warehouse: Warehouse, layer: str, name: str, stream: DataFrame, apply: ApplyBatch) -> Table:
     """Bring the named table up to date, with ``apply(table, rows, batch_no)`` for each new micro-batch.
 
     Until the stream has brought a file, ``apply`` is given no rows and no number, to create the table.
@@ -39,3 +40,8 @@ def maintain(
     if not table.exists():
         apply(table, no_rows(warehouse.spark, stream.schema), None)
     return table
+
+
+def append_stream(warehouse: Warehouse, layer: str, name: str, stream: DataFrame) -> Table:
+    """Append each new row of the stream to the named table, once."""
+    return maintain(warehouse, layer, name, stream, Table.append)

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from sluicebox.jobs.expected import expected_sql
 
@@ -18,32 +17,29 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def expected_rows(data_dir: str | Path, name: str) -> list[dict]:
-    return run_sql(data_dir, expected_sql(name)).to_pylist()
+def expected(data_dir: str | Path, name: str) -> pa.Table:
+    """The result of the statement with this name."""
+    return run_sql(data_dir, expected_sql(name))
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    columns = [
-        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
-    ]
     # Sums may differ in their last bits, so they must not decide the order while an exact column can.
-    columns.sort(key=lambda column: pa.types.is_floating(column.type))
-    rows = zip(*(column.to_pylist() for column in columns))
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    ordered = table.sort_by([(field.name, "ascending") for field in fields])
+    columns = (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in ordered.columns)
+    return list(zip(*(column.to_pylist() for column in columns)))
 
 
-def _agree(found: object, expected: object) -> bool:
-    if isinstance(found, float) and isinstance(expected, float):
-        return math.isclose(found, expected, rel_tol=1e-11, abs_tol=1e-8)
-    return found == expected
+def _agree(found: object, wanted: object) -> bool:
+    if isinstance(found, float) and isinstance(wanted, float):
+        return math.isclose(found, wanted, rel_tol=1e-11, abs_tol=1e-8) or (math.isnan(found) and math.isnan(wanted))
+    return found == wanted
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str | Path, name: str) -> None:
+def assert_same_rows(found: pa.Table, wanted: pa.Table) -> None:
     """Both must have the same columns, of the same types, and the same rows in any order."""
-    found, expected = result.toArrow(), run_sql(data_dir, expected_sql(name))
-    assert [(field.name, field.type.id) for field in found.schema] == [
-        (field.name, field.type.id) for field in expected.schema
-    ]
-    assert found.num_rows == expected.num_rows
-    for found_row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):
-        assert all(map(_agree, found_row, expected_row)), f"{found_row} != {expected_row}"
+    found_columns, wanted_columns = ([(field.name, field.type.id) for field in each.schema] for each in (found, wanted))
+    assert found_columns == wanted_columns, f"{found_columns} != {wanted_columns}"
+    assert found.num_rows == wanted.num_rows, f"{found.num_rows} rows instead of {wanted.num_rows}"
+    for found_row, wanted_row in zip(_sorted_rows(found), _sorted_rows(wanted)):
+        assert found_row == wanted_row or all(map(_agree, found_row, wanted_row)), f"{found_row} != {wanted_row}"
