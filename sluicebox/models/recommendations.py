@@ -20,7 +20,7 @@ from sluicebox.session import materialize
 # The shelf that holds every product. Categories are lower-case, so it cannot be mistaken for one.
 _WHOLE_SHOP = "ALL"
 # How many purchases the shop's mix of categories counts for, beside the customer's own.
-_SHOP_WEIGHT = 2.0
+SHOP_WEIGHT = 2.0
 _SLOTS_PER_RUN = 1000
 
 
@@ -39,7 +39,7 @@ def _candidates(purchases: DataFrame, count: int) -> DataFrame:
     own_liking = F.when(F.col("shelf") == _WHOLE_SHOP, 0.0).otherwise(F.col("owned") / F.col("shelf_purchases"))
     reaches = lookup(visits, shelves, "shelf").select(
         "customer_id",
-        (own_liking + _SHOP_WEIGHT / max(purchases.count(), 1)).alias("liking"),
+        (own_liking + SHOP_WEIGHT / max(purchases.count(), 1)).alias("liking"),
         "front",
         F.least("back", F.col("front") + F.col("owned") + count - 1).alias("back"),
     )

@@ -41,5 +41,6 @@ def segment_customers(star: Star, as_of: date, segments: int = 5) -> DataFrame:
     cell = F.array(*(F.rint(axis * _GRID_STEPS_PER_DEVIATION) / _GRID_STEPS_PER_DEVIATION for axis in point))
     cells = buyers.groupBy(cell.alias("cell")).count().sortWithinPartitions("cell")
     grid = materialize(cells, "grid").withColumn("features", array_to_vector("cell"))
-    model = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=5e-3, seed=1).fit(grid)
-    return model.transform(buyers.withColumn("features", array_to_vector(F.array(*point)))).drop("features")
+    # The default solver fails if there are fewer distinct cells than segments.
+    means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=5e-3, seed=1, solver="row")
+    return means.fit(grid).transform(buyers.withColumn("features", array_to_vector(F.array(*point)))).drop("features")

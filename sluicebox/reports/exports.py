@@ -61,7 +61,7 @@ def export_sample(star: Star, folder: str, share: float = 0.1) -> DataFrame:
 
     def write(sample: tuple[Feed, DataFrame]) -> tuple[Feed, DataFrame]:
         feed, rows = sample
-        rows, path = rows.select(*feed.raw_columns), f"{folder}/{feed.name}"
+        rows, path = _as_sent(rows, feed), f"{folder}/{feed.name}"
         rows.write.csv(path, emptyValue=_BLANK_FIELD, **_CSV_DIALECT)
         return feed, spark.read.csv(path, rows.schema, multiLine=True, **_CSV_DIALECT)
 
@@ -70,3 +70,10 @@ def export_sample(star: Star, folder: str, share: float = 0.1) -> DataFrame:
     payments = star.payments_of(written[ORDERS].select("order_id"))
     written.update(in_parallel(spark, write, [(PRODUCTS, products), (PAYMENTS, payments)]))
     return per_feed(lambda feed: written[feed].select(F.col(feed.key).alias("id")))
+
+
+def _as_sent(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's own columns without their text defaults, which loading would otherwise re-case like sent text."""
+    filled = {field.name: field.default for field in feed.fields if isinstance(field.default, str)}
+    emptied = {name: F.nullif(name, F.lit(default)) for name, default in filled.items()}
+    return rows.select(*feed.raw_columns).withColumns(emptied)

@@ -10,8 +10,8 @@ from sluicebox.plans.feeds import CUSTOMERS, PRODUCTS
 from sluicebox.reports.common import per_feed
 from sluicebox.session import small_frame
 
-# White space that senders pad values with and that trimming leaves: tab and no-break space.
-_UNTRIMMED = ("\t", " ")
+# White space that senders pad values with and that trimming leaves.
+_UNTRIMMED = ("\t", "\N{NO-BREAK SPACE}")
 
 
 def _text_columns(feeds: WholeFeeds, feed: Feed) -> set[str]:

@@ -1,10 +1,11 @@
-"""Compare a job's result with its DuckDB statement."""
+"""Fetch results, and compare them with their DuckDB statements."""
 
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 
 from sluicebox.jobs.expected import expected_sql
 
@@ -43,3 +44,14 @@ def assert_same_rows(found: pa.Table, wanted: pa.Table) -> None:
     assert found.num_rows == wanted.num_rows, f"{found.num_rows} rows instead of {wanted.num_rows}"
     for found_row, wanted_row in zip(_sorted_rows(found), _sorted_rows(wanted)):
         assert found_row == wanted_row or all(map(_agree, found_row, wanted_row)), f"{found_row} != {wanted_row}"
+
+
+def rows_of(frame: DataFrame, *columns: Column | str) -> list[tuple]:
+    """The rows as tuples, in ascending order with nulls first."""
+    rows = map(tuple, frame.select(*columns or "*").collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def values_of(frame: DataFrame, column: str) -> list:
+    """The values of one column, in ascending order with nulls first."""
+    return [value for (value,) in rows_of(frame, column)]
