@@ -30,7 +30,7 @@ def read_id(text: Column) -> Column:
 
 def read_number(text: Column) -> Column:
     """A signed decimal with an optional exponent, or ``NaN``."""
-    usual = F.substring(text, -1, 1) <= "9"
+    usual = F.substring(text, -1, 1).between("0", "9")
     return F.when(usual | _has_form(text, rf"{_PAD}(?:{_DECIMAL}|NaN){_PAD}"), text.try_cast("double"))
 
 

@@ -15,14 +15,14 @@ from sluicebox.session import materialize
 # A clue counts as if it had also been seen this many times in the overall mix of categories,
 # so a model number that was seen once weighs far less than a noun that was seen often.
 _SMOOTHING = 20.0
-# Every product has this clue, which lets one without any known word fall back on the commonest category.
+# This clue leads to the commonest category alone, the only one that can win without any evidence.
 _ANY_PRODUCT = "any product"
 
 
-def _clues(products: DataFrame) -> DataFrame:
+def _clues(products: DataFrame, *always: str) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all("product_name", F.lit(r"[\p{L}\p{N}]+"), 0))
     price_band = F.concat(F.lit("price band "), F.floor(2 * F.log1p("price")).cast("string"))
-    return products.withColumn("clue", F.explode(F.concat(words, F.array(price_band, F.lit(_ANY_PRODUCT)))))
+    return products.withColumn("clue", F.explode(F.concat(words, F.array(price_band, *map(F.lit, always)))))
 
 
 def _learn(training: DataFrame) -> DataFrame:
@@ -31,9 +31,10 @@ def _learn(training: DataFrame) -> DataFrame:
     shares = training.groupBy("category").agg(share.alias("share"))
     counts = materialize(_clues(training).groupBy("clue", "category").count(), "clue-counts")
     evidence = F.log1p(F.col("count") / (_SMOOTHING * F.col("share")))
-    return lookup(counts, shares, "category").select(
-        "clue", F.col("category").alias("candidate"), F.log("share").alias("prior"), evidence.alias("evidence")
-    )
+    seen = lookup(counts, shares, "category").withColumn("evidence", evidence).drop("count")
+    commonest = shares.orderBy(F.desc("share"), "category").limit(1)
+    model = seen.unionByName(commonest.withColumns({"clue": F.lit(_ANY_PRODUCT), "evidence": F.lit(0.0)}))
+    return model.select("clue", F.col("category").alias("candidate"), F.log("share").alias("prior"), "evidence")
 
 
 def suggest_categories(star: Star, hold_out_every: int = 5) -> DataFrame:
@@ -48,7 +49,7 @@ def suggest_categories(star: Star, hold_out_every: int = 5) -> DataFrame:
     wanted = products.where(F.col("held_out") | ~labelled)
 
     model = _learn(products.where(labelled & ~F.col("held_out")))
-    weighed = lookup(_clues(wanted).select("product_id", "clue"), model, "clue")
+    weighed = lookup(_clues(wanted, _ANY_PRODUCT).select("product_id", "clue"), model, "clue")
     scores = weighed.groupBy("product_id", "candidate").agg((F.max("prior") + stable_sum("evidence")).alias("score"))
     winner = F.max(F.struct("score", "candidate"))["candidate"]
     best = scores.groupBy("product_id").agg(winner.alias("predicted_category"))

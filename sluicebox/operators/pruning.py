@@ -23,7 +23,7 @@ def narrow_to(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     if fits_broadcast(stored) or estimated_bytes(stored) <= estimated_bytes(batch):
         return stored
     if fits_broadcast(batch):
-        wanted = F.broadcast(batch.select(F.col(column).alias("_wanted")))
+        wanted = F.broadcast(batch.select(F.col(column).alias("_wanted")).distinct())
         return stored.join(wanted, F.col(column).eqNullSafe(F.col("_wanted")), "left_semi")
     return stored.where(within_id_ranges(batch, column)) if (column, "bigint") in batch.dtypes else stored
 

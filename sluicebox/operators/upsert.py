@@ -14,6 +14,7 @@ from sluicebox.operators.joins import lookup
 from sluicebox.operators.ordering import with_previous
 from sluicebox.operators.pruning import narrow_to
 from sluicebox.operators.skew import SplitKey, fits_broadcast, split_key
+from sluicebox.session import materialize
 from sluicebox.sources.tables import Table, stored_file
 
 
@@ -26,12 +27,9 @@ def upsert_latest(
     """
     if table.holds(batch_no):
         return
+    changes = _reduce_if_large(changes, keys, sequence_by)
     stored, untouched = _split_files(table, changes, keys)
-    rows = stored.unionByName(changes, allowMissingColumns=True)
-    if not fits_broadcast(rows):
-        # The changes are reduced first, so that no range gets all the copies of a hot key.
-        winners = latest_per_key(changes, keys, sequence_by)
-        rows = stored.unionByName(winners, allowMissingColumns=True).repartitionByRange(*keys)
+    rows = _in_ranges_if_large(stored.unionByName(changes, allowMissingColumns=True), keys)
     table.replace(latest_per_key(rows, keys, sequence_by), batch_no, keep=untouched)
 
 
@@ -42,15 +40,15 @@ def merge_history(table: Table, changes: DataFrame, key: str, seen_at: str, batc
     """
     if table.holds(batch_no):
         return
-    changes = changes.withColumnRenamed(seen_at, "valid_from")
+    sighting = [key, "valid_from"]
+    changes = _reduce_if_large(changes.withColumnRenamed(seen_at, "valid_from"), sighting, [])
     stored, untouched = _split_files(table, changes, [key])
-    changed, stored_key = distinct_keys(changes, key), split_key(stored, key)
-    earlier = lookup(stored, changed, stored_key, "left_semi").select(*changes.columns)
-    sightings = latest_per_key(changes.union(earlier), [key, "valid_from"], [])
+    changed, split = distinct_keys(changes, key), split_key(stored.select(key).union(changes.select(key)), key)
 
-    rows = _with_periods(sightings, split_key(sightings, key))
-    rows = rows.unionByName(lookup(stored, changed, stored_key, "left_anti"), allowMissingColumns=True)
-    table.replace(rows if fits_broadcast(rows) else rows.repartitionByRange(key, "valid_from"), batch_no, untouched)
+    earlier = lookup(stored, changed, split, "left_semi").select(*changes.columns)
+    rebuilt = _with_periods(latest_per_key(changes.union(earlier), sighting, []), split)
+    rows = rebuilt.unionByName(lookup(stored, changed, split, "left_anti"), allowMissingColumns=True)
+    table.replace(_in_ranges_if_large(rows, sighting), batch_no, keep=untouched)
 
 
 def read_history(table: Table) -> DataFrame:
@@ -71,6 +69,15 @@ def _with_periods(sightings: DataFrame, key: SplitKey) -> DataFrame:
     return versions.unionByName(repeats.withColumn("valid_to", F.col("valid_from")))
 
 
+def _reduce_if_large(changes: DataFrame, keys: Sequence[str], sequence_by: Sequence[str]) -> DataFrame:
+    """Store only the winning changes, so that they are computed once and no range gets all copies of a hot key."""
+    return changes if fits_broadcast(changes) else materialize(latest_per_key(changes, keys, sequence_by), "changes")
+
+
+def _in_ranges_if_large(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows if fits_broadcast(rows) else rows.repartitionByRange(*keys)
+
+
 def _split_files(table: Table, changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, set[str]]:
     """The rows of the table's files that hold a changed key, and the names of its other files."""
     if not table.exists():
@@ -79,6 +86,6 @@ def _split_files(table: Table, changes: DataFrame, keys: Sequence[str]) -> tuple
     if fits_broadcast(stored):
         return stored, set()
     places = narrow_to(stored.select(*keys, stored_file().alias("_file")), changes, keys[0])
-    hits = places.join(changes.select(*keys).distinct(), list(keys), "left_semi")
+    hits = places.join(changes, list(keys), "left_semi")
     touched = {row["_file"] for row in hits.select("_file").distinct().collect()}
     return table.read_files(touched), set(table.files()) - touched

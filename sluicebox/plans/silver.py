@@ -107,8 +107,6 @@ class SilverFeed:
         rows = prepare(batch, self.feed)
         judged = judge(rows, self.feed, self._parents(rows), id_keys(rows, self.feed), earlier=self._ids(*_VERDICTS))
         outcome = judged.withColumn("_verdict", verdict(self.feed)).drop(*flag_names(self.feed))
-        # With a file open per verdict, tasks need not sort their rows. The session is the stream's own copy.
-        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", len(_VERDICTS) + 1)
         self.verdicts.append(outcome, batch_no, partition_by="_verdict")
 
     def _parents(self, rows: DataFrame) -> dict[str, DataFrame]:

@@ -16,13 +16,16 @@ from sluicebox.sources.csv_lines import first_filled_line
 from sluicebox.sources.files import FileSystem
 from sluicebox.sources.landing import CsvFolders, FeedTables
 
-_FEWEST_LINES_PER_PART = 10_000
+_FEWEST_LINES_PER_PART = 5_000
 _MOST_LINES_PER_PART = 5_000_000
 
 
 @dataclass(frozen=True)
 class Replay:
-    """Archived input, ``held`` back in a number of ``deliveries`` that are moved into ``landing`` one at a time."""
+    """Archived input in a number of ``deliveries``, which are moved into ``landing`` one at a time.
+
+    Until then each waits in the folder ``held``, which has a ``{feed}`` placeholder and lacks the delivery's number.
+    """
 
     spark: SparkSession
     held: str
@@ -33,8 +36,7 @@ class Replay:
     def land(self, delivery: int) -> None:
         """Let the numbered delivery arrive. Earlier ones stay where they are."""
         for feed in self.feeds:
-            waiting = f"{self.held.replace('{feed}', feed.name)}/delivery={feed.name}-{delivery}"
-            folder = self.landing.path(feed)
+            waiting, folder = self.held.replace("{feed}", feed.name) + str(delivery), self.landing.path(feed)
             fs = FileSystem(self.spark, folder)
             fs.make_folder(folder)
             if fs.exists(waiting):
@@ -87,22 +89,25 @@ class Archive:
         feeds, folder = list(feeds), scratch_folder(self.spark, "replay")
 
         def hold(feed: Feed) -> None:
-            rows = self.feed(feed).withColumn("delivery", _delivery(F.lit(feed.name), cutoffs))
+            rows = self.feed(feed).withColumn("delivery", _delivery_no(cutoffs))
             rows.write.parquet(f"{folder}/held/{feed.name}", partitionBy="delivery")
 
         in_parallel(self.spark, hold, feeds)
         landing = FeedTables(f"{folder}/landing/{{feed}}")
-        return Replay(self.spark, f"{folder}/held/{{feed}}", landing, feeds, len(cutoffs) + 1)
+        return Replay(self.spark, f"{folder}/held/{{feed}}/delivery=", landing, feeds, len(cutoffs) + 1)
 
     def replay_files(self, feeds: Iterable[Feed], cutoffs: Sequence[str] = ()) -> Replay:
         """Deliver the archived CSV files likewise. A long file is written, by many tasks, as a folder of parts."""
         feeds, folder = list(feeds), scratch_folder(self.spark, "replay")
         lines = split_into_parts(self.lines().where(_feed_name().isin([feed.name for feed in feeds])))
         folders = ["delivery", "file_name", "part"]
-        placed = lines.withColumns({"delivery": _delivery(_feed_name(), cutoffs), "file_name": _file_name()})
+        # No folder column may be a constant, or Spark would sort the lines anew for writing, by folder only.
+        delivery = F.concat_ws("-", _feed_name(), _delivery_no(cutoffs))
+        placed = lines.withColumns({"delivery": delivery, "file_name": _file_name()})
         ordered = placed.sortWithinPartitions(*folders, "line_no").select(*folders, "line_text")
         ordered.write.partitionBy(*folders).text(f"{folder}/held")
-        return Replay(self.spark, f"{folder}/held", CsvFolders(f"{folder}/landing/{{feed}}"), feeds, len(cutoffs) + 1)
+        landing = CsvFolders(f"{folder}/landing/{{feed}}")
+        return Replay(self.spark, f"{folder}/held/delivery={{feed}}-", landing, feeds, len(cutoffs) + 1)
 
     def restore_files(self, feeds: Iterable[Feed]) -> CsvFolders:
         """Landing folders that hold all archived CSV files of these feeds."""
@@ -114,11 +119,11 @@ class Archive:
 def split_into_parts(lines: DataFrame, lines_per_part: int | None = None) -> DataFrame:
     """Give each archived line a ``part`` of its file, such that every part, in ``line_no`` order, is a headered file.
 
-    Each part ends up in one task, and by default is a quarter of a task's share. A whole file is only ever
+    Each part ends up in one task, and by default is an eighth of a task's share. A whole file is only ever
     gathered as one row per part. All lines of a file get its earliest ``landed_at``.
     """
     tasks = shuffle_partitions(lines.sparkSession)
-    size = lines_per_part or min(max(lines.count() // (4 * tasks), _FEWEST_LINES_PER_PART), _MOST_LINES_PER_PART)
+    size = lines_per_part or min(max(lines.count() // (8 * tasks), _FEWEST_LINES_PER_PART), _MOST_LINES_PER_PART)
     lines = lines.withColumn("part", F.floor(F.col("line_no") / size))
     parts = lines.groupBy("file_path", "part").agg(
         F.min("landed_at").alias("landed_at"), F.min("line_no").alias("opening"), first_filled_line().alias("header")
@@ -141,7 +146,7 @@ def _file_name() -> Column:
     return F.substring_index("file_path", "/", -1).alias("file_name")
 
 
-def _delivery(feed_name: Column, cutoffs: Sequence[str]) -> Column:
-    """``<feed>-<number>``, where the number is one more than the count of cutoffs that the row landed at or after."""
+def _delivery_no(cutoffs: Sequence[str]) -> Column:
+    """One more than the number of cutoffs that the row landed at or after."""
     passed = ((F.col("landed_at") >= F.lit(cutoff).cast("timestamp_ntz")).cast("int") for cutoff in cutoffs)
-    return F.concat_ws("-", feed_name, sum(passed, F.lit(1)))
+    return sum(passed, F.lit(1))

@@ -26,9 +26,9 @@ _SENT = "sent:"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes. A comma inside double quotes separates nothing."""
+    """The texts of a line's fields. A comma inside double quotes separates nothing."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ","))
 
 
 def unquote(field: Column) -> Column:
@@ -82,8 +82,8 @@ def bind_by_header(lines: DataFrame, headers: DataFrame, names: Sequence[str], *
     """
 
     def value(index: int) -> Column:
-        field = F.get("fields", F.col("places")[index])
-        return F.when(~field.isin("", '""'), unquote(field))
+        field = F.get("fields", F.get("places", index))
+        return F.when(field != "", field)
 
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in names))
     return data_lines(lines, headers.withColumn("places", places)).select(

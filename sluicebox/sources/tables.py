@@ -23,6 +23,7 @@ from sluicebox.session import no_rows
 from sluicebox.sources.files import FileSystem, file_stream
 
 _WRITE_NAME = re.compile(r"_write=(\d+)-update(\d+)-batch(\d+)-(append|replace)")
+_STAGED_NAME = re.compile(r"_staged-(\d+)-\w+")
 _KEPT_FILES = "_kept_files.txt"
 
 
@@ -125,11 +126,14 @@ class Table:
             schema = source._schema_of(folder)
             self._schemas[self._publish(f"{source.path}/{folder}", "append", write.batch_no)] = schema
 
-    def superseded(self, as_of: int | None = None) -> list[str]:
-        """Folders that the table no longer needs, now or since update ``as_of``, for a retention job to clear."""
+    def superseded(self, as_of: int) -> list[str]:
+        """The folders of writes that were replaced, or that failed, by the end of update ``as_of``."""
         oldest = self._live(as_of)[0]
         in_use = {file.partition("/")[0] for file in self._kept_files(oldest)}
-        return [f"{self.path}/{write.name}" for write in self.writes() if write < oldest and write.name not in in_use]
+        replaced = [write.name for write in self.writes() if write < oldest and write.name not in in_use]
+        staged = filter(None, map(_STAGED_NAME.fullmatch, self._fs.names(self.path)))
+        failed = [name[0] for name in staged if int(name[1]) <= as_of]
+        return [f"{self.path}/{name}" for name in replaced + failed]
 
     def _live(self, as_of: int | None = None) -> list[Write]:
         """The last replacement and the appends after it."""
@@ -166,7 +170,7 @@ class Table:
     ) -> None:
         if self.holds(batch_no):
             return
-        staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
+        staged = f"{self.path}/_staged-{self._current_update()}-{uuid.uuid4().hex}"
         rows.write.parquet(staged, partitionBy=partition_by)
         if keep:
             self._fs.write_text(f"{staged}/{_KEPT_FILES}", "\n".join(sorted(keep)))

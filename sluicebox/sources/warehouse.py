@@ -81,7 +81,7 @@ class Warehouse:
         return Warehouse(self.spark, self.root, self.environment, max(self._generations(), default=0) + 1)
 
     def superseded(self) -> list[str]:
-        """Earlier generations and replaced writes, for a retention job to clear once their readers are done."""
+        """Earlier generations and replaced or failed writes, for a retention job to clear once readers are done."""
         folders = [self._folder(number) for number in self._generations() if number < self.generation]
         for layer, name in self._stored_tables(*LAYERS):
             folders += self.table(layer, name).superseded(as_of=self.finished_updates)

@@ -11,6 +11,13 @@ from sluicebox.sources.warehouse import Warehouse
 
 ApplyBatch = Callable[[Table, DataFrame, int | None], None]
 
+_BATCH_SETTINGS = {
+    # The JVM never compiles a longer method, which would make a feed with many columns several times slower.
+    "spark.sql.codegen.hugeMethodLimit": 8000,
+    # With a file open for each of a few partitions, a task need not sort its rows in order to write them.
+    "spark.sql.maxConcurrentOutputFileWriters": 8,
+}
+
 # PySpark sets up its Python callbacks on first use, and must not do so from two threads at once.
 _FIRST_USE = threading.Lock()
 
@@ -21,8 +28,15 @@ def drain(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, int],
     Batches are numbered from 1. A batch that was cut short comes again with the same number and rows, so
     ``store`` must pass the number on to the tables that it writes.
     """
+
+    def run_batch(rows: DataFrame, batch_id: int) -> None:
+        # This session is the stream's own copy, so the caller's settings stay as they are.
+        for setting, value in _BATCH_SETTINGS.items():
+            rows.sparkSession.conf.set(setting, value)
+        store(rows, batch_id + 1)
+
     with _FIRST_USE:
-        writer = stream.writeStream.foreachBatch(lambda rows, batch_id: store(rows, batch_id + 1))
+        writer = stream.writeStream.foreachBatch(run_batch)
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

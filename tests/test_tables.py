@@ -32,6 +32,8 @@ def test_a_failed_write_leaves_the_last_table_readable(spark, tmp_path):
     assert values_of(table.read(), "id") == [0, 1]
     table.replace(spark.range(5, 6), batch_no=2)
     assert values_of(table.read(), "id") == [5]
+    in_use = {str(folder) for folder in tmp_path.iterdir()} - set(table.superseded(as_of=1))
+    assert in_use == {str(tmp_path / table.writes()[-1].name)}
 
 
 def test_a_missing_table_is_an_error(spark, tmp_path):
