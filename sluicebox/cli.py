@@ -20,6 +20,7 @@ from sluicebox.plans.pipeline import Pipeline
 from sluicebox.plans.star import StoredStar
 from sluicebox.reports import customers, exports, loads, payments, quality, revenue, sketches, totals, values
 from sluicebox.session import session_builder
+from sluicebox.sources.catalog import register_gold_tables, register_views
 from sluicebox.sources.landing import CsvFolders, FeedTables
 from sluicebox.sources.tables import Table
 from sluicebox.sources.warehouse import BRONZE, Warehouse
@@ -118,13 +119,20 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Run Spark SQL on the stored tables, which are named like prod_gold_fact_orders."""
-    warehouse.register_views()
+    register_views(warehouse)
     return warehouse.spark.sql(args.statement)
 
 
+def _register(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Point the catalog at the current gold tables, under names like prod_gold.fact_orders."""
+    register_gold_tables(warehouse)
+
+
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Write one wide, masked table of payments, split by order month."""
-    exports.export_star(StoredStar(warehouse), Table(warehouse.spark, args.target))
+    """Write one wide, masked table of payments, split by order month, and print its folder."""
+    target = Table(warehouse.spark, args.target)
+    exports.export_star(StoredStar(warehouse), target)
+    print(target.folder())
 
 
 def _sample(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -173,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=[*LOAD_REPORTS, *FEED_REPORTS, *STAR_REPORTS, *DATED_REPORTS])
     report.add_argument("--day", type=date.fromisoformat, default=date.today(), help="models learn from before it")
     command("sql", _sql, result).add_argument("statement")
+    command("register", _register)
     command("export", _export).add_argument("target")
     sample = command("sample", _sample)
     sample.add_argument("target")

@@ -1,2 +1,3 @@
 -- uses: customers_clean
-SELECT * EXCLUDE (email_valid) FROM customers_clean
+SELECT * EXCLUDE (email_valid)
+FROM customers_clean

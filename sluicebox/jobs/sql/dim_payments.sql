@@ -1,2 +1,3 @@
 -- uses: payments_clean
-SELECT * FROM payments_clean
+SELECT *
+FROM payments_clean

@@ -1,2 +1,3 @@
 -- uses: products_clean
-SELECT * EXCLUDE (price_valid) FROM products_clean
+SELECT * EXCLUDE (price_valid)
+FROM products_clean

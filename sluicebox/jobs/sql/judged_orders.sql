@@ -1,5 +1,8 @@
 -- uses: judged_customers judged_products
-SELECT o.*, c.id IS NULL AS lacks_customer, p.id IS NULL AS lacks_product,
+SELECT
+    o.*,
+    c.id IS NULL AS lacks_customer,
+    p.id IS NULL AS lacks_product,
     o.valid AND NOT o.repeated AND c.id IS NOT NULL AND p.id IS NOT NULL AS clean,
     NOT o.valid OR o.repeated OR (c.id IS NULL AND p.id IS NULL) AS rejected
 FROM prepared_rows o

@@ -1,5 +1,7 @@
 -- uses: judged_orders
-SELECT p.*, o.id IS NULL AS lacks_order,
+SELECT
+    p.*,
+    o.id IS NULL AS lacks_order,
     p.valid AND NOT p.repeated AND o.id IS NOT NULL AS clean,
     NOT p.valid OR p.repeated OR o.id IS NULL AS rejected
 FROM prepared_rows p

@@ -1,3 +1,4 @@
 -- uses: prepared_rows
 SELECT *, valid AND NOT repeated AS clean, NOT valid OR repeated AS rejected
-FROM prepared_rows WHERE feed = 'products'
+FROM prepared_rows
+WHERE feed = 'products'

@@ -1,2 +1,4 @@
 -- uses: judged_orders
-SELECT order_id, order_date, customer_id, product_id, quantity, status FROM judged_orders WHERE clean
+SELECT order_id, order_date, customer_id, product_id, quantity, status
+FROM judged_orders
+WHERE clean

@@ -1,8 +1,21 @@
 -- Each clean order with the columns of its product and its customer.
 -- uses: judged_orders
-SELECT o.run, o.update_no, o.order_id, o.order_date, o.customer_id, o.product_id, o.quantity, o.status,
-    strftime(o.order_date, '%Y-%m') AS month, p.price AS unit_price, o.quantity * p.price AS total_amount,
-    p.category, c.region, c.signup_date, c.masked_email
+SELECT
+    o.run,
+    o.update_no,
+    o.order_id,
+    o.order_date,
+    o.customer_id,
+    o.product_id,
+    o.quantity,
+    o.status,
+    strftime(o.order_date, '%Y-%m') AS month,
+    p.price AS unit_price,
+    o.quantity * p.price AS total_amount,
+    p.category,
+    c.region,
+    c.signup_date,
+    c.masked_email
 FROM judged_orders o
 JOIN judged_products p ON p.clean AND p.run = o.run AND p.id = o.product_id
 JOIN judged_customers c ON c.clean AND c.run = o.run AND c.id = o.customer_id

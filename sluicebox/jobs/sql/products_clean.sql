@@ -1,2 +1,4 @@
 -- uses: judged_products
-SELECT product_id, product_name, category, price, price_valid FROM judged_products WHERE clean
+SELECT product_id, product_name, category, price, price_valid
+FROM judged_products
+WHERE clean

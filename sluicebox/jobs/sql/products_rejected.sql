@@ -1,2 +1,4 @@
 -- uses: judged_products
-SELECT DISTINCT product_id, product_name, category, price, price_valid FROM judged_products WHERE rejected
+SELECT DISTINCT product_id, product_name, category, price, price_valid
+FROM judged_products
+WHERE rejected

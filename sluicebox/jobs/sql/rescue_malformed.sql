@@ -1,4 +1,9 @@
 -- uses: file_lines
-SELECT file_path, line_no, len(header)::INTEGER AS header_fields, len(fields)::INTEGER AS line_fields,
+SELECT
+    file_path,
+    line_no,
+    len(header)::INTEGER AS header_fields,
+    len(fields)::INTEGER AS line_fields,
     line_text AS rescued_data
-FROM file_lines WHERE len(fields) <> len(header)
+FROM file_lines
+WHERE len(fields) <> len(header)

@@ -9,12 +9,22 @@ later_orders AS (
 ),
 accepted AS (SELECT * FROM first_orders UNION ALL SELECT * FROM later_orders),
 moved(dataset, row_count, total) AS (
-    SELECT 'orders_raw', count(*), NULL::DOUBLE FROM orders_feed
-    UNION ALL SELECT 'orders_clean', count(*), sum(quantity) FROM accepted
-    UNION ALL SELECT 'fact_orders', count(*), sum(total_amount) FROM accepted
-    UNION ALL SELECT 'total_orders', 1, count(*) FROM accepted
+    SELECT 'orders_raw', count(*), NULL::DOUBLE
+    FROM orders_feed
+    UNION ALL
+    SELECT 'orders_clean', count(*), sum(quantity)
+    FROM accepted
+    UNION ALL
+    SELECT 'fact_orders', count(*), sum(total_amount)
+    FROM accepted
+    UNION ALL
+    SELECT 'total_orders', 1, count(*)
+    FROM accepted
 )
-SELECT dataset, true AS refreshed, row_count, total FROM moved
+SELECT dataset, true AS refreshed, row_count, total
+FROM moved
 UNION ALL
-SELECT dataset, false, row_count, total FROM dataset_totals ANTI JOIN moved USING (dataset)
+SELECT dataset, false, row_count, total
+FROM dataset_totals
+ANTI JOIN moved USING (dataset)
 WHERE run = 'tables in three updates' AND update_no = 1

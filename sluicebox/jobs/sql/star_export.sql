@@ -1,4 +1,5 @@
 -- uses: sales
-SELECT payment_id, order_id, month, order_date, customer_id, region, masked_email, product_id, category, quantity,
+SELECT
+    payment_id, order_id, month, order_date, customer_id, region, masked_email, product_id, category, quantity,
     amount, payment_status, payment_method, revenue
 FROM sales

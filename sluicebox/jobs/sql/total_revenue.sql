@@ -1,2 +1,3 @@
 -- uses: sales
-SELECT fsum(revenue) AS total_revenue FROM sales
+SELECT fsum(revenue) AS total_revenue
+FROM sales

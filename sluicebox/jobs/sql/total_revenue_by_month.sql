@@ -1,2 +1,4 @@
 -- uses: sales
-SELECT month, fsum(revenue) AS total_revenue FROM sales GROUP BY month
+SELECT month, fsum(revenue) AS total_revenue
+FROM sales
+GROUP BY month

@@ -1,2 +1,4 @@
 -- uses: sales
-SELECT category, fsum(revenue) AS total_revenue FROM sales GROUP BY category
+SELECT category, fsum(revenue) AS total_revenue
+FROM sales
+GROUP BY category

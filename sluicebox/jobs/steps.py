@@ -10,6 +10,7 @@ from sluicebox.jobs.common import build, feed_star, whole_feeds
 from sluicebox.operators import dedup, prepare, validate
 from sluicebox.operators.prepare import Feed
 from sluicebox.plans.feeds import CUSTOMERS, ORDERS, PAYMENTS
+from sluicebox.sources.catalog import register_views
 
 _MASK_GROUPS = """
 SELECT group_size, count(*) AS masked_addresses, sum(group_size) AS customers
@@ -76,5 +77,5 @@ def join_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the mask hides: by SQL on the stored dimension, how many customers share each masked address."""
-    build(spark, data_dir, "dim_customer").warehouse.register_views()
+    register_views(build(spark, data_dir, "dim_customer").warehouse)
     return spark.sql(_MASK_GROUPS)

@@ -35,9 +35,9 @@ def _candidates(purchases: DataFrame, count: int) -> DataFrame:
     shelves = slots.groupBy("shelf").agg(
         F.min(POSITION).alias("front"), F.max(POSITION).alias("back"), F.sum("buyers").alias("shelf_purchases")
     )
-    visits = materialize(_on_shelves(purchases).groupBy("customer_id", "shelf").agg(F.count("*").alias("owned")), "visits")
+    visits = _on_shelves(purchases).groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
     own_liking = F.when(F.col("shelf") == _WHOLE_SHOP, 0.0).otherwise(F.col("owned") / F.col("shelf_purchases"))
-    reaches = lookup(visits, shelves, "shelf").select(
+    reaches = lookup(materialize(visits, "visits"), shelves, "shelf").select(
         "customer_id",
         (own_liking + SHOP_WEIGHT / max(purchases.count(), 1)).alias("liking"),
         "front",

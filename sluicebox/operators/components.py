@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps = []
     while not steps or not edges.isEmpty():
         steps.append(materialize(_choose_leaders(edges, seed=len(steps)), "leaders"))
-        edges = materialize(_contract(edges, steps[-1]), "edges")
+        edges = materialize(_merge_nodes(edges, steps[-1]), "edges")
 
     labels = steps.pop()
     for leaders in reversed(steps):
@@ -40,7 +40,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return edges.groupBy("node").agg(F.min(F.least(*draws))["id"].alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_nodes(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end, key in split_keys(edges, "node", "peer").items():
         edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), key)
     return edges.select("node_leader", "peer_leader").toDF("node", "peer").where("node != peer").distinct()

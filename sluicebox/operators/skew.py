@@ -57,7 +57,7 @@ class SplitKey:
         """
         if not self.hot:
             return rows
-        ids = [name for name, kind in rows.dtypes if kind == "bigint"]
+        ids = [name for name, kind in rows.dtypes if kind == "bigint" and name.endswith("id")]
         lane = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(self.lanes))
         return rows.withColumn(self.lane_column, F.when(self.is_hot(), lane).otherwise(0))
 

@@ -7,7 +7,7 @@ its id either, and *clean* if all the parents that it names are clean too.
 hot values of the id columns, from ``id_keys``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 from typing import Literal
@@ -29,13 +29,9 @@ Missing = Literal["all", "any"]
 
 CLEAN = "clean"
 UNSOUND = "unsound"
-NO_PARENT = "no_parent"
-SOME_PARENTS = "some_parents"
-
-
-def rejected_verdicts(missing: Missing = "all") -> tuple[str, ...]:
-    """The verdicts that put a row in quarantine. Under ``all``, an order with one of its two parents goes nowhere."""
-    return {"all": (UNSOUND, NO_PARENT), "any": (UNSOUND, NO_PARENT, SOME_PARENTS)}[missing]
+ORPHANED = "orphaned"
+SET_ASIDE = "set_aside"
+REJECTED_VERDICTS = (UNSOUND, ORPHANED)
 
 
 def id_keys(rows: DataFrame, feed: Feed) -> dict[str, SplitKey]:
@@ -89,10 +85,15 @@ def flag_missing_parents(rows: DataFrame, parents: Parents, keys: Keys) -> DataF
     return rows
 
 
+def is_orphan(columns: Iterable[str], missing: Missing) -> Column:
+    """Whether a flagged row lacks the parents of ``all`` these id columns, or of ``any``."""
+    return reduce({"all": and_, "any": or_}[missing], (F.col(lacks(column)) for column in columns))
+
+
 def orphans(rows: DataFrame, parents: Parents, keys: Keys, missing: Missing = "all") -> DataFrame:
     """The rows that lack ``all`` of their parents, or ``any`` of them."""
-    is_orphan = reduce({"all": and_, "any": or_}[missing], (F.col(lacks(column)) for column in parents))
-    return flag_missing_parents(rows, parents, keys).where(is_orphan).select(*map(column_named, rows.columns))
+    flagged = flag_missing_parents(rows, parents, keys)
+    return flagged.where(is_orphan(parents, missing)).select(*map(column_named, rows.columns))
 
 
 def flag_names(feed: Feed) -> list[str]:
@@ -106,9 +107,13 @@ def judge(rows: DataFrame, feed: Feed, parents: Parents, keys: Keys, earlier: Da
     return judged.select(*map(column_named, rows.columns), *flag_names(feed))
 
 
-def verdict(feed: Feed) -> Column:
-    """What became of a judged row: ``CLEAN``, ``UNSOUND``, or sound with ``NO_PARENT`` or only ``SOME_PARENTS``."""
+def verdict(feed: Feed, missing: Missing = "all") -> Column:
+    """What becomes of a judged row: it is ``CLEAN``, ``UNSOUND``, or sound but ``ORPHANED``.
+
+    A sound row that lacks a parent without counting as an orphan is ``SET_ASIDE``: neither clean nor rejected.
+    """
     outcome = F.when(~is_valid(feed) | F.col(REPEATED), UNSOUND)
-    if missing := [F.col(lacks(column)) for column in feed.parents]:
-        outcome = outcome.when(reduce(and_, missing), NO_PARENT).when(reduce(or_, missing), SOME_PARENTS)
+    if feed.parents:
+        outcome = outcome.when(is_orphan(feed.parents, missing), ORPHANED)
+        outcome = outcome.when(is_orphan(feed.parents, "any"), SET_ASIDE)
     return outcome.otherwise(CLEAN)

@@ -39,13 +39,13 @@ def _feed_datasets(feed: Feed, control_column: str | None = None) -> Iterator[Da
         pipeline.landing.ingest(feed, pipeline.warehouse)
 
     def judge(pipeline: "Pipeline") -> None:
-        SilverFeed(pipeline.warehouse, feed).judge_new_rows(pipeline.raw_stream(feed))
+        SilverFeed(pipeline.warehouse, feed).judge_new_rows(pipeline.raw_stream(feed), pipeline.reject_if_missing)
 
     def accept(pipeline: "Pipeline") -> None:
         SilverFeed(pipeline.warehouse, feed).accept()
 
     def quarantine(pipeline: "Pipeline") -> None:
-        SilverFeed(pipeline.warehouse, feed).quarantine(pipeline.reject_if_missing)
+        SilverFeed(pipeline.warehouse, feed).quarantine()
 
     parents = (FEEDS[parent].clean_table for parent in feed.parents.values())
     yield Dataset(feed.raw_table, BRONZE, (), ingest)

@@ -7,6 +7,7 @@ them. Either table catches up at its own pace, which is what lets a user refresh
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,15 +17,15 @@ from sluicebox.operators.prepare import Feed, prepare
 from sluicebox.operators.pruning import narrow_to
 from sluicebox.operators.validate import (
     CLEAN,
-    NO_PARENT,
-    SOME_PARENTS,
+    ORPHANED,
+    REJECTED_VERDICTS,
+    SET_ASIDE,
     UNSOUND,
     Missing,
     enforce_references,
     flag_names,
     id_keys,
     judge,
-    rejected_verdicts,
     verdict,
 )
 from sluicebox.plans.feeds import CUSTOMERS, FEEDS
@@ -36,7 +37,6 @@ from sluicebox.streaming.changes import upsert_customers
 from sluicebox.streaming.trigger import drain, maintain
 
 CURRENT_CUSTOMERS = "customer_scd1"
-_VERDICTS = (CLEAN, UNSOUND, NO_PARENT, SOME_PARENTS)
 
 
 def drop_lineage(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -63,50 +63,52 @@ class SilverFeed:
     def verdicts(self) -> Table:
         return self.warehouse.table(STATE, self.feed.verdict_table)
 
-    def judge_new_rows(self, raw: DataFrame) -> None:
+    def judge_new_rows(self, raw: DataFrame, missing: Missing = "all") -> None:
         """Judge what is new in the ``raw`` stream against all ids so far and the parents that are clean now.
 
         A verdict is never revised: a late copy leaves the earlier clean row standing, and a late parent
         rescues no orphan.
         """
-        drain(drop_lineage(raw, self.feed), self.warehouse.checkpoint(self.feed.verdict_table), self._judge_batch)
+        checkpoint = self.warehouse.checkpoint(self.feed.verdict_table)
+        drain(drop_lineage(raw, self.feed), checkpoint, partial(self._judge_batch, missing=missing))
 
     def accept(self) -> None:
         """Append to the clean table the rows that were judged clean since it was last refreshed."""
         self.clean.take_partitions(self.verdicts, CLEAN)
         self._create_if_missing(self.clean)
 
-    def quarantine(self, missing: Missing = "all") -> None:
+    def quarantine(self) -> None:
         """Append to the rejected table the newly invalid, repeated and orphaned rows that it lacks, each once."""
-        rows = self.verdicts.read_partitions(rejected_verdicts(missing), after_batch=self.rejected.last_batch())
+        rows = self.verdicts.read_partitions(REJECTED_VERDICTS, after_batch=self.rejected.last_batch())
         if rows is not None:
             unseen = unseen_rows(rows, self.rejected.read_if_exists(), self.feed.key)
             self.rejected.append(unseen, self.verdicts.last_batch())
         self._create_if_missing(self.rejected)
 
-    def readmit_orphans(self, missing: Missing = "all") -> None:
+    def readmit_orphans(self) -> None:
         """Move to the clean table the rows that lacked nothing but parents which are clean by now.
 
         A row stays out if a copy of its id has landed since. Running this again readmits nothing more, but
         it finishes a run that was stopped, as the clean table is written last.
         """
         self.accept()
-        self.quarantine(missing)
-        key, waiting = self.feed.key, self.verdicts.read_partitions([NO_PARENT, SOME_PARENTS])
+        self.quarantine()
+        key, waiting = self.feed.key, self.verdicts.read_partitions([ORPHANED, SET_ASIDE])
         if waiting is None:
             return
         cured = enforce_references(waiting, self._parents(waiting), id_keys(waiting, self.feed))
-        readmitted = materialize(cured.join(distinct_keys(self._ids(UNSOUND), key), key, "left_anti"), "readmitted")
+        taken = distinct_keys(self._clean_ids_and(UNSOUND), key)
+        readmitted = materialize(cured.join(taken, key, "left_anti"), "readmitted")
         if not readmitted.isEmpty():
             self.rejected.replace(lookup(self.rejected.read(), readmitted.select(key), key, "left_anti"))
             self.clean.append(self.clean.read().limit(0).unionByName(readmitted, allowMissingColumns=True))
 
-    def _judge_batch(self, batch: DataFrame, batch_no: int) -> None:
+    def _judge_batch(self, batch: DataFrame, batch_no: int, missing: Missing) -> None:
         if self.verdicts.holds(batch_no):
             return
-        rows = prepare(batch, self.feed)
-        judged = judge(rows, self.feed, self._parents(rows), id_keys(rows, self.feed), earlier=self._ids(*_VERDICTS))
-        outcome = judged.withColumn("_verdict", verdict(self.feed)).drop(*flag_names(self.feed))
+        rows, earlier = prepare(batch, self.feed), self._clean_ids_and(CLEAN, UNSOUND, ORPHANED, SET_ASIDE)
+        judged = judge(rows, self.feed, self._parents(rows), id_keys(rows, self.feed), earlier)
+        outcome = judged.withColumn("_verdict", verdict(self.feed, missing)).drop(*flag_names(self.feed))
         self.verdicts.append(outcome, batch_no, partition_by="_verdict")
 
     def _parents(self, rows: DataFrame) -> dict[str, DataFrame]:
@@ -116,7 +118,7 @@ class SilverFeed:
             for column, parent in self.feed.parents.items()
         }
 
-    def _ids(self, *verdicts: str) -> DataFrame | None:
+    def _clean_ids_and(self, *verdicts: str) -> DataFrame | None:
         """The ids in the clean table and under these verdicts. They are typed, so no raw text is parsed again."""
         stored = (self.clean.read_if_exists(), self.verdicts.read_partitions(verdicts))
         ids = [rows.select(self.feed.key) for rows in stored if rows is not None]

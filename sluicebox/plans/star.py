@@ -34,37 +34,38 @@ class Star(ABC):
     def key(self, feed: Feed, column: str) -> SplitKey:
         """The hot values of one of the feed's id columns."""
 
-    @abstractmethod
-    def orders(self, *dimensions: Feed) -> DataFrame:
-        """The order fact."""
-
     @abstractmethod
     def payments(self) -> DataFrame:
         """The clean payments."""
 
     def customers(self) -> DataFrame:
         """The customer dimension."""
-        return gold.dim_customer(self._rows(CUSTOMERS))
+        return self._rows(CUSTOMERS)
 
     def products(self) -> DataFrame:
         """The product dimension."""
-        return gold.dim_products(self._rows(PRODUCTS))
+        return self._rows(PRODUCTS)
+
+    def orders(self, *dimensions: Feed) -> DataFrame:
+        """The order fact."""
+        return self._join_dimensions(self._rows(ORDERS), *dimensions)
 
     def payments_of(self, orders: DataFrame) -> DataFrame:
         """The clean payments of some or all ``orders``, each with the columns of its order."""
-        return lookup(gold.dim_payments(self._rows(PAYMENTS)), orders, self.key(PAYMENTS, "order_id"))
+        return lookup(self._rows(PAYMENTS), orders, self.key(PAYMENTS, "order_id"))
 
     def paid_orders(self, *dimensions: Feed) -> DataFrame:
         """The orders that have a clean payment, with the totals of ``kpis.join_payments``."""
-        return kpis.join_payments(self.orders(*dimensions), self._rows(PAYMENTS))
+        # Payments are joined first, while orders may still be partitioned by their id.
+        return self._join_dimensions(kpis.join_payments(self._rows(ORDERS), self._rows(PAYMENTS)), *dimensions)
 
     def orders_with_payments(self, *dimensions: Feed) -> DataFrame:
         """Like ``paid_orders``, with unpaid orders too. Their totals are null."""
-        return kpis.join_payments(self.orders(*dimensions), self._rows(PAYMENTS), "left")
+        return self._join_dimensions(kpis.join_payments(self._rows(ORDERS), self._rows(PAYMENTS), "left"), *dimensions)
 
     def _join_dimensions(self, orders: DataFrame, *dimensions: Feed) -> DataFrame:
         for feed in dimensions:
-            orders = lookup(orders, self._rows(feed).select(*feed.raw_columns), self.key(ORDERS, feed.key))
+            orders = lookup(orders, self._rows(feed), self.key(ORDERS, feed.key))
         return orders
 
 
@@ -80,9 +81,6 @@ class StoredStar(Star):
     def key(self, feed: Feed, column: str) -> SplitKey:
         return split_key(self._rows(feed), column)
 
-    def orders(self, *dimensions: Feed) -> DataFrame:
-        return self._join_dimensions(self._rows(ORDERS), *dimensions)
-
     def payments(self) -> DataFrame:
         return self._rows(PAYMENTS)
 
@@ -94,18 +92,17 @@ class FeedStar(Star):
     feeds: WholeFeeds
 
     def _rows(self, feed: Feed) -> DataFrame:
-        return self.feeds.sound(feed)
+        return self.feeds.sound(feed).select(*feed.raw_columns)
 
     def key(self, feed: Feed, column: str) -> SplitKey:
         return self.feeds.keys(feed)[column]
 
-    def orders(self, *dimensions: Feed) -> DataFrame:
-        sound = self._rows(ORDERS).select(*ORDERS.raw_columns)
-        return gold.with_amounts(self._join_dimensions(sound, PRODUCTS, CUSTOMERS))
-
     def payments(self) -> DataFrame:
         return gold.dim_payments(self.payments_of(self.orders()))
 
+    def _join_dimensions(self, orders: DataFrame, *dimensions: Feed) -> DataFrame:
+        return gold.with_amounts(super()._join_dimensions(orders, PRODUCTS, CUSTOMERS))
+
 
 class LatestCopyStar(FeedStar):
     """The star under a milder policy: of the rows that share an id, the one that landed last is judged.
@@ -115,4 +112,4 @@ class LatestCopyStar(FeedStar):
 
     def _rows(self, feed: Feed) -> DataFrame:
         rows = self.feeds.prepared(feed).select(*feed.columns, "landed_at")
-        return keep_valid(latest_per_key(rows, [feed.key], ["landed_at"]), feed)
+        return keep_valid(latest_per_key(rows, [feed.key], ["landed_at"]), feed).select(*feed.raw_columns)

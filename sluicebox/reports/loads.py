@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions.text import column_named
 from sluicebox.operators.joins import union_all
 from sluicebox.operators.prepare import Feed
-from sluicebox.operators.validate import SOME_PARENTS, Missing, rejected_verdicts
+from sluicebox.operators.validate import REJECTED_VERDICTS, SET_ASIDE
 from sluicebox.plans.batch import WholeFeeds
 from sluicebox.plans.silver import SilverFeed
 from sluicebox.reports.common import per_feed
@@ -83,16 +83,13 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def row_accounts(
-    warehouse: Warehouse, raw: Callable[[Feed], DataFrame] | None = None, missing: Missing = "all"
-) -> DataFrame:
+def row_accounts(warehouse: Warehouse, raw: Callable[[Feed], DataFrame] | None = None) -> DataFrame:
     """Per feed, where its raw rows went: clean, rejected, collapsed into an equal rejected row, or lost.
 
-    Lost rows are the orders that lack exactly one parent, unless the pipeline rejects those ``missing`` any.
-    Every figure is counted in the table that holds it; ``raw`` rows in bronze, unless they are given.
+    Lost rows are the orders that were set aside for lacking exactly one parent. Every figure is counted in
+    the table that holds it; ``raw`` rows in bronze, unless they are given.
     """
     raw = raw or WholeFeeds.of(warehouse).raw
-    refusals = rejected_verdicts(missing)
 
     def placed_rows(feed: Feed) -> DataFrame:
         silver = SilverFeed(warehouse, feed)
@@ -100,8 +97,8 @@ def row_accounts(
             "raw": raw(feed),
             "clean": silver.clean.read(),
             "rejected": silver.rejected.read(),
-            "refused": silver.verdicts.read_partitions(refusals),
-            "lost": silver.verdicts.read_partitions({SOME_PARENTS}.difference(refusals)),
+            "refused": silver.verdicts.read_partitions(REJECTED_VERDICTS),
+            "lost": silver.verdicts.read_partitions([SET_ASIDE]),
         }
         # The row that is in no place keeps an empty feed in the report.
         nowhere = warehouse.spark.range(1, numPartitions=1).select(F.lit("").alias("place"))

@@ -98,6 +98,10 @@ class Table:
         folders = [folder for _, folder in self._partitions(values, after_batch)]
         return self._scan(folders, folders[-1]) if folders else None
 
+    def folder(self, as_of: int | None = None) -> str:
+        """Where other tools find a table that is always replaced as a whole."""
+        return f"{self.path}/{self._live(as_of)[-1].name}"
+
     def files(self) -> list[str]:
         """The data files that make up an unpartitioned table, relative to its folder."""
         return sorted("/".join(path.split("/")[-2:]) for path in self.read().inputFiles())

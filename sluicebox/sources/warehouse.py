@@ -14,8 +14,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.functions.text import MASK_EMAIL_FUNCTION
-from sluicebox.session import in_parallel
 from sluicebox.sources.files import FileSystem
 from sluicebox.sources.tables import Table
 
@@ -47,19 +45,10 @@ class Warehouse:
         """A table as the last finished update left it. Tables read this way agree, even while another one runs."""
         return self.table(layer, name).read(as_of=self.finished_updates)
 
-    def register_views(self) -> list[str]:
-        """Offer the published tables to ``spark.sql`` as ``<environment>_<layer>_<table>``, with ``mask_email``.
-
-        The views last for the session and hold what ``read`` returns now. Returns their names.
-        """
-
-        def register(table: tuple[str, str]) -> str:
-            view = "_".join([self.environment, *table])
-            self.read(*table).createOrReplaceTempView(f"`{view}`")
-            return view
-
-        self.spark.sql(MASK_EMAIL_FUNCTION)
-        return in_parallel(self.spark, register, self._stored_tables(BRONZE, SILVER, GOLD))
+    def stored_tables(self, *layers: str) -> list[tuple[str, str]]:
+        """The layer and name of each table in these layers that ``read`` can return."""
+        found = ((layer, name) for layer in layers for name in self._fs.names(f"{self.path}/{layer}"))
+        return [table for table in found if self.table(*table).exists(as_of=self.finished_updates)]
 
     def checkpoint(self, stream: str) -> str:
         """Where the named stream keeps its progress."""
@@ -83,14 +72,10 @@ class Warehouse:
     def superseded(self) -> list[str]:
         """Earlier generations and replaced or failed writes, for a retention job to clear once readers are done."""
         folders = [self._folder(number) for number in self._generations() if number < self.generation]
-        for layer, name in self._stored_tables(*LAYERS):
+        for layer, name in self.stored_tables(*LAYERS):
             folders += self.table(layer, name).superseded(as_of=self.finished_updates)
         return folders
 
-    def _stored_tables(self, *layers: str) -> list[tuple[str, str]]:
-        found = ((layer, name) for layer in layers for name in self._fs.names(f"{self.path}/{layer}"))
-        return [table for table in found if self.table(*table).exists(as_of=self.finished_updates)]
-
     def _folder(self, generation: int) -> str:
         return f"{self.root}/{self.environment}/{_GENERATION}{generation:04d}"
 

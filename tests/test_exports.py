@@ -1,6 +1,7 @@
 """What leaves the warehouse is whole, masked and readable by others."""
 
 import math
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -20,7 +21,7 @@ def test_the_wide_export_is_split_by_month_masked_and_replaced(spark, small_shop
         stored = export_star(StoredStar(small_shop.warehouse), target)
     assert rows_of(stored, "payment_id", "revenue") == [(500, 4000), (501, 100), (502, 40), (503, 0)]
 
-    latest = tmp_path / target.writes()[-1].name
+    latest = Path(target.folder())
     assert sorted(folder.name for folder in latest.glob("month=*")) == ["month=2024-01", "month=2024-02"]
     assert set(pq.read_table(latest)["masked_email"].to_pylist()) == {"a***@example.com", "b***@example.in"}
 

@@ -101,5 +101,13 @@ def test_archived_files_that_are_restored_in_parts_load_like_whole_ones(spark, w
     assert_same_rows(found.toArrow(), expected(awkward_archive, "orders_raw"))
 
 
+def test_a_stream_leaves_the_callers_settings_alone(spark, warehouse, folder):
+    settings = spark.conf.getAll
+    (folder / "a.csv").write_text(f"{HEADER}\n1,Mug,home,2\n")
+    ingest(warehouse, folder)
+    assert spark.conf.getAll == settings
+    assert "spark.sql.maxConcurrentOutputFileWriters" not in settings
+
+
 def test_known_columns_are_never_dropped():
     assert evolve_schema(["id", "name"], [["tier", "id"], ["phone", "tier"]]) == ["id", "name", "phone", "tier"]

@@ -35,5 +35,10 @@ def test_hot_customers_and_products_are_shuffled_by_lane(large, awkward_archive,
     assert set(re.findall(r"hashpartitioning\((\w+)#\w+, _lane", plan)) == {"customer_id", "product_id"}
 
 
+def test_orders_meet_their_payments_without_another_shuffle(large, awkward_archive, plan_of):
+    plan = plan_of(feed_star(large, awkward_archive).paid_orders())
+    assert plan.count("hashpartitioning(order_id") == 2
+
+
 def test_a_report_on_stored_payments_joins_nothing(large, small_shop, plan_of):
     assert "Join" not in plan_of(success_rate_by_method(StoredStar(Warehouse(large, small_shop.warehouse.root))))

@@ -11,6 +11,7 @@ from sluicebox.plans.datasets import DATASETS, PUBLISHED
 from sluicebox.plans.feeds import FEEDS, SUCCESS
 from sluicebox.reports.loads import row_accounts
 from sluicebox.session import small_frame
+from sluicebox.sources.catalog import register_views
 from tests.compare import rows_of, values_of
 
 
@@ -106,7 +107,7 @@ def test_the_user_defaults_to_the_sessions_and_no_list_masks_everything(spark, s
 
 def test_stored_tables_can_be_queried_in_sql(spark, small_shop):
     session = spark.newSession()
-    assert len(Warehouse(session, small_shop.warehouse.root).register_views()) == len(PUBLISHED)
+    assert len(register_views(Warehouse(session, small_shop.warehouse.root))) == len(PUBLISHED)
     query = """
         SELECT mask_email(email), sum(total_amount)
         FROM prod_gold_fact_orders JOIN prod_gold_dim_customer USING (customer_id) GROUP BY email

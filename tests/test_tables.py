@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sluicebox import Warehouse
 from sluicebox.operators.upsert import merge_history, read_history, upsert_latest
 from sluicebox.session import scratch_folder, small_frame
+from sluicebox.sources.catalog import register_gold_tables
 from sluicebox.sources.tables import Table
 from sluicebox.sources.warehouse import GOLD
 from tests.compare import rows_of, values_of
@@ -33,7 +34,7 @@ def test_a_failed_write_leaves_the_last_table_readable(spark, tmp_path):
     table.replace(spark.range(5, 6), batch_no=2)
     assert values_of(table.read(), "id") == [5]
     in_use = {str(folder) for folder in tmp_path.iterdir()} - set(table.superseded(as_of=1))
-    assert in_use == {str(tmp_path / table.writes()[-1].name)}
+    assert in_use == {table.folder()}
 
 
 def test_a_missing_table_is_an_error(spark, tmp_path):
@@ -55,6 +56,14 @@ def test_readers_see_only_finished_updates(spark, warehouse):
     assert [Path(folder).name for folder in after.superseded()] == [table.writes()[0].name]
 
 
+def test_the_catalog_follows_each_registered_update(spark, warehouse):
+    for size in (1, 3):
+        with warehouse.update():
+            warehouse.table(GOLD, "figures").replace(spark.range(size))
+        register_gold_tables(warehouse)
+        assert spark.table("prod_gold.figures").count() == spark.newSession().table("prod_gold.figures").count() == size
+
+
 def test_scratch_space_is_the_shared_folder_and_a_cluster_must_name_one(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

@@ -35,7 +35,7 @@ def test_every_row_gets_the_verdict_of_the_rules(spark, rows, customers, product
     def by_hand(row):
         if None in row or copies[row[0]] > 1:
             return validate.UNSOUND
-        return [validate.NO_PARENT, validate.SOME_PARENTS, validate.CLEAN][(row[2] in customers) + (row[3] in products)]
+        return [validate.ORPHANED, validate.SET_ASIDE, validate.CLEAN][(row[2] in customers) + (row[3] in products)]
 
     orders = orders_frame(spark, rows)
     parents = {name: id_frame(spark, name, ids) for name, ids in (("customer_id", customers), ("product_id", products))}
