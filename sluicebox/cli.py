@@ -13,20 +13,20 @@ from sluicebox.models.failures import score_failures
 from sluicebox.models.recommendations import recommend_products
 from sluicebox.models.segments import segment_customers
 from sluicebox.plans.batch import WholeFeeds
-from sluicebox.plans.datasets import PUBLISHED
+from sluicebox.plans.datasets import DATASETS, PUBLISHED
 from sluicebox.plans.feeds import CUSTOMERS, ORDERS, PAYMENTS
 from sluicebox.plans.kpis import PUBLISHED_SUCCESS_LABEL
 from sluicebox.plans.pipeline import Pipeline
 from sluicebox.plans.star import StoredStar
 from sluicebox.reports import customers, exports, loads, payments, quality, revenue, sketches, totals, values
-from sluicebox.session import session_builder
+from sluicebox.session import in_parallel, session_builder
 from sluicebox.sources.catalog import register_gold_tables, register_views
 from sluicebox.sources.landing import CsvFolders, FeedTables
 from sluicebox.sources.tables import Table
-from sluicebox.sources.warehouse import BRONZE, Warehouse
+from sluicebox.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from sluicebox.streaming.changes import update_customer_history, update_latest_customers, update_latest_orders
 from sluicebox.streaming.payments import update_daily_payments, update_distinct_payments, update_payment_matches
-from sluicebox.streaming.revenue import update_monthly_revenue
+from sluicebox.streaming.revenue import update_monthly_revenue, update_revenue_kpis
 
 
 def _by_name(*functions: Callable[..., DataFrame]) -> dict[str, Callable[..., DataFrame]]:
@@ -75,6 +75,7 @@ TRACKED_TABLES = {
     "daily_payments": (update_daily_payments, [PAYMENTS]),
     "payment_matches": (update_payment_matches, [ORDERS, PAYMENTS]),
     "monthly_revenue": (update_monthly_revenue, []),
+    "revenue_kpis": (update_revenue_kpis, []),
 }
 
 
@@ -86,7 +87,8 @@ def _pipeline(warehouse: Warehouse, args: argparse.Namespace) -> Pipeline:
 
 def _update(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Take what has landed since the last update through the pipeline."""
-    _pipeline(warehouse, args).update(only=args.only)
+    only = args.only and [name for name in PUBLISHED if {name, DATASETS[name].layer} & set(args.only)]
+    _pipeline(warehouse, args).update(only)
 
 
 def _full_refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -101,9 +103,13 @@ def _readmit(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _track(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Bring optional incremental tables up to date with what the pipeline has loaded."""
+
+    def track(name: str) -> None:
+        update, feeds = TRACKED_TABLES[name]
+        update(warehouse, *(warehouse.table(BRONZE, feed.raw_table).stream() for feed in feeds))
+
     with warehouse.update():
-        for update, feeds in map(TRACKED_TABLES.get, args.tables):
-            update(warehouse, *(warehouse.table(BRONZE, feed.raw_table).stream() for feed in feeds))
+        in_parallel(warehouse.spark, track, set(args.tables))
 
 
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -173,7 +179,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("update", _update, pipeline).add_argument("--only", nargs="+", choices=PUBLISHED, metavar="DATASET")
+    command("update", _update, pipeline).add_argument(
+        "--only", nargs="+", choices=[BRONZE, SILVER, GOLD, *PUBLISHED], metavar="NAME", help="datasets or whole layers"
+    )
     command("full-refresh", _full_refresh, pipeline)
     command("readmit", _readmit, pipeline)
     command("track", _track).add_argument("tables", nargs="+", choices=TRACKED_TABLES)

@@ -14,7 +14,7 @@ from sluicebox.plans.feeds import CUSTOMERS, ORDERS, PAYMENTS
 from sluicebox.sources.archive import Archive
 from sluicebox.sources.tables import Table, stored_in_update
 from sluicebox.streaming import changes, payments
-from sluicebox.streaming.revenue import update_monthly_revenue
+from sluicebox.streaming.revenue import update_monthly_revenue, update_revenue_kpis
 
 
 def _run_updates(spark: SparkSession, data_dir: str, update: Callable[..., Table], *feeds: Feed) -> Table:
@@ -81,6 +81,13 @@ def stream_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.read()
 
 
+def stream_revenue_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all five revenue KPIs current from each update's newly accepted payments, without rebuilding the star."""
+    for pipeline in build_in_updates(spark, data_dir, PAYMENTS.clean_table):
+        sheet = update_revenue_kpis(pipeline.warehouse)
+    return sheet.read()
+
+
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmit the orders and payments that were refused only because a parent came late, and list them."""
     tables = [name for feed in (ORDERS, PAYMENTS) for name in (feed.clean_table, feed.rejected_table)]

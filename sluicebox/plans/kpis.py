@@ -6,11 +6,14 @@ attempts count. ``reports.revenue.measures_by_month`` sets that figure beside th
 The revenue KPIs take rows with a ``revenue`` column: paid orders, or one grain of ``revenue_rollup``.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.measures import month_key, stable_sum
 from sluicebox.operators.aggregates import rate, sum_by, top_k
+from sluicebox.operators.joins import union_all
 from sluicebox.plans.feeds import SUCCESS
 
 # The label behind the published success rate. Prepared statuses are upper-case, so it matches nothing and
@@ -76,7 +79,8 @@ def revenue_by_month(revenue: DataFrame) -> DataFrame:
 def revenue_by_category(revenue: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Revenue by product category. It is summed per product first, so a best-seller is one row in the join."""
     per_product = sum_by(revenue, "product_id", revenue="revenue")
-    return sum_by(per_product.join(dim_products, "product_id"), "category", total_revenue="revenue")
+    categorised = per_product.join(dim_products.select("product_id", "category"), "product_id")
+    return sum_by(categorised, "category", total_revenue="revenue")
 
 
 def top_by_revenue(revenue: DataFrame, key: str, count: int = 10) -> DataFrame:
@@ -87,3 +91,30 @@ def top_by_revenue(revenue: DataFrame, key: str, count: int = 10) -> DataFrame:
 def payment_success_rate(dim_payments: DataFrame, label: str = PUBLISHED_SUCCESS_LABEL) -> DataFrame:
     """The share of payments whose status is exactly ``label``. Despite its name, ``total_orders`` counts payments."""
     return rate(dim_payments, F.col("payment_status") == label).toDF("total_orders", "total_success", "success_rate")
+
+
+def revenue_kpis(rollup: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """All five revenue KPIs by name, from a ``revenue_rollup``."""
+    by_day, by_customer, by_product = (at_grain(rollup, grain) for grain in REVENUE_GRAINS)
+    return {
+        "total_revenue": total_revenue(by_day),
+        "total_revenue_by_month": revenue_by_month(by_day),
+        "total_revenue_by_product": revenue_by_category(by_product, products),
+        "top_10_customers": top_by_revenue(by_customer, "customer_id"),
+        "top_10_products": top_by_revenue(by_product, "product_id"),
+    }
+
+
+def as_sheet(figures: Mapping[str, DataFrame]) -> DataFrame:
+    """Named KPIs as ``kpi``, ``item`` and ``value``. The item is ``all``, a row's key or the name of a figure."""
+
+    def long_form(name: str, rows: DataFrame) -> DataFrame:
+        if len(rows.columns) == 1:
+            rows = rows.select(F.lit("all"), "*")
+        elif len(rows.columns) > 2:
+            rows = rows.unpivot([], rows.columns, "item", "value")
+        return rows.toDF("item", "value").select(
+            F.lit(name).alias("kpi"), F.col("item").cast("string"), F.col("value").cast("double")
+        )
+
+    return union_all(long_form(name, rows) for name, rows in figures.items())

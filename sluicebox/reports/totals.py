@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions.measures import stable_sum
 from sluicebox.operators.joins import union_all
 from sluicebox.plans.datasets import DATASETS, KPIS, PUBLISHED
+from sluicebox.plans.kpis import as_sheet
 from sluicebox.session import in_parallel, small_frame
 from sluicebox.sources.warehouse import GOLD, Warehouse
 
@@ -37,15 +38,4 @@ def control_totals(warehouse: Warehouse, updates: Sequence[int] = (), datasets:
 
 def kpi_sheet(warehouse: Warehouse) -> DataFrame:
     """All eight stored KPIs as ``kpi``, ``item`` and ``value``, as the last finished update left them."""
-
-    def long_form(name: str) -> DataFrame:
-        rows = warehouse.read(GOLD, name)
-        if len(rows.columns) == 1:
-            rows = rows.select(F.lit("all"), "*")
-        elif len(rows.columns) > 2:
-            rows = rows.unpivot([], rows.columns, "item", "value")
-        return rows.toDF("item", "value").select(
-            F.lit(name).alias("kpi"), F.col("item").cast("string"), F.col("value").cast("double")
-        )
-
-    return union_all(map(long_form, KPIS))
+    return as_sheet({name: warehouse.read(GOLD, name) for name in KPIS})

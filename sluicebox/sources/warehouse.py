@@ -26,9 +26,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, environment: str = "prod", generation: int | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.environment = environment
         self._fs = FileSystem(spark, root)
+        self.root = self._fs.absolute(root)
         self._tables: dict[tuple[str, str], Table] = {}
         self.generation = generation or max(filter(self._finished_updates, self._generations()), default=1)
         self.path = self._folder(self.generation)

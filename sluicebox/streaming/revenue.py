@@ -1,16 +1,40 @@
-"""Monthly revenue kept current from newly accepted payments, instead of recomputed from all of them."""
+"""Revenue kept current from newly accepted payments, instead of recomputed from all of them.
+
+Clean rows are never changed or withdrawn, so what a payment adds to a total is final.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.measures import month_key, stable_sum
+from sluicebox.operators.aggregates import sum_by
 from sluicebox.operators.pruning import narrow_to
-from sluicebox.plans.feeds import ORDERS, PAYMENTS
+from sluicebox.plans import kpis
+from sluicebox.plans.feeds import ORDERS, PAYMENTS, PRODUCTS
 from sluicebox.sources.tables import Table, stored_in_update
-from sluicebox.sources.warehouse import GOLD, SILVER, Warehouse
+from sluicebox.sources.warehouse import GOLD, SILVER, STATE, Warehouse
 from sluicebox.streaming.trigger import maintain
 
 
+def update_revenue_kpis(warehouse: Warehouse) -> Table:
+    """Publish the five revenue KPIs as one sheet, joining only the payments that are new in the clean table.
+
+    The figures are those of the gold tables, which can then be rebuilt less often than feeds land.
+    """
+
+    def add(rollup: Table, payments: DataFrame, batch_no: int | None) -> None:
+        revenue = kpis.revenue_rollup(_orders_of(payments, warehouse), payments)
+        if rollup.exists():
+            revenue = sum_by(revenue.unionByName(rollup.read()), *kpis.REVENUE_GRAINS, revenue="revenue")
+        rollup.replace(revenue, batch_no)
+
+    accepted = warehouse.table(SILVER, PAYMENTS.clean_table).stream().select("order_id", "amount", "payment_status")
+    rollup = maintain(warehouse, STATE, "running_revenue", accepted, add).read()
+    sheet = warehouse.table(GOLD, "revenue_kpis")
+    sheet.replace(kpis.as_sheet(kpis.revenue_kpis(rollup, warehouse.table(SILVER, PRODUCTS.clean_table).read())))
+    return sheet
+
+
 def update_monthly_revenue(warehouse: Warehouse) -> Table:
     """Add the payments that are new in the clean table to the month of their order. No month is ever closed.
 
@@ -18,8 +42,7 @@ def update_monthly_revenue(warehouse: Warehouse) -> Table:
     """
 
     def add(monthly: Table, payments: DataFrame, batch_no: int | None) -> None:
-        orders = warehouse.table(SILVER, ORDERS.clean_table).read().select("order_id", "order_date", "quantity")
-        paid = _add_up(payments, "order_id", "amount").join(narrow_to(orders, payments, "order_id"), "order_id")
+        paid = _add_up(payments, "order_id", "amount").join(_orders_of(payments, warehouse), "order_id")
         figures = paid.select(
             month_key("order_date").alias("month"),
             "payment_count",
@@ -42,6 +65,12 @@ def update_monthly_revenue(warehouse: Warehouse) -> Table:
     return maintain(warehouse, GOLD, "monthly_revenue", payments, add)
 
 
+def _orders_of(payments: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The clean orders that these payments may be for."""
+    orders = warehouse.table(SILVER, ORDERS.clean_table).read().select(*ORDERS.columns)
+    return narrow_to(orders, payments, ORDERS.key)
+
+
 def _add_up(figures: DataFrame, key: str, money: str) -> DataFrame:
     return figures.groupBy(key).agg(
         F.sum("payment_count").alias("payment_count"),

@@ -17,8 +17,10 @@ def test_an_update_follows_its_options_and_feeds_the_tracked_tables(spark, tmp_p
     place = f"--root {tmp_path}/warehouse --environment uat"
     feeds = f"--landing {tmp_path}/landing/{{feed}} --folder customers Customers"
     rules = f"--allow-list {tmp_path}/access.csv --user ana@example.com --success-label SUCCESS --reject-if-missing any"
-    cli.main(f"update {place} {feeds} {rules}".split(), spark)
+    cli.main(f"update {place} {feeds} {rules} --only bronze silver".split(), spark)
+    assert Warehouse(spark, f"{tmp_path}/warehouse", "uat").stored_tables(GOLD) == []
     cli.main(["track", *cli.TRACKED_TABLES, *place.split()], spark)
+    cli.main(f"update {place} {feeds} {rules}".split(), spark)
 
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse", "uat")
     assert "bob@example.in" in values_of(warehouse.read(GOLD, "masked_customers"), "email")
@@ -26,6 +28,7 @@ def test_an_update_follows_its_options_and_feeds_the_tracked_tables(spark, tmp_p
     assert {106, 107} < set(values_of(warehouse.read(SILVER, "orders_rejected"), "order_id"))
     assert values_of(warehouse.read(SILVER, "orders_latest"), "order_id") == list(range(100, 111))
     assert values_of(warehouse.read(GOLD, "monthly_revenue"), "total_revenue") == [40, 4100]
+    assert ("total_revenue", "all", 4140) in rows_of(warehouse.read(GOLD, "revenue_kpis"))
 
 
 def test_every_report_runs_on_stored_tables(spark, small_shop, tmp_path):

@@ -1,5 +1,6 @@
 """Tables take each write whole or not at all, and keyed tables do not care how their changes are batched."""
 
+import os
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -56,7 +57,8 @@ def test_readers_see_only_finished_updates(spark, warehouse):
     assert [Path(folder).name for folder in after.superseded()] == [table.writes()[0].name]
 
 
-def test_the_catalog_follows_each_registered_update(spark, warehouse):
+def test_the_catalog_follows_each_registered_update(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "our shop"))
     for size in (1, 3):
         with warehouse.update():
             warehouse.table(GOLD, "figures").replace(spark.range(size))
