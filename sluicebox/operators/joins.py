@@ -5,6 +5,7 @@ from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sluicebox.operators.skew import SplitKey, fits_broadcast, split_key
 
@@ -17,12 +18,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, key: str | SplitKey, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key: inner, left, left_semi or left_anti.
 
-    A table within the broadcast limit is left for Spark to broadcast. Beyond it, the hot keys of ``rows``
-    are split. They are sampled from ``rows`` unless ``key`` brings them along, which is cheaper when
-    ``rows`` takes more than a scan to compute.
+    Hot keys that ``key`` brings along are always split, as Spark may choose to shuffle once it knows the
+    table's real size. Given only a column name, a table within the broadcast limit is broadcast, and for a
+    larger one the hot keys are first sampled from ``rows``.
     """
-    if (isinstance(key, SplitKey) and not key.hot) or fits_broadcast(table):
-        return rows.join(table, key if isinstance(key, str) else key.column, how)
+    if isinstance(key, str) and fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
     key = split_key(rows, key)
     return key.scatter(rows).join(key.replicate(table), key.columns, how).drop(key.lane_column)
 

@@ -1,6 +1,7 @@
 """The stored datasets at a glance."""
 
 from collections.abc import Iterable, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,20 +20,17 @@ def control_totals(warehouse: Warehouse, updates: Sequence[int] = (), datasets:
     There is a row per ``dataset`` and ``update_no``, for the state after each of ``updates``, by default the
     last. All tables are read in one stage.
     """
-    states = [
-        (f"{name} {update_no}", update_no, name, DATASETS[name].layer)
-        for name in datasets
-        for update_no in updates or [warehouse.finished_updates]
-    ]
+    wanted = product(updates or [warehouse.finished_updates], datasets)
+    states = [(state, update_no, name, DATASETS[name].layer) for state, (update_no, name) in enumerate(wanted)]
 
-    def values(labels: tuple[str, int, str, str]) -> DataFrame:
+    def values(labels: tuple[int, int, str, str]) -> DataFrame:
         state, update_no, name, layer = labels
         rows = warehouse.table(layer, name).read(as_of=update_no)
-        return rows.selectExpr(f"'{state}' AS state", f"double({DATASETS[name].control_column or 'NULL'}) AS value")
+        return rows.selectExpr(f"{state} AS state", f"double({DATASETS[name].control_column or 'NULL'}) AS value")
 
     stored = union_all(in_parallel(warehouse.spark, values, states))
     totals = stored.groupBy("state").agg(F.count("*").alias("row_count"), stable_sum("value").alias("total"))
-    listed = small_frame(warehouse.spark, states, "state string, update_no int, dataset string, layer string")
+    listed = small_frame(warehouse.spark, states, "state int, update_no int, dataset string, layer string")
     return listed.join(totals, "state", "left").fillna(0, ["row_count"]).drop("state")
 
 

@@ -1,5 +1,7 @@
 """Operators give the plain result, and keep tasks balanced, when one key holds a third of the rows."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from sluicebox.operators.dedup import REPEATED, exclude_duplicates, flag_repeats
 from sluicebox.operators.joins import join_many, lookup
 from sluicebox.operators.ordering import POSITION, top_per_group, with_position, with_previous, with_rows_before
-from sluicebox.operators.skew import split_key
+from sluicebox.operators.skew import SplitKey, split_key
 from tests.compare import assert_same_rows, rows_of
 
 ROWS = 12_000
@@ -50,6 +52,19 @@ def test_lookup_equals_a_plain_join(session, skewed, how):
     assert_same(lookup(skewed, table, "key", how), skewed.join(table, "key", how))
 
 
+@pytest.mark.parametrize("key", ["key", SplitKey("key", hot=(7,), lanes=32)])
+def test_lookup_stays_balanced_when_a_table_turns_out_larger_than_estimated(spark, key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(ROWS, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id) AS key", "-id AS id")
+    table = session.range(ROWS).selectExpr("id + 1 AS key").groupBy("key").count()
+    # A shuffle by the key would serve the distinct as well, which is what tempts Spark to give up its broadcast.
+    joined = lookup(rows, table, key, "left").distinct()
+    tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    assert max(Counter(tasks.to_pylist()).values()) < ROWS / 4
+
+
 def test_join_many_equals_a_plain_join_whichever_side_is_hot(session, skewed):
     key = F.when(F.col("id") % 2 == 0, 8).otherwise(F.col("id") % 1000)
     other = session.range(3000).select(key.alias("key"), F.col("id").alias("other_id"))
