@@ -1,6 +1,7 @@
 """Ready-made jobs. Each takes a session and the folder of an ``Archive``, and returns its result.
 
 A job that stores tables does so in a new warehouse under ``spark.checkpoint.dir``, so runs never disturb
-each other; to keep one warehouse current, use ``Pipeline`` or the command line. Where DuckDB SQL can state
-what a job returns, ``sql/`` holds that statement, and the tests compare the two.
+each other. Given the ``root`` of a warehouse instead, it continues from its earlier runs there: it appends only
+new rows to silver, and replaces gold. Where DuckDB SQL can state what a job returns, ``sql/`` holds that
+statement, and the tests compare the two.
 """

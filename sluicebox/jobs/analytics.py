@@ -67,7 +67,7 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.identity_groups(whole_feeds(spark, data_dir))
 
 
-def approx_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_buyers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store a sketch of the buyers of each month and category, and estimate every subtotal from those."""
-    stored = publish("buyer_sketches", sketches.buyer_sketches(feed_star(spark, data_dir)))
+    stored = publish("buyer_sketches", sketches.buyer_sketches(feed_star(spark, data_dir)), root)
     return sketches.buyers_with_subtotals(stored)

@@ -23,24 +23,27 @@ ANALYST = "analyst@staff.example.com"
 AUDITOR = "auditor@staff.example.com"
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
+    """The warehouse at ``root``, or else a new one in scratch space."""
+    return Warehouse(spark, root or scratch_folder(spark, "warehouse"))
 
 
 def whole_feeds(spark: SparkSession, data_dir: str) -> WholeFeeds:
+    """The archive's feed tables, judged as one update."""
     return WholeFeeds(Archive(spark, data_dir).feed)
 
 
 def feed_star(spark: SparkSession, data_dir: str) -> FeedStar:
+    """The star schema of the archive's feed tables."""
     return FeedStar(whole_feeds(spark, data_dir))
 
 
-def publish(name: str, rows: DataFrame, layer: str = GOLD) -> DataFrame:
+def publish(name: str, rows: DataFrame, root: str | None = None, layer: str = GOLD) -> DataFrame:
     """Store ``rows`` as the named table, in place of what it held, and return the stored rows."""
-    warehouse = new_warehouse(rows.sparkSession)
+    warehouse = open_warehouse(rows.sparkSession, root)
     with warehouse.update():
         warehouse.table(layer, name).replace(rows)
-    return warehouse.table(layer, name).read()
+    return warehouse.read(layer, name)
 
 
 def feeds_behind(datasets: Sequence[str]) -> list[Feed]:
@@ -48,28 +51,28 @@ def feeds_behind(datasets: Sequence[str]) -> list[Feed]:
     return [feed for feed in FEEDS.values() if feed.raw_table in with_upstream(datasets)]
 
 
-def pipeline_for(spark: SparkSession, feeds: FeedTables, *datasets: str) -> Pipeline:
+def pipeline_for(warehouse: Warehouse, feeds: FeedTables, *datasets: str) -> Pipeline:
     """A pipeline for the named datasets and their inputs. It streams the feed tables in place, as its bronze layer."""
     needed = [name for name in with_upstream(datasets) if DATASETS[name].layer != BRONZE]
-    return Pipeline(new_warehouse(spark), feeds, datasets=needed)
+    return Pipeline(warehouse, feeds, datasets=needed)
 
 
-def build(spark: SparkSession, data_dir: str, *datasets: str) -> Pipeline:
+def build(spark: SparkSession, data_dir: str, *datasets: str, root: str | None = None) -> Pipeline:
     """Build the named datasets from the whole feeds, in one update."""
-    pipeline = pipeline_for(spark, Archive(spark, data_dir).feed_tables, *datasets)
+    pipeline = pipeline_for(open_warehouse(spark, root), Archive(spark, data_dir).feed_tables, *datasets)
     pipeline.update()
     return pipeline
 
 
-def build_table(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+def build_table(spark: SparkSession, data_dir: str, dataset: str, root: str | None = None) -> DataFrame:
     """Build one dataset from the whole feeds, and return its stored rows."""
-    return build(spark, data_dir, dataset).read(dataset)
+    return build(spark, data_dir, dataset, root=root).read(dataset)
 
 
 def build_in_updates(spark: SparkSession, data_dir: str, *datasets: str) -> Iterator[Pipeline]:
     """Build the named datasets over the three updates, and yield the pipeline after each."""
     replay = Archive(spark, data_dir).replay_rows(feeds_behind(datasets), UPDATE_CUTOFFS)
-    pipeline = pipeline_for(spark, replay.landing, *datasets)
+    pipeline = pipeline_for(open_warehouse(spark), replay.landing, *datasets)
     for _ in replay:
         pipeline.update()
         yield pipeline

@@ -12,35 +12,37 @@ from sluicebox.sources.archive import Archive
 from sluicebox.sources.tables import Table
 
 
-def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customer(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the customer dimension from the stored table of current customers."""
-    return build_table(spark, data_dir, "dim_customer")
+    return build_table(spark, data_dir, "dim_customer", root)
 
 
-def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the product dimension from the stored clean products."""
-    return build_table(spark, data_dir, "dim_products")
+    return build_table(spark, data_dir, "dim_products", root)
 
 
-def dim_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_payments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the payment table from the stored clean payments."""
-    return build_table(spark, data_dir, "dim_payments")
+    return build_table(spark, data_dir, "dim_payments", root)
 
 
-def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the order fact: each stored clean order, priced with its product's price."""
-    return build_table(spark, data_dir, "fact_orders")
+    return build_table(spark, data_dir, "fact_orders", root)
 
 
-def masked_customers(spark: SparkSession, data_dir: str, user: str = ANALYST) -> DataFrame:
+def masked_customers(spark: SparkSession, data_dir: str, root: str | None = None, user: str = ANALYST) -> DataFrame:
     """Publish customers with their emails masked, unless the ``user`` who refreshes the table is on the allow-list."""
     customers, allow_list = feed_star(spark, data_dir).customers(), Archive(spark, data_dir).allow_list()
-    return publish("masked_customers", gold.masked_customers(customers, allow_list, user))
+    return publish("masked_customers", gold.masked_customers(customers, allow_list, user), root)
 
 
-def masked_on_read(spark: SparkSession, data_dir: str, readers: tuple[str, ...] = (AUDITOR, ANALYST)) -> DataFrame:
+def masked_on_read(
+    spark: SparkSession, data_dir: str, root: str | None = None, readers: tuple[str, ...] = (AUDITOR, ANALYST)
+) -> DataFrame:
     """Store the customer dimension once, and return it as each of ``readers`` is allowed to see it."""
-    stored = publish("dim_customer", feed_star(spark, data_dir).customers())
+    stored = publish("dim_customer", feed_star(spark, data_dir).customers(), root)
 
     def read_as(reader: str) -> DataFrame:
         visible = gold.masked_customers(stored, Archive(spark, data_dir).allow_list(), reader)
@@ -49,11 +51,11 @@ def masked_on_read(spark: SparkSession, data_dir: str, readers: tuple[str, ...]
     return union_all(map(read_as, readers))
 
 
-def star_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write each payment with its order, product and masked customer, split by order month, for reporting tools."""
-    return export_star(feed_star(spark, data_dir), Table(spark, scratch_folder(spark, "star_export")))
+    return export_star(feed_star(spark, data_dir), Table(spark, target or scratch_folder(spark, "star_export")))
 
 
-def sample_environment(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_environment(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write a masked tenth of the customers and all that belongs to them as CSV feeds, to fill a test environment."""
-    return export_sample(feed_star(spark, data_dir), scratch_folder(spark, "sample"))
+    return export_sample(feed_star(spark, data_dir), target or scratch_folder(spark, "sample"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.measures import round_money
-from sluicebox.jobs.common import UPDATE_CUTOFFS, build_in_updates, new_warehouse
+from sluicebox.jobs.common import UPDATE_CUTOFFS, build_in_updates, open_warehouse
 from sluicebox.operators.joins import union_all
 from sluicebox.operators.prepare import Feed
 from sluicebox.operators.upsert import read_history
@@ -19,7 +19,7 @@ from sluicebox.streaming.revenue import update_monthly_revenue, update_revenue_k
 
 def _run_updates(spark: SparkSession, data_dir: str, update: Callable[..., Table], *feeds: Feed) -> Table:
     """Call ``update`` with a warehouse and the streams of ``feeds`` after each delivery."""
-    replay, warehouse = Archive(spark, data_dir).replay_rows(feeds, UPDATE_CUTOFFS), new_warehouse(spark)
+    replay, warehouse = Archive(spark, data_dir).replay_rows(feeds, UPDATE_CUTOFFS), open_warehouse(spark)
     for _ in replay:
         with warehouse.update():
             table = update(warehouse, *(replay.landing.stream(spark, feed) for feed in feeds))

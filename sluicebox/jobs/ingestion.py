@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.jobs.common import UPDATE_CUTOFFS, feeds_behind, new_warehouse
+from sluicebox.jobs.common import UPDATE_CUTOFFS, feeds_behind, open_warehouse
 from sluicebox.operators.prepare import Feed
 from sluicebox.plans.datasets import with_upstream
 from sluicebox.plans.feeds import CUSTOMERS, FEEDS, ORDERS, PAYMENTS, PRODUCTS
@@ -21,7 +21,7 @@ def _build_from_files(
     spark: SparkSession, data_dir: str, datasets: Sequence[str], cutoffs: Sequence[str] = ()
 ) -> Pipeline:
     replay = Archive(spark, data_dir).replay_files(feeds_behind(datasets), cutoffs)
-    pipeline = Pipeline(new_warehouse(spark), replay.landing, datasets=with_upstream(datasets))
+    pipeline = Pipeline(open_warehouse(spark), replay.landing, datasets=with_upstream(datasets))
     for _ in replay:
         pipeline.update()
     return pipeline

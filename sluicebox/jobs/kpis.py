@@ -6,42 +6,51 @@ from sluicebox.jobs.common import feed_star, publish
 from sluicebox.plans import kpis
 
 
-def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Payment amount times order quantity, summed over all clean payments."""
-    return publish("total_revenue", kpis.total_revenue(feed_star(spark, data_dir).paid_orders()))
+    paid = feed_star(spark, data_dir).paid_orders()
+    return publish("total_revenue", kpis.total_revenue(paid), root)
 
 
-def total_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The number of clean orders, of any status."""
-    return publish("total_orders", kpis.total_orders(feed_star(spark, data_dir).orders()))
+    orders = feed_star(spark, data_dir).orders()
+    return publish("total_orders", kpis.total_orders(orders), root)
 
 
-def total_quantity_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_quantity_sold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The quantity of all clean orders, paid or not."""
-    return publish("total_quantity_sold", kpis.total_quantity_sold(feed_star(spark, data_dir).orders()))
+    orders = feed_star(spark, data_dir).orders()
+    return publish("total_quantity_sold", kpis.total_quantity_sold(orders), root)
 
 
-def total_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_revenue_by_month(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Revenue per order month."""
-    return publish("total_revenue_by_month", kpis.revenue_by_month(feed_star(spark, data_dir).paid_orders()))
+    paid = feed_star(spark, data_dir).paid_orders()
+    return publish("total_revenue_by_month", kpis.revenue_by_month(paid), root)
 
 
-def total_revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_revenue_by_product(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Revenue per product category, despite the table's name."""
     star = feed_star(spark, data_dir)
-    return publish("total_revenue_by_product", kpis.revenue_by_category(star.paid_orders(), star.products()))
+    return publish("total_revenue_by_product", kpis.revenue_by_category(star.paid_orders(), star.products()), root)
 
 
-def top_10_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_10_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The ten customers with the highest revenue."""
-    return publish("top_10_customers", kpis.top_by_revenue(feed_star(spark, data_dir).paid_orders(), "customer_id"))
+    paid = feed_star(spark, data_dir).paid_orders()
+    return publish("top_10_customers", kpis.top_by_revenue(paid, "customer_id"), root)
 
 
-def top_10_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_10_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The ten products with the highest revenue."""
-    return publish("top_10_products", kpis.top_by_revenue(feed_star(spark, data_dir).paid_orders(), "product_id"))
+    paid = feed_star(spark, data_dir).paid_orders()
+    return publish("top_10_products", kpis.top_by_revenue(paid, "product_id"), root)
 
 
-def payment_success_rate(spark: SparkSession, data_dir: str, label: str = kpis.PUBLISHED_SUCCESS_LABEL) -> DataFrame:
+def payment_success_rate(
+    spark: SparkSession, data_dir: str, root: str | None = None, label: str = kpis.PUBLISHED_SUCCESS_LABEL
+) -> DataFrame:
     """The share of clean payments whose status is ``label``. The published label matches none, so it gives 0."""
-    return publish("payment_success_rate", kpis.payment_success_rate(feed_star(spark, data_dir).payments(), label))
+    payments = feed_star(spark, data_dir).payments()
+    return publish("payment_success_rate", kpis.payment_success_rate(payments, label), root)

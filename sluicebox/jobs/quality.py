@@ -32,9 +32,10 @@ def missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_parents(whole_feeds(spark, data_dir))
 
 
-def orders_rejected_any_parent(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_rejected_any_parent(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every order that is not clean with its reasons, so that those lacking just one parent do not vanish."""
-    return publish("orders_rejected_any_parent", quality.refused_with_reasons(whole_feeds(spark, data_dir)), SILVER)
+    refused = quality.refused_with_reasons(whole_feeds(spark, data_dir))
+    return publish("orders_rejected_any_parent", refused, root, SILVER)
 
 
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.jobs.common import ANALYST, UPDATE_CUTOFFS, build, new_warehouse
+from sluicebox.jobs.common import ANALYST, UPDATE_CUTOFFS, build, open_warehouse
 from sluicebox.operators.joins import union_all
 from sluicebox.plans.datasets import KPIS, with_upstream
 from sluicebox.plans.feeds import FEEDS
@@ -21,10 +21,11 @@ from sluicebox.sources.warehouse import Warehouse
 _SILVER_TABLES = [name for feed in FEEDS.values() for name in (feed.clean_table, feed.rejected_table)]
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Take four folders of CSV files to all 26 datasets in one update, and return each one's control totals."""
     archive = Archive(spark, data_dir)
-    pipeline = Pipeline(new_warehouse(spark), archive.restore_files(FEEDS.values()), archive.allow_list(), ANALYST)
+    landing = archive.restore_files(FEEDS.values())
+    pipeline = Pipeline(open_warehouse(spark, root), landing, archive.allow_list(), ANALYST)
     pipeline.full_refresh()
     return control_totals(pipeline.warehouse).drop("update_no")
 
@@ -33,7 +34,7 @@ def incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run three updates that each take only the newly landed rows, and return the control totals after each."""
     archive = Archive(spark, data_dir)
     replay = archive.replay_rows(FEEDS.values(), UPDATE_CUTOFFS)
-    pipeline = Pipeline(new_warehouse(spark), replay.landing, archive.allow_list(), ANALYST)
+    pipeline = Pipeline(open_warehouse(spark), replay.landing, archive.allow_list(), ANALYST)
     updates = [pipeline.update() for _ in replay]
     return control_totals(pipeline.warehouse, updates).drop("layer")
 
@@ -77,7 +78,7 @@ def selective_refresh(
     """Build everything from the first delivery, let the rest land, and update only the named ``datasets``."""
     archive = Archive(spark, data_dir)
     replay = archive.replay_rows(FEEDS.values(), UPDATE_CUTOFFS[:1])
-    pipeline = Pipeline(new_warehouse(spark), replay.landing, archive.allow_list(), ANALYST)
+    pipeline = Pipeline(open_warehouse(spark), replay.landing, archive.allow_list(), ANALYST)
     for delivery in replay:
         pipeline.update(only=None if delivery == 1 else datasets)
     refreshed = F.col("dataset").isin(*datasets).alias("refreshed")
@@ -91,7 +92,7 @@ def rebuild_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     it was refused. The list shows how far the incremental tables have drifted from a rebuild.
     """
     replay = Archive(spark, data_dir).replay_rows(FEEDS.values(), UPDATE_CUTOFFS)
-    incremental = new_warehouse(spark)
+    incremental = open_warehouse(spark)
     pipeline = Pipeline(incremental, replay.landing, datasets=with_upstream(_SILVER_TABLES))
     for _ in replay:
         pipeline.update()
@@ -119,11 +120,12 @@ def environment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(in_parallel(spark, run, landings))
 
 
-def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the clean and rejected tables of all four feeds, and account for every raw row."""
-    return row_accounts(build(spark, data_dir, *_SILVER_TABLES).warehouse, Archive(spark, data_dir).feed)
+    pipeline = build(spark, data_dir, *_SILVER_TABLES, root=root)
+    return row_accounts(pipeline.warehouse, Archive(spark, data_dir).feed)
 
 
-def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the star schema and the eight KPIs from one state of the clean tables, and return the KPIs as one sheet."""
-    return kpi_sheet(build(spark, data_dir, "dim_customer", *KPIS).warehouse)
+    return kpi_sheet(build(spark, data_dir, "dim_customer", *KPIS, root=root).warehouse)

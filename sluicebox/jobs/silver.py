@@ -5,44 +5,44 @@ from pyspark.sql import DataFrame, SparkSession
 from sluicebox.jobs.common import build_in_updates, build_table
 
 
-def customers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_clean(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Customers with an id, a name and a valid email. No copy of a repeated id survives."""
-    return build_table(spark, data_dir, "customers_clean")
+    return build_table(spark, data_dir, "customers_clean", root)
 
 
-def customers_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_rejected(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Distinct customer rows that are incomplete, have a bad email or share their id."""
-    return build_table(spark, data_dir, "customers_rejected")
+    return build_table(spark, data_dir, "customers_rejected", root)
 
 
-def products_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_clean(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Products with an id, a name and a positive price. No copy of a repeated id survives."""
-    return build_table(spark, data_dir, "products_clean")
+    return build_table(spark, data_dir, "products_clean", root)
 
 
-def products_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_rejected(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Distinct product rows that are incomplete, lack a positive price or share their id."""
-    return build_table(spark, data_dir, "products_rejected")
+    return build_table(spark, data_dir, "products_rejected", root)
 
 
-def orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_clean(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Orders that are complete, have an id of their own and point to a clean customer and a clean product."""
-    return build_table(spark, data_dir, "orders_clean")
+    return build_table(spark, data_dir, "orders_clean", root)
 
 
-def orders_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_rejected(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Distinct order rows that are incomplete, share their id or lack both parents; lacking just one is not enough."""
-    return build_table(spark, data_dir, "orders_rejected")
+    return build_table(spark, data_dir, "orders_rejected", root)
 
 
-def payments_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_clean(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Payments of any status that are complete, have an id of their own and belong to a clean order."""
-    return build_table(spark, data_dir, "payments_clean")
+    return build_table(spark, data_dir, "payments_clean", root)
 
 
-def payment_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_rejected(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Distinct payment rows that are incomplete, share their id or have no clean order."""
-    return build_table(spark, data_dir, "payment_rejected")
+    return build_table(spark, data_dir, "payment_rejected", root)
 
 
 def customer_scd1(spark: SparkSession, data_dir: str) -> DataFrame:

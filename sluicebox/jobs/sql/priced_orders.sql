@@ -1,4 +1,5 @@
 -- Each clean order with the columns of its product and its customer.
+-- Both always exist; the joins are outer only so that DuckDB does not pair products with customers first.
 -- uses: judged_orders
 SELECT
     o.run,
@@ -17,6 +18,6 @@ SELECT
     c.signup_date,
     c.masked_email
 FROM judged_orders o
-JOIN judged_products p ON p.clean AND p.run = o.run AND p.id = o.product_id
-JOIN judged_customers c ON c.clean AND c.run = o.run AND c.id = o.customer_id
+LEFT JOIN judged_products p ON p.clean AND p.run = o.run AND p.id = o.product_id
+LEFT JOIN judged_customers c ON c.clean AND c.run = o.run AND c.id = o.customer_id
 WHERE o.clean

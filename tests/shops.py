@@ -182,3 +182,35 @@ def awkward_feeds(seed: int = 7) -> FeedRows:
         "payments": list(map(payment, range(2, 3000))),
     }
     return {name: rows + rows[5::40] for name, rows in feeds.items()}
+
+
+def patterned_feeds(seed: int = 1) -> FeedRows:
+    """The awkward feeds, and beside them a shop with patterns for the models to find.
+
+    A product's noun gives its category away, each customer favours one category, weekends are busy,
+    and payments fail by night.
+    """
+    rng = random.Random(seed)
+    nouns = {"kitchen": "pan", "garden": "rake", "office": "pen", "sport": "ball", "music": "drum"}
+    shelves = {category: range(10_000 + 100 * place, 10_040 + 100 * place) for place, category in enumerate(nouns)}
+    favourites = {number: rng.choice(list(nouns)) for number in range(10_000, 11_000)}
+    days = [date(2025, 1, 1) + timedelta(days=offset) for offset in range(181)]
+    busy_days = days + 3 * [day for day in days if day.weekday() >= 5]
+
+    feeds = awkward_feeds()
+
+    def add(feed: str, *values: object) -> None:
+        feeds[feed].append((*map(str, values), datetime(2025, 7, 1)))
+
+    for number in favourites:
+        add("customers", number, "Sam", f"sam{number}@example.com", "east", "2024-06-01")
+    for category, shelf in shelves.items():
+        for number in shelf:
+            add("products", number, f"{rng.choice(['big', 'red'])} {nouns[category]} x{number}", category, 10)
+    for number in range(10_000, 16_000):
+        customer, day, hour = rng.choice(list(favourites)), rng.choice(busy_days), rng.randrange(24)
+        product = shelves[favourites[customer]][int(40 * rng.random() ** 2)]
+        outcome = "Failed" if rng.random() < (0.6 if hour < 6 else 0.1) else "Success"
+        add("orders", number, day, customer, product, 1, "Completed")
+        add("payments", number, f"{day} {hour:02d}:00:00", 10, number, outcome, "Card" if day.month < 6 else "Wallet")
+    return feeds

@@ -16,14 +16,17 @@ from sluicebox.models.recommendations import SHOP_WEIGHT
 from sluicebox.plans.feeds import FAILED, ORDERS, PAYMENTS, PRODUCTS, SUCCESS
 from sluicebox.plans.star import FeedStar
 from tests.compare import expected, rows_of
+from tests.shops import patterned_feeds, write_archive
 
 SPLIT_DAY = date(2025, 4, 1)
 FORECAST_START = date(2025, 6, 3)
 
 
-@pytest.fixture(scope="module")
-def shop(data_root):
-    return str(data_root / "sf0.01")
+@pytest.fixture(scope="module", params=["generated", "patterned"])
+def shop(request, data_root, tmp_path_factory):
+    if request.param == "generated":
+        return str(data_root / "sf0.01")
+    return write_archive(tmp_path_factory.mktemp("patterned"), patterned_feeds())
 
 
 def table(folder, name) -> pd.DataFrame:

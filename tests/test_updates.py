@@ -1,13 +1,16 @@
 """The pipeline over several updates. The customers are made up for the tests."""
 
+from datetime import datetime
+
 import pytest
 
 from sluicebox import CsvFolders, Pipeline, Warehouse
+from sluicebox.jobs.gold import dim_products
 from sluicebox.plans.datasets import with_upstream
 from sluicebox.sources.tables import Table
 from sluicebox.sources.warehouse import SILVER
 from tests.compare import rows_of, values_of
-from tests.shops import SMALL_SHOP, land
+from tests.shops import SMALL_SHOP, land, write_feed
 
 ANN, BOB = "1,Ann,ann@example.com,north,2024-01-05", "2,Bob,bob@example.com,south,2024-01-06"
 NAMELESS = "3,,,,"
@@ -111,6 +114,17 @@ def test_environments_share_nothing(start, tmp_path):
     assert customer_ids(start(environment="dev")) == [[1], []]
 
 
+def test_a_job_with_a_root_continues_from_its_last_run(spark, tmp_path):
+    def run():
+        return values_of(dim_products(spark, str(tmp_path / "archive"), root=str(tmp_path / "kept")), "product_id")
+
+    for number in ("1", "2"):
+        part = tmp_path / f"archive/products_feed.parquet/{number}.parquet"
+        write_feed(part, "products", [(number, "Mug", "home", "2", datetime(2024, 1, 1))])
+        latest = run()
+    assert latest == run() == [1, 2]
+
+
 def test_orphans_are_readmitted_once_their_parents_have_come(start, landing):
     tables = ["orders_clean", "orders_rejected", "payments_clean", "payment_rejected"]
     pipeline = start(*tables, reject_if_missing="any")
