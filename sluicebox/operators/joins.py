@@ -18,21 +18,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, key: str | SplitKey, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key: inner, left, left_semi or left_anti.
 
-    Hot keys that ``key`` brings along are always split, as Spark may choose to shuffle once it knows the
-    table's real size. Given only a column name, a table within the broadcast limit is broadcast, and for a
-    larger one the hot keys are first sampled from ``rows``.
+    A table within the broadcast limit is broadcast as it is. A larger one is shuffled, with the hot keys split:
+    those that ``key`` brings along or, given only a column name, those sampled from ``rows``.
     """
-    if isinstance(key, str) and fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key if isinstance(key, str) else key.column, how)
     key = split_key(rows, key)
     return key.scatter(rows).join(key.replicate(table), key.columns, how).drop(key.lane_column)
 
 
 def join_many(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
     """Inner join of two inputs that may each repeat a key any number of times."""
-    by_left, by_right = split_key(left, column), split_key(right, column)
-    only_right = tuple(value for value in by_right.hot if value not in by_left.hot)
-    by_right = replace(by_right, hot=only_right, lane_column="_right_lane")
+    by_left = split_key(left, column)
+    by_right = replace(split_key(right, column).without(by_left.hot), lane_column="_right_lane")
     left = by_right.replicate(by_left.scatter(left))
     right = by_left.replicate(by_right.scatter(right))
     return left.join(right, [*by_left.columns, *by_right.columns[1:]]).drop(by_left.lane_column, by_right.lane_column)

@@ -2,18 +2,24 @@
 
 A walk-in customer, a placeholder id or null can hold a third of a feed. Adaptive execution splits such a
 key only in some joins and never in a window, so operators here add a *lane* to the shuffle key: 0 for an
-ordinary key, and one of many for a hot key. Results never depend on which keys are found.
+ordinary key, and one of several for a hot key. Results never depend on which keys are found.
 """
 
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.session import shuffle_partitions
 
 _MOST_HOT_KEYS = 10_000
-_SAMPLED_SHARE = 0.01
+# How often a key must be sampled to count as hot, which puts its estimate within about a fifth of the truth.
+_EVIDENCE = 100
+_BYTES_PER_ROW = 64
+# A hot key gets up to this many lanes for each task that it would fill, as lanes fall unevenly on tasks.
+_LANES_PER_TASK = 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -26,16 +32,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """About how many rows make up ``spark.sql.adaptive.advisoryPartitionSizeInBytes``; a million by default."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    units = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return max(1, units.byteStringAsBytes(size) // _BYTES_PER_ROW)
+
+
 @dataclass(frozen=True)
 class SplitKey:
-    """A key column with its hot values, each of which is split over ``lanes``.
+    """A key column with its hot values, and the ``lanes`` that each is split over: one number, or one per value.
 
     A hot value is on at least two of the rows that it was sampled from.
     """
 
     column: str
     hot: tuple = ()
-    lanes: int = 1
+    lanes: int | tuple[int, ...] = 1
     lane_column: str = "_lane"
 
     @property
@@ -45,12 +58,15 @@ class SplitKey:
 
     def is_hot(self) -> Column:
         """Whether the row's key is one of the hot values. Never null."""
-        key = F.col(self.column)
-        values = [value for value in self.hot if value is not None]
-        return F.coalesce(key.isin(values), F.lit(None in self.hot)) if values else key.isNull() & (None in self.hot)
+        return self._is_among(self.hot)
+
+    def without(self, values: Collection) -> "SplitKey":
+        """The same key, with ``values`` treated as ordinary."""
+        kept = {value: lanes for value, lanes in self._lanes_by_value().items() if value not in values}
+        return replace(self, hot=tuple(kept), lanes=tuple(kept.values()))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Put each row of a hot key in one of the lanes.
+        """Put each row of a hot key in one of its lanes.
 
         The lane follows from the row's ids and its input partition, which also splits identical copies.
         Neither depends on row order, so a retried task sends every row where its first attempt did.
@@ -58,36 +74,63 @@ class SplitKey:
         if not self.hot:
             return rows
         ids = [name for name, kind in rows.dtypes if kind == "bigint" and name.endswith("id")]
-        lane = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(self.lanes))
-        return rows.withColumn(self.lane_column, F.when(self.is_hot(), lane).otherwise(0))
+        lane = F.pmod(F.hash(F.spark_partition_id(), *ids), self._lane_count())
+        return rows.withColumn(self.lane_column, lane)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Put each row of a hot key in every lane, to meet the scattered side of a join."""
+        """Put each row of a hot key in all of its lanes, to meet the scattered side of a join.
+
+        Spark's size estimate ignores the copies, so the result is marked never to be broadcast.
+        """
         if not self.hot:
             return rows
-        last_lane = F.when(self.is_hot(), self.lanes - 1).otherwise(0)
-        return rows.withColumn(self.lane_column, F.explode(F.sequence(F.lit(0), last_lane)))
+        lanes = F.sequence(F.lit(0), self._lane_count() - 1)
+        return rows.withColumn(self.lane_column, F.explode(lanes)).hint("merge")
+
+    def _lanes_by_value(self) -> dict:
+        return dict.fromkeys(self.hot, self.lanes) if isinstance(self.lanes, int) else dict(zip(self.hot, self.lanes))
+
+    def _lane_count(self) -> Column:
+        values_by_lanes = defaultdict(list)
+        for value, lanes in self._lanes_by_value().items():
+            values_by_lanes[lanes].append(value)
+        count = F.when(~self.is_hot(), 1)
+        for lanes, values in values_by_lanes.items():
+            count = count.when(self._is_among(values), lanes)
+        return count.otherwise(1)
+
+    def _is_among(self, values: Collection) -> Column:
+        key, has_null = F.col(self.column), None in values
+        known = [value for value in values if value is not None]
+        return F.coalesce(key.isin(known), F.lit(has_null)) if known else key.isNull() & has_null
 
 
 def split_keys(rows: DataFrame, *columns: str) -> dict[str, SplitKey]:
     """The hot values of each column, from one sampled pass. The columns must share a type.
 
-    A value is hot if it alone would fill half of an average shuffle partition and holds at least one row
-    in ten thousand, which bounds how many are fetched. Input that is small enough to broadcast cannot
-    overload a task and is not read.
+    A value is hot if it is on ``rows_per_task`` rows and would also fill half of an average shuffle partition.
+    Its lanes are in proportion to its rows, so all values of a column together get at most eight lanes per
+    shuffle partition. Input that is small enough to broadcast cannot overload a task and is not read.
     """
     if fits_broadcast(rows):
         return {column: SplitKey(column) for column in columns}
-    most = min(2 * shuffle_partitions(rows.sparkSession), _MOST_HOT_KEYS)
+    spark = rows.sparkSession
+    most = min(2 * shuffle_partitions(spark), _MOST_HOT_KEYS)
     # The constant column is counted like the others, so the highest count is the size of the sample.
-    sample = rows.select(*columns, F.lit(None).alias("_any")).sample(_SAMPLED_SHARE, seed=0)
+    keys = rows.select(*columns, F.lit(None).alias("_any"))
+    sample = keys.sample(min(1.0, _EVIDENCE / rows_per_task(spark)), seed=0)
     counts = sample.unpivot([], sample.columns, "column", "value").groupBy("column", "value").count()
-    commonest = counts.orderBy(F.desc("count")).limit(most * len(columns) + 1).collect()
-    hot = [row for row in commonest if row["count"] >= max(2, commonest[0]["count"] / most)]
-    return {
-        column: SplitKey(column, tuple(row["value"] for row in hot if row["column"] == column), lanes=2 * most)
-        for column in columns
-    }
+    frequent = counts.where(F.col("count") >= _EVIDENCE)
+    commonest = frequent.orderBy(F.desc("count")).limit(most * len(columns) + 1).collect()
+    overload = max(_EVIDENCE, commonest[0]["count"] / most) if commonest else _EVIDENCE
+
+    def key_of(column: str) -> SplitKey:
+        hot = [row for row in commonest if row["column"] == column and row["count"] >= overload]
+        # Powers of two keep the number of different lane counts, and so the lane expression, small.
+        lanes = (1 << int(_LANES_PER_TASK * row["count"] / overload).bit_length() - 1 for row in hot)
+        return SplitKey(column, tuple(row["value"] for row in hot), tuple(lanes))
+
+    return {column: key_of(column) for column in columns}
 
 
 def split_key(rows: DataFrame, key: str | SplitKey) -> SplitKey:

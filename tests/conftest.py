@@ -36,6 +36,7 @@ def large(spark: SparkSession) -> SparkSession:
     """A session in which no table counts as small, so that a few rows take the paths meant for terabytes."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
     return session
 
 

@@ -1,6 +1,7 @@
 """Operators give the plain result, and keep tasks balanced, when one key holds a third of the rows."""
 
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from sluicebox.operators.dedup import REPEATED, exclude_duplicates, flag_repeats
 from sluicebox.operators.joins import join_many, lookup
 from sluicebox.operators.ordering import POSITION, top_per_group, with_position, with_previous, with_rows_before
-from sluicebox.operators.skew import SplitKey, split_key
+from sluicebox.operators.skew import SplitKey, rows_per_task, split_key
 from tests.compare import assert_same_rows, rows_of
 
 ROWS = 12_000
@@ -20,6 +21,7 @@ def session(spark):
     """Nothing is broadcast and no partitions are merged, so that groups really span tasks."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     return session
 
@@ -46,6 +48,33 @@ def test_small_input_is_not_sampled(spark):
     assert split_key(spark.range(ROWS).select(F.lit(7).alias("key")), "key").hot == ()
 
 
+def long_tailed(session):
+    """The chance of key n falls as 1 / n."""
+    return session.range(400_000).selectExpr("cast(pow(5000, id / 400000) AS bigint) AS key")
+
+
+def test_lanes_follow_each_keys_share_however_many_partitions_there_are(session):
+    rows = long_tailed(session)
+    with mock.patch("sluicebox.operators.skew.shuffle_partitions", return_value=20_000):
+        key = split_key(rows, "key")
+    assert key.hot[0] == 1 and key.lanes[0] >= 16 * key.lanes[-1]
+    table = session.range(5000).toDF("key")
+    assert 5000 < key.replicate(table).count() < 5000 + 4 * 400_000 / rows_per_task(session)
+
+
+def test_no_key_is_hot_unless_it_would_overload_a_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 20_000)
+    assert split_key(long_tailed(session), "key").hot == ()
+
+
+def test_a_replicated_side_is_never_broadcast(spark, capsys):
+    key, keys = SplitKey("key", hot=(7,), lanes=1000), spark.range(100).toDF("key")
+    key.scatter(keys).join(key.replicate(keys), key.columns).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(session, skewed, how):
     table = session.range(1, 4000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
