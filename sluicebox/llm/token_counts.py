@@ -53,7 +53,7 @@ def with_token_trees(docs: DataFrame, tokenizer_path: str | None = None) -> Data
 
 def with_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
     """Add each document's rows of a table of ``doc_id``, ``start``, ``end`` and ``replacement`` as ``edits``."""
-    edit = F.struct(F.col("start").cast("int"), F.col("end").cast("int"), "replacement")
+    edit = F.struct("start", "end", "replacement")
     return docs.drop("edits").join(edits.groupBy("doc_id").agg(F.collect_set(edit).alias("edits")), "doc_id", "left")
 
 
