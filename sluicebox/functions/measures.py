@@ -4,27 +4,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BILLIONTHS = 1e9
-_TEN_THOUSANDTHS = 1e4
+# Relative to a value, this is a few units in the last place of a double.
+_NOISE = 1e-15
 _SECONDS_PER_DAY = 86_400
 
 
 def stable_sum(value: Column | str) -> Column:
-    """Sum doubles to nine decimals, with a result that does not depend on row order or partitioning.
+    """Sum doubles without rounding, such that amounts of money give the same total in any order or partitioning.
 
     Whole units and billionths are added up apart. Both are integers, which doubles add exactly up to
-    2**53 and with ordinary precision beyond, so this is as fast as a plain sum and, unlike a decimal
-    sum, no absurd amount in a feed makes it fail. It is null if there is nothing to add.
+    2**53 and with ordinary precision beyond, so unlike a decimal sum, no absurd amount in a feed makes this
+    fail. Whatever is finer is added as it is, unless it is only the error of writing a decimal in binary.
+    The sum is null if there is nothing to add.
     """
     value = F.col(value) if isinstance(value, str) else value
-    whole = F.rint(value)
-    return (F.sum(whole) * _BILLIONTHS + F.sum(F.rint((value - whole) * _BILLIONTHS))) / _BILLIONTHS
+    fraction = F.nanvl(value - F.rint(value), F.lit(0.0)) * _BILLIONTHS
+    finer = fraction - F.rint(fraction)
+    remainder = F.when(F.abs(finer) > F.abs(value) * (_NOISE * _BILLIONTHS), finer).otherwise(0.0)
+    units, billionths = F.sum(F.rint(value)), F.sum(F.rint(fraction))
+    # Scaling the units up gives the double nearest to the decimal total, but would overflow for absurd ones.
+    total = F.when(F.abs(units) * _NOISE < 1, (units * _BILLIONTHS + billionths) / _BILLIONTHS)
+    return total.otherwise(units + billionths / _BILLIONTHS) + F.sum(remainder) / _BILLIONTHS
 
 
 def round_money(value: Column) -> Column:
     """Round half up to four decimals. A value within a billionth of a half counts as that half."""
-    rounded = F.rint(value * _TEN_THOUSANDTHS + F.signum(value) * (_TEN_THOUSANDTHS / _BILLIONTHS))
-    # Adding zero turns a negative zero into a plain one.
-    return rounded / _TEN_THOUSANDTHS + 0.0
+    return F.round(value + F.signum(value) / _BILLIONTHS, 4)
 
 
 def money_total(value: Column | str) -> Column:

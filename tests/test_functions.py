@@ -99,6 +99,7 @@ def test_the_mask_is_the_same_in_python_and_in_sql(spark):
 
 def test_money_and_ratios_are_rounded_half_up(spark):
     check(spark, round_money, {1.00005: 1.0001, -2.67495: -2.675, 0.00004: 0.0, 1234.56785: 1234.5679}, "double")
+    check(spark, round_money, {20000000.03125: 20000000.0313, -20000000.03125: -20000000.0313}, "double")
     check(spark, lambda whole: rounded_ratio(F.lit(29), whole), {200: 0.15, 29: 1.0, 0: None}, "bigint")
 
 
@@ -107,3 +108,9 @@ def test_sums_do_not_depend_on_partitioning(spark):
     sums = {amounts.repartition(parts).agg(stable_sum("amount")).first()[0] for parts in (1, 3, 7)}
     assert sums == {sum(number * 37 % 9973 for number in range(20_000)) / 100}
     assert tuple(amounts.limit(0).agg(stable_sum("amount"), money_total("amount")).first()) == (None, 0.0)
+
+
+@pytest.mark.parametrize("term", [4e-10, 1e-30, 1 / 3, 1e298, float("inf")])
+def test_sums_keep_tiny_and_huge_terms(spark, term):
+    total = spark.range(1000).agg(stable_sum(F.lit(term))).first()[0]
+    assert total == pytest.approx(1000 * term, rel=1e-12, abs=0)
