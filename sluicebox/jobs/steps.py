@@ -43,7 +43,7 @@ def keep_invalid(spark: SparkSession, data_dir: str, feed: Feed = CUSTOMERS) ->
 
 
 def exclude_duplicates(spark: SparkSession, data_dir: str, feed: Feed = ORDERS) -> DataFrame:
-    """The rows whose id came only once, valid or not."""
+    """The rows that share their id with no other, valid or not, those without an id included."""
     return _with_file(dedup.exclude_duplicates(whole_feeds(spark, data_dir).prepared(feed), feed.key), feed)
 
 

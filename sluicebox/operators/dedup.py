@@ -33,7 +33,12 @@ def flag_repeats(rows: DataFrame, key: str | SplitKey, earlier: DataFrame | None
 
 
 def exclude_duplicates(rows: DataFrame, key: str | SplitKey) -> DataFrame:
-    """The rows whose id is on no other row. No copy of a repeated id survives, and no row without an id.
+    """Exactly the rows that ``duplicate_rows`` leaves out: no copy of a repeated id, but all rows without an id."""
+    return flag_repeats(rows, key).where(~F.col(REPEATED)).drop(REPEATED)
+
+
+def sole_rows(rows: DataFrame, key: str | SplitKey) -> DataFrame:
+    """The rows of ``exclude_duplicates`` that have an id.
 
     The result stays partitioned by the id, so a join on it that follows needs no further shuffle.
     """

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.text import column_named
-from sluicebox.operators.dedup import REPEATED, exclude_duplicates, flag_repeats
+from sluicebox.operators.dedup import REPEATED, flag_repeats, sole_rows
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.prepare import VALID, Feed
 from sluicebox.operators.skew import SplitKey, split_keys
@@ -61,7 +61,7 @@ def keep_invalid(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def keep_sound(rows: DataFrame, feed: Feed, keys: Keys) -> DataFrame:
     """The valid rows whose id is on no other row. An invalid copy takes a valid one with it."""
-    return keep_valid(exclude_duplicates(rows, keys[feed.key]), feed)
+    return keep_valid(sole_rows(rows, keys[feed.key]), feed)
 
 
 def enforce_references(rows: DataFrame, parents: Parents, keys: Keys) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sluicebox.operators.dedup import REPEATED, exclude_duplicates, flag_repeats
+from sluicebox.operators.dedup import REPEATED, exclude_duplicates, flag_repeats, sole_rows
 from sluicebox.operators.joins import join_many, lookup
 from sluicebox.operators.ordering import POSITION, top_per_group, with_position, with_previous, with_rows_before
 from sluicebox.operators.skew import SplitKey, rows_per_task, split_key
@@ -103,7 +103,8 @@ def test_join_many_equals_a_plain_join_whichever_side_is_hot(session, skewed):
 
 def test_repeats_equal_a_count_per_key(session, skewed):
     copies = skewed.withColumn("copies", F.count("key").over(Window.partitionBy("key")))
-    assert_same(exclude_duplicates(skewed, "key"), copies.where("copies = 1").drop("copies"))
+    assert_same(sole_rows(skewed, "key"), copies.where("copies = 1").drop("copies"))
+    assert_same(exclude_duplicates(skewed, "key"), copies.where("copies = 1 OR key IS NULL").drop("copies"))
 
     earlier = session.range(9000).select(F.when(F.col("id") < 4000, 5000).otherwise(7).cast("bigint").alias("key"))
     repeated = (F.col("copies") > 1) | F.col("key").eqNullSafe(5000)

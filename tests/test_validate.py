@@ -64,7 +64,7 @@ def test_a_price_is_checked_before_it_is_filled(spark):
 
 def test_no_copy_of_a_repeated_id_survives(any_size):
     rows = id_frame(any_size, "id", [1, 2, 2, None, None, 3])
-    assert values_of(exclude_duplicates(rows, "id"), "id") == [1, 3]
+    assert values_of(exclude_duplicates(rows, "id"), "id") == [None, None, 1, 3]
     assert values_of(duplicate_rows(rows, "id"), "id") == [2, 2]
 
 
