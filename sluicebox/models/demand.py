@@ -1,53 +1,72 @@
-"""Forecast daily orders per category as its recent level, times the shop's growth and weekly rhythm.
+"""Forecast daily orders per category as its present level, times the shop's growth and weekly rhythm.
 
-Growth and rhythm are learned from all categories together, as a small category has too few orders to show them.
+All three are learned from the whole history, with weights that fade with age. Growth and rhythm come from all
+categories together, as a small category has too few orders to show them, and fade more slowly than the level.
 """
 
+import math
 from datetime import date
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.functions.measures import stable_sum
 from sluicebox.plans.feeds import PRODUCTS
 from sluicebox.plans.star import Star
 from sluicebox.session import materialize
 
-_HISTORY_WEEKS = 52
-_LEVEL_WEEKS = 8
+_GROWTH_SPAN_WEEKS = 8
 _MOST_WEEKLY_GROWTH = 0.05
 
 
-def _shop_factors(orders_by_day: dict[int, int], days: int) -> list[float]:
-    """The multiple of the recent daily level to expect on each of ``days``. The last day of the history is -1."""
-    history = np.array([orders_by_day.get(day, 0) for day in range(-7 * _HISTORY_WEEKS, 0)]).reshape(-1, 7)
-    weekdays = history.sum(axis=0) + 1
-    weeks = history.sum(axis=1)
-    # The median over many pairs of weeks ignores a seasonal peak.
-    earlier, later = weeks[:-_LEVEL_WEEKS], weeks[_LEVEL_WEEKS:]
-    traded = (earlier > 0) & (later > 0)
-    growth = np.median(np.log(later[traded] / earlier[traded])) / _LEVEL_WEEKS if traded.any() else 0.0
-    weeks_ahead = np.arange(days) / 7 + _LEVEL_WEEKS / 2
-    trend = np.exp(np.clip(growth, -_MOST_WEEKLY_GROWTH, _MOST_WEEKLY_GROWTH) * weeks_ahead)
-    return (trend * np.resize(weekdays / weekdays.mean(), days)).tolist()
+def forecast_demand(
+    star: Star, start: date, days: int = 28, level_half_life: float = 4.0, shop_half_life: float = 52.0
+) -> DataFrame:
+    """Forecast ``days`` from ``start`` for each category ordered before it, beside the orders that really came.
 
-
-def forecast_demand(star: Star, start: date, days: int = 28) -> DataFrame:
-    """Forecast ``days`` from ``start`` for each category ordered before it, beside the orders that really came."""
+    The half-lives are in weeks: an order that much older counts half for a category's level, or for the shop's
+    growth and rhythm. A stray date decades back therefore counts for next to nothing.
+    """
     day = F.datediff("order_date", F.lit(start)).alias("day")
     daily = materialize(star.orders(PRODUCTS).groupBy("category", day).count(), "daily-orders")
-    past = daily.where("day < 0")
-    last_year = past.where(F.col("day") >= -7 * _HISTORY_WEEKS).groupBy("day").agg(F.sum("count"))
-    # One row per day of a year is fetched.
-    factors = _shop_factors(dict(last_year.collect()), days)
-
-    recent = F.sum(F.when(F.col("day") >= -7 * _LEVEL_WEEKS, F.col("count")).otherwise(0))
-    days_on_sale = F.least(F.greatest(-F.min("day"), F.lit(7)), F.lit(7 * _LEVEL_WEEKS))
-    levels = past.groupBy("category").agg((recent / days_on_sale).alias("level"))
+    past = daily.where("day < 0").withColumn("age", F.expr("(-1 - day) div 7"))
+    growth, rhythm = _weekly_growth(past, shop_half_life), _weekly_rhythm(past, shop_half_life)
+    # Levels are those of the middle of the last week, four days before the start.
+    factors = [math.exp(growth * (ahead + 4) / 7) * rhythm[ahead % 7] for ahead in range(days)]
+
+    levels = _levels(past, level_half_life, growth)
     forecasts = levels.select("category", "level", F.posexplode(F.lit(factors)).alias("day", "factor"))
     return forecasts.join(daily, ["category", "day"], "left").select(
         "category",
         F.date_add(F.lit(start), "day").alias("forecast_day"),
         F.coalesce("count", F.lit(0)).alias("actual_orders"),
-        (F.col("level") * F.col("factor")).alias("forecast_orders"),
+        F.round(F.col("level") * F.col("factor"), 9).alias("forecast_orders"),
     )
+
+
+def _faded(orders: Column, half_life: float) -> Column:
+    return orders * F.pow(0.5, F.col("age") / half_life)
+
+
+def _weekly_growth(past: DataFrame, half_life: float) -> float:
+    """The weighted median of the growth between pairs of weeks, which a seasonal peak does not move."""
+    weeks = past.groupBy("age").agg(F.sum("count").alias("later"))
+    pairs = weeks.join(weeks.select(F.col("age") - _GROWTH_SPAN_WEEKS, "later").toDF("age", "earlier"), "age")
+    weight = F.ceil(_faded(F.least("earlier", "later"), half_life))
+    median = pairs.agg(F.percentile(F.log(F.col("later") / F.col("earlier")), 0.5, weight)).first()[0]
+    return min(max((median or 0.0) / _GROWTH_SPAN_WEEKS, -_MOST_WEEKLY_GROWTH), _MOST_WEEKLY_GROWTH)
+
+
+def _weekly_rhythm(past: DataFrame, half_life: float) -> list[float]:
+    """Each weekday's orders as a multiple of the average day's, from the weekday of the start on."""
+    totals = dict(past.groupBy(F.pmod("day", F.lit(7))).agg(stable_sum(_faded(F.col("count"), half_life))).collect())
+    smoothed = [totals.get(weekday, 0.0) + 1 for weekday in range(7)]
+    return [7 * orders / sum(smoothed) for orders in smoothed]
+
+
+def _levels(past: DataFrame, half_life: float, growth: float) -> DataFrame:
+    """A category's faded orders, over those that one order a day by now would have brought since its first sale."""
+    per_week = 0.5 ** (1 / half_life) * math.exp(-growth)
+    weeks_on_sale = F.greatest(-F.min("day") / 7, F.lit(1))
+    faded_days = 7 * (1 - F.pow(per_week, weeks_on_sale)) / (1 - per_week)
+    return past.groupBy("category").agg((stable_sum(_faded(F.col("count"), half_life)) / faded_days).alias("level"))

@@ -1,6 +1,7 @@
 """Models must beat a naive guess on rows that they have not seen, and stay sane on awkward and empty input."""
 
-from datetime import date
+from datetime import date, timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from sluicebox.models.failures import score_failures
 from sluicebox.models.recommendations import SHOP_WEIGHT
 from sluicebox.plans.feeds import FAILED, ORDERS, PAYMENTS, PRODUCTS, SUCCESS
 from sluicebox.plans.star import FeedStar
+from sluicebox.session import small_frame
 from tests.compare import expected, rows_of
 from tests.shops import patterned_feeds, write_archive
 
@@ -151,6 +153,19 @@ def test_later_orders_influence_no_forecast(spark, awkward_archive):
     assert all(0 <= forecast < np.inf for *_, forecast in without)
 
 
+def test_orders_of_any_age_count_and_stray_dates_do_no_harm(spark):
+    def forecast(*ages):
+        rows = [("toys", FORECAST_START - timedelta(days=age)) for age in ages]
+        star = SimpleNamespace(orders=lambda *_: small_frame(spark, rows, "category string, order_date date"))
+        return [orders for *_, orders in rows_of(forecast_demand(star, FORECAST_START))]
+
+    steady = forecast(*range(1, 365))
+    assert steady == pytest.approx([1] * 28)
+    assert forecast(*range(1, 365), 7 * 70)[0] > steady[0] + 0.001
+    assert forecast(*range(1, 365), *[20_000] * 50) == pytest.approx(steady, rel=0.001)
+    assert min(forecast(*range(70, 100))) > 0
+
+
 def test_the_outcome_of_a_scored_payment_influences_no_score(large, awkward_archive):
     def fail_later(payments):
         later = (F.col("payment_date") >= SPLIT_DAY) & (F.col("payment_status") == SUCCESS)
