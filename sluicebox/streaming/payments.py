@@ -7,7 +7,7 @@ which a state store, with one fixed partition per key, cannot.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.measures import stable_sum, utc_date
@@ -15,6 +15,7 @@ from sluicebox.operators.dedup import unseen_rows
 from sluicebox.operators.joins import join_many
 from sluicebox.operators.prepare import prepare
 from sluicebox.plans.feeds import FAILED, ORDERS, PAYMENTS, SUCCESS
+from sluicebox.session import materialize
 from sluicebox.sources.tables import Table
 from sluicebox.sources.warehouse import GOLD, SILVER, STATE, Warehouse
 from sluicebox.streaming.trigger import maintain
@@ -88,13 +89,35 @@ def _landed_near(old: DataFrame, new: DataFrame, wait: timedelta) -> DataFrame:
 
 
 def _new_pairs(new: DataFrame, old: DataFrame, wait: timedelta) -> DataFrame:
-    """The pairs in which the order, the payment or both are new."""
+    """New payments with all orders, and old payments with new orders.
+
+    The join key holds a period of length ``wait`` beside the order id, so rows that landed far apart never meet.
+    Equal rows are joined once, and their pairs are repeated afterwards.
+    """
+    landed = F.col("landed_at") - F.lit("1970-01-01").cast("timestamp_ntz")
+    period = F.call_function("div", landed, F.lit(max(wait, timedelta(seconds=1))))
     rows = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
-    arrival = F.struct("landed_at", "is_new")
-    orders = rows.where("payment_id IS NULL").select("order_id", "quantity", arrival.alias("order"))
-    payments = rows.where("payment_id IS NOT NULL").select("order_id", "payment_id", "amount", arrival.alias("payment"))
+    counted = materialize(rows.groupBy(*rows.columns).count().withColumn("period", period), "arrivals")
+
+    def in_slots(name: str, side: DataFrame, slots: list[Column]) -> DataFrame:
+        placed = side.withColumn("slot", F.explode(F.array_compact(F.array(*slots))))
+        return placed.select(F.struct("*").alias(name), F.xxhash64("slot").alias("key"), _row_id(name))
+
+    def slot(step: int, payment_is_new: Column | bool) -> Column:
+        return F.struct("order_id", (F.col("period") + step).alias("period"), F.lit(payment_is_new).alias("is_new"))
+
+    steps = (-1, 0, 1)
+    near = [*(slot(step, True) for step in steps), *(F.when(F.col("is_new"), slot(step, False)) for step in steps)]
+    orders = in_slots("order", counted.where("payment_id IS NULL"), near)
+    payments = in_slots("payment", counted.where("payment_id IS NOT NULL"), [slot(0, F.col("is_new"))])
     ordered, paid = F.col("order.landed_at"), F.col("payment.landed_at")
-    pairs = join_many(payments, orders, "order_id").where(
-        (F.col("order.is_new") | F.col("payment.is_new")) & (F.abs(paid - ordered) <= wait)
-    )
-    return pairs.select("order_id", "payment_id", "quantity", "amount", (paid < ordered).alias("payment_first"))
+    pairs = join_many(payments, orders, "key").where(F.abs(paid - ordered) <= wait).where("order.slot = payment.slot")
+    for side in ("order", "payment"):
+        pairs = pairs.withColumn("copy", F.explode(F.sequence(F.lit(1), f"{side}.count")))
+    columns = "order.order_id", "payment.payment_id", "order.quantity", "payment.amount"
+    return pairs.select(*columns, (paid < ordered).alias("payment_first"))
+
+
+def _row_id(side: str) -> Column:
+    """What spreads the different rows of a hot key over its lanes."""
+    return F.xxhash64("payment_id", "quantity", "amount", "landed_at").alias(f"{side}_row_id")

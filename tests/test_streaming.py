@@ -67,3 +67,13 @@ def test_either_side_waits_for_the_other_up_to_the_limit(warehouse, stream, tmp_
         write_feed(tmp_path / f"payments/{number}.parquet", "payments", payments)
         matches = update_payment_matches(warehouse, stream(ORDERS), stream(PAYMENTS), WAIT)
     assert rows_of(matches.read(), "order_id", "payment_first") == [(1, False), (2, True), (2, True), (4, False)]
+
+
+def test_a_hot_id_pairs_only_rows_that_landed_close_together(warehouse, stream, tmp_path):
+    moments = [START + timedelta(seconds=number) for number in range(60_000)]
+    orders = [("1", None, None, None, "2", None, moment) for moment in moments]
+    payments = [("7", None, "5", "1", None, None, moment + 5 * WAIT) for moment in moments]
+    write_feed(tmp_path / "orders/1.parquet", "orders", orders)
+    write_feed(tmp_path / "payments/1.parquet", "payments", payments + [(*payments[0][:-1], moments[2] - WAIT)] * 2)
+    matches = update_payment_matches(warehouse, stream(ORDERS), stream(PAYMENTS), WAIT)
+    assert rows_of(matches.read()) == [(1, 7, 2.0, 5.0, True)] * 6
