@@ -29,7 +29,7 @@ from sluicebox.operators.validate import (
     verdict,
 )
 from sluicebox.plans.feeds import CUSTOMERS, FEEDS
-from sluicebox.session import materialize, no_rows
+from sluicebox.session import cached, materialize, no_rows
 from sluicebox.sources.csv_lines import INGEST_COLUMNS
 from sluicebox.sources.tables import Table
 from sluicebox.sources.warehouse import SILVER, STATE, Warehouse
@@ -103,13 +103,21 @@ class SilverFeed:
             self.rejected.replace(lookup(self.rejected.read(), readmitted.select(key), key, "left_anti"))
             self.clean.append(self.clean.read().limit(0).unionByName(readmitted, allowMissingColumns=True))
 
+    def still_waiting(self, verdict: str) -> DataFrame | None:
+        """The rows that were ``ORPHANED``, or ``SET_ASIDE``, and have not been readmitted; None if there were none."""
+        key, waiting = self.feed.key, self.verdicts.read_partitions([verdict])
+        return None if waiting is None else waiting.join(self.clean.read().select(key), key, "left_anti")
+
     def _judge_batch(self, batch: DataFrame, batch_no: int, missing: Missing) -> None:
         if self.verdicts.holds(batch_no):
             return
-        rows, earlier = prepare(batch, self.feed), self._clean_ids_and(CLEAN, UNSOUND, ORPHANED, SET_ASIDE)
-        judged = judge(rows, self.feed, self._parents(rows), id_keys(rows, self.feed), earlier)
-        outcome = judged.withColumn("_verdict", verdict(self.feed, missing)).drop(*flag_names(self.feed))
-        self.verdicts.append(outcome, batch_no, partition_by="_verdict")
+        earlier = self._clean_ids_and(CLEAN, UNSOUND, ORPHANED, SET_ASIDE)
+        # The search for hot keys and id ranges reads only the typed id columns of the cached rows.
+        with cached(prepare(batch, self.feed)) as rows:
+            keys = id_keys(rows, self.feed)
+            judged = judge(rows, self.feed, self._parents(rows), keys, earlier)
+            outcome = judged.withColumn("_verdict", verdict(self.feed, missing)).drop(*flag_names(self.feed))
+            self.verdicts.append(outcome, batch_no, partition_by="_verdict")
 
     def _parents(self, rows: DataFrame) -> dict[str, DataFrame]:
         """For each id column, the clean parent ids that ``rows`` may point to."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions.text import column_named
 from sluicebox.operators.joins import union_all
 from sluicebox.operators.prepare import Feed
-from sluicebox.operators.validate import REJECTED_VERDICTS, SET_ASIDE
+from sluicebox.operators.validate import ORPHANED, SET_ASIDE, UNSOUND
 from sluicebox.plans.batch import WholeFeeds
 from sluicebox.plans.silver import SilverFeed
 from sluicebox.reports.common import per_feed
@@ -97,8 +97,9 @@ def row_accounts(warehouse: Warehouse, raw: Callable[[Feed], DataFrame] | None =
             "raw": raw(feed),
             "clean": silver.clean.read(),
             "rejected": silver.rejected.read(),
-            "refused": silver.verdicts.read_partitions(REJECTED_VERDICTS),
-            "lost": silver.verdicts.read_partitions([SET_ASIDE]),
+            "unsound": silver.verdicts.read_partitions([UNSOUND]),
+            "orphaned": silver.still_waiting(ORPHANED),
+            "lost": silver.still_waiting(SET_ASIDE),
         }
         # The row that is in no place keeps an empty feed in the report.
         nowhere = warehouse.spark.range(1, numPartitions=1).select(F.lit("").alias("place"))
@@ -113,7 +114,7 @@ def row_accounts(warehouse: Warehouse, raw: Callable[[Feed], DataFrame] | None =
         rows_in("raw").alias("raw_rows"),
         rows_in("clean").alias("clean_rows"),
         rows_in("rejected").alias("rejected_rows"),
-        (rows_in("refused") - rows_in("rejected")).alias("collapsed_rows"),
+        (rows_in("unsound") + rows_in("orphaned") - rows_in("rejected")).alias("collapsed_rows"),
         rows_in("lost").alias("lost_rows"),
     )
 

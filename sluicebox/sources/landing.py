@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from sluicebox.operators.prepare import Feed
+from sluicebox.session import cached
 from sluicebox.sources.csv_lines import bind_by_header, evolve_schema, file_headers, header_names
 from sluicebox.sources.files import file_stream
 from sluicebox.sources.tables import Table
@@ -47,9 +48,11 @@ class CsvFolders(Landing):
     def ingest(self, feed: Feed, warehouse: Warehouse) -> None:
         def load(raw: Table, lines: DataFrame, batch_no: int | None) -> None:
             known = header_names(raw.read()) if raw.exists() else feed.raw_columns
-            rows, files = _bind_batch(lines, known)
-            file_ledger(warehouse, feed).append(files, batch_no)
-            raw.append(rows, batch_no)
+            # Headers must be known before any line is bound. The cache saves reading the files a second time.
+            with cached(lines.withColumn("turn", F.monotonically_increasing_id())) as numbered:
+                rows, files = _bind_batch(numbered, known)
+                file_ledger(warehouse, feed).append(files, batch_no)
+                raw.append(rows, batch_no)
 
         reader = file_stream(warehouse.spark).option("maxFilesPerTrigger", self.files_per_batch)
         stream = reader.text(self.path(feed)).select(
@@ -104,8 +107,8 @@ def add_lineage(files: DataFrame) -> DataFrame:
 def _bind_batch(batch: DataFrame, known: list[str]) -> tuple[DataFrame, DataFrame]:
     """The bronze rows and the ledger rows of a micro-batch of lines."""
     # A large file is read in blocks by many tasks, so a line is placed by its block and its turn in the task.
-    # The tasks of a micro-batch are fixed, so both passes over it, and any retry, number its lines alike.
-    lines = batch.withColumn("line_no", F.struct("file_block_start", F.monotonically_increasing_id().alias("turn")))
+    # The tasks of a micro-batch are fixed, so a retry numbers its lines alike.
+    lines = batch.withColumn("line_no", F.struct("file_block_start", "turn"))
     # One row per file, so at most ``files_per_batch`` are fetched.
     fetched = add_lineage(file_headers(lines, "file_modification_time")).toArrow()
     headers = batch.sparkSession.createDataFrame(fetched)

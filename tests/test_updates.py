@@ -3,10 +3,12 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox import CsvFolders, Pipeline, Warehouse
 from sluicebox.jobs.gold import dim_products
 from sluicebox.plans.datasets import with_upstream
+from sluicebox.reports.loads import row_accounts
 from sluicebox.sources.tables import Table
 from sluicebox.sources.warehouse import SILVER
 from tests.compare import rows_of, values_of
@@ -127,7 +129,7 @@ def test_a_job_with_a_root_continues_from_its_last_run(spark, tmp_path):
 
 def test_orphans_are_readmitted_once_their_parents_have_come(start, landing):
     tables = ["orders_clean", "orders_rejected", "payments_clean", "payment_rejected"]
-    pipeline = start(*tables, reject_if_missing="any")
+    pipeline = start(*tables, "customers_rejected", "products_rejected", reject_if_missing="any")
 
     def holders(column, value):
         found = (name for name in tables if column in pipeline.read(name).columns[:1])
@@ -144,6 +146,26 @@ def test_orphans_are_readmitted_once_their_parents_have_come(start, landing):
     assert holders("order_id", 106) + holders("payment_id", 505) == ["orders_clean", "payments_clean"]
     assert holders("order_id", 107) == holders("order_id", 108) == ["orders_rejected"]
 
+    accounts = row_accounts(pipeline.warehouse).where("feed IN ('orders', 'payments')")
+    assert rows_of(accounts) == [("orders", 14, 5, 9, 0, 0), ("payments", 10, 5, 4, 1, 0)]
+
     writes = [pipeline.table(name).writes() for name in tables]
     pipeline.readmit_orphans()
     assert [pipeline.table(name).writes() for name in tables] == writes
+
+
+def test_each_landed_row_is_read_once_per_layer(large, landing, tmp_path, monkeypatch):
+    stop, rows_read = StreamingQuery.stop, []
+
+    def count_and_stop(query):
+        rows_read.append(sum(progress.numInputRows for progress in query.recentProgress))
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", count_and_stop)
+    warehouse, feeds = Warehouse(large, str(tmp_path / "warehouse")), CsvFolders(f"{landing}/{{feed}}")
+    for name, lines in (("1.csv", SMALL_SHOP), ("2.csv", {"orders": ["111,2024-04-01,1,10,1,"]})):
+        land(landing, name, **lines)
+        rows_read.clear()
+        Pipeline(warehouse, feeds, datasets=with_upstream(["payments_clean"])).update()
+        with_and_without_header = [len(rows) + header for rows in lines.values() for header in (1, 0)]
+        assert sorted(filter(None, rows_read)) == sorted(with_and_without_header)
