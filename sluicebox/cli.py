@@ -12,18 +12,18 @@ from sluicebox.models.demand import forecast_demand
 from sluicebox.models.failures import score_failures
 from sluicebox.models.recommendations import recommend_products
 from sluicebox.models.segments import segment_customers
+from sluicebox.plans import access
 from sluicebox.plans.batch import WholeFeeds
 from sluicebox.plans.datasets import DATASETS, PUBLISHED
 from sluicebox.plans.feeds import CUSTOMERS, ORDERS, PAYMENTS
 from sluicebox.plans.kpis import PUBLISHED_SUCCESS_LABEL
 from sluicebox.plans.pipeline import Pipeline
 from sluicebox.plans.star import StoredStar
-from sluicebox.reports import customers, exports, loads, payments, quality, revenue, sketches, totals, values
+from sluicebox.reports import customers, exports, loads, payments, prices, quality, revenue, sketches, totals, values
 from sluicebox.session import in_parallel, session_builder
-from sluicebox.sources.catalog import register_gold_tables, register_views
+from sluicebox.sources.catalog import register_views
 from sluicebox.sources.landing import CsvFolders, FeedTables
-from sluicebox.sources.tables import Table
-from sluicebox.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
+from sluicebox.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse, database_name
 from sluicebox.streaming.changes import update_customer_history, update_latest_customers, update_latest_orders
 from sluicebox.streaming.payments import update_daily_payments, update_distinct_payments, update_payment_matches
 from sluicebox.streaming.revenue import update_monthly_revenue, update_revenue_kpis
@@ -50,6 +50,8 @@ FEED_REPORTS = _by_name(
     sketches.feed_profile,
     sketches.hot_ids,
     customers.identity_groups,
+    prices.price_history,
+    prices.point_in_time_prices,
 )
 STAR_REPORTS = _by_name(
     revenue.measures_by_month,
@@ -124,25 +126,35 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Run Spark SQL on the stored tables, which are named like prod_gold_fact_orders."""
+    """Run Spark SQL on the stored tables, which are named like prod_gold.fact_orders or prod_gold_fact_orders."""
+    if not warehouse.spark.catalog.databaseExists(database_name(warehouse.environment, GOLD)):
+        warehouse.publish()
     register_views(warehouse)
     return warehouse.spark.sql(args.statement)
 
 
 def _register(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Point the catalog at the current gold tables, under names like prod_gold.fact_orders."""
-    register_gold_tables(warehouse)
+    """Publish the current tables in a catalog other than the one that the updates ran with."""
+    warehouse.publish()
+
+
+def _access(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Show the users who may see customers' addresses, after any changes to that list."""
+    if args.load:
+        access.store_allow_list(warehouse, warehouse.spark.read.csv(args.load, header=True))
+    for change, users in ((access.grant, args.grant), (access.revoke, args.revoke)):
+        for user in users:
+            change(warehouse, user)
+    return access.allow_list(warehouse)
 
 
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Write one wide, masked table of payments, split by order month, and print its folder."""
-    target = Table(warehouse.spark, args.target)
-    exports.export_star(StoredStar(warehouse), target)
-    print(target.folder())
+    """Replace a folder by one wide, masked table of payments, split by order month."""
+    exports.export_star(StoredStar(warehouse), args.target)
 
 
 def _sample(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Write a masked share of the customers and all that belongs to them as a new landing folder."""
+    """Write a masked share of the customers and all that belongs to them as a landing folder."""
     exports.export_sample(StoredStar(warehouse), args.target, args.share)
 
 
@@ -162,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     pipeline.add_argument(
         "--folder", nargs=2, action="append", default=[], metavar=("FEED", "NAME"), help="a folder with another name"
     )
-    pipeline.add_argument("--allow-list", help="a table with the email of each user who may see addresses")
+    pipeline.add_argument("--allow-list", help="a table of emails to use instead of the stored allow-list")
     pipeline.add_argument("--user", help="whom masked_customers is for; by default the session's user")
     pipeline.add_argument("--success-label", default=PUBLISHED_SUCCESS_LABEL, help="pass SUCCESS for a real rate")
     pipeline.add_argument("--reject-if-missing", choices=["all", "any"], default="all", help="of an order's parents")
@@ -190,6 +202,10 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--day", type=date.fromisoformat, default=date.today(), help="models learn from before it")
     command("sql", _sql, result).add_argument("statement")
     command("register", _register)
+    allowed = command("access", _access, result)
+    allowed.add_argument("--load", metavar="CSV", help="replace the list by the email column of this file")
+    allowed.add_argument("--grant", nargs="+", default=[], metavar="USER")
+    allowed.add_argument("--revoke", nargs="+", default=[], metavar="USER")
     command("export", _export).add_argument("target")
     sample = command("sample", _sample)
     sample.add_argument("target")

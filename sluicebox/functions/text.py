@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 EMAIL_SUFFIXES = (".com", ".in", ".net")
 
 
+def quoted(name: str) -> str:
+    """A name as SQL must spell it. It may come from a file header and hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
-    """The column with exactly this name, which may come from a file header and hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def text_lower(text: Column) -> Column:
@@ -46,10 +51,8 @@ def mask_email(email: Column) -> Column:
 
 
 # The same mask for people who write SQL.
-MASK_EMAIL_FUNCTION = """
-CREATE OR REPLACE TEMPORARY FUNCTION mask_email(email STRING) RETURNS STRING
-RETURN CASE
+MASK_EMAIL_SQL = """CASE
     WHEN contains(email, '@') THEN left(email, 1) || '***@' || substring_index(email, '@', -1)
     WHEN email IS NOT NULL THEN '***'
-END
-"""
+END"""
+MASK_EMAIL_FUNCTION = f"CREATE OR REPLACE TEMPORARY FUNCTION mask_email(email STRING) RETURN {MASK_EMAIL_SQL}"

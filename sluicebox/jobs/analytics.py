@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.jobs.common import feed_star, publish, whole_feeds
 from sluicebox.plans.star import LatestCopyStar
-from sluicebox.reports import customers, payments, revenue, sketches
+from sluicebox.reports import customers, payments, prices, revenue, sketches
 
 
 def payment_success_rate_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +71,8 @@ def approx_buyers(spark: SparkSession, data_dir: str, root: str | None = None) -
     """Store a sketch of the buyers of each month and category, and estimate every subtotal from those."""
     stored = publish("buyer_sketches", sketches.buyer_sketches(feed_star(spark, data_dir)), root)
     return sketches.buyers_with_subtotals(stored)
+
+
+def point_in_time_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order at the price in force on its date, so that a price change does not discard a product's orders."""
+    return prices.point_in_time_prices(whole_feeds(spark, data_dir))

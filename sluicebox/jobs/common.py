@@ -24,8 +24,8 @@ AUDITOR = "auditor@staff.example.com"
 
 
 def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
-    """The warehouse at ``root``, or else a new one in scratch space."""
-    return Warehouse(spark, root or scratch_folder(spark, "warehouse"))
+    """The warehouse at ``root``, or else a new one in scratch space, whose tables stay out of the catalog."""
+    return Warehouse(spark, root or scratch_folder(spark, "warehouse"), named=bool(root))
 
 
 def whole_feeds(spark: SparkSession, data_dir: str) -> WholeFeeds:

@@ -9,7 +9,6 @@ from sluicebox.plans import gold
 from sluicebox.reports.exports import export_sample, export_star
 from sluicebox.session import scratch_folder
 from sluicebox.sources.archive import Archive
-from sluicebox.sources.tables import Table
 
 
 def dim_customer(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -53,7 +52,7 @@ def masked_on_read(
 
 def star_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write each payment with its order, product and masked customer, split by order month, for reporting tools."""
-    return export_star(feed_star(spark, data_dir), Table(spark, target or scratch_folder(spark, "star_export")))
+    return export_star(feed_star(spark, data_dir), target or scratch_folder(spark, "star_export"))
 
 
 def sample_environment(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

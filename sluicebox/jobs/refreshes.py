@@ -53,7 +53,7 @@ def restart_after_stop(spark: SparkSession, data_dir: str, stop_after: str = "or
     replay = archive.replay_files(FEEDS.values(), UPDATE_CUTOFFS)
 
     def start() -> Pipeline:
-        return Pipeline(Warehouse(spark, root), replay.landing, archive.allow_list(), ANALYST)
+        return Pipeline(Warehouse(spark, root, named=False), replay.landing, archive.allow_list(), ANALYST)
 
     def stop(stored: str) -> None:
         if stored == stop_after:
@@ -112,7 +112,7 @@ def environment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     }
 
     def run(environment: str) -> DataFrame:
-        warehouse = Warehouse(spark, root, environment)
+        warehouse = Warehouse(spark, root, environment, named=False)
         Pipeline(warehouse, landings[environment](), archive.allow_list(), ANALYST).update()
         totals = control_totals(warehouse)
         return totals.select(F.lit(environment).alias("environment"), "dataset", "row_count", "total")

@@ -1,21 +1,28 @@
-"""Merge changes into a stored table by key, rewriting only the files that hold a changed key.
+"""Merge changes into a stored table by key, rewriting only the key ranges that hold a changed key.
 
-Large tables are written in key ranges, so changes to recent ids leave the files of old ids alone. The table
-switches to the result in one step, and skips a micro-batch that it already holds. Keys must not be null.
+A table has at most 1,024 ranges, so what the application tracks does not grow with it. Consecutive ids share a
+range, which lets changes to recent ids leave those of old ids alone. The table switches to the result in one
+step, and skips a micro-batch that it already holds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from sluicebox.operators.dedup import distinct_keys, latest_per_key
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.ordering import with_previous
-from sluicebox.operators.pruning import narrow_to
-from sluicebox.operators.skew import SplitKey, fits_broadcast, split_key
-from sluicebox.session import materialize
-from sluicebox.sources.tables import Table, stored_file
+from sluicebox.operators.skew import SplitKey, split_key
+from sluicebox.session import cached
+from sluicebox.sources.tables import KEY_RANGE, Table
+
+# Blocks of 2**25 ids are dealt to the ranges in turn. Stored tables depend on both numbers.
+_RANGES = 1024
+_BLOCK_BITS = 25
+# After this many partial writes the table is written whole, which bounds the folders that a reader lists.
+_MOST_PATCHES = 64
 
 
 def upsert_latest(
@@ -25,12 +32,11 @@ def upsert_latest(
 
     There is no history and no delete. Any batching, order or repetition of the changes gives the same table.
     """
-    if table.holds(batch_no):
-        return
-    changes = _reduce_if_large(changes, keys, sequence_by)
-    stored, untouched = _split_files(table, changes, keys)
-    rows = _in_ranges_if_large(stored.unionByName(changes, allowMissingColumns=True), keys)
-    table.replace(latest_per_key(rows, keys, sequence_by), batch_no, keep=untouched)
+
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return latest_per_key(stored.unionByName(new, allowMissingColumns=True), keys, sequence_by)
+
+    _merge_ranges(table, changes, keys[0], merge, batch_no)
 
 
 def merge_history(table: Table, changes: DataFrame, key: str, seen_at: str, batch_no: int | None = None) -> None:
@@ -38,17 +44,14 @@ def merge_history(table: Table, changes: DataFrame, key: str, seen_at: str, batc
 
     Of the changes with one key and time, the one that is greatest in the other columns counts, from left to right.
     """
-    if table.holds(batch_no):
-        return
-    sighting = [key, "valid_from"]
-    changes = _reduce_if_large(changes.withColumnRenamed(seen_at, "valid_from"), sighting, [])
-    stored, untouched = _split_files(table, changes, [key])
-    changed, split = distinct_keys(changes, key), split_key(stored.select(key).union(changes.select(key)), key)
 
-    earlier = lookup(stored, changed, split, "left_semi").select(*changes.columns)
-    rebuilt = _with_periods(latest_per_key(changes.union(earlier), sighting, []), split)
-    rows = rebuilt.unionByName(lookup(stored, changed, split, "left_anti"), allowMissingColumns=True)
-    table.replace(_in_ranges_if_large(rows, sighting), batch_no, keep=untouched)
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        changed, split = distinct_keys(new, key), split_key(stored.select(key).union(new.select(key)), key)
+        earlier = lookup(stored, changed, split, "left_semi").select(*new.columns)
+        rebuilt = _with_periods(latest_per_key(new.union(earlier), [key, "valid_from"], []), split)
+        return rebuilt.unionByName(lookup(stored, changed, split, "left_anti"), allowMissingColumns=True)
+
+    _merge_ranges(table, changes.withColumnRenamed(seen_at, "valid_from"), key, merge, batch_no)
 
 
 def read_history(table: Table) -> DataFrame:
@@ -69,23 +72,26 @@ def _with_periods(sightings: DataFrame, key: SplitKey) -> DataFrame:
     return versions.unionByName(repeats.withColumn("valid_to", F.col("valid_from")))
 
 
-def _reduce_if_large(changes: DataFrame, keys: Sequence[str], sequence_by: Sequence[str]) -> DataFrame:
-    """Store only the winning changes, so that they are computed once and no range gets all copies of a hot key."""
-    return changes if fits_broadcast(changes) else materialize(latest_per_key(changes, keys, sequence_by), "changes")
-
-
-def _in_ranges_if_large(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows if fits_broadcast(rows) else rows.repartitionByRange(*keys)
-
-
-def _split_files(table: Table, changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, set[str]]:
-    """The rows of the table's files that hold a changed key, and the names of its other files."""
-    if not table.exists():
-        return changes.limit(0), set()
-    stored = table.read()
-    if fits_broadcast(stored):
-        return stored, set()
-    places = narrow_to(stored.select(*keys, stored_file().alias("_file")), changes, keys[0])
-    hits = places.join(changes, list(keys), "left_semi")
-    touched = {row["_file"] for row in hits.select("_file").distinct().collect()}
-    return table.read_files(touched), set(table.files()) - touched
+def _merge_ranges(
+    table: Table, changes: DataFrame, key: str, merge: Callable[[DataFrame, DataFrame], DataFrame], batch_no: int | None
+) -> None:
+    """Replace the ranges that ``changes`` touch by ``merge`` of their stored rows and the changes."""
+    if table.holds(batch_no):
+        return
+    with cached(changes):
+        key_range = _key_range(changes, key)
+        touched = {number for (number,) in changes.select(key_range).distinct().collect()}
+        stored = table.read() if table.exists() else changes.limit(0)
+        if touched:
+            in_part = table.exists() and bool(table.key_ranges().keys() - touched) and table.patches() < _MOST_PATCHES
+            merged = merge(table.read_ranges(touched) if in_part else stored, changes).withColumn(KEY_RANGE, key_range)
+            # Rebalancing gives a small range one file and splits a large one over many tasks.
+            table.replace_ranges(merged.hint("rebalance", KEY_RANGE), batch_no, keep_others=in_part)
+        elif not table.exists():
+            table.replace(merge(stored, changes), batch_no)
+
+
+def _key_range(rows: DataFrame, key: str) -> Column:
+    """Keys that are not integers have no order that changes follow, so they are spread by their hash."""
+    number = F.col(key).cast("bigint") if isinstance(rows.schema[key].dataType, IntegralType) else F.xxhash64(key)
+    return F.coalesce(F.pmod(F.shiftright(number, _BLOCK_BITS), F.lit(_RANGES)), F.lit(0))

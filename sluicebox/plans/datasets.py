@@ -79,7 +79,8 @@ def _upsert_customers(pipeline: "Pipeline") -> None:
 
 
 def _mask_customers(pipeline: "Pipeline") -> None:
-    masked = gold.masked_customers(pipeline.read("dim_customer"), pipeline.allow_list, pipeline.user)
+    allow_list = pipeline.warehouse.access.read_if_exists() if pipeline.allow_list is None else pipeline.allow_list
+    masked = gold.masked_customers(pipeline.read("dim_customer"), allow_list, pipeline.user)
     pipeline.table("masked_customers").replace(masked)
 
 

@@ -29,7 +29,7 @@ class Pipeline:
     """Takes the feeds in ``landing`` to the datasets of ``warehouse``. All progress is kept in the warehouse.
 
     * ``allow_list`` and ``user``: ``masked_customers`` shows addresses in clear only if the user, by default
-      the session's, is on the list.
+      the session's, is on the list, by default the one that the environment has stored.
     * ``success_label``: the payment status that ``payment_success_rate`` counts.
     * ``reject_if_missing``: whether a sound order is quarantined only if it lacks ``all`` its parents, or ``any``.
     * ``datasets``: those that this environment maintains. If the feeds land as ``FeedTables``, the bronze

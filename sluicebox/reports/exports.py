@@ -11,7 +11,7 @@ from sluicebox.plans.feeds import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS
 from sluicebox.plans.star import Star
 from sluicebox.reports.common import per_feed
 from sluicebox.session import in_parallel
-from sluicebox.sources.tables import Table
+from sluicebox.sources.files import replacing
 
 # The dialect in which feeds land, so that a written sample can be loaded like any landing folder.
 _CSV_DIALECT = {
@@ -26,8 +26,8 @@ _BLANK_FIELD = " "
 _HASH_BUCKETS = 1_000_000
 
 
-def export_star(star: Star, target: Table) -> DataFrame:
-    """Replace ``target`` by one wide row per payment, in a folder per order month. Returns the stored rows."""
+def export_star(star: Star, target: str) -> DataFrame:
+    """Replace the folder ``target`` by one wide row per payment, split by order month. Returns the stored rows."""
     rows = star.payments_of(star.orders(PRODUCTS, CUSTOMERS)).select(
         "payment_id",
         "order_id",
@@ -44,16 +44,17 @@ def export_star(star: Star, target: Table) -> DataFrame:
         "payment_method",
         (F.col("amount") * F.col("quantity")).alias("revenue"),
     )
-    # Rebalancing gives a quiet month one file and splits a busy one over many tasks.
-    target.replace(rows.hint("rebalance", "month"), partition_by="month")
-    return target.read().select(*rows.columns)
+    with replacing(rows.sparkSession, target) as staged:
+        # Rebalancing gives a quiet month one file and splits a busy one over many tasks.
+        rows.hint("rebalance", "month").write.parquet(staged, partitionBy="month")
+    return rows.sparkSession.read.schema(rows.schema).parquet(target).select(*rows.columns)
 
 
 def export_sample(star: Star, folder: str, share: float = 0.1) -> DataFrame:
-    """Write a ``share`` of the customers, with all their orders, payments and products, as a new landing folder.
+    """Write a ``share`` of the customers, with all their orders, payments and products, as a landing folder.
 
-    Customers are chosen by a hash of their id, so the same ones are drawn every time. Returns the ``feed``
-    and ``id`` of each written row.
+    Customers are chosen by a hash of their id, so the same ones are drawn every time, and a rerun replaces the
+    four feeds' folders. Returns the ``feed`` and ``id`` of each written row.
     """
     chosen = F.pmod(F.xxhash64("customer_id"), F.lit(_HASH_BUCKETS)) < share * _HASH_BUCKETS
     customers = star.customers().where(chosen).withColumn("email", mask_email(F.col("email")))
@@ -62,7 +63,8 @@ def export_sample(star: Star, folder: str, share: float = 0.1) -> DataFrame:
     def write(sample: tuple[Feed, DataFrame]) -> tuple[Feed, DataFrame]:
         feed, rows = sample
         rows, path = _as_sent(rows, feed), f"{folder}/{feed.name}"
-        rows.write.csv(path, emptyValue=_BLANK_FIELD, **_CSV_DIALECT)
+        with replacing(spark, path) as staged:
+            rows.write.csv(staged, emptyValue=_BLANK_FIELD, **_CSV_DIALECT)
         return feed, spark.read.csv(path, rows.schema, multiLine=True, **_CSV_DIALECT)
 
     written = dict(in_parallel(spark, write, [(CUSTOMERS, customers), (ORDERS, star.orders().where(chosen))]))

@@ -3,15 +3,19 @@
 from collections.abc import Iterable, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.measures import stable_sum
+from sluicebox.functions.text import column_named
 from sluicebox.operators.joins import union_all
 from sluicebox.plans.datasets import DATASETS, KPIS, PUBLISHED
+from sluicebox.plans.feeds import CUSTOMERS, FEEDS
 from sluicebox.plans.kpis import as_sheet
+from sluicebox.plans.silver import CURRENT_CUSTOMERS
 from sluicebox.session import in_parallel, small_frame
-from sluicebox.sources.warehouse import GOLD, Warehouse
+from sluicebox.sources.csv_lines import header_names, stored_name
+from sluicebox.sources.warehouse import GOLD, Warehouse, database_name
 
 
 def control_totals(warehouse: Warehouse, updates: Sequence[int] = (), datasets: Iterable[str] = PUBLISHED) -> DataFrame:
@@ -34,6 +38,35 @@ def control_totals(warehouse: Warehouse, updates: Sequence[int] = (), datasets:
     return listed.join(totals, "state", "left").fillna(0, ["row_count"]).drop("state")
 
 
+def totals_by_name(spark: SparkSession, environment: str) -> DataFrame:
+    """The control totals that a reader of the catalog gets, with the ``added_columns`` that hold any value."""
+    declared = {
+        table: set(columns)
+        for feed in FEEDS.values()
+        for table, columns in (
+            (feed.raw_table, feed.raw_columns),
+            (feed.clean_table, feed.columns),
+            (feed.rejected_table, feed.columns),
+        )
+    } | {CURRENT_CUSTOMERS: set(CUSTOMERS.columns)}
+
+    def totals(name: str) -> DataFrame:
+        dataset = DATASETS[name]
+        rows = spark.sql(f"SELECT * FROM {database_name(environment, dataset.layer)}.{name}")
+        added = sorted(set(header_names(rows)) - declared[name]) if name in declared else []
+        filled = (F.when(F.count(column_named(stored_name(column))) > 0, column) for column in added)
+        control = F.col(dataset.control_column) if dataset.control_column else F.lit(None)
+        return rows.agg(
+            F.lit(name).alias("dataset"),
+            F.lit(dataset.layer).alias("layer"),
+            F.count("*").alias("row_count"),
+            stable_sum(control.cast("double")).alias("total"),
+            F.nullif(F.concat_ws(";", *filled), F.lit("")).alias("added_columns"),
+        )
+
+    return union_all(in_parallel(spark, totals, PUBLISHED))
+
+
 def kpi_sheet(warehouse: Warehouse) -> DataFrame:
     """All eight stored KPIs as ``kpi``, ``item`` and ``value``, as the last finished update left them."""
     return as_sheet({name: warehouse.read(GOLD, name) for name in KPIS})

@@ -1,4 +1,4 @@
-"""Give the tables of a warehouse names that SQL can use. They show the state after its last finished update."""
+"""Give the tables of a warehouse names for one session alone, which leaves the shared catalog as it is."""
 
 from sluicebox.functions.text import MASK_EMAIL_FUNCTION
 from sluicebox.session import in_parallel
@@ -6,7 +6,7 @@ from sluicebox.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 
 def register_views(warehouse: Warehouse) -> list[str]:
-    """Offer each table to this session as ``<environment>_<layer>_<table>``, along with ``mask_email``."""
+    """Offer each table, as of the last finished update, as ``<environment>_<layer>_<table>``, and ``mask_email``."""
 
     def register(table: tuple[str, str]) -> str:
         view = "_".join([warehouse.environment, *table])
@@ -15,18 +15,3 @@ def register_views(warehouse: Warehouse) -> list[str]:
 
     warehouse.spark.sql(MASK_EMAIL_FUNCTION)
     return in_parallel(warehouse.spark, register, warehouse.stored_tables(BRONZE, SILVER, GOLD))
-
-
-def register_gold_tables(warehouse: Warehouse) -> None:
-    """Point the catalog's ``<environment>_gold.<table>`` at each current gold table, for tools that share it.
-
-    The tables are external, so the catalog never owns or removes their files.
-    """
-    spark, database = warehouse.spark, f"`{warehouse.environment}_{GOLD}`"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for layer, name in warehouse.stored_tables(GOLD):
-        table, folder = f"{database}.{name}", warehouse.table(layer, name).folder(as_of=warehouse.finished_updates)
-        if spark.catalog.tableExists(table):
-            spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)
-        else:
-            spark.catalog.createTable(table, folder, "parquet")

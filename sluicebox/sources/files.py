@@ -1,5 +1,9 @@
 """Watch, list and move folders, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -59,3 +63,18 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a new path to write to, which takes the place of ``folder`` once the writing has succeeded.
+
+    Nothing is deleted: what the folder held is kept beside it, as ``_<name>-replaced-<id>``.
+    """
+    fs = FileSystem(spark, folder)
+    parent, _, name = fs.absolute(folder).rpartition("/")
+    staged, replaced = (f"{parent}/_{name}-{role}-{uuid.uuid4().hex[:12]}" for role in ("staged", "replaced"))
+    yield staged
+    if fs.exists(folder):
+        fs.move(folder, replaced)
+    fs.move(staged, f"{parent}/{name}")

@@ -8,6 +8,8 @@ Every write goes to a hidden folder and is renamed into the table once Spark has
 The name records which micro-batch the write came from, so a replayed batch is recognised and skipped.
 Nothing is overwritten or deleted: a reader keeps a complete table while it is being replaced. A table has
 one writer at a time and, like a streaming checkpoint, needs a file system that renames atomically.
+
+A keyed table has a subfolder per key range in each write, and the latest write of a range is the one that counts.
 """
 
 import re
@@ -22,9 +24,12 @@ from pyspark.sql.types import StructType
 from sluicebox.session import no_rows
 from sluicebox.sources.files import FileSystem, file_stream
 
-_WRITE_NAME = re.compile(r"_write=(\d+)-update(\d+)-batch(\d+)-(append|replace)")
+KEY_RANGE = "_range"
+
+_WRITE_NAME = re.compile(r"_write=(\d+)-update(\d+)-batch(\d+)-(append|replace|ranges|patch)")
 _STAGED_NAME = re.compile(r"_staged-(\d+)-\w+")
-_KEPT_FILES = "_kept_files.txt"
+# The modes of the writes that leave nothing of earlier ones.
+_WHOLE_TABLE = ("replace", "ranges")
 
 
 class Write(NamedTuple):
@@ -40,11 +45,6 @@ class Write(NamedTuple):
         return f"_write={self.number:06d}-update{self.update_no}-batch{self.batch_no}-{self.mode}"
 
 
-def stored_file() -> Column:
-    """For rows straight from ``Table.read``: the row's file, as ``Table.files`` names it."""
-    return F.substring_index("_metadata.file_path", "/", -2)
-
-
 def stored_in_update() -> Column:
     """For rows straight from ``Table.read`` or ``Table.stream``: the number of the update that wrote the row."""
     return F.substring_index(F.substring_index("_metadata.file_path", "-update", -1), "-", 1).cast("int")
@@ -82,8 +82,8 @@ class Table:
 
         The columns are those of the latest write. Writers only ever add columns, which are null in older rows.
         """
-        live = self._live(as_of)
-        return self._scan([*self._kept_files(live[0]), *(write.name for write in live)], live[-1].name)
+        folders = self.folders(as_of)
+        return self._scan(folders, folders[-1])
 
     def read_if_exists(self) -> DataFrame | None:
         return self.read() if self.exists() else None
@@ -98,59 +98,72 @@ class Table:
         folders = [folder for _, folder in self._partitions(values, after_batch)]
         return self._scan(folders, folders[-1]) if folders else None
 
-    def folder(self, as_of: int | None = None) -> str:
-        """Where other tools find a table that is always replaced as a whole."""
-        return f"{self.path}/{self._live(as_of)[-1].name}"
-
-    def files(self) -> list[str]:
-        """The data files that make up an unpartitioned table, relative to its folder."""
-        return sorted("/".join(path.split("/")[-2:]) for path in self.read().inputFiles())
-
-    def read_files(self, files: Iterable[str]) -> DataFrame:
-        """The rows of some of the table's ``files``."""
-        return self._scan(files, self._live()[-1].name)
+    def read_ranges(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of some key ranges of a keyed table."""
+        ranges = self.key_ranges()
+        return self._scan([ranges[number] for number in numbers if number in ranges], [*ranges.values()][-1])
+
+    def key_ranges(self, as_of: int | None = None) -> dict[int, str]:
+        """The current folder of each key range, oldest first; nothing unless the table is keyed."""
+        latest = {}
+        for write in reversed(self._live(as_of)):
+            for name in self._fs.names(f"{self.path}/{write.name}") if write.mode in ("ranges", "patch") else ():
+                if name.startswith(KEY_RANGE):
+                    latest.setdefault(int(name.partition("=")[2]), f"{write.name}/{name}")
+        return dict(reversed(latest.items()))
+
+    def patches(self) -> int:
+        """How many writes have replaced only some key ranges since the table was last written whole."""
+        return sum(write.mode == "patch" for write in self._live())
+
+    def folders(self, as_of: int | None = None) -> list[str]:
+        """The folders under ``path`` that make up the table, oldest first."""
+        return [*self.key_ranges(as_of).values()] or [write.name for write in self._live(as_of)]
+
+    def schema_of(self, folder: str) -> StructType:
+        """The columns of one of the table's folders."""
+        if folder not in self._schemas:
+            self._schemas[folder] = self.spark.read.parquet(f"{self.path}/{folder}").schema
+        return self._schemas[folder]
 
     def stream(self) -> DataFrame:
         """The rows of a table that is only ever appended to, as a stream."""
-        return file_stream(self.spark).schema(self._schema_of(self._live()[-1].name)).parquet(self.path)
+        return file_stream(self.spark).schema(self.schema_of(self._live()[-1].name)).parquet(self.path)
 
     def append(self, rows: DataFrame, batch_no: int | None = None, partition_by: str | None = None) -> None:
         """Add rows, unless they come from a micro-batch that the table already holds."""
-        self._write(rows, "append", batch_no, (), partition_by)
+        self._write(rows, "append", batch_no, partition_by)
+
+    def replace(self, rows: DataFrame, batch_no: int | None = None) -> None:
+        """Like ``append``, but the table keeps none of its present rows."""
+        self._write(rows, "replace", batch_no, None)
 
-    def replace(
-        self, rows: DataFrame, batch_no: int | None = None, keep: Collection[str] = (), partition_by: str | None = None
-    ) -> None:
-        """Like ``append``, but of the table's present ``files`` only those in ``keep`` stay part of it."""
-        self._write(rows, "replace", batch_no, keep, partition_by)
+    def replace_ranges(self, rows: DataFrame, batch_no: int | None, keep_others: bool) -> None:
+        """Replace the key ranges that occur in the ``KEY_RANGE`` column of ``rows``, of which there must be some."""
+        self._write(rows, "patch" if keep_others else "ranges", batch_no, KEY_RANGE)
 
     def take_partitions(self, source: "Table", value: str) -> None:
         """Append the ``value`` partition of each newer write of ``source``, by moving its folder here."""
         for write, folder in source._partitions([value], self.last_batch()):
-            schema = source._schema_of(folder)
+            schema = source.schema_of(folder)
             self._schemas[self._publish(f"{source.path}/{folder}", "append", write.batch_no)] = schema
 
     def superseded(self, as_of: int) -> list[str]:
         """The folders of writes that were replaced, or that failed, by the end of update ``as_of``."""
         oldest = self._live(as_of)[0]
-        in_use = {file.partition("/")[0] for file in self._kept_files(oldest)}
-        replaced = [write.name for write in self.writes() if write < oldest and write.name not in in_use]
+        replaced = [write.name for write in self.writes() if write < oldest]
         staged = filter(None, map(_STAGED_NAME.fullmatch, self._fs.names(self.path)))
         failed = [name[0] for name in staged if int(name[1]) <= as_of]
         return [f"{self.path}/{name}" for name in replaced + failed]
 
     def _live(self, as_of: int | None = None) -> list[Write]:
-        """The last replacement and the appends after it."""
+        """The last write of the whole table, and those after it."""
         writes = [write for write in self.writes() if as_of is None or write.update_no <= as_of]
         if not writes:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        start = max((index for index, write in enumerate(writes) if write.mode == "replace"), default=0)
+        start = max((index for index, write in enumerate(writes) if write.mode in _WHOLE_TABLE), default=0)
         return writes[start:]
 
-    def _kept_files(self, write: Write) -> list[str]:
-        listing = f"{self.path}/{write.name}/{_KEPT_FILES}"
-        return self._fs.read_text(listing).splitlines() if write.mode == "replace" and self._fs.exists(listing) else []
-
     def _partitions(self, values: Collection[str], after_batch: int) -> list[tuple[Write, str]]:
         return [
             (write, f"{write.name}/{name}")
@@ -160,24 +173,15 @@ class Table:
             if name.partition("=")[2] in values
         ]
 
-    def _schema_of(self, folder: str) -> StructType:
-        if folder not in self._schemas:
-            self._schemas[folder] = self.spark.read.parquet(f"{self.path}/{folder}").schema
-        return self._schemas[folder]
-
     def _scan(self, names: Iterable[str], latest: str) -> DataFrame:
-        schema, paths = self._schema_of(latest), [f"{self.path}/{name}" for name in names]
+        schema, paths = self.schema_of(latest), [f"{self.path}/{name}" for name in names]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def _write(
-        self, rows: DataFrame, mode: str, batch_no: int | None, keep: Collection[str], partition_by: str | None
-    ) -> None:
+    def _write(self, rows: DataFrame, mode: str, batch_no: int | None, partition_by: str | None) -> None:
         if self.holds(batch_no):
             return
         staged = f"{self.path}/_staged-{self._current_update()}-{uuid.uuid4().hex}"
         rows.write.parquet(staged, partitionBy=partition_by)
-        if keep:
-            self._fs.write_text(f"{staged}/{_KEPT_FILES}", "\n".join(sorted(keep)))
         name = self._publish(staged, mode, batch_no)
         self._schemas[name] = rows.schema
         if partition_by:

@@ -3,32 +3,54 @@
     <root>/<environment>/generation-0001/{bronze,silver,gold,state}/<table>
                                         /checkpoints/<stream>
                                         /updates/<number>
+    <root>/<environment>/access
 
 Environments share nothing. A full refresh builds the next generation beside the current one, which
 stays readable until the new one has finished its first update.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluicebox.session import in_parallel
 from sluicebox.sources.files import FileSystem
 from sluicebox.sources.tables import Table
+from sluicebox.sources.views import publish_customers_by_reader, publish_table
 
 BRONZE, SILVER, GOLD, STATE = LAYERS = ("bronze", "silver", "gold", "state")
 _GENERATION = "generation-"
 
 
-class Warehouse:
-    """Opens an environment: by default its latest generation that has finished an update."""
+def database_name(environment: str, layer: str) -> str:
+    """The database of the catalog in which an environment's layer is published, such as ``prod_gold``."""
+    return re.sub(r"\W", "_", f"{environment}_{layer}", flags=re.ASCII)
+
 
-    def __init__(self, spark: SparkSession, root: str, environment: str = "prod", generation: int | None = None):
+class Warehouse:
+    """Opens an environment: by default its latest generation that has finished an update.
+
+    Unless ``named`` is false, each update ends by publishing the tables as ``<environment>_<layer>.<table>``.
+    The allow-list ``access`` belongs to no generation, so it outlasts a full refresh.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        environment: str = "prod",
+        generation: int | None = None,
+        named: bool = True,
+    ):
         self.spark = spark
         self.environment = environment
+        self.named = named
         self._fs = FileSystem(spark, root)
         self.root = self._fs.absolute(root)
+        self.access = Table(spark, f"{self.root}/{environment}/access")
         self._tables: dict[tuple[str, str], Table] = {}
         self.generation = generation or max(filter(self._finished_updates, self._generations()), default=1)
         self.path = self._folder(self.generation)
@@ -64,10 +86,27 @@ class Warehouse:
         yield update_no
         self._fs.write_text(f"{self.path}/updates/{update_no}", datetime.now(timezone.utc).isoformat())
         self.finished_updates = update_no
+        self.publish()
+
+    def publish(self) -> None:
+        """Point the catalog at the bronze, silver and gold tables as the last finished update left them.
+
+        Gold also gets the allow-list as it is now, and the customers as each reader may see them.
+        """
+        if not self.named:
+            return
+        databases = {layer: self._database(layer) for layer in (BRONZE, SILVER, GOLD)}
+
+        def publish(table: tuple[str, str]) -> None:
+            layer, name = table
+            publish_table(self.table(layer, name), f"{databases[layer]}.{name}", as_of=self.finished_updates)
+
+        in_parallel(self.spark, publish, self.stored_tables(*databases))
+        self._publish_access(databases[GOLD])
 
     def next_generation(self) -> "Warehouse":
         """The same environment without tables or progress."""
-        return Warehouse(self.spark, self.root, self.environment, max(self._generations(), default=0) + 1)
+        return Warehouse(self.spark, self.root, self.environment, max(self._generations(), default=0) + 1, self.named)
 
     def superseded(self) -> list[str]:
         """Earlier generations and replaced or failed writes, for a retention job to clear once readers are done."""
@@ -76,6 +115,19 @@ class Warehouse:
             folders += self.table(layer, name).superseded(as_of=self.finished_updates)
         return folders
 
+    def _publish_access(self, gold: str) -> None:
+        if self.access.exists():
+            publish_table(self.access, f"{gold}.access")
+        else:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {gold}.access AS SELECT '' AS email WHERE false")
+        if self.table(GOLD, "dim_customer").exists(as_of=self.finished_updates):
+            publish_customers_by_reader(self.spark, gold)
+
+    def _database(self, layer: str) -> str:
+        database = database_name(self.environment, layer)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        return database
+
     def _folder(self, generation: int) -> str:
         return f"{self.root}/{self.environment}/{_GENERATION}{generation:04d}"
 

@@ -1,7 +1,6 @@
 """What leaves the warehouse is whole, masked and readable by others."""
 
 import math
-from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -11,19 +10,18 @@ from sluicebox.jobs.gold import sample_environment
 from sluicebox.plans.datasets import with_upstream
 from sluicebox.plans.feeds import FEEDS
 from sluicebox.reports.exports import export_sample, export_star
-from sluicebox.sources.tables import Table
 from tests.compare import assert_same_rows, expected, rows_of, values_of
 
 
-def test_the_wide_export_is_split_by_month_masked_and_replaced(spark, small_shop, tmp_path):
-    target = Table(spark, str(tmp_path))
-    for _ in range(2):
-        stored = export_star(StoredStar(small_shop.warehouse), target)
+def test_the_wide_export_is_split_by_month_masked_and_replaced(spark, small_shop, awkward_archive, tmp_path):
+    target = tmp_path / "export"
+    export_star(feed_star(spark, awkward_archive), str(target))
+    stored = export_star(StoredStar(small_shop.warehouse), str(target))
     assert rows_of(stored, "payment_id", "revenue") == [(500, 4000), (501, 100), (502, 40), (503, 0)]
 
-    latest = Path(target.folder())
-    assert sorted(folder.name for folder in latest.glob("month=*")) == ["month=2024-01", "month=2024-02"]
-    assert set(pq.read_table(latest)["masked_email"].to_pylist()) == {"a***@example.com", "b***@example.in"}
+    assert rows_of(spark.read.parquet(str(target)), *stored.columns) == rows_of(stored)
+    assert sorted(folder.name for folder in target.glob("month=*")) == ["month=2024-01", "month=2024-02"]
+    assert set(pq.read_table(target)["masked_email"].to_pylist()) == {"a***@example.com", "b***@example.in"}
 
 
 def test_a_sample_holds_a_tenth_of_the_customers_and_all_that_belongs_to_them(spark, data_root):
@@ -42,7 +40,8 @@ def test_a_sample_holds_a_tenth_of_the_customers_and_all_that_belongs_to_them(sp
 
 
 def test_a_sample_loads_back_unchanged_but_for_the_addresses(spark, warehouse, awkward_archive, tmp_path):
-    export_sample(feed_star(spark, awkward_archive), str(tmp_path / "sample"), share=1.0)
+    for share in (0.5, 1.0):
+        export_sample(feed_star(spark, awkward_archive), str(tmp_path / "sample"), share)
     landing = CsvFolders(f"{tmp_path}/sample/{{feed}}")
     pipeline = Pipeline(warehouse, landing, datasets=with_upstream(["payments_clean"]))
     pipeline.update()

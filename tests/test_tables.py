@@ -4,6 +4,7 @@ import os
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 from sluicebox import Warehouse
 from sluicebox.operators.upsert import merge_history, read_history, upsert_latest
 from sluicebox.session import scratch_folder, small_frame
-from sluicebox.sources.catalog import register_gold_tables
 from sluicebox.sources.tables import Table
 from sluicebox.sources.warehouse import GOLD
 from tests.compare import rows_of, values_of
 
 CHANGE = "id bigint, version int, value string"
+BLOCK = 2**25
 
 
 def test_a_replayed_batch_is_skipped(spark, tmp_path):
@@ -35,7 +36,7 @@ def test_a_failed_write_leaves_the_last_table_readable(spark, tmp_path):
     table.replace(spark.range(5, 6), batch_no=2)
     assert values_of(table.read(), "id") == [5]
     in_use = {str(folder) for folder in tmp_path.iterdir()} - set(table.superseded(as_of=1))
-    assert in_use == {table.folder()}
+    assert in_use == {f"{table.path}/{folder}" for folder in table.folders()}
 
 
 def test_a_missing_table_is_an_error(spark, tmp_path):
@@ -57,12 +58,11 @@ def test_readers_see_only_finished_updates(spark, warehouse):
     assert [Path(folder).name for folder in after.superseded()] == [table.writes()[0].name]
 
 
-def test_the_catalog_follows_each_registered_update(spark, tmp_path):
+def test_the_catalog_follows_each_update(spark, tmp_path):
     warehouse = Warehouse(spark, os.path.relpath(tmp_path / "our shop"))
     for size in (1, 3):
         with warehouse.update():
             warehouse.table(GOLD, "figures").replace(spark.range(size))
-        register_gold_tables(warehouse)
         assert spark.table("prod_gold.figures").count() == spark.newSession().table("prod_gold.figures").count() == size
 
 
@@ -83,20 +83,45 @@ def test_upserts_do_not_depend_on_batching_order_or_repetition(any_size, tmp_pat
     assert rows_of(table.read()) == list({row[0]: row for row in ranked}.values())
 
 
-def test_an_upsert_rewrites_only_the_files_of_changed_keys(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.files.maxRecordsPerFile", 100)
-    table = Table(session, str(tmp_path))
-    upsert_latest(table, session.range(800).selectExpr("id", "1 AS version", "'old' AS value"), ["id"], ["version"])
-    before = set(table.files())
+@pytest.fixture
+def keyed(large, tmp_path):
+    """A table with a hundred ids in each of eight key ranges."""
+    table = Table(large, str(tmp_path))
+    rows = large.range(800).selectExpr(f"id div 100 * {BLOCK} + id % 100 AS id", "1 AS version", "'old' AS value")
+    upsert_latest(table, rows, ["id"], ["version"], batch_no=1)
+    return table
 
-    for change in ((790, 2, "new"), (900, 1, "added")):
-        upsert_latest(table, small_frame(session, [change], CHANGE), ["id"], ["version"])
-    reopened = Table(session, str(tmp_path))
-    assert len(before - set(reopened.files())) == 1 < len(before)
+
+def upsert(table, batch_no, *changes):
+    upsert_latest(table, small_frame(table.spark, changes, CHANGE), ["id"], ["version"], batch_no)
+
+
+def test_an_upsert_rewrites_only_the_ranges_of_changed_keys(large, keyed):
+    before, changes = set(keyed.folders()), [(7 * BLOCK, 2, "new"), (9 * BLOCK, 1, "added")]
+    for batch_no, change in enumerate(changes, 2):
+        upsert(keyed, batch_no, change)
+    reopened = Table(large, keyed.path)
+    assert len(before - set(reopened.folders())) == 1 < len(before)
     assert reopened.read().count() == 801
-    assert rows_of(reopened.read().where("value != 'old'")) == [(790, 2, "new"), (900, 1, "added")]
+    assert rows_of(reopened.read().where("value != 'old'")) == changes
+
+
+def test_a_stopped_upsert_leaves_the_table_readable_and_a_replay_changes_nothing(keyed):
+    with mock.patch.object(Table, "_publish", side_effect=ConnectionError), pytest.raises(ConnectionError):
+        upsert(keyed, 2, (0, 2, "new"))
+    assert values_of(keyed.read(), "value") == ["old"] * 800
+    for _ in range(2):
+        upsert(keyed, 2, (0, 2, "new"))
+    assert values_of(keyed.read(), "value") == ["new"] + ["old"] * 799
+    assert len(keyed.writes()) == 2
+
+
+def test_a_much_patched_table_is_written_whole_again(keyed, monkeypatch):
+    monkeypatch.setattr("sluicebox.operators.upsert._MOST_PATCHES", 1)
+    for batch_no in (2, 3):
+        upsert(keyed, batch_no, (batch_no * BLOCK, 2, "new"))
+    assert len(keyed.superseded(as_of=1)) == 2
+    assert values_of(keyed.read(), "value") == ["new"] * 2 + ["old"] * 798
 
 
 def test_a_late_change_splits_a_version_in_the_history(any_size, tmp_path):
