@@ -152,7 +152,7 @@ def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     picked = wanted.select(document_key().alias("document"), F.col("numbers").alias("pos"), texts.alias("line"))
     lines = picked.select("document", F.inline(F.arrays_zip("pos", "line")))
     trimmed = lines.select(F.struct("document", "pos").alias("place"), F.btrim("line", F.lit(_PADDING)).alias("line"))
-    return settle(trimmed, "similar-lines")
+    return settle(trimmed.distinct(), "similar-lines")
 
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
