@@ -1,7 +1,10 @@
 """Take a raw corpus to packed training sequences in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the corpus folder. All but
-the last return the columns of ``documents``. Run it with ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
+the last return the columns of ``documents`` and any others, whatever their names. Every stage reads whole texts of
+any length, and gives no rows for no documents.
+
+Run it with ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
 
 import argparse
@@ -22,28 +25,44 @@ SEQUENCE_TOKENS = 4096
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop the documents that are clearly in none of them."""
+    """Learn the languages of the labelled documents, and drop the documents that are not clearly in one of them.
+
+    Null and letterless texts go, as do ties between languages, and everything if no document has a ``lang``.
+    Rows are judged by their text alone, so those with a null or repeated id, or a null ``lang``, can stay.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier line, and the documents that have no other. ``n_chars`` follows."""
+    """Remove lines within one edit of an earlier line, and the documents that have no other. ``n_chars`` follows.
+
+    Null and blank texts stay as they are. A null id counts as the earliest, and rows equal in id and text fare alike.
+    """
     shortened = drop_repeated_lines(docs, max_edits=1)
     return shortened.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else shortened
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest document of each group whose SimHashes are linked within three bits."""
+    """Keep the earliest document of each group whose SimHashes are linked within three bits.
+
+    Null and blank texts are one group. A null id counts as the earliest, and of repeated rows only one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Null and blank texts stay. Rows are judged by their text alone, whatever their ids.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window_words=10)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ``ids``, their checksum and its place in a sequence."""
+    """One row per piece of a document, with its token ``ids``, their checksum and its place in a sequence.
+
+    A null or blank text is the end-of-document id alone. Rows with a null or repeated id are each packed.
+    """
     pieces = cut_into_pieces(docs, SEQUENCE_TOKENS)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
