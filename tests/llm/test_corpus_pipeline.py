@@ -25,7 +25,7 @@ PLANTED = [
 
 
 def write_corpus(spark, folder, rows):
-    full = [(doc_id, text, "xx" if doc_id % 2 else None, None, len(text or "")) for doc_id, text in rows]
+    full = [(doc_id, text, "xx" if doc_id else None, None, len(text) if text else None) for doc_id, text in rows]
     docs = small_frame(spark, full, "doc_id bigint, text string, lang string, source string, n_chars bigint")
     with_clashes(docs, "score", "fingerprint", "spans").write.parquet(str(folder / "documents.parquet"))
     small_frame(spark, [(1, QUESTION)], "item_id bigint, text string").write.parquet(str(folder / "benchmark.parquet"))
@@ -64,3 +64,19 @@ def test_everything_that_is_kept_is_packed(steps):
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        ("language_id", [None, 3, 3]),
+        ("line_dedup", [None, 1, 2, 3, 3]),
+        ("simhash_near_dedup", [None, 1, 3]),
+        ("benchmark_decontamination", [None, 1, 2, 3, 3]),
+        ("best_fit_packing", [None, 1, 2, 3, 3]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, stage, kept):
+    folder = write_corpus(spark, tmp_path, [(None, prose(0, 30)), (1, None), (2, ""), *[(3, prose(3, 30))] * 2])
+    result = dict(corpus_pipeline.STAGES)[stage](spark, read_table(spark, folder, "documents"), folder)
+    assert values_of(result, "doc_id") == kept
