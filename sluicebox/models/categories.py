@@ -3,11 +3,12 @@
 The model is a table of word counts that is joined to the products, so its vocabulary may be of any size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.measures import stable_sum
 from sluicebox.operators.joins import lookup
+from sluicebox.operators.ordering import top_per_group
 from sluicebox.plans.feeds import UNKNOWN
 from sluicebox.plans.star import Star
 from sluicebox.session import materialize
@@ -17,12 +18,16 @@ from sluicebox.session import materialize
 _SMOOTHING = 20.0
 # This clue leads to the commonest category alone, the only one that can win without any evidence.
 _ANY_PRODUCT = "any product"
+_PRICE_BAND = "price band "
+
+
+def _price_band() -> Column:
+    return F.concat(F.lit(_PRICE_BAND), F.floor(2 * F.log1p("price")).cast("string"))
 
 
 def _clues(products: DataFrame, *always: str) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all("product_name", F.lit(r"[\p{L}\p{N}]+"), 0))
-    price_band = F.concat(F.lit("price band "), F.floor(2 * F.log1p("price")).cast("string"))
-    return products.withColumn("clue", F.explode(F.concat(words, F.array(price_band, *map(F.lit, always)))))
+    return products.withColumn("clue", F.explode(F.concat(words, F.array(_price_band(), *map(F.lit, always)))))
 
 
 def _learn(training: DataFrame) -> DataFrame:
@@ -37,6 +42,23 @@ def _learn(training: DataFrame) -> DataFrame:
     return model.select("clue", F.col("category").alias("candidate"), F.log("share").alias("prior"), "evidence")
 
 
+def _score(products: DataFrame, model: DataFrame) -> DataFrame:
+    """The ``score`` of each category that can win for a product.
+
+    Those are the ones that share a word with it, and the one that does best on its price band alone. A band
+    occurs in nearly every category, so its evidence is looked up only for these candidates.
+    """
+    is_band = F.col("clue").startswith(_PRICE_BAND)
+    best_first = [F.desc(F.col("prior") + F.col("evidence")), F.desc("candidate")]
+    leaders = top_per_group(model.where(is_band), "clue", best_first, 1, "rank").drop("rank")
+    leads = model.where(~is_band).union(leaders.withColumn("evidence", F.lit(0.0)))
+    clues = _clues(products, _ANY_PRODUCT).select("product_id", _price_band().alias("band"), "clue")
+    of_band = model.where(is_band).select(F.col("clue").alias("band"), "candidate", F.col("evidence").alias("of_band"))
+    weighed = lookup(clues, leads, "clue").join(of_band, ["band", "candidate"], "left")
+    score = F.max("prior") + stable_sum("evidence") + F.coalesce(F.max("of_band"), F.lit(0.0))
+    return weighed.groupBy("product_id", "candidate").agg(score.alias("score"))
+
+
 def suggest_categories(star: Star, hold_out_every: int = 5) -> DataFrame:
     """A ``predicted_category`` for each product whose category is unknown or blank.
 
@@ -48,9 +70,7 @@ def suggest_categories(star: Star, hold_out_every: int = 5) -> DataFrame:
     products = materialize(star.products().withColumn("held_out", held_out), "products")
     wanted = products.where(F.col("held_out") | ~labelled)
 
-    model = _learn(products.where(labelled & ~F.col("held_out")))
-    weighed = lookup(_clues(wanted, _ANY_PRODUCT).select("product_id", "clue"), model, "clue")
-    scores = weighed.groupBy("product_id", "candidate").agg((F.max("prior") + stable_sum("evidence")).alias("score"))
+    scores = _score(wanted, materialize(_learn(products.where(labelled & ~F.col("held_out"))), "category-model"))
     winner = F.max(F.struct("score", "candidate"))["candidate"]
     best = scores.groupBy("product_id").agg(winner.alias("predicted_category"))
     return wanted.select("product_id", "category", "held_out").join(best, "product_id", "left")

@@ -36,7 +36,7 @@ def upsert_latest(
     def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
         return latest_per_key(stored.unionByName(new, allowMissingColumns=True), keys, sequence_by)
 
-    _merge_ranges(table, changes, keys[0], merge, batch_no)
+    merge_ranges(table, changes, keys[0], merge, batch_no)
 
 
 def merge_history(table: Table, changes: DataFrame, key: str, seen_at: str, batch_no: int | None = None) -> None:
@@ -51,7 +51,7 @@ def merge_history(table: Table, changes: DataFrame, key: str, seen_at: str, batc
         rebuilt = _with_periods(latest_per_key(new.union(earlier), [key, "valid_from"], []), split)
         return rebuilt.unionByName(lookup(stored, changed, split, "left_anti"), allowMissingColumns=True)
 
-    _merge_ranges(table, changes.withColumnRenamed(seen_at, "valid_from"), key, merge, batch_no)
+    merge_ranges(table, changes.withColumnRenamed(seen_at, "valid_from"), key, merge, batch_no)
 
 
 def read_history(table: Table) -> DataFrame:
@@ -59,20 +59,7 @@ def read_history(table: Table) -> DataFrame:
     return table.read().where("valid_to IS DISTINCT FROM valid_from")
 
 
-def _with_periods(sightings: DataFrame, key: SplitKey) -> DataFrame:
-    """Add ``valid_to``. A sighting that changed nothing gets an empty period instead of being dropped.
-
-    A late change can land just before such a sighting, which then starts a version after all.
-    """
-    values = F.struct(*(name for name in sightings.columns if name not in (key.column, "valid_from")))
-    compared = with_previous(sightings, key, ["valid_from"], values, "_previous")
-    unchanged = values.eqNullSafe(F.col("_previous"))
-    starts, repeats = (compared.where(wanted).drop("_previous") for wanted in (~unchanged, unchanged))
-    versions = with_previous(starts, key, [F.desc("valid_from")], F.col("valid_from"), "valid_to")
-    return versions.unionByName(repeats.withColumn("valid_to", F.col("valid_from")))
-
-
-def _merge_ranges(
+def merge_ranges(
     table: Table, changes: DataFrame, key: str, merge: Callable[[DataFrame, DataFrame], DataFrame], batch_no: int | None
 ) -> None:
     """Replace the ranges that ``changes`` touch by ``merge`` of their stored rows and the changes."""
@@ -91,6 +78,19 @@ def _merge_ranges(
             table.replace(merge(stored, changes), batch_no)
 
 
+def _with_periods(sightings: DataFrame, key: SplitKey) -> DataFrame:
+    """Add ``valid_to``. A sighting that changed nothing gets an empty period instead of being dropped.
+
+    A late change can land just before such a sighting, which then starts a version after all.
+    """
+    values = F.struct(*(name for name in sightings.columns if name not in (key.column, "valid_from")))
+    compared = with_previous(sightings, key, ["valid_from"], values, "_previous")
+    unchanged = values.eqNullSafe(F.col("_previous"))
+    starts, repeats = (compared.where(wanted).drop("_previous") for wanted in (~unchanged, unchanged))
+    versions = with_previous(starts, key, [F.desc("valid_from")], F.col("valid_from"), "valid_to")
+    return versions.unionByName(repeats.withColumn("valid_to", F.col("valid_from")))
+
+
 def _key_range(rows: DataFrame, key: str) -> Column:
     """Keys that are not integers have no order that changes follow, so they are spread by their hash."""
     number = F.col(key).cast("bigint") if isinstance(rows.schema[key].dataType, IntegralType) else F.xxhash64(key)

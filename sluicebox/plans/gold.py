@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.joins import lookup
 from sluicebox.operators.masking import mask_unless_allowed
 from sluicebox.plans.feeds import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS
 
@@ -30,9 +29,9 @@ def with_amounts(orders: DataFrame) -> DataFrame:
 
 
 def fact_orders(orders_clean: DataFrame, products_clean: DataFrame) -> DataFrame:
-    """Each clean order, priced with its product's price."""
+    """Each clean order, priced with its product's price. Adaptive execution splits a hot product in this join."""
     orders, prices = orders_clean.select(*ORDERS.raw_columns), products_clean.select("product_id", "price")
-    return with_amounts(lookup(orders, prices, "product_id")).select(
+    return with_amounts(orders.join(prices, "product_id")).select(
         "order_id", "order_date", "customer_id", "product_id", "quantity", "unit_price", "total_amount", "status"
     )
 

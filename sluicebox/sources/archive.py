@@ -16,9 +16,6 @@ from sluicebox.sources.csv_lines import first_filled_line
 from sluicebox.sources.files import FileSystem
 from sluicebox.sources.landing import CsvFolders, FeedTables
 
-_FEWEST_LINES_PER_PART = 5_000
-_MOST_LINES_PER_PART = 5_000_000
-
 
 @dataclass(frozen=True)
 class Replay:
@@ -116,15 +113,14 @@ class Archive:
         return replay.landing
 
 
-def split_into_parts(lines: DataFrame, lines_per_part: int | None = None) -> DataFrame:
+def split_into_parts(lines: DataFrame, lines_per_part: int = 500_000) -> DataFrame:
     """Give each archived line a ``part`` of its file, such that every part, in ``line_no`` order, is a headered file.
 
-    Each part ends up in one task, and by default is an eighth of a task's share. A whole file is only ever
-    gathered as one row per part. All lines of a file get its earliest ``landed_at``.
+    Each part ends up in one task. A whole file is only ever gathered as one row per part. All lines of a file get
+    its earliest ``landed_at``.
     """
     tasks = shuffle_partitions(lines.sparkSession)
-    size = lines_per_part or min(max(lines.count() // (8 * tasks), _FEWEST_LINES_PER_PART), _MOST_LINES_PER_PART)
-    lines = lines.withColumn("part", F.floor(F.col("line_no") / size))
+    lines = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
     parts = lines.groupBy("file_path", "part").agg(
         F.min("landed_at").alias("landed_at"), F.min("line_no").alias("opening"), first_filled_line().alias("header")
     )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from sluicebox.functions.measures import month_key, stable_sum
 from sluicebox.operators.aggregates import sum_by
 from sluicebox.operators.pruning import narrow_to
+from sluicebox.operators.upsert import merge_ranges
 from sluicebox.plans import kpis
-from sluicebox.plans.feeds import ORDERS, PAYMENTS, PRODUCTS
+from sluicebox.plans.feeds import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS
 from sluicebox.sources.tables import Table, stored_in_update
 from sluicebox.sources.warehouse import GOLD, SILVER, STATE, Warehouse
 from sluicebox.streaming.trigger import maintain
@@ -19,14 +20,16 @@ from sluicebox.streaming.trigger import maintain
 def update_revenue_kpis(warehouse: Warehouse) -> Table:
     """Publish the five revenue KPIs as one sheet, joining only the payments that are new in the clean table.
 
-    The figures are those of the gold tables, which can then be rebuilt less often than feeds land.
+    The figures are those of the gold tables, which can then be rebuilt less often than feeds land. Of the
+    running totals, only the key ranges of the customers who have paid are rewritten.
     """
 
+    def add_up(so_far: DataFrame, new: DataFrame) -> DataFrame:
+        return sum_by(so_far.unionByName(new), *kpis.REVENUE_GRAINS, revenue="revenue")
+
     def add(rollup: Table, payments: DataFrame, batch_no: int | None) -> None:
         revenue = kpis.revenue_rollup(_orders_of(payments, warehouse), payments)
-        if rollup.exists():
-            revenue = sum_by(revenue.unionByName(rollup.read()), *kpis.REVENUE_GRAINS, revenue="revenue")
-        rollup.replace(revenue, batch_no)
+        merge_ranges(rollup, revenue, CUSTOMERS.key, add_up, batch_no)
 
     accepted = warehouse.table(SILVER, PAYMENTS.clean_table).stream().select("order_id", "amount", "payment_status")
     rollup = maintain(warehouse, STATE, "running_revenue", accepted, add).read()
