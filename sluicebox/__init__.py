@@ -6,4 +6,4 @@ from sluicebox.sources.landing import CsvFolders, FeedTables
 from sluicebox.sources.warehouse import Warehouse
 
 __all__ = ["CsvFolders", "FeedTables", "Pipeline", "StoredStar", "Warehouse"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"
