@@ -17,9 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.llm.frames import Annotator, annotate, readable_text, settle, slices, unused_name
+from sluicebox.llm.frames import Annotator, annotate, document_key, readable_text, settle, slices, unused_name
 from sluicebox.llm.spans import replace_spans
 from sluicebox.llm.words import HashSet, Words
+from sluicebox.operators.joins import union_all
 
 _SPANS = "array<struct<start: int, end: int, first_word: int, n_words: int>>"
 _FINDINGS = {"n_words": "bigint", "n_hit": "bigint", "item_ids": "array<string>", "spans": _SPANS}
@@ -48,7 +49,7 @@ def with_contamination(
     item id is listed once; an item without an id hits, but is not listed. An empty benchmark hits nothing.
 
     A benchmark with more than ``broadcast_bytes`` of text is dealt into parts of about that size, each of which
-    takes one pass over the documents. A part takes about six times its size in a task's memory.
+    takes one pass over the documents, and their hits are joined. A part takes about six times its size in memory.
     """
     found = unused_name(docs, "found")
     scanned = _scan(docs, benchmark, found, window_words, broadcast_bytes)
@@ -78,19 +79,28 @@ def cut_contaminated(
 
 
 def _scan(docs: DataFrame, benchmark: DataFrame, found: str, window_words: int, broadcast_bytes: int) -> DataFrame:
-    """Add the findings as the struct ``found``. The pass for each part adds to those of the parts before it."""
+    """Add the findings as the struct ``found``. Further parts store just their hits, which the last pass takes in."""
     items = benchmark.select(F.col("item_id").cast("string"), readable_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
-    parts = ceil((size or 1) / broadcast_bytes)
+    parts, key = ceil((size or 1) / broadcast_bytes), unused_name(docs, "key")
     findings = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _FINDINGS.items())}>"
-    scanned = docs.withColumn(found, F.lit(None).cast(findings))
-    for part in range(parts):
+    unscanned = docs.withColumn(found, F.lit(None).cast(findings))
+
+    def scan_for(part: int, rows: DataFrame) -> DataFrame:
         fetched = items.where(F.pmod(F.hash("item_id", "text"), F.lit(parts)) == part).toArrow()
         windows = docs.sparkSession.sparkContext.broadcast(tuple(_windows_of(fetched, window_words)))
         inputs = [readable_text(), F.col(found)["item_ids"], F.col(found)["spans"]]
-        so_far = settle(scanned, "scanned") if part else scanned
-        scanned = annotate(so_far, partial(_scanner, windows), f"{found} {findings}", inputs)
-    return scanned
+        return annotate(rows, partial(_scanner, windows), f"{found} {findings}", inputs)
+
+    def hits_of(part: int) -> DataFrame:
+        hit = scan_for(part, unscanned).where(F.col(found)["n_hit"] > 0)
+        return settle(hit.select(document_key().alias(key), f"{found}.*"), "benchmark-hits")
+
+    if parts == 1:
+        return scan_for(0, unscanned)
+    merged = F.struct(*(F.flatten(F.collect_set(name)).alias(name) for name in ("item_ids", "spans")))
+    earlier = union_all(map(hits_of, range(1, parts))).groupBy(key).agg(merged.alias(found))
+    return scan_for(0, docs.join(earlier, document_key() == F.col(key), "left").drop(key))
 
 
 def _windows_of(items: pa.Table, window_words: int) -> _Windows:
