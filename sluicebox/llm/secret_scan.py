@@ -25,7 +25,7 @@ _ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20
 _SHORTEST_ASSIGNED = 6
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX_KEY = "[0-9a-f]{24,}"
-_CANDIDATE = "[A-Za-z0-9+/_-]{20,}"
+_CANDIDATE = "[A-Za-z0-9+/_-]{{{shortest},}}"
 
 # P-values are rounded up to a grid on a log scale, so that their histogram is small. Evidence counts its steps.
 _STEPS_PER_E = 20
@@ -33,18 +33,23 @@ _MOST_EVIDENCE = 50 * _STEPS_PER_E
 _LENGTH_CLASSES_PER_DOUBLING = 2
 
 
-def with_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
+def with_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, shortest: int = 20) -> DataFrame:
     """Add ``secrets``: spans with their ``kind``, by start and then in the order of ``KINDS``.
 
-    They are the ``pattern_spans``, and as kind ``random`` each run of 20 or more of ``[A-Za-z0-9+/_-]`` that
-    passes for random and is not one of those spans already. The documents are read twice and never shuffled.
+    They are the ``pattern_spans``, and as kind ``random`` each run of ``shortest`` or more of ``[A-Za-z0-9+/_-]``
+    that passes for random and is not one of those spans already. The documents are read twice and never shuffled.
 
     Whole texts are scanned, and ids play no part. A null or empty text has no spans, and no documents give no
     rows. Repeated rows get the same spans, and a repeated candidate counts once towards the thresholds.
     """
-    text, cutoffs = readable_text(), dismissal_cutoffs(docs, false_discovery_rate)
-    spans = let(pattern_spans(text), lambda known: _in_order(F.concat(known, _random_spans(text, cutoffs, known))))
-    return with_fields(docs, F.struct(spans.alias("secrets")), ["secrets"])
+    if shortest < 2:
+        raise ValueError("the tests need candidates of at least two characters")
+    text, cutoffs = readable_text(), dismissal_cutoffs(docs, false_discovery_rate, shortest)
+
+    def with_random(known: Column) -> Column:
+        return _in_order(F.concat(known, _random_spans(text, shortest, cutoffs, known)))
+
+    return with_fields(docs, F.struct(let(pattern_spans(text), with_random).alias("secrets")), ["secrets"])
 
 
 def redact_secrets(scanned: DataFrame, placeholder: str = "[SECRET]") -> DataFrame:
@@ -71,9 +76,9 @@ def pattern_spans(text: Column) -> Column:
     return _in_order(F.concat(assigned, whole_matches(ACCESS, _ACCESS_KEY), whole_matches(HEX, _HEX_KEY)))
 
 
-def dismissal_cutoffs(docs: DataFrame, false_discovery_rate: float) -> dict[str, int]:
+def dismissal_cutoffs(docs: DataFrame, false_discovery_rate: float, shortest: int = 20) -> dict[str, int]:
     """For each encoding and class of lengths in which any candidate is dismissed, the least evidence that takes."""
-    found = F.explode(F.regexp_extract_all(readable_text(), F.lit(_CANDIDATE), 0))
+    found = F.explode(F.regexp_extract_all(readable_text(), F.lit(_CANDIDATE.format(shortest=shortest)), 0))
     candidates = docs.select(found.alias("candidate")).distinct()
     histogram = candidates.select(F.inline(F.array(_assess(F.col("candidate"))))).groupBy("stratum", "evidence").count()
     stratum = Window.partitionBy("stratum")
@@ -96,7 +101,7 @@ def _assess(candidate: Column) -> Column:
     )
 
 
-def _random_spans(text: Column, cutoffs: Mapping[str, int], known: Column) -> Column:
+def _random_spans(text: Column, shortest: int, cutoffs: Mapping[str, int], known: Column) -> Column:
     cutoff_of = F.create_map(*map(F.lit, chain(*cutoffs.items()))).cast("map<string, double>")
 
     def stands(verdict: Column) -> Column:
@@ -109,7 +114,8 @@ def _random_spans(text: Column, cutoffs: Mapping[str, int], known: Column) -> Co
     def unpacked(number: Column) -> Column:
         return _span(RANDOM, F.shiftright(number, 32).cast("int"), number.bitwiseAND(2**32 - 1).cast("int"))
 
-    random = F.filter(find_matches(text, _CANDIDATE), lambda found: let(_assess(found["match"]), stands))
+    candidates = find_matches(text, _CANDIDATE.format(shortest=shortest))
+    random = F.filter(candidates, lambda found: let(_assess(found["match"]), stands))
     return F.transform(F.array_except(F.transform(random, packed), F.transform(known, packed)), unpacked)
 
 
