@@ -1,13 +1,13 @@
 """Combine DataFrames, with joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.skew import SplitKey, fits_broadcast, split_key
+from sluicebox.operators.skew import SplitKey, fits_broadcast, split_key, split_pairs
+from sluicebox.session import shuffle_partitions
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,8 +29,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | SplitKey, how: str = "i
 
 def join_many(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
     """Inner join of two inputs that may each repeat a key any number of times."""
-    by_left = split_key(left, column)
-    by_right = replace(split_key(right, column).without(by_left.hot), lane_column="_right_lane")
+    by_left, by_right = split_pairs(left, right, column)
+    keys = [*by_left.columns, *by_right.columns[1:]]
     left = by_right.replicate(by_left.scatter(left))
     right = by_left.replicate(by_right.scatter(right))
-    return left.join(right, [*by_left.columns, *by_right.columns[1:]]).drop(by_left.lane_column, by_right.lane_column)
+    if by_left.hot or by_right.hot:
+        # Adaptive execution goes by the size of the inputs, and would merge the lanes again.
+        left, right = (side.repartition(shuffle_partitions(side.sparkSession), *keys) for side in (left, right))
+    return left.join(right, keys).drop(by_left.lane_column, by_right.lane_column)

@@ -6,8 +6,9 @@ ordinary key, and one of several for a hot key. Results never depend on which ke
 """
 
 from collections import defaultdict
-from collections.abc import Collection
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
+from itertools import repeat
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,11 +61,6 @@ class SplitKey:
         """Whether the row's key is one of the hot values. Never null."""
         return self._is_among(self.hot)
 
-    def without(self, values: Collection) -> "SplitKey":
-        """The same key, with ``values`` treated as ordinary."""
-        kept = {value: lanes for value, lanes in self._lanes_by_value().items() if value not in values}
-        return replace(self, hot=tuple(kept), lanes=tuple(kept.values()))
-
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Put each row of a hot key in one of its lanes.
 
@@ -87,12 +83,9 @@ class SplitKey:
         lanes = F.sequence(F.lit(0), self._lane_count() - 1)
         return rows.withColumn(self.lane_column, F.explode(lanes)).hint("merge")
 
-    def _lanes_by_value(self) -> dict:
-        return dict.fromkeys(self.hot, self.lanes) if isinstance(self.lanes, int) else dict(zip(self.hot, self.lanes))
-
     def _lane_count(self) -> Column:
         values_by_lanes = defaultdict(list)
-        for value, lanes in self._lanes_by_value().items():
+        for value, lanes in zip(self.hot, repeat(self.lanes) if isinstance(self.lanes, int) else self.lanes):
             values_by_lanes[lanes].append(value)
         count = F.when(~self.is_hot(), 1)
         for lanes, values in values_by_lanes.items():
@@ -115,7 +108,7 @@ def split_keys(rows: DataFrame, *columns: str) -> dict[str, SplitKey]:
     if fits_broadcast(rows):
         return {column: SplitKey(column) for column in columns}
     spark = rows.sparkSession
-    most = min(2 * shuffle_partitions(spark), _MOST_HOT_KEYS)
+    most = _most_hot_keys(spark)
     # The constant column is counted like the others, so the highest count is the size of the sample.
     keys = rows.select(*columns, F.lit(None).alias("_any"))
     sample = keys.sample(min(1.0, _EVIDENCE / rows_per_task(spark)), seed=0)
@@ -126,9 +119,7 @@ def split_keys(rows: DataFrame, *columns: str) -> dict[str, SplitKey]:
 
     def key_of(column: str) -> SplitKey:
         hot = [row for row in commonest if row["column"] == column and row["count"] >= overload]
-        # Powers of two keep the number of different lane counts, and so the lane expression, small.
-        lanes = (1 << int(_LANES_PER_TASK * row["count"] / overload).bit_length() - 1 for row in hot)
-        return SplitKey(column, tuple(row["value"] for row in hot), tuple(lanes))
+        return _in_lanes(column, {row["value"]: row["count"] / overload for row in hot})
 
     return {column: key_of(column) for column in columns}
 
@@ -136,3 +127,31 @@ def split_keys(rows: DataFrame, *columns: str) -> dict[str, SplitKey]:
 def split_key(rows: DataFrame, key: str | SplitKey) -> SplitKey:
     """The hot values of one column, unless ``key`` has them already."""
     return key if isinstance(key, SplitKey) else split_keys(rows, key)[key]
+
+
+def split_pairs(left: DataFrame, right: DataFrame, column: str) -> tuple[SplitKey, SplitKey]:
+    """The values whose pairs in a join would overload a task: those with more rows on the left, and the others.
+
+    Few rows can make many pairs, so these are counted rather than sampled, however small the inputs are.
+    """
+    spark, most = left.sparkSession, _most_hot_keys(left.sparkSession)
+    counts = left.groupBy(column).count().join(right.groupBy(column).count(), column).toDF("value", "left", "right")
+    loads = counts.withColumn("tasks", F.col("left") / rows_per_task(spark) * F.col("right"))
+    heaviest = loads.where("tasks > 1").orderBy(F.desc("tasks")).limit(most).collect()
+    overload = max(1.0, sum(row["tasks"] for row in heaviest) / most)
+
+    def key_of(on_left: bool, lane_column: str) -> SplitKey:
+        hot = [row for row in heaviest if (row["left"] >= row["right"]) == on_left and row["tasks"] >= overload]
+        return _in_lanes(column, {row["value"]: row["tasks"] / overload for row in hot}, lane_column)
+
+    return key_of(True, "_left_lane"), key_of(False, "_right_lane")
+
+
+def _most_hot_keys(spark: SparkSession) -> int:
+    return min(2 * shuffle_partitions(spark), _MOST_HOT_KEYS)
+
+
+def _in_lanes(column: str, tasks_by_value: Mapping[object, float], lane_column: str = "_lane") -> SplitKey:
+    # Powers of two keep the number of different lane counts, and so the lane expression, small.
+    lanes = (1 << (int(_LANES_PER_TASK * tasks).bit_length() - 1) for tasks in tasks_by_value.values())
+    return SplitKey(column, tuple(tasks_by_value), tuple(lanes), lane_column)

@@ -11,7 +11,7 @@ from sluicebox.operators.dedup import REPEATED, exclude_duplicates, flag_repeats
 from sluicebox.operators.joins import join_many, lookup
 from sluicebox.operators.ordering import POSITION, top_per_group, with_position, with_previous, with_rows_before
 from sluicebox.operators.skew import SplitKey, rows_per_task, split_key
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, values_of
 
 ROWS = 12_000
 
@@ -101,6 +101,12 @@ def test_join_many_equals_a_plain_join_whichever_side_is_hot(session, skewed):
     assert_same(join_many(skewed, other, "key"), skewed.join(other, "key"))
 
 
+def test_join_many_spreads_the_many_pairs_of_small_inputs(spark):
+    left, right = (spark.range(3000, numPartitions=1).selectExpr("7 AS key", f"id AS {side}_id") for side in "ab")
+    tasks = values_of(join_many(left, right, "key").groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(tasks) == 3000**2 > 3 * max(tasks)
+
+
 def test_repeats_equal_a_count_per_key(session, skewed):
     copies = skewed.withColumn("copies", F.count("key").over(Window.partitionBy("key")))
     assert_same(sole_rows(skewed, "key"), copies.where("copies = 1").drop("copies"))
