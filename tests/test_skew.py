@@ -102,7 +102,7 @@ def test_join_many_equals_a_plain_join_whichever_side_is_hot(session, skewed):
 
 
 def test_join_many_spreads_the_many_pairs_of_small_inputs(spark):
-    left, right = (spark.range(3000, numPartitions=1).selectExpr("7 AS key", f"id AS {side}_id") for side in "ab")
+    left, right = (spark.range(3000, numPartitions=1).selectExpr("id div 3000 key", f"id {side}_id") for side in "ab")
     tasks = values_of(join_many(left, right, "key").groupBy(F.spark_partition_id()).count(), "count")
     assert sum(tasks) == 3000**2 > 3 * max(tasks)
 
