@@ -13,15 +13,17 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.llm.frames import Annotator, annotate, settle, unused_name
+from sluicebox.llm.spans import let
 from sluicebox.llm.tokenizer import ID_BYTES, read_definition, text_encoder, tokenizer_file
 from sluicebox.session import shuffle_partitions, small_frame
 
 _LANES_PER_PARTITION = 4
+# The more text is encoded at once, the more of its words are repeats. This much takes about 250 MB.
+_SLICE_BYTES = 32 << 20
 
 
 def cut_into_pieces(
@@ -34,19 +36,19 @@ def cut_into_pieces(
     ``end_id`` alone. Every row gives its own pieces, even if its id is null or repeated.
     """
     definition = read_definition(tokenizer_path or tokenizer_file("word_bpe_49k.json"))
-    ending, piece_bytes = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
+    ending, piece_bytes = F.lit(end_id.to_bytes(ID_BYTES, "little")), F.lit(capacity * ID_BYTES)
 
     def start() -> Annotator:
         encode = text_encoder(definition)
+        return lambda texts: [encode(texts)]
 
-        def pieces_of(text: bytes) -> list[bytes]:
-            ids = encode(text) + ending
-            return [ids[first : first + piece_bytes] for first in range(0, len(ids), piece_bytes)]
+    def cut(ids: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.octet_length(ids), piece_bytes)
+        return F.transform(firsts, lambda first: ids.substr(first, piece_bytes))
 
-        return lambda texts: [list(map(pieces_of, texts.cast(pa.binary()).to_pylist()))]
-
-    encoded = annotate(docs.select("doc_id", "text"), start, "pieces array<binary>")
-    return encoded.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
+    encoded = annotate(docs.select("doc_id", "text"), start, "ids binary", slice_bytes=_SLICE_BYTES)
+    pieces = F.posexplode(let(F.concat("ids", ending), cut)).alias("piece", "ids")
+    return encoded.select("doc_id", pieces).select(
         "doc_id",
         "piece",
         (F.col("piece").cast("bigint") * capacity).alias("start"),

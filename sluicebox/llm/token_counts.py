@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sluicebox.llm.frames import Annotator, annotate, readable_text, unused_name
-from sluicebox.llm.tokenizer import Memo, read_definition, spell_bytes, tokenizer_file
+from sluicebox.llm.tokenizer import read_definition, spell_bytes, tokenizer_file
 
 # The split pattern of byte-level BPE. It never looks behind, and at most two characters beyond a pre-token.
 _PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -26,6 +26,8 @@ _LOOKAHEAD = 2
 
 _DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _LEAF_PRE_TOKENS = 16
+_MOST_REMEMBERED = 650_000
+_LONGEST_REMEMBERED = 100
 _TREE = "struct<chars: array<int>, tokens: array<int>>"
 
 CountTokens = Callable[[str], int]
@@ -40,7 +42,7 @@ def with_token_trees(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     definition = read_definition(tokenizer_path or tokenizer_file(_DEFAULT_TOKENIZER))
 
     def start() -> Annotator:
-        count = _token_counter(definition)
+        count = _TokenCounts(definition).__getitem__
 
         def build(texts: pa.Array) -> tuple[list, list]:
             trees = [TokenTree.of(text, count) for text in texts.to_pylist()]
@@ -69,7 +71,7 @@ def apply_edits(trees: DataFrame, edits: Column | str = "edits", tokenizer_path:
     definition = read_definition(tokenizer_path or tokenizer_file(_DEFAULT_TOKENIZER))
 
     def start() -> Annotator:
-        count = _token_counter(definition)
+        count = _TokenCounts(definition).__getitem__
 
         def edit(text: str, stored: dict | None, changes: list | None) -> tuple | None:
             if stored is None:
@@ -153,13 +155,24 @@ class TokenTree:
                     node //= 2
 
 
-def _token_counter(definition: str) -> CountTokens:
-    tokenizer = Tokenizer.from_str(definition)
-    splitter = tokenizer.pre_tokenizer
-    if tokenizer.normalizer or not getattr(splitter, "use_regex", False) or splitter.add_prefix_space:
-        raise ValueError("token trees need a byte-level BPE tokenizer without a normalizer or a prefix space")
-    tokenize = tokenizer.model.tokenize
-    return Memo(lambda pre_token: len(tokenize(spell_bytes(pre_token.encode())))).__getitem__
+class _TokenCounts(dict):
+    """The number of tokens in each pre-token. It starts afresh when it is full, which bounds its memory."""
+
+    def __init__(self, definition: str):
+        super().__init__()
+        tokenizer = Tokenizer.from_str(definition)
+        splitter = tokenizer.pre_tokenizer
+        if tokenizer.normalizer or not getattr(splitter, "use_regex", False) or splitter.add_prefix_space:
+            raise ValueError("token trees need a byte-level BPE tokenizer without a normalizer or a prefix space")
+        self._tokenize = tokenizer.model.tokenize
+
+    def __missing__(self, pre_token: str) -> int:
+        count = len(self._tokenize(spell_bytes(pre_token.encode())))
+        if len(self) >= _MOST_REMEMBERED:
+            self.clear()
+        if len(pre_token) <= _LONGEST_REMEMBERED:
+            self[pre_token] = count
+        return count
 
 
 def _leaves(pre_tokens: list[str], per_leaf: int, count: CountTokens) -> tuple[list[int], list[int]]:

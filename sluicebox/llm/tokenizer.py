@@ -1,25 +1,29 @@
-"""Public tokenizers, made fast by encoding each distinct word once per task.
+"""Public tokenizers, made fast by encoding each distinct word of a batch once.
 
 A tokenizer's file is read where the application is submitted and travels with the tasks.
 """
 
+import codecs
 import os
-import re
+import string
 import unicodedata
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from operator import attrgetter
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-ID_BYTES = 4
+# From an array of texts to the token ids of each, as unsigned 32-bit integers in one binary value.
+Encoder = Callable[[pa.Array], pa.Array]
 
-_MOST_REMEMBERED = 650_000
-_LONGEST_REMEMBERED = 100
+ID_BYTES = 4
 
 # Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the others as U+0100 onwards.
-_INVISIBLE_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-_SPELLING = [0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 _END_OF_CYRILLIC = 0x530
 _PROBE = "It's  a Probe,\nÉtude (Σίσυφος) №42: ДАННЫЕ!! 数据 done. "
@@ -35,70 +39,68 @@ def read_definition(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-class Memo(dict):
-    """The results of ``compute`` by argument. It starts afresh when it is full, which bounds its memory."""
-
-    def __init__(self, compute: Callable):
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, key: str | bytes):
-        value = self._compute(key)
-        if len(self) >= _MOST_REMEMBERED:
-            self.clear()
-        if len(key) <= _LONGEST_REMEMBERED:
-            self[key] = value
-        return value
-
-
 def spell_bytes(pre_token: bytes) -> str:
     """A pre-token in the alphabet that a byte-level BPE model reads."""
-    return pre_token.decode("latin-1").translate(_SPELLING)
+    return codecs.charmap_decode(pre_token, "strict", _SPELLING)[0]
 
 
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its token ids, without added special tokens, as unsigned 32-bit integers.
+def text_encoder(definition: str) -> Encoder:
+    """Encode texts without adding special tokens.
 
-    A lower-casing byte-level tokenizer that marks word ends treats each word alone, so its words are remembered.
-    Any other tokenizer encodes whole texts.
+    A lower-casing byte-level tokenizer that marks word ends treats each word alone, so it is given each distinct
+    word once. Any other tokenizer encodes whole texts.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_whole(text: bytes) -> bytes:
-        return array("I", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+    def encode_whole(texts: pa.Array) -> pa.Array:
+        return _as_binary(tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
 
     if not getattr(tokenizer.model, "end_of_word_suffix", None) or tokenizer.normalizer is None:
         return encode_whole
-    encode_words = _word_encoder(tokenizer, encode_whole)
-    return encode_words if encode_words(_PROBE.encode()) == encode_whole(_PROBE.encode()) else encode_whole
+    by_words, probe = _word_encoder(tokenizer, encode_whole), pa.array([_PROBE])
+    return by_words if by_words(probe) == encode_whole(probe) else encode_whole
+
 
+def _word_encoder(tokenizer: Tokenizer, encode_whole: Encoder) -> Encoder:
+    """Most words are a stem of plain letters and perhaps punctuation. Their stems go straight to the BPE model.
 
-def _word_encoder(tokenizer: Tokenizer, encode_whole: Callable[[bytes], bytes]) -> Callable[[bytes], bytes]:
-    """Words of plain letters skip the normalizer and the pre-tokenizer, which cost more than the merges do."""
-    plain_word = re.compile(f"([{_plain_letters(tokenizer)}]+)([!-/:-@]*)").fullmatch
-    tokenize = tokenizer.model.tokenize
+    That skips the normalizer and the pre-tokenizer, which cost several times more than the merges do.
+    """
+    letters, tokenize, id_of = _plain_letters(tokenizer), tokenizer.model.tokenize, attrgetter("id")
+
+    def encode_stems(stems: pa.Array) -> pa.Array:
+        return _as_binary(map(id_of, tokenize(spell_bytes(stem))) for stem in stems.cast(pa.binary()).to_pylist())
 
-    def encode_word(word: bytes) -> bytes:
-        if word.isalpha() and word.islower():
-            return array("I", [token.id for token in tokenize(word.decode())]).tobytes()
-        parts = plain_word(word.decode())
-        if not parts:
-            return encode_whole(word)
-        letters = parts[1].lower().encode()
-        if letters != word:
-            return ids_of[letters] + ids_of[parts[2].encode()]
-        return array("I", [token.id for token in tokenize(spell_bytes(word))]).tobytes()
+    def encode_words(words: pa.Array) -> pa.Array:
+        stems, rests = pc.utf8_rtrim(words, string.punctuation), pc.utf8_ltrim(words, letters)
+        plain = pc.equal(pc.add(pc.binary_length(stems), pc.binary_length(rests)), pc.binary_length(words))
+        stems, rests = pc.if_else(plain, pc.utf8_lower(stems), ""), pc.if_else(plain, rests, words)
+        return pc.binary_join_element_wise(_once_each(encode_stems, stems), _once_each(encode_whole, rests), b"")
 
-    ids_of = Memo(encode_word)
-    return lambda text: b"".join(map(ids_of.__getitem__, text.split()))
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, _once_each(encode_words, words.values)), b"")
+
+    return encode_texts
 
 
 def _plain_letters(tokenizer: Tokenizer) -> str:
-    """The cased letters that the tokenizer does nothing to but lower-case, in the same way at the end of a word."""
-    cased = (letter for letter in map(chr, range(_END_OF_CYRILLIC)) if unicodedata.category(letter) in ("Lu", "Ll"))
-    normalize = tokenizer.normalizer.normalize_str
-    return "".join(
-        letter for letter in cased if letter.lower().isalpha() and normalize(f"a{letter}") == f"a{letter}".lower()
-    )
+    """The cased letters that the tokenizer does nothing to but lower-case as Arrow does."""
+    cased = [letter for letter in map(chr, range(_END_OF_CYRILLIC)) if unicodedata.category(letter) in ("Lu", "Ll")]
+    lowered = zip(cased, pc.utf8_lower(pa.array(cased)).to_pylist())
+    return "".join(letter for letter, lower in lowered if tokenizer.normalizer.normalize_str(letter) == lower)
+
+
+def _once_each(encode: Encoder, texts: pa.Array) -> pa.Array:
+    distinct = texts.dictionary_encode()
+    return encode(distinct.dictionary).take(distinct.indices)
+
+
+def _as_binary(encodings: Iterable[Iterable[int]]) -> pa.Array:
+    ids, offsets = array("I"), array("i", [0])
+    for encoding in encodings:
+        ids.extend(encoding)
+        offsets.append(len(ids) * ID_BYTES)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(ids)])

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -48,14 +49,15 @@ def filled_sequences(pieces, capacity):
 
 
 @settings(deadline=None, max_examples=1000)
-@given(st.lists(TRICKY | st.characters(max_codepoint=0x600), max_size=12).map("".join))
-def test_encoding_word_by_word_equals_encoding_the_whole_text(ids_of, encode, text):
-    assert encode(text.encode()) == as_bytes(ids_of(text))
+@given(st.lists(st.lists(TRICKY | st.characters(max_codepoint=0x600), max_size=12).map("".join), min_size=1))
+def test_encoding_word_by_word_equals_encoding_the_whole_texts(ids_of, encode, texts):
+    assert encode(pa.array(["skipped", *texts])[1:]).to_pylist() == [as_bytes(ids_of(text)) for text in texts]
 
 
 def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
     path, text = tokenizer_file("byte_bpe_50k.json"), "Two  words\n"
-    assert text_encoder(read_definition(path))(text.encode()) == as_bytes(Tokenizer.from_file(path).encode(text).ids)
+    encoded = text_encoder(read_definition(path))(pa.array([text]))
+    assert encoded.to_pylist() == [as_bytes(Tokenizer.from_file(path).encode(text).ids)]
 
 
 @given(st.lists(st.integers(1, 30), max_size=9), st.integers(0, 70))
