@@ -13,6 +13,7 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +23,8 @@ from sluicebox.llm.tokenizer import ID_BYTES, read_definition, text_encoder, tok
 from sluicebox.session import shuffle_partitions, small_frame
 
 _LANES_PER_PARTITION = 4
-# The more text is encoded at once, the more of its words are repeats. This much takes about 250 MB.
-_SLICE_BYTES = 32 << 20
+# The more text is encoded at once, the more of its words are repeats. This much takes about 200 MB.
+_SLICE_BYTES = 16 << 20
 
 
 def cut_into_pieces(
@@ -40,7 +41,14 @@ def cut_into_pieces(
 
     def start() -> Annotator:
         encode = text_encoder(definition)
-        return lambda texts: [encode(texts)]
+
+        def ids_of(texts: pa.Array) -> list[pa.Array]:
+            ids = encode(texts)
+            # Arrow would otherwise hold on to its working memory, even in a worker that has become idle.
+            pa.default_memory_pool().release_unused()
+            return [ids]
+
+        return ids_of
 
     def cut(ids: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.octet_length(ids), piece_bytes)
