@@ -16,6 +16,8 @@ from sluicebox.sources.csv_lines import first_filled_line
 from sluicebox.sources.files import FileSystem
 from sluicebox.sources.landing import CsvFolders, FeedTables
 
+_LINES_PER_PART = 500_000
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -113,14 +115,14 @@ class Archive:
         return replay.landing
 
 
-def split_into_parts(lines: DataFrame, lines_per_part: int = 500_000) -> DataFrame:
+def split_into_parts(lines: DataFrame) -> DataFrame:
     """Give each archived line a ``part`` of its file, such that every part, in ``line_no`` order, is a headered file.
 
     Each part ends up in one task. A whole file is only ever gathered as one row per part. All lines of a file get
     its earliest ``landed_at``.
     """
     tasks = shuffle_partitions(lines.sparkSession)
-    lines = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+    lines = lines.withColumn("part", F.floor(F.col("line_no") / _LINES_PER_PART))
     parts = lines.groupBy("file_path", "part").agg(
         F.min("landed_at").alias("landed_at"), F.min("line_no").alias("opening"), first_filled_line().alias("header")
     )

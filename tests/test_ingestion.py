@@ -91,7 +91,7 @@ def test_a_file_that_many_tasks_read_loses_only_its_header(spark, folder, tmp_pa
 
 
 def test_archived_files_that_are_restored_in_parts_load_like_whole_ones(spark, warehouse, awkward_archive, monkeypatch):
-    monkeypatch.setattr(archive, "_FEWEST_LINES_PER_PART", 100)
+    monkeypatch.setattr(archive, "_LINES_PER_PART", 100)
     archive.Archive(spark, awkward_archive).restore_files(FEEDS.values()).ingest(ORDERS, warehouse)
     assert file_ledger(warehouse, ORDERS).read().groupBy("file_name").count().agg(F.max("count")).first()[0] > 1
 
