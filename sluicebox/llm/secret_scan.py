@@ -21,10 +21,10 @@ from sluicebox.llm.spans import find_matches, let, replace_spans
 # Spans that start together are listed in this order.
 ASSIGN, ACCESS, HEX, RANDOM = KINDS = ("assign", "access", "hex", "random")
 
-_ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNED_VALUE = r"""[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*""" + _ASSIGNED_VALUE
 _SHORTEST_ASSIGNED = 6
-_ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
-_HEX_KEY = "[0-9a-f]{24,}"
+_KEYS = {ACCESS: "AKIA[A-Z0-9]{16,}", HEX: "[0-9a-f]{24,}"}
 _CANDIDATE = "[A-Za-z0-9+/_-]{{{shortest},}}"
 
 # P-values are rounded up to a grid on a log scale, so that their histogram is small. Evidence counts its steps.
@@ -68,12 +68,17 @@ def pattern_spans(text: Column) -> Column:
         value = F.regexp_extract(assignment["match"], _ASSIGNMENT, 2)
         return _span(ASSIGN, assignment["end"] - F.length(value), assignment["end"])
 
-    def whole_matches(kind: str, pattern: str) -> Column:
-        return F.transform(find_matches(text, pattern), lambda found: _span(kind, found["start"], found["end"]))
+    def whole_matches(kind: str, matches: Column) -> Column:
+        return F.transform(matches, lambda found: _span(kind, found["start"], found["end"]))
 
-    values = F.transform(find_matches(text, _ASSIGNMENT), value_of)
-    assigned = F.filter(values, lambda span: span["end"] - span["start"] >= _SHORTEST_ASSIGNED)
-    return _in_order(F.concat(assigned, whole_matches(ACCESS, _ACCESS_KEY), whole_matches(HEX, _HEX_KEY)))
+    def search(whole: Column) -> Column:
+        # Trying the names at every position is slow, and in vain for a text that assigns nothing at all.
+        assignments = find_matches(F.when(whole.rlike(_ASSIGNED_VALUE), whole).otherwise(""), _ASSIGNMENT)
+        values = F.filter(F.transform(assignments, value_of), lambda s: s["end"] - s["start"] >= _SHORTEST_ASSIGNED)
+        keys = (whole_matches(kind, find_matches(whole, pattern)) for kind, pattern in _KEYS.items())
+        return _in_order(F.concat(values, *keys))
+
+    return let(text, search)
 
 
 def dismissal_cutoffs(docs: DataFrame, false_discovery_rate: float, shortest: int = 20) -> dict[str, int]:

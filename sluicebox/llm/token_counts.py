@@ -106,7 +106,9 @@ class TokenTree:
     @classmethod
     def of(cls, text: str, count: CountTokens) -> "TokenTree":
         """The tree of a whole text."""
-        return cls(*map(_sums_over, _leaves(_PRE_TOKEN.findall(text), _LEAF_PRE_TOKENS, count)))
+        # Releasing the interpreter lock for each match would add half to the time.
+        pre_tokens = _PRE_TOKEN.findall(text, concurrent=False)
+        return cls(*map(_sums_over, _leaves(pre_tokens, _LEAF_PRE_TOKENS, count)))
 
     @property
     def total(self) -> int:
