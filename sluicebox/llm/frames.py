@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import count, pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ Annotator = Callable[..., Sequence]
 
 SLICE_BYTES = 1 << 19
 _ROW_OVERHEAD = 64
+_SAMPLED_PER_LANE = 2000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -84,20 +86,25 @@ def uniform_draw(*values: Column | str, seed: int = 0) -> Column:
 
 
 def bounded_sample(rows: DataFrame, most: int, draw: Column, per: str | None = None) -> DataFrame:
-    """The at most ``most`` rows with the lowest ``draw``: in all, or ``per`` non-null value of a column.
+    """A sample of at most ``most`` rows, by their uniform ``draw``: in all, or ``per`` non-null value of a column.
 
-    Groups are counted first and thinned out where they are read, so a large group is never gathered.
+    Groups are counted first and thinned out where they are read, so a large group is never gathered. A large
+    sample is dealt into lanes, each of which keeps its lowest draws.
     """
+    lanes = max(1, ceil(most / _SAMPLED_PER_LANE))
+    per_lane = most // lanes
     group, size, drawn, rank = (unused_name(rows, stem) for stem in ("group", "size", "draw", "rank"))
     grouped = rows.withColumn(group, F.col(per) if per else F.lit(0))
     if per:
         sized = lookup(grouped, materialize(grouped.groupBy(group).agg(F.count("*").alias(size)), "sizes"), group)
     else:
         sized = grouped.withColumn(size, F.lit(rows.count()))
-    # The margin is five standard deviations of the number of rows that pass.
-    thinned = sized.withColumn(drawn, draw).where(F.col(drawn) * F.col(size) <= most + 5 * most**0.5 + 10)
-    ranked = thinned.withColumn(rank, F.row_number().over(Window.partitionBy(group).orderBy(drawn)))
-    return ranked.where(F.col(rank) <= most).drop(group, size, drawn, rank)
+    # The margin is five standard deviations of the number of rows that reach a lane.
+    enough = lanes * (per_lane + 5 * per_lane**0.5 + 10)
+    thinned = sized.withColumn(drawn, draw).where(F.col(drawn) * F.col(size) <= enough)
+    in_lane = Window.partitionBy(group, F.pmod(F.hash(drawn), F.lit(lanes))).orderBy(drawn)
+    ranked = thinned.withColumn(rank, F.row_number().over(in_lane))
+    return ranked.where(F.col(rank) <= per_lane).drop(group, size, drawn, rank)
 
 
 def settle(rows: DataFrame, label: str) -> DataFrame:

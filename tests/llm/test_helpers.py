@@ -56,3 +56,8 @@ def test_overlapping_spans_are_replaced_as_one(spark):
     spans = F.expr("transform(array(array(0, 2), array(4, 7), array(5, 6), array(6, 8)), s -> (s[0] start, s[1] end))")
     replaced = spark.range(1).select(replace_spans(F.lit("01é3456789"), spans, "_").alias("text"))
     assert values_of(replaced, "text") == ["_é3_89"]
+
+
+def test_a_large_sample_is_full_and_a_small_table_is_taken_whole(spark):
+    sizes = [bounded_sample(spark.range(size), 6000, uniform_draw("id")).count() for size in (50_000, 900)]
+    assert sizes == [6000, 900]
