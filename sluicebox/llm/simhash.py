@@ -66,9 +66,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     prints = with_fingerprints(docs, shingle_words).select(document_key().alias(key), "fingerprint")
     groups = _least_in_group(settle(prints, "fingerprints"), key, max_distance)
     keepers = settle(groups.select(F.col("least").alias(key)).distinct(), "keepers")
-    # Dropping repeated rows and the join share one shuffle of the documents.
-    once = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return once.join(keepers.hint("shuffle_hash"), key, "left_semi").drop(key)
+    # With the key in exactly its stored type, dropping repeated rows and the join share one shuffle of the texts.
+    once = docs.withColumn(key, document_key().cast(keepers.schema[key].dataType)).dropDuplicates([key])
+    return once.join(keepers.hint("shuffle_hash"), key).drop(key)
 
 
 def covering_masks(max_distance: int, free_bits: int = _ALL_BITS) -> list[int]:

@@ -88,9 +88,11 @@ def test_odd_rows_get_the_documented_groups(large, odd_rows):
     assert all((value % 2**64, group) == (prints[doc_id], groups[doc_id]) for doc_id, value, group in found)
 
 
-def test_exactly_one_row_of_each_group_stays(spark, odd_rows):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_each_side(spark, odd_rows, capsys):
     docs = with_clashes(documents(spark, odd_rows), "fingerprint", "least")
     kept = drop_near_duplicates(docs)
+    kept.explain()
+    assert capsys.readouterr().out.count("Exchange") <= 2
     assert kept.columns == docs.columns
     assert values_of(kept, "doc_id") == [None, 0, *range(3, len(ODD_TEXTS)), 20, 30]
 
