@@ -23,18 +23,18 @@ from sluicebox.llm.tokenizer import ID_BYTES, read_definition, text_encoder, tok
 from sluicebox.session import shuffle_partitions, small_frame
 
 _LANES_PER_PARTITION = 4
-# The more text is encoded at once, the more of its words are repeats. This much takes about 200 MB.
-_SLICE_BYTES = 16 << 20
 
 
 def cut_into_pieces(
-    docs: DataFrame, capacity: int = 4096, end_id: int = 1, tokenizer_path: str | None = None
+    docs: DataFrame, capacity: int = 4096, end_id: int = 1, tokenizer_path: str | None = None, batch_mb: int = 16
 ) -> DataFrame:
     """Each document's token ids, followed by ``end_id``, as one piece, or cut every ``capacity`` ids if it has more.
 
     Returns ``doc_id``, ``piece`` from 0, the ``start`` of the piece among its document's ids, its ``length``, and
     its ``ids`` as little-endian unsigned 32-bit integers; other columns are ignored. A null or empty text is
     ``end_id`` alone. Every row gives its own pieces, even if its id is null or repeated.
+
+    ``batch_mb`` of text are encoded at once, in about twelve times as much memory. More is faster, with equal results.
     """
     definition = read_definition(tokenizer_path or tokenizer_file("word_bpe_49k.json"))
     ending, piece_bytes = F.lit(end_id.to_bytes(ID_BYTES, "little")), F.lit(capacity * ID_BYTES)
@@ -54,7 +54,7 @@ def cut_into_pieces(
         firsts = F.sequence(F.lit(1), F.octet_length(ids), piece_bytes)
         return F.transform(firsts, lambda first: ids.substr(first, piece_bytes))
 
-    encoded = annotate(docs.select("doc_id", "text"), start, "ids binary", slice_bytes=_SLICE_BYTES)
+    encoded = annotate(docs.select("doc_id", "text"), start, "ids binary", slice_bytes=batch_mb << 20)
     pieces = F.posexplode(let(F.concat("ids", ending), cut)).alias("piece", "ids")
     return encoded.select("doc_id", pieces).select(
         "doc_id",
