@@ -63,7 +63,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or blank text is the end-of-document id alone. Rows with a null or repeated id are each packed.
     """
-    pieces = cut_into_pieces(docs, SEQUENCE_TOKENS)
+    # The earlier stages' shuffles have filled the executors' heaps by now, which leaves Python less room.
+    pieces = cut_into_pieces(docs, SEQUENCE_TOKENS, batch_mb=2)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
     )
