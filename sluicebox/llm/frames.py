@@ -7,7 +7,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -21,6 +21,7 @@ Annotator = Callable[..., Sequence]
 SLICE_BYTES = 1 << 19
 _ROW_OVERHEAD = 64
 _SAMPLED_PER_LANE = 2000
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -54,6 +55,15 @@ def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
+def limit_batches(spark: SparkSession, most_mb: int = 4) -> None:
+    """From now on, have the session send Python about ``most_mb`` at a time, unless it names a size of its own.
+
+    A batch is held several times over outside the executor's heap, by the JVM and by Python. No result depends on it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, most_mb << 20)
+
+
 def annotate(
     rows: DataFrame,
     start: Callable[[], Annotator],
