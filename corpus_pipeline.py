@@ -2,7 +2,8 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the corpus folder. All but
 the last return the columns of ``documents`` and any others, whatever their names. Every stage reads whole texts of
-any length, and gives no rows for no documents.
+any length, and gives no rows for no documents. Those that send texts to Python limit the session's Arrow batches
+to 4 MB, unless it sets ``spark.sql.execution.arrow.maxBytesPerBatch`` itself.
 
 Run it with ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.llm.decontamination import drop_contaminated
-from sluicebox.llm.frames import settle
+from sluicebox.llm.frames import limit_batches, settle
 from sluicebox.llm.language import fit_languages, keep_identified
 from sluicebox.llm.line_dedup import drop_repeated_lines
 from sluicebox.llm.packing import cut_into_pieces, pack
@@ -30,6 +31,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null and letterless texts go, as do ties between languages, and everything if no document has a ``lang``.
     Rows are judged by their text alone, so those with a null or repeated id, or a null ``lang``, can stay.
     """
+    limit_batches(spark)
     return keep_identified(docs, fit_languages(docs))
 
 
@@ -47,6 +49,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and blank texts are one group. A null id counts as the earliest, and of repeated rows only one stays.
     """
+    limit_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -55,6 +58,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and blank texts stay. Rows are judged by their text alone, whatever their ids.
     """
+    limit_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window_words=10)
 
 
@@ -63,6 +67,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or blank text is the end-of-document id alone. Rows with a null or repeated id are each packed.
     """
+    limit_batches(spark)
     # The earlier stages' shuffles have filled the executors' heaps by now, which leaves Python less room.
     pieces = cut_into_pieces(docs, SEQUENCE_TOKENS, batch_mb=2)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS).select(
