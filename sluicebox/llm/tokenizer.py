@@ -9,6 +9,7 @@ import string
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 from operator import attrgetter
 from pathlib import Path
 
@@ -44,11 +45,13 @@ def spell_bytes(pre_token: bytes) -> str:
     return codecs.charmap_decode(pre_token, "strict", _SPELLING)[0]
 
 
+@lru_cache(maxsize=1)
 def text_encoder(definition: str) -> Encoder:
     """Encode texts without adding special tokens.
 
     A lower-casing byte-level tokenizer that marks word ends treats each word alone, so it is given each distinct
-    word once. Any other tokenizer encodes whole texts.
+    word once. Any other tokenizer encodes whole texts. Parsing a definition takes twice the memory of the
+    tokenizer itself, so a worker keeps the last one for its next task.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
