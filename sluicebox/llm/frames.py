@@ -55,7 +55,7 @@ def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
-def limit_batches(spark: SparkSession, most_mb: int = 4) -> None:
+def limit_batches(spark: SparkSession, most_mb: int = 2) -> None:
     """From now on, have the session send Python about ``most_mb`` at a time, unless it names a size of its own.
 
     A batch is held several times over outside the executor's heap, by the JVM and by Python. No result depends on it.
@@ -64,6 +64,15 @@ def limit_batches(spark: SparkSession, most_mb: int = 4) -> None:
         spark.conf.set(_BATCH_BYTES, most_mb << 20)
 
 
+def release_memory() -> None:
+    """Give back what a Python worker has freed: in Arrow's pool, and in the C heap that numpy and tokenizers use.
+
+    Workers outlive their tasks, and would otherwise each stay at the sum of both peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def annotate(
     rows: DataFrame,
     start: Callable[[], Annotator],
@@ -80,12 +89,13 @@ def annotate(
 
     def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         annotator = start()
+        release_memory()
         for batch in batches:
             for part in slices(batch.field(0), slice_bytes):
                 results = zip(annotator(*batch[part].flatten()), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     computed = F.arrow_udf(annotations, columns)(F.struct(*inputs or [readable_text()]))
     return with_fields(rows, computed, columns.names)

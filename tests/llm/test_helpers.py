@@ -3,11 +3,12 @@
 import re
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sluicebox.llm.frames import annotate, bounded_sample, slices, uniform_draw
+from sluicebox.llm.frames import annotate, bounded_sample, limit_batches, slices, uniform_draw
 from sluicebox.llm.spans import find_matches, replace_spans
 from sluicebox.llm.words import Words
 from tests.compare import rows_of, values_of
@@ -32,6 +33,22 @@ def test_slices_cover_every_text_once_and_keep_texts_whole():
     assert pa.concat_arrays([texts[part] for part in parts]) == texts
 
 
+@pytest.mark.parametrize(("own_setting", "most_rows"), [(None, range(1, 13)), ("64m", [40])])
+def test_batches_are_limited_unless_the_session_sets_their_size(spark, own_setting, most_rows):
+    session = spark.newSession()
+    if own_setting:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_setting)
+    limit_batches(session, most_mb=1)
+    docs = session.range(40, numPartitions=1).selectExpr("repeat('x', if(id = 20, 3000000, 100000)) AS text")
+
+    def measure(texts):
+        return [len(texts)] * len(texts), list(map(len, texts.to_pylist()))
+
+    measured = annotate(docs, lambda: measure, "batch_rows int, length int", slice_bytes=1 << 30)
+    assert max(values_of(measured, "batch_rows")) in most_rows
+    assert sorted(values_of(measured, "length")) == [100_000] * 39 + [3_000_000]
+
+
 def test_bytes_that_are_not_utf8_reach_python_as_replacement_characters(spark):
     # The text is corrupted on purpose for this test.
     docs = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
