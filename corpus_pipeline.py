@@ -3,7 +3,7 @@
 Each stage is a function of a session, the documents that the stage before it kept, and the corpus folder. All but
 the last return the columns of ``documents`` and any others, whatever their names. Every stage reads whole texts of
 any length, and gives no rows for no documents. Those that send texts to Python limit the session's Arrow batches
-to 4 MB, unless it sets ``spark.sql.execution.arrow.maxBytesPerBatch`` itself.
+to 2 MB, unless it sets ``spark.sql.execution.arrow.maxBytesPerBatch`` itself.
 
 Run it with ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
