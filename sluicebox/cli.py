@@ -12,7 +12,7 @@ from sluicebox.models.demand import forecast_demand
 from sluicebox.models.failures import score_failures
 from sluicebox.models.recommendations import recommend_products
 from sluicebox.models.segments import segment_customers
-from sluicebox.plans import access
+from sluicebox.plans import access, erasure
 from sluicebox.plans.batch import WholeFeeds
 from sluicebox.plans.datasets import DATASETS, PUBLISHED
 from sluicebox.plans.feeds import CUSTOMERS, ORDERS, PAYMENTS
@@ -34,7 +34,12 @@ def _by_name(*functions: Callable[..., DataFrame]) -> dict[str, Callable[..., Da
 
 
 LOAD_REPORTS = _by_name(
-    totals.control_totals, totals.kpi_sheet, loads.row_accounts, loads.file_lineage, loads.column_history
+    totals.control_totals,
+    totals.kpi_sheet,
+    loads.row_accounts,
+    loads.file_lineage,
+    loads.column_history,
+    erasure.personal_data,
 )
 FEED_REPORTS = _by_name(
     values.cast_failures,
@@ -148,6 +153,12 @@ def _access(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return access.allow_list(warehouse)
 
 
+def _erase(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Erase inactive customers' names and addresses, and list the folders that must be cleared to complete that."""
+    erasure.erase_inactive(warehouse, args.inactive_since)
+    _superseded(warehouse, args)
+
+
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Replace a folder by one wide, masked table of payments, split by order month."""
     exports.export_star(StoredStar(warehouse), args.target)
@@ -206,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     allowed.add_argument("--load", metavar="CSV", help="replace the list by the email column of this file")
     allowed.add_argument("--grant", nargs="+", default=[], metavar="USER")
     allowed.add_argument("--revoke", nargs="+", default=[], metavar="USER")
+    command("erase", _erase).add_argument("--inactive-since", type=date.fromisoformat, required=True, metavar="DAY")
     command("export", _export).add_argument("target")
     sample = command("sample", _sample)
     sample.add_argument("target")

@@ -49,6 +49,11 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that the caller has itself named and written in this run."""
+        if not self._fs.delete(self._path(folder), True):
+            raise OSError(f"could not remove {folder}")
+
     def write_text(self, path: str, text: str) -> None:
         """Write a small new file."""
         stream = self._fs.create(self._path(path), False)

@@ -6,7 +6,7 @@ Every write goes to a hidden folder and is renamed into the table once Spark has
     orders_clean/_write=000002-update2-batch2-append/part-....parquet
 
 The name records which micro-batch the write came from, so a replayed batch is recognised and skipped.
-Nothing is overwritten or deleted: a reader keeps a complete table while it is being replaced. A table has
+Only ``rewrite`` touches a finished write, so a reader keeps a complete table while it is being replaced. A table has
 one writer at a time and, like a streaming checkpoint, needs a file system that renames atomically.
 
 A keyed table has a subfolder per key range in each write, and the latest write of a range is the one that counts.
@@ -16,6 +16,7 @@ import re
 import uuid
 from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ KEY_RANGE = "_range"
 
 _WRITE_NAME = re.compile(r"_write=(\d+)-update(\d+)-batch(\d+)-(append|replace|ranges|patch)")
 _STAGED_NAME = re.compile(r"_staged-(\d+)-\w+")
+_WRITE, _REWRITTEN, _ORIGINAL = "_write=", "_rewritten-", "_original-"
+_STORED_IN = "_stored_in"
 # The modes of the writes that leave nothing of earlier ones.
 _WHOLE_TABLE = ("replace", "ranges")
 
@@ -42,7 +45,7 @@ class Write(NamedTuple):
 
     @property
     def name(self) -> str:
-        return f"_write={self.number:06d}-update{self.update_no}-batch{self.batch_no}-{self.mode}"
+        return f"{_WRITE}{self.number:06d}-update{self.update_no}-batch{self.batch_no}-{self.mode}"
 
 
 def stored_in_update() -> Column:
@@ -59,10 +62,14 @@ class Table:
         self._current_update = current_update
         self._fs = FileSystem(spark, path)
         self._schemas: dict[str, StructType] = {}
+        self._own_writes: set[str] = set()
 
     def writes(self) -> list[Write]:
         """All finished writes, oldest first."""
-        found = filter(None, map(_WRITE_NAME.fullmatch, self._fs.names(self.path)))
+        names = self._fs.names(self.path)
+        if any(name.startswith(_REWRITTEN) for name in names):
+            raise OSError(f"{self.path} is being rewritten; if that was stopped, run it again")
+        found = filter(None, map(_WRITE_NAME.fullmatch, names))
         return sorted(Write(int(name[1]), int(name[2]), int(name[3]), name[4]) for name in found)
 
     def exists(self, as_of: int | None = None) -> bool:
@@ -146,15 +153,46 @@ class Table:
         """Append the ``value`` partition of each newer write of ``source``, by moving its folder here."""
         for write, folder in source._partitions([value], self.last_batch()):
             schema = source.schema_of(folder)
-            self._schemas[self._publish(f"{source.path}/{folder}", "append", write.batch_no)] = schema
+            name = self._publish(f"{source.path}/{folder}", "append", write.batch_no)
+            self._schemas[name] = schema
+            if write.name in source._own_writes:
+                self._own_writes.add(name)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame | None]) -> None:
+        """Change values in every write, replaced ones included. ``change`` returns all rows and columns, or None.
+
+        Each row stays under its path, so streams neither take it again nor miss it. A write for which ``change``
+        returns None is left alone. The original of any other is removed if this object wrote it; one from an
+        earlier run is set aside, and listed by ``superseded``.
+        """
+        for write in self.writes():
+            rows = self._rows_by_file(write)
+            changed = None if rows is None else change(rows)
+            if changed is not None:
+                self._fs.move(self._stage_by_file(changed), f"{self.path}/{write.name.replace(_WRITE, _REWRITTEN)}")
+                self.finish_rewrite()
+                self._own_writes.add(write.name)
+
+    def finish_rewrite(self) -> None:
+        """Put a rewritten copy in the place of its original. The table cannot be used while one is waiting."""
+        for copy in self._fs.names(self.path):
+            if copy.startswith(_REWRITTEN):
+                name = copy.replace(_REWRITTEN, _WRITE)
+                if name in self._own_writes:
+                    self._own_writes.remove(name)
+                    self._fs.remove_own(f"{self.path}/{name}")
+                elif self._fs.exists(f"{self.path}/{name}"):
+                    self._fs.move(f"{self.path}/{name}", f"{self.path}/{_ORIGINAL}{uuid.uuid4().hex}")
+                self._fs.move(f"{self.path}/{copy}", f"{self.path}/{name}")
 
     def superseded(self, as_of: int) -> list[str]:
-        """The folders of writes that were replaced, or that failed, by the end of update ``as_of``."""
-        oldest = self._live(as_of)[0]
+        """The folders of writes that were replaced or failed by the end of update ``as_of``, or were set aside."""
+        oldest, names = self._live(as_of)[0], self._fs.names(self.path)
         replaced = [write.name for write in self.writes() if write < oldest]
-        staged = filter(None, map(_STAGED_NAME.fullmatch, self._fs.names(self.path)))
+        staged = filter(None, map(_STAGED_NAME.fullmatch, names))
         failed = [name[0] for name in staged if int(name[1]) <= as_of]
-        return [f"{self.path}/{name}" for name in replaced + failed]
+        set_aside = [name for name in names if name.startswith(_ORIGINAL)]
+        return [f"{self.path}/{name}" for name in replaced + failed + set_aside]
 
     def _live(self, as_of: int | None = None) -> list[Write]:
         """The last write of the whole table, and those after it."""
@@ -177,12 +215,37 @@ class Table:
         schema, paths = self.schema_of(latest), [f"{self.path}/{name}" for name in names]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
+    def _rows_by_file(self, write: Write) -> DataFrame | None:
+        """The rows of one write, each with the path of its file in there; None if it has no files left."""
+        names = self._fs.names(f"{self.path}/{write.name}")
+        first = next((name for name in names if "=" in name or name.endswith(".parquet")), None)
+        if first is None:
+            return None
+        schema = self.schema_of(f"{write.name}/{first}" if "=" in first else write.name)
+        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{write.name}", recursiveFileLookup=True)
+        return rows.withColumn(_STORED_IN, F.substring_index("_metadata.file_path", f"/{write.name}/", -1))
+
+    def _stage_by_file(self, rows: DataFrame) -> str:
+        """A new folder with each row in the file that it names. One task wrote each file, so one can again."""
+        parts, staged = self._new_staged(), self._new_staged()
+        rows.repartition(_STORED_IN).write.option("maxRecordsPerFile", 0).parquet(parts, partitionBy=_STORED_IN)
+        for folder in self._fs.names(parts):
+            if folder.startswith(_STORED_IN):
+                (file,) = (name for name in self._fs.names(f"{parts}/{folder}") if name.endswith(".parquet"))
+                self._fs.move(f"{parts}/{folder}/{file}", f"{staged}/{unquote(folder.partition('=')[2])}")
+        self._fs.remove_own(parts)
+        return staged
+
+    def _new_staged(self) -> str:
+        return f"{self.path}/_staged-{self._current_update()}-{uuid.uuid4().hex}"
+
     def _write(self, rows: DataFrame, mode: str, batch_no: int | None, partition_by: str | None) -> None:
         if self.holds(batch_no):
             return
-        staged = f"{self.path}/_staged-{self._current_update()}-{uuid.uuid4().hex}"
+        staged = self._new_staged()
         rows.write.parquet(staged, partitionBy=partition_by)
         name = self._publish(staged, mode, batch_no)
+        self._own_writes.add(name)
         self._schemas[name] = rows.schema
         if partition_by:
             folders = (f"{name}/{folder}" for folder in self._fs.names(f"{self.path}/{name}"))
