@@ -9,7 +9,7 @@ into the earliest. And as k edits leave one of k + 1 segments of a line intact,
 with any other line of about its length can have no neighbour, and need not emit its variants.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import combinations, product
 from os.path import commonprefix
@@ -27,6 +27,7 @@ from sluicebox.operators.ordering import POSITION, with_position
 
 _PADDING = " \t\r"
 _VARIANT_SLICE_BYTES = 1 << 16
+_NO_GAP = -1
 
 
 def with_repeated_lines(docs: DataFrame, max_edits: int = 1, shortest_near: int = 20) -> DataFrame:
@@ -60,20 +61,51 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, shortest_near: int
 
 
 def deletion_variants(line: str, max_edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each distinct result of up to ``max_edits`` deletions, and a hash of all the ways to get it."""
+    """For each way to delete up to ``max_edits`` characters: the hash of the variant, and a row of its gaps.
+
+    A gap is the place in the variant at which a character is missing. Rows are filled up with -1.
+    """
     symbols = np.frombuffer(line.encode("utf-32-le"), np.uint32) + np.uint64(1)
-    marks = mix(np.arange(1, len(symbols) + 1, dtype=np.uint64))
-    variants, gaps = [RollingHash(symbols).whole()], [np.zeros(1, np.uint64)]
+    variants, gaps = [RollingHash(symbols).whole()], [np.full((1, max_edits), _NO_GAP, np.int32)]
     # All deletions but the last are enumerated, and the last one is taken at every later place at once.
     for count in range(max_edits):
         for deleted in map(list, combinations(range(len(symbols)), count)):
-            following = deleted[-1] + 1 if deleted else 0
-            variants.append(RollingHash(np.delete(symbols, deleted)).without_each()[following - count :])
-            gaps.append(mix(marks[following:] + marks[deleted].sum()))
-    distinct, which = np.unique(np.concatenate(variants), return_inverse=True)
-    ways = np.zeros_like(distinct)
-    np.add.at(ways, which, np.concatenate(gaps))
-    return distinct.view(np.int64), ways.view(np.int64)
+            last = np.arange(deleted[-1] + 1 if deleted else 0, len(symbols)) - count
+            places = np.full((len(last), max_edits), _NO_GAP, np.int32)
+            places[:, :count], places[:, count] = deleted - np.arange(count), last
+            variants.append(RollingHash(np.delete(symbols, deleted)).without_each()[last])
+            gaps.append(places)
+    return np.concatenate(variants).view(np.int64), np.concatenate(gaps)
+
+
+def candidate_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
+    """From distinct values of ``line`` and their ``line_id``: some ``earlier_id`` of each that has one within reach.
+
+    Through a variant, two lines are as many edits apart as they have gaps together, where a gap that both have is
+    one replacement. So the key is a variant with some of its gaps, and of the lines that reach it by equally many
+    deletions only the earliest is offered. A line thus meets at most ``max_edits`` + 1 others per key.
+    """
+    gaps = [f"gap{number}" for number in range(max_edits)]
+    columns = ", ".join(["variant bigint", "line_id bigint", *(f"{gap} int" for gap in gaps)])
+    variants = lines.mapInArrow(partial(_emit_variants, gaps), columns)
+    # The lines are distinct, which bounds those of a variant by its length and the alphabet.
+    first, last = (end("line_id").over(Window.partitionBy("variant")) for end in (F.min, F.max))
+    shared = settle(variants.withColumn("shared", first < last).where("shared").drop("shared"), "shared-variants")
+
+    def present(names: Sequence[str]) -> Column:
+        return F.array_remove(F.array(F.lit(_NO_GAP), *names), _NO_GAP)
+
+    choices = (present(chosen) for size in range(max_edits + 1) for chosen in combinations(gaps, size))
+    keyed = shared.withColumn("common", F.explode(F.array_distinct(F.array(*choices)))).select(
+        F.xxhash64("variant", "common").alias("key"),
+        "line_id",
+        F.size(present(gaps)).alias("deletions"),
+        F.size("common").alias("replacements"),
+    )
+    earliest = keyed.groupBy("key", F.col("deletions").alias("earlier_deletions"))
+    matches = keyed.join(earliest.agg(F.min("line_id").alias("earlier_id")), "key").where("earlier_id < line_id")
+    edits = F.col("deletions") + F.col("earlier_deletions") - F.col("replacements")
+    return matches.where(edits <= max_edits).select("line_id", "earlier_id").distinct()
 
 
 def within_edits(first: str, second: str, max_edits: int) -> bool:
@@ -156,20 +188,10 @@ def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The places of those distinct ``lines`` that have an earlier one within ``max_edits``.
-
-    Lines that reach a variant in the same ways are equally good partners through it, so only the earliest of them
-    is offered to the others. Copies are gone by now, which bounds a variant's lines by its length and the alphabet.
-    """
+    """The places of those distinct ``lines`` that have an earlier one within ``max_edits``."""
     numbered = with_position(lines, ["place"]).withColumnRenamed(POSITION, "line_id")
     texts = numbered.select("line_id", "line")
-    variants = texts.mapInArrow(partial(_emit_variants, max_edits), "variant bigint, ways bigint, line_id bigint")
-    counted = variants.withColumn("lines", F.count("*").over(Window.partitionBy("variant")))
-    shared = settle(counted.where("lines > 1").drop("lines"), "shared-variants")
-
-    offered = shared.groupBy("variant", "ways").agg(F.min("line_id").alias("earlier_id")).drop("ways")
-    matches = shared.join(offered, "variant").where("earlier_id < line_id")
-    pairs = settle(matches.select("line_id", "earlier_id").distinct(), "line-pairs")
+    pairs = settle(candidate_pairs(texts, max_edits), "line-pairs")
     earlier = texts.toDF("earlier_id", "earlier_line")
     both = lookup(pairs, earlier, "earlier_id").join(numbered, "line_id")
 
@@ -180,10 +202,11 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     return verified.where("near").select("place").distinct()
 
 
-def _emit_variants(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _emit_variants(gap_names: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    max_edits = len(gap_names)
     for batch in batches:
         for part in slices(batch["line"], round(_VARIANT_SLICE_BYTES ** (1 / max_edits))):
-            variants, ways = zip(*(deletion_variants(line, max_edits) for line in batch["line"][part].to_pylist()))
+            variants, gaps = zip(*(deletion_variants(line, max_edits) for line in batch["line"][part].to_pylist()))
             line_ids = np.repeat(batch["line_id"][part].to_numpy(), list(map(len, variants)))
-            columns = [np.concatenate(variants), np.concatenate(ways), line_ids]
-            yield pa.record_batch(columns, names=["variant", "ways", "line_id"])
+            columns = [np.concatenate(variants), line_ids, *np.concatenate(gaps).T]
+            yield pa.record_batch(columns, names=["variant", "line_id", *gap_names])

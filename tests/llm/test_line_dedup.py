@@ -6,7 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sluicebox.llm.line_dedup import deletion_variants, drop_repeated_lines, with_repeated_lines, within_edits
+from sluicebox.llm.line_dedup import (
+    candidate_pairs,
+    deletion_variants,
+    drop_repeated_lines,
+    with_repeated_lines,
+    within_edits,
+)
 from sluicebox.llm.queries import deduplicated_lines
 from tests.compare import rows_of
 from tests.llm.corpora import by_id, documents, prose, stored_rows, with_clashes
@@ -71,6 +77,15 @@ def test_crowds_of_similar_lines_match_brute_force(large, max_edits):
     assert outcomes(found) == brute_force(rows, max_edits, 6)
 
 
+def test_lines_that_share_one_variant_are_not_paired_with_each_other(spark):
+    stem = prose(0, 40)
+    longer = [stem[:place] + symbol + stem[place:] for symbol in "XYZ" for place in range(len(stem))]
+    lines = [*longer, stem]
+    pairs = rows_of(candidate_pairs(documents(spark, enumerate(lines)).toDF("line_id", "line"), 1))
+    replaced = [(number, number % len(stem)) for number in range(len(stem), len(longer))]
+    assert pairs == [*replaced, (len(longer), 0)]
+
+
 @pytest.fixture(scope="module")
 def odd_rows():
     """Each row with the text that it should be left with."""
