@@ -139,7 +139,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return with_secrets(read_table(spark, data_dir, "documents")).select(
+    return with_secrets(read_table(spark, data_dir, "documents"), whole_assignments=True).select(
         "doc_id",
         *(count_of(kind) for kind in KINDS if kind != RANDOM),
         F.sha2(listed(F.filter("secrets", lambda span: span["kind"] != RANDOM)), 256).alias("base_sha256"),

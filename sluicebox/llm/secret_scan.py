@@ -33,7 +33,9 @@ _MOST_EVIDENCE = 50 * _STEPS_PER_E
 _LENGTH_CLASSES_PER_DOUBLING = 2
 
 
-def with_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, shortest: int = 20) -> DataFrame:
+def with_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.01, shortest: int = 20, whole_assignments: bool = False
+) -> DataFrame:
     """Add ``secrets``: spans with their ``kind``, by start and then in the order of ``KINDS``.
 
     They are the ``pattern_spans``, and as kind ``random`` each run of ``shortest`` or more of ``[A-Za-z0-9+/_-]``
@@ -49,7 +51,8 @@ def with_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, shortest:
     def with_random(known: Column) -> Column:
         return _in_order(F.concat(known, _random_spans(text, shortest, cutoffs, known)))
 
-    return with_fields(docs, F.struct(let(pattern_spans(text), with_random).alias("secrets")), ["secrets"])
+    secrets = let(pattern_spans(text, whole_assignments), with_random)
+    return with_fields(docs, F.struct(secrets.alias("secrets")), ["secrets"])
 
 
 def redact_secrets(scanned: DataFrame, placeholder: str = "[SECRET]") -> DataFrame:
@@ -57,16 +60,21 @@ def redact_secrets(scanned: DataFrame, placeholder: str = "[SECRET]") -> DataFra
     return scanned.withColumn("text", replace_spans(F.make_valid_utf8("text"), F.col("secrets"), placeholder))
 
 
-def pattern_spans(text: Column) -> Column:
+def pattern_spans(text: Column, whole_assignments: bool = False) -> Column:
     """The secrets that their form gives away, each kind matched leftmost and without overlap.
 
     They are the value, of six or more characters, that is assigned to a name such as ``password`` or ``token``;
     access key ids of 20 or more characters; and 24 or more lower-case hexadecimal digits.
+
+    The span of an assignment is its value, which suits redaction. With ``whole_assignments`` it starts at the name.
     """
 
-    def value_of(assignment: Column) -> Column:
-        value = F.regexp_extract(assignment["match"], _ASSIGNMENT, 2)
-        return _span(ASSIGN, assignment["end"] - F.length(value), assignment["end"])
+    def value_length(assignment: Column) -> Column:
+        return F.length(F.regexp_extract(assignment["match"], _ASSIGNMENT, 2))
+
+    def span_of(assignment: Column) -> Column:
+        start = assignment["start"] if whole_assignments else assignment["end"] - value_length(assignment)
+        return _span(ASSIGN, start, assignment["end"])
 
     def whole_matches(kind: str, matches: Column) -> Column:
         return F.transform(matches, lambda found: _span(kind, found["start"], found["end"]))
@@ -74,9 +82,9 @@ def pattern_spans(text: Column) -> Column:
     def search(whole: Column) -> Column:
         # Trying the names at every position is slow, and in vain for a text that assigns nothing at all.
         assignments = find_matches(F.when(whole.rlike(_ASSIGNED_VALUE), whole).otherwise(""), _ASSIGNMENT)
-        values = F.filter(F.transform(assignments, value_of), lambda s: s["end"] - s["start"] >= _SHORTEST_ASSIGNED)
+        long_enough = F.filter(assignments, lambda assignment: value_length(assignment) >= _SHORTEST_ASSIGNED)
         keys = (whole_matches(kind, find_matches(whole, pattern)) for kind, pattern in _KEYS.items())
-        return _in_order(F.concat(values, *keys))
+        return _in_order(F.concat(F.transform(long_enough, span_of), *keys))
 
     return let(text, search)
 

@@ -42,9 +42,9 @@ NOT_RANDOM = [
 ]
 
 
-def base_spans(text):
+def base_spans(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -63,13 +63,21 @@ def test_the_query_matches_brute_force_without_python_and_leaves_prose_alone(spa
     assert not re.search("Python|Pandas|Arrow|Exchange", capsys.readouterr().out)
     found = by_id(findings)
     for doc_id, row in stored_rows(data_root / "sf0.01").items():
-        spans = base_spans(row["text"])
+        spans = base_spans(row["text"], whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert found[doc_id]["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert found[doc_id]["spans"] == listed
         assert all(found[doc_id][f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in KINDS)
 
 
+def test_findings_list_an_assignment_from_its_name_but_go_by_the_length_of_its_value(spark, tmp_path):
+    text = f"🙂 Token = '{'c' * 24}' password=short api_key:sixsix"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:35,hex:11:35,assign:52:66"
+    found = rows_of(secret_findings(spark, str(tmp_path)), "n_assign", "n_access", "n_hex", "base_sha256", "spans")
+    assert found == [(2, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)]
+
+
 def test_odd_rows_and_the_edges_of_the_patterns(spark):
     texts = [
         *ODD_TEXTS,
