@@ -10,18 +10,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions.text import column_named
+from sluicebox.operators.joins import flag_listed
 from sluicebox.operators.pruning import narrow_to
 from sluicebox.operators.skew import SplitKey, split_key
+from sluicebox.session import Keep
 
 REPEATED = "_repeated"
 
 
-def flag_repeats(rows: DataFrame, key: str | SplitKey, earlier: DataFrame | None = None) -> DataFrame:
+def flag_repeats(
+    rows: DataFrame, key: str | SplitKey, earlier: DataFrame | None = None, keep: Keep | None = None
+) -> DataFrame:
     """Add ``REPEATED``: the row's id is not null, and another row, here or in ``earlier``, carries it too.
 
-    The rows are shuffled once, for both the count and the join.
+    The rows are shuffled once, for both the count and the join. If they are cached, pass ``keep`` from ``caching``:
+    the ids alone are then shuffled, and the rows are checked against the list of repeated ones.
     """
     key = split_key(rows, key)
+    if keep:
+        return flag_listed(rows, keep(_repeated_ids(rows, key.column, earlier)), key, REPEATED)
     counted = key.scatter(rows).withColumn("_copies", F.count("*").over(Window.partitionBy(*key.columns)))
     repeated = key.is_hot() | (F.col("_copies") > 1)
     if earlier is not None:
@@ -32,6 +39,14 @@ def flag_repeats(rows: DataFrame, key: str | SplitKey, earlier: DataFrame | None
     return flagged.drop("_copies", "_seen", key.lane_column)
 
 
+def _repeated_ids(rows: DataFrame, column: str, earlier: DataFrame | None) -> DataFrame:
+    ids = rows.select(column, F.lit(True).alias("_new"))
+    if earlier is not None:
+        ids = ids.union(narrow_to(earlier.select(column), rows, column).withColumn("_new", F.lit(False)))
+    counted = ids.dropna().groupBy(column).agg((F.max("_new") & (F.count("*") > 1)).alias(REPEATED))
+    return counted.where(REPEATED).select(column)
+
+
 def exclude_duplicates(rows: DataFrame, key: str | SplitKey) -> DataFrame:
     """Exactly the rows that ``duplicate_rows`` leaves out: no copy of a repeated id, but all rows without an id."""
     return flag_repeats(rows, key).where(~F.col(REPEATED)).drop(REPEATED)

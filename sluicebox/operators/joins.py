@@ -6,9 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.skew import SplitKey, fits_broadcast, split_key, split_pairs
+from sluicebox.operators.skew import SplitKey, fits_broadcast, most_broadcast_ids, split_key, split_pairs
 from sluicebox.session import shuffle_partitions
 
+_IDS_PER_BUCKET = 16
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames, with columns matched by name."""
@@ -27,6 +29,23 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | SplitKey, how: str = "i
     return key.scatter(rows).join(key.replicate(table), key.columns, how).drop(key.lane_column)
 
 
+def flag_listed(rows: DataFrame, ids: DataFrame, key: str | SplitKey, flag: str) -> DataFrame:
+    """Add ``flag``: whether the row's id is one of the distinct ``ids``, which should be cached or stored. Never null.
+
+    Up to ``most_broadcast_ids`` are broadcast as short arrays, which take a fraction of the memory of a row per id,
+    and the rows stay where they are. A longer list is joined by ``lookup``.
+    """
+    column, count = key if isinstance(key, str) else key.column, ids.count()
+    if count > most_broadcast_ids(rows.sparkSession):
+        found = lookup(rows, ids.select(column, F.lit(True).alias(flag)), key, "left")
+    else:
+        bucket = F.pmod(F.xxhash64(F.col(column).cast("bigint")), F.lit(count // _IDS_PER_BUCKET + 1))
+        packed = ids.groupBy(bucket.alias("_bucket")).agg(F.collect_list(column).alias("_ids"))
+        joined = rows.join(F.broadcast(packed), bucket == F.col("_bucket"), "left")
+        found = joined.withColumn(flag, F.array_contains("_ids", F.col(column))).drop("_bucket", "_ids")
+    return found.withColumn(flag, F.coalesce(flag, F.lit(False)))
+
+
 def join_many(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
     """Inner join of two inputs that may each repeat a key any number of times."""
     by_left, by_right = split_pairs(left, right, column)

@@ -19,6 +19,7 @@ _MOST_HOT_KEYS = 10_000
 # How often a key must be sampled to count as hot, which puts its estimate within about a fifth of the truth.
 _EVIDENCE = 100
 _BYTES_PER_ROW = 64
+_BYTES_PER_PACKED_ID = 12
 # A hot key gets up to this many lanes for each task that it would fill, as lanes fall unevenly on tasks.
 _LANES_PER_TASK = 4
 
@@ -40,6 +41,13 @@ def rows_per_task(spark: SparkSession) -> int:
     return max(1, units.byteStringAsBytes(size) // _BYTES_PER_ROW)
 
 
+def most_broadcast_ids(spark: SparkSession) -> int:
+    """How many ids, packed into arrays, take the room of one task's input; none if broadcasts are turned off."""
+    if spark._jconf.autoBroadcastJoinThreshold() < 0:
+        return 0
+    return rows_per_task(spark) * _BYTES_PER_ROW // _BYTES_PER_PACKED_ID
+
+
 @dataclass(frozen=True)
 class SplitKey:
     """A key column with its hot values, and the ``lanes`` that each is split over: one number, or one per value.

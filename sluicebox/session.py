@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Keep = Callable[[DataFrame], DataFrame]
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -68,6 +69,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def caching() -> Iterator[Keep]:
+    """Yield a function that keeps any DataFrame ``cached`` until the block ends."""
+    with ExitStack() as kept:
+        yield lambda rows: kept.enter_context(cached(rows))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

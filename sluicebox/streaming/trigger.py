@@ -16,6 +16,12 @@ _BATCH_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": 8000,
     # With a file open for each of a few partitions, a task need not sort its rows in order to write them.
     "spark.sql.maxConcurrentOutputFileWriters": 8,
+    # A batch is cached only briefly, and compressing it would take as long as reading and parsing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": False,
+    # Short cached lists of ids then take a few tasks, rather than one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
+    # As integers, instants are quicker to write and read than in the default binary form.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 # PySpark sets up its Python callbacks on first use, and must not do so from two threads at once.

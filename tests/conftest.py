@@ -40,6 +40,14 @@ def large(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def medium(spark: SparkSession) -> SparkSession:
+    """A session in which no table counts as small, but a list of ids does."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    return session
+
+
 @pytest.fixture(params=["spark", "large"])
 def any_size(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
