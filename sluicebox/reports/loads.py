@@ -120,12 +120,18 @@ def row_accounts(warehouse: Warehouse, raw: Callable[[Feed], DataFrame] | None =
 
 
 def clean_id_changes(before: Warehouse, after: Warehouse) -> DataFrame:
-    """The ids that are clean in only one of two warehouses, as ``dropped`` or ``gained``."""
+    """The ids that are clean in only one of two warehouses, as ``dropped`` or ``gained``.
 
-    def clean_ids(warehouse: Warehouse, sign: int) -> DataFrame:
+    Ids are compared as bits in words of 64, so each task folds neighbouring ids into one row before the shuffle.
+    """
+
+    def clean_ids(warehouse: Warehouse, state: str) -> DataFrame:
         ids = per_feed(lambda feed: warehouse.read(SILVER, feed.clean_table).select(F.col(feed.key).alias("id")))
-        return ids.withColumn("sign", F.lit(sign))
+        return ids.selectExpr("feed", "shiftright(id, 6) AS word", f"shiftleft(1L, int(id & 63)) AS {state}")
 
-    both = clean_ids(before, -1).union(clean_ids(after, 1))
-    changed = both.groupBy("feed", "id").agg(F.sum("sign").alias("balance")).where("balance != 0")
-    return changed.select("feed", "id", F.when(F.col("balance") < 0, "dropped").otherwise("gained").alias("change"))
+    both = clean_ids(before, "old").unionByName(clean_ids(after, "new"), allowMissingColumns=True).fillna(0)
+    words = both.groupBy("feed", "word").agg(F.bit_or("old").alias("old"), F.bit_or("new").alias("new"))
+    bits = words.where("old != new").withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    return bits.where("getbit(old ^ new, bit) = 1").selectExpr(
+        "feed", "shiftleft(word, 6) + bit AS id", "if(getbit(old, bit) = 1, 'dropped', 'gained') AS change"
+    )
