@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.measures import stable_sum, utc_date
 from sluicebox.operators.dedup import unseen_rows
-from sluicebox.operators.joins import join_many
+from sluicebox.operators.joins import flag_listed, join_many
 from sluicebox.operators.prepare import prepare
 from sluicebox.plans.feeds import FAILED, ORDERS, PAYMENTS, SUCCESS
 from sluicebox.session import materialize
@@ -20,6 +20,9 @@ from sluicebox.sources.tables import Table
 from sluicebox.sources.warehouse import GOLD, SILVER, STATE, Warehouse
 from sluicebox.streaming.trigger import maintain
 
+# An order id on up to this many rows has so few pairs that all of them can be compared.
+_MOST_PLAIN_ROWS = 32
+
 
 def update_distinct_payments(warehouse: Warehouse, raw_payments: DataFrame) -> Table:
     """Append each distinct prepared payment row once, however long after the original a copy comes."""
@@ -91,12 +94,32 @@ def _landed_near(old: DataFrame, new: DataFrame, wait: timedelta) -> DataFrame:
 def _new_pairs(new: DataFrame, old: DataFrame, wait: timedelta) -> DataFrame:
     """New payments with all orders, and old payments with new orders.
 
+    The rows of an ordinary order id are joined by that id alone. Only crowded ids take the costlier join by period.
+    """
+    rows = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
+    crowded = rows.groupBy("order_id").count().where(F.col("count") > _MOST_PLAIN_ROWS).select("order_id")
+    flagged = flag_listed(rows, materialize(crowded, "crowded-orders"), "order_id", "crowded")
+    few, many = (flagged.where(F.col("crowded") == wanted).drop("crowded") for wanted in (False, True))
+    return _pairs_by_id(few, wait).union(_pairs_by_period(many, wait))
+
+
+def _pairs_by_id(rows: DataFrame, wait: timedelta) -> DataFrame:
+    orders, payments = rows.where("payment_id IS NULL"), rows.where("payment_id IS NOT NULL")
+    pairs = payments.alias("payment").join(orders.alias("order").hint("merge"), "order_id")
+    ordered, paid = F.col("order.landed_at"), F.col("payment.landed_at")
+    near = pairs.where("order.is_new OR payment.is_new").where(F.abs(paid - ordered) <= wait)
+    columns = "order_id", "payment.payment_id", "order.quantity", "payment.amount"
+    return near.select(*columns, (paid < ordered).alias("payment_first"))
+
+
+def _pairs_by_period(rows: DataFrame, wait: timedelta) -> DataFrame:
+    """The same pairs as ``_pairs_by_id``, however many rows an id has.
+
     The join key holds a period of length ``wait`` beside the order id, so rows that landed far apart never meet.
     Equal rows are joined once, and their pairs are repeated afterwards.
     """
     landed = F.col("landed_at") - F.lit("1970-01-01").cast("timestamp_ntz")
     period = F.call_function("div", landed, F.lit(max(wait, timedelta(seconds=1))))
-    rows = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
     counted = materialize(rows.groupBy(*rows.columns).count().withColumn("period", period), "arrivals")
 
     def in_slots(name: str, side: DataFrame, slots: list[Column]) -> DataFrame:

@@ -1,10 +1,12 @@
 """The payment streams at their edges: late copies, late rows, the waiting limit and replayed batches."""
 
 from datetime import date, datetime, timedelta
+from unittest import mock
 
 import pytest
 
 from sluicebox import FeedTables
+from sluicebox.operators.joins import join_many
 from sluicebox.plans.feeds import ORDERS, PAYMENTS
 from sluicebox.streaming import trigger
 from sluicebox.streaming.payments import update_daily_payments, update_distinct_payments, update_payment_matches
@@ -77,3 +79,25 @@ def test_a_hot_id_pairs_only_rows_that_landed_close_together(warehouse, stream,
     write_feed(tmp_path / "payments/1.parquet", "payments", payments + [(*payments[0][:-1], moments[2] - WAIT)] * 2)
     matches = update_payment_matches(warehouse, stream(ORDERS), stream(PAYMENTS), WAIT)
     assert rows_of(matches.read()) == [(1, 7, 2.0, 5.0, True)] * 6
+
+
+def test_only_crowded_ids_are_joined_by_period_and_no_pair_is_lost_when_one_becomes_so(warehouse, stream, tmp_path):
+    orders, payments = (
+        [(key, turn, START + timedelta(days=step * turn)) for key, count in enumerate(counts) for turn in range(count)]
+        for step, counts in ((10, (1, 16, 17)), (6, (3, 16, 16)))
+    )
+    with mock.patch("sluicebox.streaming.payments.join_many", wraps=join_many) as by_period:
+        for half in (0, 1):
+            ordered = [(str(key), None, None, None, str(turn), None, at) for key, turn, at in orders[half::2]]
+            paid = [(str(turn), None, "5", str(key), None, None, at) for key, turn, at in payments[half::2]]
+            write_feed(tmp_path / f"orders/{half}.parquet", "orders", ordered)
+            write_feed(tmp_path / f"payments/{half}.parquet", "payments", paid)
+            matches = update_payment_matches(warehouse, stream(ORDERS), stream(PAYMENTS), WAIT)
+    assert rows_of(matches.read()) == sorted(
+        (key, payment_id, quantity, 5.0, paid_at < ordered_at)
+        for key, quantity, ordered_at in orders
+        for paid_key, payment_id, paid_at in payments
+        if key == paid_key and abs(paid_at - ordered_at) <= WAIT
+    )
+    crowded = [set(rows_of(call.args[0], "payment.order_id")) for call in by_period.call_args_list]
+    assert crowded == [set(), set(), {(2,)}, {(2,)}]
