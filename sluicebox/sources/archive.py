@@ -15,6 +15,7 @@ from sluicebox.session import in_parallel, scratch_folder, shuffle_partitions
 from sluicebox.sources.csv_lines import first_filled_line
 from sluicebox.sources.files import FileSystem
 from sluicebox.sources.landing import CsvFolders, FeedTables
+from sluicebox.streaming.trigger import drain
 
 _LINES_PER_PART = 500_000
 
@@ -88,8 +89,12 @@ class Archive:
         feeds, folder = list(feeds), scratch_folder(self.spark, "replay")
 
         def hold(feed: Feed) -> None:
-            rows = self.feed(feed).withColumn("delivery", _delivery_no(cutoffs))
-            rows.write.parquet(f"{folder}/held/{feed.name}", partitionBy="delivery")
+            def store(rows: DataFrame, _batch_no: int) -> None:
+                rows.write.parquet(f"{folder}/held/{feed.name}", mode="append", partitionBy="delivery")
+
+            # A micro-batch is written with a file open per delivery, where a plain write would sort the whole feed.
+            archived = self.feed_tables.stream(self.spark, feed).withColumn("delivery", _delivery_no(cutoffs))
+            drain(archived, f"{folder}/checkpoints/{feed.name}", store)
 
         in_parallel(self.spark, hold, feeds)
         landing = FeedTables(f"{folder}/landing/{{feed}}")
