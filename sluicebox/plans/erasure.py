@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.parsing import read_id
 from sluicebox.operators.dedup import distinct_keys
-from sluicebox.operators.joins import lookup, union_all
+from sluicebox.operators.joins import flag_listed, union_all
 from sluicebox.plans.feeds import CUSTOMERS, ORDERS
 from sluicebox.plans.silver import CURRENT_CUSTOMERS, SilverFeed
 from sluicebox.session import in_parallel, materialize
@@ -82,9 +82,9 @@ def _typed_id() -> Column:
 def _erased(ids: DataFrame, rows: DataFrame) -> DataFrame | None:
     """The rows without the personal values of these ids; None if they hold no such value."""
     personal = [name for name in _PERSONAL if name in rows.columns]
-    wanted = ids.select(F.col(CUSTOMERS.key).alias("_typed_id"), F.lit(True).alias("_erase"))
-    marked = lookup(rows.withColumn("_typed_id", _typed_id()), wanted, "_typed_id", "left")
+    wanted = ids.select(F.col(CUSTOMERS.key).alias("_typed_id"))
+    marked = flag_listed(rows.withColumn("_typed_id", _typed_id()), wanted, "_typed_id", "_erase")
     if marked.where(F.col("_erase") & F.coalesce(*personal).isNotNull()).isEmpty():
         return None
-    kept = {name: F.when(F.col("_erase").isNull(), F.col(name)) for name in personal}
+    kept = {name: F.when(~F.col("_erase"), F.col(name)) for name in personal}
     return marked.withColumns(kept).drop("_typed_id", "_erase")

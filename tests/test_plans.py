@@ -7,7 +7,9 @@ import pytest
 from sluicebox import StoredStar, Warehouse
 from sluicebox.jobs.common import feed_star
 from sluicebox.plans import kpis
+from sluicebox.plans.erasure import _erased
 from sluicebox.reports.payments import success_rate_by_method
+from tests.compare import rows_of
 
 
 @pytest.fixture
@@ -42,3 +44,10 @@ def test_orders_meet_their_payments_without_another_shuffle(large, awkward_archi
 
 def test_a_report_on_stored_payments_joins_nothing(large, small_shop, plan_of):
     assert "Join" not in plan_of(success_rate_by_method(StoredStar(Warehouse(large, small_shop.warehouse.root))))
+
+
+def test_customers_are_not_shuffled_to_find_those_to_erase(medium, plan_of):
+    customers = medium.range(4).selectExpr("string(nullif(id, 0)) AS customer_id", "string(-id) AS customer_name")
+    erased = _erased(medium.range(0, 100, 2).toDF("customer_id"), customers)
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(erased))
+    assert rows_of(erased) == [(None, "0"), ("1", "-1"), ("2", None), ("3", "-3")]
