@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from sluicebox.operators.dedup import distinct_keys, unseen_rows
-from sluicebox.operators.joins import lookup, union_all
+from sluicebox.operators.joins import flag_listed, lookup, union_all
 from sluicebox.operators.prepare import Feed, prepare
 from sluicebox.operators.pruning import narrow_to
 from sluicebox.operators.skew import fits_broadcast
@@ -97,9 +97,12 @@ class SilverFeed:
         key, waiting = self.feed.key, self.verdicts.read_partitions([ORPHANED, SET_ASIDE])
         if waiting is None:
             return
-        cured = enforce_references(waiting, self._parents(waiting), id_keys(waiting, self.feed))
-        taken = distinct_keys(self._clean_ids_and(UNSOUND), key)
-        readmitted = materialize(cured.join(taken, key, "left_anti"), "readmitted")
+        with caching() as keep:
+            cured = keep(enforce_references(waiting, self._parents(waiting), id_keys(waiting, self.feed)))
+            # Few rows are cured, so their ids go to the history rather than the whole history into a shuffle.
+            history = flag_listed(self._clean_ids_and(UNSOUND), keep(distinct_keys(cured, key)), key, "_cured")
+            taken = distinct_keys(history.where("_cured"), key)
+            readmitted = materialize(cured.join(taken, key, "left_anti"), "readmitted")
         if not readmitted.isEmpty():
             self.rejected.replace(lookup(self.rejected.read(), readmitted.select(key), key, "left_anti"))
             self.clean.append(self.clean.read().limit(0).unionByName(readmitted, allowMissingColumns=True))
