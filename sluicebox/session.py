@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,13 @@ _SETTINGS = {
     # Recording a Python call site for every expression doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    # This version stores ids and times as differences from the previous row.
+    "parquet.writer.version": "v2",
+    "parquet.size.statistics.enabled": False,
+}
 _MOST_JOBS_AT_ONCE = 8
 
 
@@ -50,6 +57,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/sluicebox-{context.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of small Parquet files. Text gets no minimum and maximum, which are slow to find and skip little."""
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    no_bounds = {f"parquet.column.statistics.enabled#{name}": False for name in texts}
+    return rows.write.options(**_PARQUET_OPTIONS, **no_bounds)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluicebox.operators.prepare import Feed
-from sluicebox.session import in_parallel, scratch_folder, shuffle_partitions
+from sluicebox.session import compact_writer, in_parallel, scratch_folder, shuffle_partitions
 from sluicebox.sources.csv_lines import first_filled_line
 from sluicebox.sources.files import FileSystem
 from sluicebox.sources.landing import CsvFolders, FeedTables
@@ -90,7 +90,7 @@ class Archive:
 
         def hold(feed: Feed) -> None:
             def store(rows: DataFrame, _batch_no: int) -> None:
-                rows.write.parquet(f"{folder}/held/{feed.name}", mode="append", partitionBy="delivery")
+                compact_writer(rows).parquet(f"{folder}/held/{feed.name}", mode="append", partitionBy="delivery")
 
             # A micro-batch is written with a file open per delivery, where a plain write would sort the whole feed.
             archived = self.feed_tables.stream(self.spark, feed).withColumn("delivery", _delivery_no(cutoffs))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sluicebox.session import no_rows
+from sluicebox.session import compact_writer, no_rows
 from sluicebox.sources.files import FileSystem, file_stream
 
 KEY_RANGE = "_range"
@@ -228,7 +228,8 @@ class Table:
     def _stage_by_file(self, rows: DataFrame) -> str:
         """A new folder with each row in the file that it names. One task wrote each file, so one can again."""
         parts, staged = self._new_staged(), self._new_staged()
-        rows.repartition(_STORED_IN).write.option("maxRecordsPerFile", 0).parquet(parts, partitionBy=_STORED_IN)
+        writer = compact_writer(rows.repartition(_STORED_IN)).option("maxRecordsPerFile", 0)
+        writer.parquet(parts, partitionBy=_STORED_IN)
         for folder in self._fs.names(parts):
             if folder.startswith(_STORED_IN):
                 (file,) = (name for name in self._fs.names(f"{parts}/{folder}") if name.endswith(".parquet"))
@@ -243,7 +244,7 @@ class Table:
         if self.holds(batch_no):
             return
         staged = self._new_staged()
-        rows.write.parquet(staged, partitionBy=partition_by)
+        compact_writer(rows).parquet(staged, partitionBy=partition_by)
         name = self._publish(staged, mode, batch_no)
         self._own_writes.add(name)
         self._schemas[name] = rows.schema

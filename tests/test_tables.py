@@ -138,3 +138,13 @@ def test_a_late_change_splits_a_version_in_the_history(any_size, tmp_path):
         (1, 30, None, "a"),
         (2, 10, None, None),
     ]
+
+
+def test_a_table_takes_less_than_half_the_room_of_a_plain_write(spark, tmp_path):
+    rows = spark.range(100_000, numPartitions=1).selectExpr("id", "string(id * 7) AS text", "id % 9 / 4 AS amount")
+    table = Table(spark, str(tmp_path / "table"))
+    table.append(rows)
+    rows.write.parquet(str(tmp_path / "plain"))
+    sizes = {top.name: sum(file.stat().st_size for file in top.rglob("*.parquet")) for top in tmp_path.iterdir()}
+    assert sizes["table"] < sizes["plain"] / 2
+    assert rows_of(table.read()) == rows_of(rows)
